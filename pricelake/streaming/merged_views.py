@@ -1,0 +1,290 @@
+"""Live tables whose state is the table itself: each micro-batch is merged into the parts it touches.
+
+These need what Spark's stateful operators do not offer: lateness per symbol, sessions and joins that
+accept input however late, or a table to start from. No symbol's rows have to meet in one task.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pricelake.functions.frames import cached, join_group_values
+from pricelake.functions.numbers import is_positive, percent_change
+from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, shifted, utc_date, utc_hour_text
+from pricelake.operators import quote_ranges, sessions, sketches
+from pricelake.operators.daily import BAR_KEY, VERSION_ORDER, keyed_bars
+from pricelake.operators.intraday import PARTIAL_BAR, bar_columns, merge_bars, partial_bars
+from pricelake.operators.messages import decode_messages, split_malformed
+from pricelake.operators.quotes import priced_quotes
+from pricelake.operators.series import Series, highest
+from pricelake.operators.ticks import traded_ticks
+from pricelake.schemas import BAR, BAR_VALUES, DATE, INTEGER, NUMBER, TABLES, TEXT, TIME, record
+from pricelake.sources.datasets import Dataset
+from pricelake.sources.merged_table import MergedTable
+from pricelake.streaming.batches import start_batches
+from pricelake.streaming.landing import set_aside, without_accepted_bytes
+from pricelake.streaming.views import LiveView
+
+
+class CurrentBars(LiveView):
+    """The newest version of every bar. Its `origin` says what the topic did to the starting table."""
+
+    name = "current_bars"
+    _VERSIONED_BAR = record(BAR, ingestion_time2=TIME)
+
+    def start(self, landed: DataFrame, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the bar topic. The first start fills the table from the `landed` bars."""
+        table = self._table()
+        if table.last_label is None:
+            table.commit("start", self._newest(landed).withColumn("origin", F.lit("kept")))
+
+        def merge(batch: DataFrame, label: str) -> dict[str, int]:
+            bars, unusable = split_malformed(batch)
+            table.merge(label, bars, lambda stored, sent: self._upserted(stored, self._newest(sent)))
+            return {"unusable": set_aside(unusable, self.lake.rejected(self.name), label)}
+
+        lacks_key = F.when(F.col("symbol").isNull(), "no_symbol").when(F.col("date").isNull(), "bad_date")
+        decoded = decode_messages(messages, self._VERSIONED_BAR).withColumn("reason", F.coalesce("reason", lacks_key))
+        return start_batches(without_accepted_bytes(decoded), merge, self.progress, interval)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished merge."""
+        return self._table().read()
+
+    def _table(self) -> MergedTable:
+        return MergedTable(self.location, record(self._VERSIONED_BAR, origin=TEXT), F.trunc("date", "month"))
+
+    @staticmethod
+    def _newest(bars: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*VERSION_ORDER)).alias("bar")
+        return keyed_bars(bars).where(F.col("symbol") != "").groupBy(*BAR_KEY).agg(newest).select(*BAR_KEY, "bar.*")
+
+    @staticmethod
+    def _upserted(stored: DataFrame, sent: DataFrame) -> DataFrame:
+        version, old, new = F.struct(*VERSION_ORDER), F.col("old"), F.col("new")
+        origin = (
+            F.when(old.isNull(), "inserted")
+            .when((F.col("origin") == "kept") & (new > old), "updated")
+            .otherwise(F.col("origin"))
+        )
+        both = stored.select(*BAR_KEY, version.alias("old"), "origin").join(
+            sent.select(*BAR_KEY, version.alias("new")), list(BAR_KEY), "full"
+        )
+        return both.withColumn("bar", F.greatest(old, new)).select(*BAR_KEY, "bar.*", origin.alias("origin"))
+
+
+@dataclass(frozen=True)
+class MinuteBars(LiveView):
+    """Final one-minute bars, each appended once.
+
+    A tick is too late, and is set aside, if its own symbol has had one that is more than `lateness`
+    microseconds newer. Spark's watermark would not do: it is shared by all symbols and moves only
+    between micro-batches, so the result would depend on where they end.
+    """
+
+    name = "minute_bars"
+    lateness: int = 10 * MINUTE
+
+    _BAR = record(record(symbol=TEXT, bar_start=TIME), PARTIAL_BAR)
+    _END = "end-of-stream"
+
+    def start(self, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of observed prices that brings each symbol's ticks in `seq` order."""
+        open_bars = self._open_bars()
+        if open_bars.last_label == self._END:
+            raise RuntimeError("The stream was finished, and further ticks could change bars that are final.")
+
+        def advance(batch: DataFrame, label: str) -> dict[str, int] | None:
+            if label == open_bars.last_label:
+                return None
+            waiting = open_bars.current()
+            with cached(self._with_lateness(batch, waiting)) as ticks:
+                too_late = self._late_ticks.append_once(ticks.where("is_late").select(*batch.columns), label)
+                minute = interval_start("timestamp", MINUTE).alias("bar_start")
+                grown = waiting.unionByName(partial_bars(ticks.where(~F.col("is_late")), "symbol", minute))
+                with cached(self._with_finality(merge_bars(grown, "symbol", "bar_start"))) as bars:
+                    closed = self._append(bars.where("is_final"), label)
+                    open_bars.commit(label, bars.where(~F.col("is_final")))
+            return {"closed_bars": closed, "too_late": too_late}
+
+        return start_batches(traded_ticks(prices), advance, self.progress, interval)
+
+    def finish(self) -> None:
+        """Close the bars that are still open. Call it when the stream has stopped for good."""
+        open_bars = self._open_bars()
+        self._append(open_bars.current(), self._END)
+        open_bars.commit(self._END, open_bars.current().limit(0))
+
+    def read(self) -> DataFrame:
+        """The bars closed so far."""
+        return Dataset(self.location).read(record(record(symbol=TEXT, bar_start=TIME), BAR_VALUES, tick_count=INTEGER))
+
+    def read_late_ticks(self) -> DataFrame:
+        """The ticks that entered no bar because they came too late."""
+        return self._late_ticks.read(TABLES["price_ticks"])
+
+    @property
+    def _late_ticks(self) -> Dataset:
+        return Dataset(self.lake.rejected("late_ticks"))
+
+    def _open_bars(self) -> MergedTable:
+        return MergedTable(self.progress / "open_bars", self._BAR)
+
+    def _append(self, bars: DataFrame, label: str) -> int:
+        rows = bars.select("symbol", "bar_start", *bar_columns(), utc_date("bar_start").alias("date"))
+        return Dataset(self.location, ["date"]).append_once(rows, label)
+
+    def _with_lateness(self, ticks: DataFrame, waiting: DataFrame) -> DataFrame:
+        # A symbol's newest bar is always still open, so the open bars know how far its time has come.
+        clocks = waiting.groupBy("symbol").agg(F.max("last.timestamp").alias("newest_known"))
+        scanned = Series.of(ticks, ["symbol"], ["seq"]).preceding(newest_here=highest("timestamp")).rows
+        behind = micros_between("timestamp", F.greatest("newest_here", "newest_known", "timestamp"))
+        joined = join_group_values(scanned, clocks, ["symbol"], "left")
+        return joined.select(*ticks.columns, (behind > self.lateness).alias("is_late"))
+
+    def _with_finality(self, bars: DataFrame) -> DataFrame:
+        # A symbol has one bar per minute at most, however many ticks it has.
+        clock = F.max("last.timestamp").over(Window.partitionBy("symbol"))
+        return bars.withColumn("is_final", micros_between("bar_start", clock) >= MINUTE + self.lateness)
+
+
+@dataclass(frozen=True)
+class PriceAlerts(LiveView):
+    """One alert per symbol, day and direction, when a price is `percent` away from the previous close."""
+
+    name = "price_alerts"
+    percent: float = 3.0
+
+    _KEY = record(symbol=TEXT, date=DATE, direction=TEXT)
+    _CAUSE = record(seq=INTEGER, timestamp=TIME, price=NUMBER, previous_close=NUMBER, move_percent=NUMBER)
+
+    def start(self, prices: DataFrame, bars: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream that brings each symbol's prices in `seq` order; `bars` gives the closes."""
+
+        def raise_alerts(ticks: DataFrame, label: str) -> dict[str, int]:
+            days = ticks.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
+            raised = self._alerts.read(self._KEY, [f"date={day}" for day in days])
+            alerts = self._first_moves(ticks, bars).join(raised, self._KEY.names, "left_anti")
+            return {"alerts": self._alerts.append_once(alerts, label)}
+
+        ticks = prices.where(is_positive("price")).withColumn("date", utc_date("timestamp")).drop("volume")
+        return start_batches(ticks, raise_alerts, self.progress, interval)
+
+    def read(self) -> DataFrame:
+        """The alerts raised so far."""
+        return self._alerts.read(record(self._KEY, self._CAUSE))
+
+    @property
+    def _alerts(self) -> Dataset:
+        return Dataset(self.location, ["date"])
+
+    def _first_moves(self, ticks: DataFrame, bars: DataFrame) -> DataFrame:
+        closes = (
+            ticks.select("symbol", "date")
+            .distinct()
+            .join(bars.select("symbol", F.col("date").alias("close_date"), "close"), "symbol")
+            .where(F.col("close_date") < F.col("date"))
+            .groupBy("symbol", "date")
+            .agg(F.max_by("close", "close_date").alias("previous_close"))
+        )
+        move = percent_change("price", "previous_close")
+        direction = F.when(move >= self.percent, "up").when(move <= -self.percent, "down")
+        moves = join_group_values(ticks, closes, BAR_KEY).withColumns({"move_percent": move, "direction": direction})
+        first = (F.min_by(name, "seq").alias(name) for name in self._CAUSE.names)
+        return moves.where(F.col("direction").isNotNull()).groupBy(*self._KEY.names).agg(*first)
+
+
+class FeedSessions(LiveView):
+    """Each symbol's spells of activity. A late tick joins or bridges them, however late it is."""
+
+    name = "feed_sessions"
+
+    def start(self, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of observed prices. Sessions are stored cut at midnight, so old days lie still."""
+        day = utc_date("session_start")
+        table = MergedTable(self.location, sessions.SPELL, day)
+
+        def merge(ticks: DataFrame, label: str) -> None:
+            with cached(sessions.tick_spells(ticks)) as spells:
+                table.merge(label, spells, lambda stored, new: sessions.merge_spells(stored.unionByName(new), day))
+
+        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, reused=False)
+
+    def read(self) -> DataFrame:
+        """The sessions so far, joined across midnight, with the silence before each."""
+        return sessions.sessions_of(MergedTable(self.location, sessions.SPELL).read())
+
+
+class BusiestSymbols(LiveView):
+    """The symbols that dominate each day, from a summary of fixed size per day."""
+
+    name = "busiest_symbols"
+
+    def start(self, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of observed prices."""
+        table = MergedTable(self.location, sketches.FREQUENT_SYMBOL, F.col("date"))
+
+        def merge(ticks: DataFrame, label: str) -> None:
+            with cached(sketches.symbol_counts(ticks)) as counts:
+                table.merge(label, counts, sketches.add_to_frequent_symbols)
+
+        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, reused=False)
+
+    def read(self) -> DataFrame:
+        """Each day's busiest symbols with their estimated ticks."""
+        return sketches.busiest_symbols(MergedTable(self.location, sketches.FREQUENT_SYMBOL).read())
+
+
+class QuoteTickMatch(LiveView):
+    """Every vendor quote against the price feed's range over the minute before, whichever comes first.
+
+    Both feeds are stored by hour. New quotes meet the stored ticks of their hours, and new ticks the
+    stored quotes of theirs.
+    """
+
+    name = "quote_tick_match"
+    _TICK = record(symbol=TEXT, timestamp=TIME, price=NUMBER)
+
+    def start(self, payloads: DataFrame, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of quote responses and one of observed prices."""
+        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, self._hour("fetched_at"))
+        seen_ticks = Dataset(self.progress / "ticks", ["hour"])
+
+        def match(batch: DataFrame, label: str) -> None:
+            if label == table.last_label:
+                return
+            is_quote = F.col("response_id").isNotNull()
+            ticks = batch.where(~is_quote).select(*self._TICK.names)
+            quotes = batch.where(is_quote).withColumnsRenamed({"timestamp": "fetched_at", "price": "quote_price"})
+            seen_ticks.append_once(ticks.withColumn("hour", self._hour("timestamp")), label)
+
+            looked_at, reached = batch.agg(
+                self._hours_touched(is_quote, -quote_ranges.LOOKBACK),
+                self._hours_touched(~is_quote, quote_ranges.LOOKBACK),
+            ).first()
+            hours = {*looked_at, *reached}
+            near_quotes = seen_ticks.read(self._TICK, [f"hour={hour}" for hour in looked_at])
+            matched = quote_ranges.add_ticks(quote_ranges.unmatched(quotes), near_quotes)
+            if hours & table.parts:
+                matched = matched.unionByName(quote_ranges.add_ticks(table.current(hours), ticks))
+            table.commit(label, matched, hours)
+
+        quotes = priced_quotes(payloads).selectExpr("symbol", "fetched_at AS timestamp", "price", "response_id")
+        ticks = prices.where(is_positive("price")).select(*self._TICK.names)
+        return start_batches(quotes.unionByName(ticks, allowMissingColumns=True), match, self.progress, interval)
+
+    def read(self) -> DataFrame:
+        """The quotes so far with their ticks' count, range and `status`."""
+        return quote_ranges.with_status(MergedTable(self.location, quote_ranges.RANGED_QUOTE).read())
+
+    @staticmethod
+    def _hour(time: Column | str) -> Column:
+        return F.concat_ws("-", utc_date(time).cast("string"), utc_hour_text(time))
+
+    @classmethod
+    def _hours_touched(cls, rows: Column, micros: int) -> Column:
+        """The hours of the chosen rows' times and of those times moved by `micros`."""
+        hours = (cls._hour(time) for time in ("timestamp", shifted("timestamp", micros)))
+        return F.array_union(*(F.collect_set(F.when(rows, hour)) for hour in hours))

@@ -1,0 +1,184 @@
+"""Live tables that Spark's own stateful operators keep up to date.
+
+A view stores its table and its progress in a lake, under its name. `start` resumes where it stopped,
+and `read` may be called at any time, also from another application.
+
+By default no input is too late, so state is kept for every key, on the executors' disks. A view with
+a `horizon`, such as "3 days", ignores anything later than that and forgets older keys.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from pricelake.functions.numbers import percent_change
+from pricelake.functions.times import utc_date
+from pricelake.operators.daily import daily_change
+from pricelake.operators.intraday import partial_bars
+from pricelake.operators.messages import decode_messages, decode_ticks, identified_ticks
+from pricelake.operators.tallies import cycle_tally
+from pricelake.operators.ticks import traded_ticks
+from pricelake.schemas import DAILY_METRICS, DATE, INTEGER, NUMBER, TEXT, TICK, TIME, record
+from pricelake.sources.datasets import Dataset
+from pricelake.sources.lake import Lake
+from pricelake.sources.merged_table import MergedTable
+from pricelake.sources.storage import Location
+from pricelake.streaming.batches import start_batches
+
+
+@dataclass(frozen=True)
+class LiveView:
+    """A stream's output in `curated/<name>` of a lake, with its progress in `progress/<name>`."""
+
+    name: ClassVar[str]
+    lake: Lake
+
+    @property
+    def location(self) -> Location:
+        """Where the output lies."""
+        return self.lake.curated(self.name)
+
+    @property
+    def progress(self) -> Location:
+        """Where the checkpoint, the state and the batch reports lie."""
+        return self.lake.progress(self.name)
+
+
+class AggregateView(LiveView):
+    """A streaming aggregation whose changed rows are upserted into a table after each micro-batch."""
+
+    schema: ClassVar[StructType]
+    keys: ClassVar[Sequence[str]]
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished micro-batch."""
+        return MergedTable(self.location, self.schema).read()
+
+    def _start(self, aggregated: DataFrame, part: Column | None, interval: str | None) -> StreamingQuery:
+        table = MergedTable(self.location, self.schema, part)
+        changes = aggregated.select(*self.schema.names)
+        return start_batches(
+            changes, lambda rows, label: table.upsert(label, rows, self.keys), self.progress, interval, "update"
+        )
+
+
+def _within(stream: DataFrame, time_column: str, horizon: str | None) -> DataFrame:
+    return stream.withWatermark(time_column, horizon) if horizon else stream
+
+
+def _priced_ticks(messages: DataFrame, *fields: str) -> DataFrame:
+    layout = record(symbol=TEXT, timestamp=TIME, price=NUMBER, **dict.fromkeys(fields, NUMBER))
+    return identified_ticks(decode_messages(messages, layout)).where(F.col("price") > 0)
+
+
+class CycleTally(AggregateView):
+    """Successful and failed quote responses per polling interval."""
+
+    name = "cycle_tally"
+    schema = record(cycle_start=TIME, successful=INTEGER, failed=INTEGER)
+    keys = ("cycle_start",)
+
+    def start(self, payloads: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
+        """Follow a stream of quote responses."""
+        return self._start(cycle_tally(_within(payloads, "fetched_at", horizon)), utc_date("cycle_start"), interval)
+
+
+class PriceBoard(AggregateView):
+    """Each symbol's newest price by its own time, so that a late tick never replaces a newer one."""
+
+    name = "price_board"
+    schema = record(
+        symbol=TEXT, price=NUMBER, change=NUMBER, percent_change=NUMBER, timestamp=TIME, seq=INTEGER, updates=INTEGER
+    )
+    keys = ("symbol",)
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the tick topic."""
+        newest = F.max(F.struct("timestamp", "seq", "price", "change", "percent_change")).alias("newest")
+        ticks = _priced_ticks(messages, "change", "percent_change")
+        board = ticks.groupBy("symbol").agg(newest, F.count("*").alias("updates"))
+        return self._start(board.select("symbol", "newest.*", "updates"), None, interval)
+
+    def watched(self, watchlist: DataFrame) -> DataFrame:
+        """The board for a watchlist, including its symbols that have had no tick."""
+        return watchlist.select("symbol").join(self.read(), "symbol", "left").fillna(0, ["updates"])
+
+
+class DailyMetrics(AggregateView):
+    """The daily metrics of each symbol from live ticks. A late tick corrects its own day."""
+
+    name = "live_daily_metrics"
+    schema = record(record(symbol=TEXT, date=DATE), DAILY_METRICS, tick_count=INTEGER)
+    keys = ("symbol", "date")
+
+    def start(self, prices: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
+        """Follow a stream of observed prices."""
+        ticks = _within(traded_ticks(prices), "timestamp", horizon)
+        days = partial_bars(ticks, "symbol", F.window("timestamp", "1 day")).select(
+            "symbol",
+            utc_date("window.start").alias("date"),
+            F.col("first.price").alias("daily_open"),
+            *(F.col(name).alias(f"daily_{name}") for name in ("high", "low", "volume")),
+            F.col("last.price").alias("daily_close"),
+            "tick_count",
+        )
+        return self._start(daily_change(days), F.col("date"), interval)
+
+
+class SlidingStats(AggregateView):
+    """Each symbol's price range and activity in windows of 15 minutes that start every five."""
+
+    name = "sliding_stats"
+    schema = record(
+        symbol=TEXT,
+        window_start=TIME,
+        tick_count=INTEGER,
+        mean_price=NUMBER,
+        low_price=NUMBER,
+        high_price=NUMBER,
+        range_percent=NUMBER,
+    )
+    keys = ("symbol", "window_start")
+
+    def start(self, messages: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
+        """Follow the tick topic."""
+        ticks = _within(_priced_ticks(messages), "timestamp", horizon)
+        windows = ticks.groupBy("symbol", F.window("timestamp", "15 minutes", "5 minutes")).agg(
+            F.count("*").alias("tick_count"),
+            F.avg("price").alias("mean_price"),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
+        )
+        derived = {"window_start": F.col("window.start"), "range_percent": percent_change("high_price", "low_price")}
+        return self._start(windows.withColumns(derived), utc_date("window_start"), interval)
+
+
+class DistinctTicks(LiveView):
+    """Every tick of the topic once, however often and however late it is resent."""
+
+    name = "distinct_ticks"
+
+    def start(self, messages: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
+        """Follow the tick topic, appending each tick when it is first seen."""
+        # State keys compare by their bytes; adding zero turns a negative zero into the ordinary one.
+        numbers = {field.name: F.col(field.name) + 0.0 for field in TICK if field.dataType == NUMBER}
+        ticks = identified_ticks(decode_ticks(messages)).select(*TICK.names).withColumns(numbers)
+
+        def append(unseen: DataFrame, label: str) -> dict[str, int]:
+            return {"appended": self._ticks.append_once(unseen.withColumn("date", utc_date("timestamp")), label)}
+
+        first_copies = _within(ticks, "timestamp", horizon).dropDuplicates()
+        return start_batches(first_copies, append, self.progress, interval)
+
+    def read(self) -> DataFrame:
+        """The ticks passed on so far."""
+        return self._ticks.read(TICK)
+
+    @property
+    def _ticks(self) -> Dataset:
+        return Dataset(self.location, ["date"])
