@@ -17,10 +17,13 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "col
 
 
 def _wire_type(kind: DataType) -> DataType:
-    """Doubles are parsed strictly as they are. Other leaves are variants, which keep their JSON type."""
+    """Text and integers are read as variants, which keep their JSON type.
+
+    The parser already refuses text for a double, and only a string can spell a date or a time.
+    """
     if isinstance(kind, StructType):
         return record(**{field.name: _wire_type(field.dataType) for field in kind})
-    return NUMBER if kind == NUMBER else VariantType()
+    return {NUMBER: NUMBER, DATE: TEXT, TIME: TEXT}.get(kind, VariantType())
 
 
 def _parse_enclosed(text: Column, layout: StructType) -> Column:
@@ -58,5 +61,4 @@ def json_value(field: Column, kind: DataType) -> Column:
         return F.when(json_type == "BIGINT", field.try_cast("bigint")).when(is_decimal, whole_number(field))
     if kind == TEXT:
         return F.nullif(json_string(field), F.lit(""))
-    # Only a string can spell a date or a time, so these need no type check.
-    return {DATE: parse_date, TIME: parse_time}[kind](field.cast("string"))
+    return {DATE: parse_date, TIME: parse_time}[kind](field)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import cached
 from pricelake.operators.bar_quality import compare_with_vendor, match_counts
 from pricelake.operators.tallies import dead_letters
 from pricelake.sources.datasets import Dataset, stored
 from pricelake.sources.lake import Lake
+from pricelake.workspace import cached
 
 
 def collect_dead_letters(bar_messages: DataFrame, tick_messages: DataFrame, lake: Lake) -> DataFrame:

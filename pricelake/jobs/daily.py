@@ -1,13 +1,14 @@
 """The daily bar flow: publish a trading day, land the topic, process the ingestion day."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import cached
 from pricelake.operators import vendor as history
 from pricelake.operators.daily import Close, daily_metrics
 from pricelake.operators.messages import encode_messages
@@ -21,6 +22,7 @@ from pricelake.sources.raw_zone import append_bars, raw_bar_days, read_raw_day
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
 from pricelake.streaming.landing import land_bars
+from pricelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -118,10 +120,17 @@ def backfill(
     return Backfill(coverage, undated["rows"], process_day(lake, history.in_utc(run_time).date()))
 
 
-def catch_up(lake: Lake) -> list[ProcessedDay]:
-    """Process every raw ingestion day that has no finished run, oldest first."""
+def catch_up(lake: Lake, days_at_once: int = 4) -> list[ProcessedDay]:
+    """Process every raw ingestion day that has no finished run, oldest first.
+
+    Each day is finished on its own, so a stop loses only the days in progress. A few run at once, so
+    that small days do not leave the cluster idle.
+    """
     finished = set(finished_runs(lake))
-    return [process_day(lake, day) for day in raw_bar_days(lake) if day not in finished]
+    pending = [day for day in raw_bar_days(lake) if day not in finished]
+    with ThreadPoolExecutor(days_at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(lake.spark)(process_day), lake, day) for day in pending]
+        return [run.result() for run in runs]
 
 
 def _report_coverage(bars: DataFrame, watchlist: DataFrame, report: Location) -> Coverage:

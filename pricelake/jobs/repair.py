@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import cached
 from pricelake.functions.times import day_folders, utc_date
 from pricelake.operators.bar_quality import bar_rules, with_broken_rules
 from pricelake.operators.raw_files import skipped_lines, sound_lines, without_sound_text
@@ -14,6 +13,7 @@ from pricelake.schemas import STAMPED_BAR, TICK
 from pricelake.sources.datasets import Dataset, stored
 from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import bar_zone, read_raw_bars, read_raw_ticks
+from pricelake.workspace import cached
 
 log = logging.getLogger(__name__)
 

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
+from pricelake.functions.frames import join_group_values
+from pricelake.operators.daily import BAR_KEY
 from pricelake.operators.revisions import bar_versions, distinct_fetches
 from pricelake.operators.vendor import typed_history
 from pricelake.schemas import BAR_VALUES, DATE, INTEGER, TEXT, TIME, record
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.merged_table import MergedTable
 
@@ -29,11 +32,17 @@ def merge_fetches(vendor: DataFrame, lake: Lake, label: str) -> None:
     """Merge newly fetched rows into the version table, with the result of a full rebuild.
 
     A fetch that is saved late can split a version, and only the fetches that were folded into that
-    version can tell what follows it. So the fetches are kept too, and the months that `vendor` touches
-    are derived from them again. `label` names the load across retries.
+    version can tell what follows it. So all fetches are kept in `curated/bar_fetches`, and the bars that
+    `vendor` touches are derived from them again. `label` names the load across retries.
     """
-    kept = MergedTable(lake.curated("bar_fetches"), _FETCH, F.trunc("date", "month"))
+    table, kept = version_table(lake), Dataset(lake.curated("bar_fetches"), ["month"])
     fetches = typed_history(vendor).select(*_FETCH.names)
-    months = kept.parts_of(fetches)
-    kept.commit(label, distinct_fetches(kept.current(months).unionByName(fetches)), months)
-    version_table(lake).commit(label, bar_versions(kept.current(months)), months)
+    kept.append_once(fetches.withColumn("month", F.trunc("date", "month")), label)
+
+    months = table.parts_of(fetches)
+    touched = fetches.select(*BAR_KEY).distinct()
+    known = kept.read(_FETCH, [f"month={month}" for month in months])
+    if months & table.parts:
+        known = join_group_values(known, touched, BAR_KEY)
+    untouched = table.current(months).join(touched, list(BAR_KEY), "left_anti")
+    table.commit(label, untouched.unionByName(bar_versions(distinct_fetches(known))), months)

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import cached
 from pricelake.models.next_day import LinearModel, Task
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
+from pricelake.workspace import cached
 
 log = logging.getLogger(__name__)
 

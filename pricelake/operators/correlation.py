@@ -110,6 +110,8 @@ def correlation_clusters(
         .unionByName(roots, allowMissingColumns=True)
         .unionByName(forests.drop("joined_to"), allowMissingColumns=True)
     )
-    members = checkpointed(facts.groupBy("symbol").agg(F.min("cluster").alias("cluster"), F.sum("links").alias("links")))
+    members = checkpointed(
+        facts.groupBy("symbol").agg(F.min("cluster").alias("cluster"), F.sum("links").alias("links"))
+    )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return join_group_values(members, sizes, ["cluster"]).select("symbol", "cluster", "cluster_size", "links")

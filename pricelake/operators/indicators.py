@@ -41,11 +41,12 @@ def rolling_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0) ->
     middle = F.when(bar_number() >= length, F.avg("close").over(recent))
     width = deviations * F.stddev_pop("close").over(recent)
     volatility = F.stddev_samp("daily_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
-    measured = with_returns(bars).withColumns(
-        {"middle": middle, "width": width, "volatility": F.when(bar_number() > length, volatility)}
-    )
-    return measured.selectExpr(
-        "symbol", "date", "close", "middle", "middle + width AS upper_band", "middle - width AS lower_band", "volatility"
+    return with_returns(bars).select(
+        *("symbol", "date", "close"),
+        middle.alias("middle"),
+        (middle + width).alias("upper_band"),
+        (middle - width).alias("lower_band"),
+        F.when(bar_number() > length, volatility).alias("volatility"),
     )
 
 

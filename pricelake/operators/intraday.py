@@ -9,7 +9,7 @@ from pricelake.functions.frames import ColumnLike
 from pricelake.functions.numbers import percent_change, whole_quotient
 from pricelake.functions.times import HOUR, MINUTE, interval_start, shifted, utc_date
 from pricelake.operators.series import earliest, highest, latest, lowest, total
-from pricelake.operators.ticks import TIME_ORDER, trading_days
+from pricelake.operators.ticks import trading_days
 from pricelake.schemas import INTEGER, NUMBER, TIME, record
 
 _EDGE = record(timestamp=TIME, seq=INTEGER, price=NUMBER)
@@ -47,7 +47,8 @@ def merge_bars(bars: DataFrame, *keys: ColumnLike) -> DataFrame:
 
 def bar_columns() -> list[ColumnLike]:
     """Open, high, low, close, volume and tick count of a partial bar."""
-    return [F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume", "tick_count"]
+    opening, closing = F.col("first.price").alias("open"), F.col("last.price").alias("close")
+    return [opening, "high", "low", closing, "volume", "tick_count"]
 
 
 def time_bars(ticks: DataFrame, minutes: Sequence[int] = (1, 5, 60)) -> DataFrame:
@@ -55,7 +56,8 @@ def time_bars(ticks: DataFrame, minutes: Sequence[int] = (1, 5, 60)) -> DataFram
     by_minute = partial_bars(ticks, "symbol", interval_start("timestamp", MINUTE).alias("bar_start"))
     start = interval_start("bar_start", F.col("minutes").cast("bigint") * MINUTE).alias("bar_start")
     bars = merge_bars(by_minute.withColumn("minutes", F.explode(F.lit(list(minutes)))), "minutes", "symbol", start)
-    return bars.select("minutes", "symbol", "bar_start", *bar_columns(), F.try_divide("turnover", "volume").alias("vwap"))
+    vwap = F.try_divide("turnover", "volume").alias("vwap")
+    return bars.select("minutes", "symbol", "bar_start", *bar_columns(), vwap)
 
 
 def volume_bars(ticks: DataFrame, shares: int = 250_000) -> DataFrame:
@@ -140,7 +142,10 @@ def time_weighted_price(ticks: DataFrame) -> DataFrame:
         spans.where(F.col("since") < F.col("timestamp"))
         .withColumn("hour", hours)
         .groupBy("symbol", F.timestamp_micros(hour).alias("hour_start"))
-        .agg(F.sum(covered).alias("covered_micros"), (F.sum(F.col("standing") * covered) / F.sum(covered)).alias("twap"))
+        .agg(
+            F.sum(covered).alias("covered_micros"),
+            (F.sum(F.col("standing") * covered) / F.sum(covered)).alias("twap"),
+        )
     )
 
 

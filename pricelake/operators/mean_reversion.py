@@ -94,7 +94,9 @@ def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
 _Side = tuple[Moments, np.ndarray, list[np.ndarray]]
 
 
-def _estimates(own: _Side, other: _Side, days: np.ndarray, covariation: np.ndarray, joint_steps: np.ndarray) -> np.ndarray:
+def _estimates(
+    own: _Side, other: _Side, days: np.ndarray, covariation: np.ndarray, joint_steps: np.ndarray
+) -> np.ndarray:
     """The t-statistics of `own` fitted on `other`; NaN where rounding may have spoilt them."""
     (of_own, own_steps, own_ends), (of_other, other_steps, other_ends) = own, other
     hedge = covariation / of_other.variation

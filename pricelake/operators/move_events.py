@@ -35,7 +35,7 @@ _ENTRY = pa.schema(
     }
 )
 _EVENTS = (
-    "symbol string, event_number bigint, seq bigint, timestamp timestamp, "
+    "symbol string, event_number bigint, seq bigint, timestamp bigint, "
     "price double, anchor double, ticks_since bigint"
 )
 
@@ -43,7 +43,8 @@ _EVENTS = (
 def price_move_events(ticks: DataFrame, threshold: float = 0.005) -> DataFrame:
     """Of `traded_ticks`, each symbol's first and then each that is `threshold` away from the last event."""
     series = Series.of(ticks.select("symbol", *TIME_ORDER, "price"), ["symbol"], TIME_ORDER)
-    pieces = series.pieces
+    # As plain integers, times pass through Arrow without picking up the session's zone.
+    pieces = series.pieces.withColumn("timestamp", F.unix_micros("timestamp"))
     if series.has_pieces:
         split = pieces.where("is_split").groupBy("symbol", "piece")
         outcomes = split.applyInArrow(_in_time_order(_outcomes, threshold), _OUTCOMES)
@@ -51,7 +52,8 @@ def price_move_events(ticks: DataFrame, threshold: float = 0.005) -> DataFrame:
         # One row per piece, and `Series` bounds the number of pieces.
         entries = F.broadcast(in_order.mapInArrow(partial(_entries, threshold=threshold), from_arrow_schema(_ENTRY)))
         pieces = pieces.join(entries, ["symbol", "piece"], "left")
-    return pieces.drop("is_split").groupBy("symbol", "piece").applyInArrow(_in_time_order(_events, threshold), _EVENTS)
+    events = pieces.groupBy("symbol", "piece").applyInArrow(_in_time_order(_events, threshold), _EVENTS)
+    return events.withColumn("timestamp", F.timestamp_micros("timestamp"))
 
 
 def _in_time_order(function: Callable[[pa.Table, float], pa.Table], threshold: float) -> Callable:
@@ -124,7 +126,7 @@ def _entries(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def _events(piece: pa.Table, threshold: float) -> pa.Table:
-    entry = piece.drop_columns("timestamp").slice(0, 1).to_pylist()[0]
+    entry = piece.slice(0, 1).to_pylist()[0]
     anchor = entry.get("anchor")
     prices = piece["price"].to_numpy()
     found = []

@@ -1,10 +1,12 @@
 """From the vendor's quote responses to ticks. Everything here works on tables and streams alike."""
 
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.frames import with_parsed
 from pricelake.functions.json_text import json_string, with_json_object
 from pricelake.functions.numbers import parse_integer, parse_number
 from pricelake.schemas import TEXT, VENDOR_TICK, record
@@ -23,29 +25,30 @@ RESPONSE = record(**{_ENVELOPE: record(**dict.fromkeys(_FIELDS.values(), TEXT))}
 
 def parse_quotes(payloads: DataFrame) -> DataFrame:
     """Add each response's typed fields, and `reason` if it gives no tick."""
-    response = F.col("_response")
+    response, texts, tick = F.col("_response"), F.col("_texts"), F.col("_tick")
     envelope = response[_ENVELOPE]
-    texts = with_json_object(payloads, "_response", F.col("payload"), RESPONSE).withColumns(
-        {name: json_string(envelope[vendor_name]) for name, vendor_name in _FIELDS.items()}
+    strings = (json_string(envelope[vendor_name]).alias(name) for name, vendor_name in _FIELDS.items())
+    typed = F.struct(
+        texts["quoted_symbol"].alias("quoted_symbol"),
+        parse_number(texts["price"]).alias("price"),
+        parse_integer(texts["volumes"]).alias("volumes"),
+        parse_number(texts["change"]).alias("change"),
+        parse_number(F.btrim(texts["percent_change"], F.lit("%"))).alias("percent_change"),
     )
-    numbers = {
-        "price": parse_number(F.col("price")),
-        "volumes": parse_integer(F.col("volumes")),
-        "change": parse_number(F.col("change")),
-        "percent_change": parse_number(F.btrim("percent_change", F.lit("%"))),
-    }
-    layout_fault = (
+    reason = (
         F.when(F.coalesce("payload", F.lit("")) == "", "no_response")
         .when(response.isNull(), "bad_json")
         .when(envelope.isNull(), "no_envelope")
-        .when(_any_null(_FIELDS), "missing_field")
+        .when(_lacks_a_field(texts), "missing_field")
+        .when(_lacks_a_field(tick), "not_a_number")
     )
-    typed = texts.withColumns({**numbers, "reason": layout_fault}).drop("_response")
-    return typed.withColumn("reason", F.coalesce("reason", F.when(_any_null(numbers), "not_a_number")))
+    parsed = with_json_object(payloads, "_response", F.col("payload"), RESPONSE)
+    parsed = with_parsed(with_parsed(parsed, "_texts", F.struct(*strings)), "_tick", typed)
+    return parsed.select(*payloads.columns, "_tick.*", reason.alias("reason"))
 
 
-def _any_null(names: Iterable[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+def _lacks_a_field(quote: Column) -> Column:
+    return reduce(or_, (quote[name].isNull() for name in _FIELDS))
 
 
 def filter_valid_quotes(payloads: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month", "quarter")) -> DataFrame:
     """Daily bars rolled up to calendar periods; weeks start on Monday."""
-    starts = (F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start")) for period in periods)
+    starts = (F.struct(F.lit(unit).alias("period"), F.trunc("date", unit).alias("period_start")) for unit in periods)
     rolled = (
         bars.select("*", F.inline(F.array(*starts)))
         .groupBy("period", "symbol", "period_start")

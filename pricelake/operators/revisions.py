@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import is_positive
 from pricelake.functions.times import utc_date
 from pricelake.operators.daily import BAR_KEY
-from pricelake.operators.series import Series, total
+from pricelake.operators.series import Series, latest, total
 from pricelake.operators.vendor import closed_bars, in_utc, typed_history
 from pricelake.schemas import OHLCV, PRICES
 from pricelake.workspace import checkpointed
@@ -22,22 +22,19 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 def bar_versions(fetches: DataFrame) -> DataFrame:
     """Each run of equal values among a bar's `distinct_fetches`, with the span in which it was current."""
-    values = F.struct(*OHLCV)
-
-    def compare(by_time: WindowSpec) -> dict:
-        return {"is_new": ~values.eqNullSafe(F.lag(values).over(by_time))}
-
-    def close(by_time: WindowSpec) -> dict:
-        return {"valid_to": F.lead("valid_from").over(by_time)}
-
-    compared = Series.of(fetches, BAR_KEY, ["fetched_at"]).nearby(1, compare).rows
-    starts = checkpointed(compared.where("is_new").select(*BAR_KEY, *OHLCV, F.col("fetched_at").alias("valid_from")))
-    versions = Series.of(starts, BAR_KEY, ["valid_from"]).nearby(1, close).running(version=total(F.lit(1))).rows
-    return versions.select(
+    values, is_new = F.struct(*OHLCV), F.col("is_new")
+    scanned = (
+        Series.of(checkpointed(fetches.drop("row_id")), BAR_KEY, ["fetched_at"])
+        .preceding(previous=latest(values))
+        .with_columns(is_new=~values.eqNullSafe(F.col("previous")))
+        .running(version=total(is_new.cast("int")))
+        .following(valid_to=latest(F.when(is_new, F.col("fetched_at"))))
+    )
+    return scanned.rows.where(is_new).select(
         *BAR_KEY,
         F.col("version").cast("int"),
         *OHLCV,
-        "valid_from",
+        F.col("fetched_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from pricelake.functions.frames import ColumnLike, column
 from pricelake.workspace import checkpointed
 
-MIN_PIECE_ROWS_SETTING = "spark.pricelake.minPieceRows"
-_MIN_PIECE_ROWS = 50_000
-_MAX_PIECE_ROWS = 4_000_000
-_PIECES_PER_PARTITION = 4
+PIECE_ROWS_SETTING = "spark.pricelake.pieceRows"
+_MIN_PIECE_ROWS = 16_000
+_MAX_PIECE_ROWS = 1_000_000
+# Cutting pays once a key exceeds one core's fair share of the rows, which is this many pieces.
+_PIECES_PER_CORE = 4
 # Bounds the two broadcast tables, the cuts and the summaries, whatever the size of the input.
 _MAX_PIECES = 200_000
 _SAMPLES_PER_PIECE = 16
@@ -35,47 +37,44 @@ _IS_SPLIT = "_is_split"
 
 @dataclass(frozen=True)
 class Running:
-    """An associative aggregate over `value` that skips nulls."""
+    """An associative aggregate over `value` that skips nulls. If order matters, `end` is the one that counts."""
 
     value: Column
     over_rows: Callable[[Column], Column]
-    over_piece: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    end: Literal["first", "last"] | None = None
+
+    def over_piece(self, position: Column, backwards: bool) -> Column:
+        """The aggregate for a `groupBy`, in which rows come in no particular order."""
+        if self.end is None:
+            return self.over_rows(self.value)
+        pick = F.max_by if (self.end == "last") != backwards else F.min_by
+        return pick(self.value, F.when(self.value.isNotNull(), position))
 
 
 def total(value: ColumnLike) -> Running:
     """The sum of the values."""
-    return Running(column(value), F.sum, lambda v, _: F.sum(v), lambda old, new: F.coalesce(old + new, old, new))
+    return Running(column(value), F.sum, lambda old, new: F.coalesce(old + new, old, new))
 
 
 def highest(value: ColumnLike) -> Running:
     """The greatest value."""
-    return Running(column(value), F.max, lambda v, _: F.max(v), F.greatest)
+    return Running(column(value), F.max, F.greatest)
 
 
 def lowest(value: ColumnLike) -> Running:
     """The least value."""
-    return Running(column(value), F.min, lambda v, _: F.min(v), F.least)
+    return Running(column(value), F.min, F.least)
 
 
 def earliest(value: ColumnLike) -> Running:
     """The first value that is not null."""
-    return Running(
-        column(value),
-        partial(F.first, ignorenulls=True),
-        lambda v, position: F.min_by(v, F.when(v.isNotNull(), position)),
-        F.coalesce,
-    )
+    return Running(column(value), partial(F.first, ignorenulls=True), F.coalesce, "first")
 
 
 def latest(value: ColumnLike) -> Running:
     """The last value that is not null."""
-    return Running(
-        column(value),
-        partial(F.last, ignorenulls=True),
-        lambda v, position: F.max_by(v, F.when(v.isNotNull(), position)),
-        lambda old, new: F.coalesce(new, old),
-    )
+    return Running(column(value), partial(F.last, ignorenulls=True), lambda old, new: F.coalesce(new, old), "last")
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,7 @@ class Series:
         """
         row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         piece_rows = _piece_rows(rows.sparkSession, row_count or 0)
-        has_pieces = (largest or 0) > piece_rows
+        has_pieces = (largest or 0) > _PIECES_PER_CORE * piece_rows
         frame = _with_pieces(rows, keys, order, piece_rows) if has_pieces else rows
         return cls(frame, tuple(keys), tuple(order), has_pieces)
 
@@ -123,6 +122,10 @@ class Series:
         """Add aggregates over each row's earlier rows; they are null on a key's first row."""
         return self._scan(aggregates, -1)
 
+    def following(self, **aggregates: Running) -> Series:
+        """Like `preceding` in reverse order, so that `latest` gives the nearest later value."""
+        return self._scan(aggregates, -1, backwards=True)
+
     def nearby(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> Series:
         """Add window columns that look at most `reach` rows back and ahead."""
         if reach >= _SAMPLES_PER_PIECE:
@@ -148,8 +151,9 @@ class Series:
         edge = ranked.where(F.col("_rank") <= reach).drop("_rank")
         return edge.withColumns({_PIECE: F.col(_PIECE) + to, "_is_own": F.lit(False)})
 
-    def _scan(self, aggregates: dict[str, Running], last_row: int) -> Series:
-        so_far = self._window(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+    def _scan(self, aggregates: dict[str, Running], last_row: int, backwards: bool = False) -> Series:
+        direction = F.desc if backwards else F.asc
+        so_far = self._window(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, last_row)
         local = self.with_columns(**{name: a.over_rows(a.value).over(so_far) for name, a in aggregates.items()})
         if not self.has_pieces:
             return local
@@ -158,9 +162,9 @@ class Series:
         summaries = (
             self.frame.where(_IS_SPLIT)
             .groupBy(*self.keys, _PIECE)
-            .agg(*(a.over_piece(a.value, position).alias(name) for name, a in aggregates.items()))
+            .agg(*(a.over_piece(position, backwards).alias(name) for name, a in aggregates.items()))
         )
-        earlier = Window.partitionBy(*self.keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self.keys).orderBy(direction(_PIECE)).rowsBetween(Window.unboundedPreceding, -1)
         carried = summaries.select(
             *self.keys,
             _PIECE,
@@ -173,10 +177,9 @@ class Series:
 
 
 def _piece_rows(spark: SparkSession, row_count: int) -> int:
-    """A fraction of a shuffle partition's fair share, within the limits above."""
-    share = row_count // (_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
-    return max(smallest, min(share, _MAX_PIECE_ROWS), row_count // _MAX_PIECES)
+    share = row_count // (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    default = min(max(share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
+    return max(int(spark.conf.get(PIECE_ROWS_SETTING, str(default))), row_count // _MAX_PIECES)
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> DataFrame:

@@ -40,4 +40,5 @@ def merge_spells(spells: DataFrame, *within: ColumnLike, pause: int = LONGEST_PA
 def sessions_of(spells: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     """Whole sessions, each with the silence since the symbol's previous one."""
     previous_end = F.lag("session_end").over(Window.partitionBy("symbol").orderBy("session_start"))
-    return merge_spells(spells, pause=pause).withColumn("silence_before_micros", micros_between(previous_end, "session_start"))
+    silence = micros_between(previous_end, "session_start")
+    return merge_spells(spells, pause=pause).withColumn("silence_before_micros", silence)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
-from pricelake.functions.numbers import at_least_zero, is_positive, percent_change, whole_quotient
+from pricelake.functions.numbers import at_least_zero, is_positive, percent_change
 from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, utc_date
 from pricelake.operators.messages import decode_messages, identified_ticks
 from pricelake.operators.series import Series, highest, latest, total

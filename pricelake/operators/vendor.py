@@ -34,8 +34,8 @@ def latest_history(vendor: DataFrame, *fields: str) -> DataFrame:
 
     Copies collapse before the shuffle, so a bar that was fetched endlessly causes no skew.
     """
-    newest = F.max_by(F.struct(*fields), F.struct("fetched_at", "row_id"))
-    return typed_history(vendor).groupBy("symbol", "date").agg(newest.alias("bar")).select("symbol", "date", "bar.*")
+    newest = F.max(F.struct(*dict.fromkeys(["fetched_at", "row_id", *fields])))
+    return typed_history(vendor).groupBy("symbol", "date").agg(*(newest[name].alias(name) for name in fields))
 
 
 def closed_bars(vendor: DataFrame, *fields: str) -> DataFrame:

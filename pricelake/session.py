@@ -1,5 +1,7 @@
 """Spark sessions and their settings."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,11 +12,15 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scopes_lock = threading.Lock()
+_replaced_values: defaultdict[tuple[int, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the library. Without `master`, spark-submit decides where it runs."""
@@ -37,15 +43,28 @@ def object_store_settings(endpoint: str, *, path_style: bool = True) -> dict[str
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
+    """Apply SQL settings for the length of a block.
+
+    Streams and jobs may share a session across threads, so the caller's own value comes back only when
+    the last block that needs a setting has ended.
+    """
+    with _scopes_lock:
+        for name, value in settings.items():
+            _replaced_values[id(spark), name].append(spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _scopes_lock:
+            for name in settings:
+                _restore(spark, name)
+
+
+def _restore(spark: SparkSession, name: str) -> None:
+    replaced = _replaced_values[id(spark), name]
+    if (value := replaced.pop()) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
+    if not replaced:
+        del _replaced_values[id(spark), name]

@@ -45,8 +45,10 @@ class Dataset:
         seal = staging / "_sealed.json"
         if not seal.exists():
             seal.write_record(Dataset(staging, self.partition_by, self.file_format, self.options).replace(rows))
-        staging.move_data_files(self.location)
-        return seal.read_record()["rows"]
+        row_count = seal.read_record()["rows"]
+        if row_count:
+            staging.move_data_files(self.location)
+        return row_count
 
     def read(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         """The content, or that of some partition `folders`. What was never written is empty."""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schemas import DATE, PROCESSED_BAR, record
@@ -14,14 +14,18 @@ _FINISHED = "_finished.json"
 # Spark escapes the ASCII characters that a folder name cannot hold. Whether others survive depends on
 # each machine's locale, so a symbol that has any, or that has a percent sign, is URL-encoded first.
 _NEEDS_ENCODING = "[^ -~]|%"
+# Stands for the empty symbol, which Spark would file together with null.
+_EMPTY = "%"
+
+# Parquet pages carry their own checksums. On a mounted disk, Hadoop's would double the number of files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     """Replace one run date as a whole, mark it as finished and return its number of rows."""
-    symbol = F.col("symbol")
-    folder_value = F.when(symbol.rlike(_NEEDS_ENCODING), F.url_encode(symbol)).otherwise(symbol)
     run = lake.processed_bars / _run_folder(run_date)
-    written = Dataset(run, ["symbol"]).replace(bars.select(*PROCESSED_BAR.names).withColumn("symbol", folder_value))
+    dataset = Dataset(run, ["symbol"], options=_NO_CHECKSUM_FILES)
+    written = dataset.replace(bars.select(*PROCESSED_BAR.names).withColumn("symbol", _as_folder(F.col("symbol"))))
     (run / _FINISHED).write_record(written)
     return written["rows"]
 
@@ -36,8 +40,15 @@ def read_processed(lake: Lake) -> DataFrame:
     """The rows of all finished runs with their `run_date`."""
     folders = [_run_folder(run_date) for run_date in finished_runs(lake)]
     rows = Dataset(lake.processed_bars).read(record(record(run_date=DATE), PROCESSED_BAR), folders)
-    symbol = F.col("symbol")
-    return rows.withColumn("symbol", F.when(symbol.contains("%"), F.url_decode(symbol)).otherwise(symbol))
+    return rows.withColumn("symbol", _from_folder(F.col("symbol")))
+
+
+def _as_folder(symbol: Column) -> Column:
+    return F.when(symbol == "", _EMPTY).when(symbol.rlike(_NEEDS_ENCODING), F.url_encode(symbol)).otherwise(symbol)
+
+
+def _from_folder(value: Column) -> Column:
+    return F.when(value == _EMPTY, "").when(value.contains("%"), F.url_decode(value)).otherwise(value)
 
 
 def _run_folder(run_date: date) -> str:

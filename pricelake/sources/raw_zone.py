@@ -17,10 +17,12 @@ from pricelake.sources.archive import archived_path
 from pricelake.sources.datasets import Dataset, empty_table, read_folders
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
+from pricelake.workspace import checkpointed
 
 ROWS_PER_FILE = 500_000
 WHOLE_FILE_SETTING = "spark.pricelake.wholeFileBytes"
 _WHOLE_FILE_BYTES = 16 * 2**20
+_MAX_BROADCAST_HEADERS = 200_000
 
 _DAY_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT)
 _HOUR_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT, hour=TEXT)
@@ -127,10 +129,14 @@ def _read_lines(lake: Lake, folders: Sequence[Location], layout: StructType) ->
 
     first_splits = scan("text").where(~is_small & (F.col("_metadata.file_block_start") == 0))
     if not first_splits.isEmpty():
-        numbered = first_splits.select("_metadata.file_path", path, "value", F.monotonically_increasing_id().alias("id"))
-        headers = numbered.groupBy("file_path", "path").agg(F.min_by("value", "id").alias("header"))
+        line_number = F.monotonically_increasing_id().alias("number")
+        numbered = first_splits.select("_metadata.file_path", path, "value", line_number)
+        headers = numbered.groupBy("file_path", "path").agg(F.min_by("value", "number").alias("header"))
+        bindings = checkpointed(with_binding(headers, layout))
+        if bindings.count() <= _MAX_BROADCAST_HEADERS:
+            bindings = F.broadcast(bindings)
         split_lines = scan("csv", **_LINE_OPTIONS).where(~is_small).selectExpr("_metadata.file_path", "value AS line")
-        lines = lines.unionByName(split_lines.join(with_binding(headers, layout), "file_path").select(*lines.columns))
+        lines = lines.unionByName(split_lines.join(bindings, "file_path").select(*lines.columns))
     return bind_lines(lines, layout)
 
 

@@ -94,9 +94,11 @@ class Location:
         for status in self._file_system.listStatus(folder):
             child = status.getPath()
             name = child.getName()
+            if name.startswith(("_", ".")):
+                continue
             if status.isDirectory():
-                yield from self._data_files(child, f"{relative}/{name}") if "=" in name else ()
-            elif not name.startswith(("_", ".")):
+                yield from self._data_files(child, f"{relative}/{name}")
+            else:
                 files[name] = child
         if files:
             yield relative, files

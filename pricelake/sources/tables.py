@@ -12,6 +12,10 @@ from pricelake.workspace import scratch_folder
 REPLAY_BYTES_SETTING = "spark.pricelake.replayBatchBytes"
 _REPLAY_BYTES_PER_CORE = 64 * 2**20
 
+_TEXT_TABLES = {"bar_messages", "tick_messages", "quote_payloads", "raw_bar_files", "raw_tick_files"}
+_TEXT_BYTES_PER_TASK = 64 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where the table `name` lies in `data_dir`."""
@@ -20,7 +24,8 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(spark, data_dir, name).literal)
+    location = table_location(spark, data_dir, name)
+    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(location.literal), name, location)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,7 +40,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     # The file source accepts a single file only if it is given as a pattern.
     pattern = f"{Location(spark, str(data_dir)).literal}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
+    rows = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
+    return _on_all_cores(rows, name, table_location(spark, data_dir, name))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, order_by: str = "seq") -> DataFrame:
@@ -60,6 +66,16 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, order_by: str =
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(slices.literal)
 
 
+def _on_all_cores(rows: DataFrame, name: str, location: Location) -> DataFrame:
+    """Spread a small table of text, which Spark would read in few tasks although it is costly to parse."""
+    cores = location.spark.sparkContext.defaultParallelism
+    if name not in _TEXT_TABLES or not location.exists():
+        return rows
+    size = location.size()
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     default = _REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(REPLAY_BYTES_SETTING, str(default)))

@@ -64,6 +64,7 @@ class KafkaTopic:
     receipts: Location
     starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     @property
     def connection(self) -> dict[str, str]:
@@ -76,13 +77,13 @@ class KafkaTopic:
         if not receipt.exists():
             sent = Observation()
             counted = messages.select("key", "value").observe(sent, F.count("*").alias("rows"))
-            counted.write.format("kafka").options(**self.connection, topic=self.name).mode("append").save()
+            counted.write.format(self.connector).options(**self.connection, topic=self.name).mode("append").save()
             receipt.write_record(sent.get)
         return receipt.read_record()["rows"]
 
     def stream(self) -> DataFrame:
         """The messages from `starting_offsets` on. `seq` is the offset, which orders the messages of a key."""
-        reader = self.spark.readStream.format("kafka").options(
+        reader = self.spark.readStream.format(self.connector).options(
             **self.connection, subscribe=self.name, startingOffsets=self.starting_offsets
         )
         return reader.load().selectExpr("offset AS seq", "key", "value", "timestamp AS arrived_at")

@@ -8,9 +8,9 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.frames import cached
 from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
+from pricelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def start_batches(
     progress: Location,
     interval: str | None,
     output_mode: str = "append",
-    reused: bool = True,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call `handle(rows, label)` on each micro-batch of `stream`.
 
@@ -40,13 +40,14 @@ def start_batches(
     label, which sinks use to recognise work that is already done. Counts that `handle` returns are
     logged and kept for `batch_reports`.
 
-    A `reused` batch is computed in full and cached first. A stream with a stateful operator needs
-    that even if `handle` skips a replayed batch, or the operator's state would miss those rows.
+    With `cache`, a batch is first computed in full and kept. That spares repeated parsing, and a stream
+    with a stateful operator needs it, or its state would miss a replayed batch that `handle` skips.
+    Typed rows from files are cheaper to read again.
     """
     writer = _writer_id(progress)
 
     def run(batch: DataFrame, number: int) -> None:
-        with _computed(batch) if reused else nullcontext(batch) as rows:
+        with _computed(batch) if cache else nullcontext(batch) as rows:
             counts = handle(rows, f"{writer}-{number:010d}")
         report = progress / f"reports/{number:010d}.json"
         if counts and not report.exists():

@@ -45,7 +45,7 @@ def publish_prices(
         last_prices.commit(label, newest_ticks(known.unionByName(ticks.select(*NEWEST_TICK.names))))
         return {"published": published, "failed": watched.count() - published}
 
-    return start_batches(prices, publish, progress, interval)
+    return start_batches(prices, publish, progress, interval, cache=False)
 
 
 def publish_quotes(

@@ -62,8 +62,9 @@ def land_ticks(
 
 
 def without_accepted_bytes(decoded: DataFrame) -> DataFrame:
-    """Keep the raw `value` of rejected messages only, which halves the size of a cached batch."""
-    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    """Keep the key and value of rejected messages only, which halves the size of a cached batch."""
+    kept = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("key", "value")}
+    return decoded.withColumns(kept).drop("message_key")
 
 
 def set_aside(rejected: DataFrame, location: Location, label: str) -> int:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.frames import cached, join_group_values
+from pricelake.functions.frames import join_group_values
 from pricelake.functions.numbers import is_positive, percent_change
-from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, shifted, utc_date, utc_hour_text
+from pricelake.functions.times import MINUTE, interval_start, micros_between, shifted, utc_date, utc_hour_text
 from pricelake.operators import quote_ranges, sessions, sketches
 from pricelake.operators.daily import BAR_KEY, VERSION_ORDER, keyed_bars
 from pricelake.operators.intraday import PARTIAL_BAR, bar_columns, merge_bars, partial_bars
@@ -26,6 +26,7 @@ from pricelake.sources.merged_table import MergedTable
 from pricelake.streaming.batches import start_batches
 from pricelake.streaming.landing import set_aside, without_accepted_bytes
 from pricelake.streaming.views import LiveView
+from pricelake.workspace import cached
 
 
 class CurrentBars(LiveView):
@@ -109,7 +110,7 @@ class MinuteBars(LiveView):
                     open_bars.commit(label, bars.where(~F.col("is_final")))
             return {"closed_bars": closed, "too_late": too_late}
 
-        return start_batches(traded_ticks(prices), advance, self.progress, interval)
+        return start_batches(traded_ticks(prices), advance, self.progress, interval, cache=False)
 
     def finish(self) -> None:
         """Close the bars that are still open. Call it when the stream has stopped for good."""
@@ -170,7 +171,7 @@ class PriceAlerts(LiveView):
             return {"alerts": self._alerts.append_once(alerts, label)}
 
         ticks = prices.where(is_positive("price")).withColumn("date", utc_date("timestamp")).drop("volume")
-        return start_batches(ticks, raise_alerts, self.progress, interval)
+        return start_batches(ticks, raise_alerts, self.progress, interval, cache=False)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
@@ -210,7 +211,7 @@ class FeedSessions(LiveView):
             with cached(sessions.tick_spells(ticks)) as spells:
                 table.merge(label, spells, lambda stored, new: sessions.merge_spells(stored.unionByName(new), day))
 
-        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, reused=False)
+        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, cache=False)
 
     def read(self) -> DataFrame:
         """The sessions so far, joined across midnight, with the silence before each."""
@@ -230,7 +231,7 @@ class BusiestSymbols(LiveView):
             with cached(sketches.symbol_counts(ticks)) as counts:
                 table.merge(label, counts, sketches.add_to_frequent_symbols)
 
-        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, reused=False)
+        return start_batches(prices.select("symbol", "timestamp"), merge, self.progress, interval, cache=False)
 
     def read(self) -> DataFrame:
         """Each day's busiest symbols with their estimated ticks."""

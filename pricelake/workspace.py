@@ -1,10 +1,14 @@
-"""Shared storage for intermediate results, so that losing an executor loses nothing."""
+"""Keeps intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.session import scoped_settings
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,3 +29,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, store them in the shared folder and cut their lineage."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions of one block. Lost partitions are recomputed from their lineage."""
+    # Without this, a small cached table keeps one partition per shuffle partition.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

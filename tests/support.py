@@ -1,11 +1,13 @@
 """Builders of small tables, and comparisons of results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,12 @@ def day(number: int) -> date:
     return FIRST_DAY + timedelta(days=int(number))
 
 
+def quote_payload(symbol="AAA", price="98.7500", volume="1200", change="-1.2500", percent="-1.2345%") -> str:
+    """A vendor response, made up for the tests."""
+    names = ("01. symbol", "05. price", "06. volume", "09. change", "10. change percent")
+    return json.dumps({"Global Quote": dict(zip(names, (symbol, price, volume, change, percent)))})
+
+
 def arrow_table(schema: StructType, rows: Iterable[dict | Sequence]) -> pa.Table:
     """A table from tuples in schema order or from dictionaries; fields left out are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -50,6 +58,12 @@ def bars_of(spark: SparkSession, closes: dict[str, Sequence[float]]) -> DataFram
     return frame(spark, BAR, rows)
 
 
+def symbol_histories(bars: DataFrame) -> dict[str, pd.DataFrame]:
+    """Each symbol's bars as a local frame indexed by date, for brute-force versions of the operators."""
+    local = bars.toArrow().to_pandas().sort_values("date").set_index("date")
+    return dict(list(local.groupby("symbol")))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     """A folder with all input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
