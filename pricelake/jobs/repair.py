@@ -10,13 +10,15 @@ from pricelake.operators.bar_quality import bar_rules, with_broken_rules
 from pricelake.operators.raw_files import skipped_lines, sound_lines, without_sound_text
 from pricelake.operators.tick_quality import with_spike_flags
 from pricelake.schemas import STAMPED_BAR, TICK
-from pricelake.sources.datasets import Dataset, stored
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
-from pricelake.sources.raw_zone import bar_zone, read_raw_bars, read_raw_ticks
+from pricelake.sources.raw_zone import bar_zone, raw_bar_days, read_raw_bars, read_raw_ticks
 from pricelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_REFILE = "refile"
+
 
 class RowsLostError(RuntimeError):
     """A job's outputs do not add up to its input."""
@@ -58,16 +60,20 @@ def refile_bars(source: Lake, target: Lake) -> DataFrame:
 
     A row without a `batch_date` goes to the earliest day it was found under. Returns the rows with
     their `copies` and `misfiled_copies`, as kept in the target's `reports/refiled_bars`.
+
+    The target must not have raw bars of its own. A rerun only completes the first run's repair.
     """
-    if source.raw_bars.uri == target.raw_bars.uri:
-        raise ValueError("The repaired zone must not replace its own source.")
+    report = Dataset(target.report("refiled_bars"))
+    if source.raw_bars.uri == target.raw_bars.uri or (raw_bar_days(target) and not report.location.exists()):
+        raise ValueError(f"{target.root} already has a raw bar zone; repair into a new lake.")
     with cached(without_sound_text(read_raw_bars(source))) as lines:
-        Dataset(target.rejected("raw_bar_zone")).replace(skipped_lines(lines))
-        bars = sound_lines(lines)
-        Dataset(target.rejected("undated_folders")).replace(bars.where(F.col("folder_date").isNull()))
-        refiled = stored(_refiled(bars.where(F.col("folder_date").isNotNull())), target.report("refiled_bars"))
-    folders = day_folders("folder_date")
-    bar_zone(target).replace(refiled.withColumns(folders).select(*STAMPED_BAR.names, *folders))
+        Dataset(target.rejected("refiled_lines")).append_once(skipped_lines(lines), _REFILE)
+        bars, has_folder = sound_lines(lines), F.col("folder_date").isNotNull()
+        Dataset(target.rejected("undated_folders")).append_once(bars.where(~has_folder), _REFILE)
+        distinct = _refiled(bars.where(has_folder))
+        report.append_once(distinct, _REFILE)
+    refiled, folders = report.read(distinct.schema), day_folders("folder_date")
+    bar_zone(target).append_once(refiled.withColumns(folders).select(*STAMPED_BAR.names, *folders), _REFILE)
     return refiled
 
 
@@ -105,8 +111,12 @@ def validate_bars(bars: DataFrame, lake: Lake) -> tuple[DataFrame, dict[str, int
     return quarantine.read(checked.schema), per_rule
 
 
-def remove_tick_spikes(ticks: DataFrame, lake: Lake) -> DataFrame:
-    """Split priced ticks into `curated/clean_ticks` and `rejected/tick_spikes`, and return the latter."""
-    with cached(with_spike_flags(ticks)) as flagged:
-        Dataset(lake.curated("clean_ticks")).replace(flagged.where(~F.col("is_spike")).select(*ticks.columns))
-        return stored(flagged.where("is_spike").drop("is_spike"), lake.rejected("tick_spikes"))
+def remove_tick_spikes(ticks: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Split priced ticks into a clean table and the spikes, and return both.
+
+    They are written in one pass, as the folders `verdict=clean` and `verdict=spike` of `curated/screened_ticks`.
+    """
+    flagged = with_spike_flags(ticks)
+    table = Dataset(lake.curated("screened_ticks"), ["verdict"], rebalance=False)
+    table.replace(flagged.withColumn("verdict", F.when(F.col("is_spike"), "spike").otherwise("clean")).drop("is_spike"))
+    return table.read(ticks.schema, ["verdict=clean"]), table.read(flagged.drop("is_spike").schema, ["verdict=spike"])

@@ -11,13 +11,15 @@ from pricelake.functions.frames import join_group_values
 from pricelake.operators.components import component_roots
 from pricelake.operators.histories import histories
 from pricelake.operators.pair_tiles import BLOCK_SYMBOLS, CANCELLATION, Block, centred_pairs, common_moments, map_tiles
-from pricelake.operators.returns import returns_of
+from pricelake.operators.returns import with_returns
 from pricelake.schemas import INTEGER, NUMBER, TEXT, record
 from pricelake.workspace import checkpointed
 
 
-def _return_histories(bars: DataFrame, min_days: int) -> DataFrame:
-    return checkpointed(histories(returns_of(bars), "daily_return").where(F.size("date") >= min_days))
+def _return_histories(bars: DataFrame) -> DataFrame:
+    """The returns of every symbol; a symbol with a single bar has an empty history."""
+    packed = histories(with_returns(bars), "daily_return")
+    return checkpointed(packed.withColumns({name: F.slice(name, 2, F.size(name)) for name in ("date", "daily_return")}))
 
 
 def _correlations(left: Block, right: Block, min_days: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ def correlated_peers(
             yield from best(right, left, correlation.T, days.T)
 
     schema = record(symbol=TEXT, peer=TEXT, correlation=NUMBER, common_days=INTEGER)
-    candidates = map_tiles(_return_histories(bars, min_days), "daily_return", screen, schema, block_symbols)
+    candidates = map_tiles(_return_histories(bars), "daily_return", min_days, screen, schema, block_symbols)
     position = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
     ranked = candidates.select("symbol", "peer", position.alias("position"), "correlation", "common_days")
     return ranked.where(F.col("position") <= count)
@@ -103,10 +105,11 @@ def correlation_clusters(
         yield {"symbol": symbols.take(nodes), "joined_to": roots, "links": linked[nodes].sum(axis=1)}
 
     schema = record(symbol=TEXT, joined_to=TEXT, links=INTEGER)
-    forests = checkpointed(map_tiles(_return_histories(bars, min_days), "daily_return", screen, schema, block_symbols))
+    packed = _return_histories(bars)
+    forests = checkpointed(map_tiles(packed, "daily_return", min_days, screen, schema, block_symbols))
     roots = component_roots(forests.select("symbol", "joined_to")).toDF("symbol", "cluster")
     facts = (
-        bars.select("symbol", F.col("symbol").alias("cluster"), F.lit(0).alias("links"))
+        packed.select("symbol", F.col("symbol").alias("cluster"), F.lit(0).alias("links"))
         .unionByName(roots, allowMissingColumns=True)
         .unionByName(forests.drop("joined_to"), allowMissingColumns=True)
     )

@@ -13,6 +13,7 @@ from pricelake.schemas import DAILY_METRICS, PRICES, STAMPED_BAR
 Close = Literal["first", "last"]
 
 BAR_KEY = ("symbol", "date")
+_ARRIVAL_ORDER = ("ingestion_time2",)
 
 # Of two versions of a bar, the one that is greater by these columns is the newer.
 VERSION_ORDER = ("ingestion_time2", "open", "close", "high", "low", "volume")
@@ -45,7 +46,7 @@ def _days(bars: DataFrame, close: Close, order_by: Sequence[str]) -> DataFrame:
     return daily_change(days).select(*BAR_KEY, *DAILY_METRICS.names, "row_count")
 
 
-def daily_metrics(bars: DataFrame, close: Close = "last", order_by: Sequence[str] = ("ingestion_time2",)) -> DataFrame:
+def daily_metrics(bars: DataFrame, close: Close = "last", order_by: Sequence[str] = _ARRIVAL_ORDER) -> DataFrame:
     """Add the six metrics of its symbol and date to every row, repeats and null keys included.
 
     A day's rows are ordered by `order_by`, then open and close, with nulls first. The open is that
@@ -54,7 +55,7 @@ def daily_metrics(bars: DataFrame, close: Close = "last", order_by: Sequence[str
     return join_group_values(bars, _days(bars, close, order_by).drop("row_count"), BAR_KEY)
 
 
-def daily_ohlcv(bars: DataFrame, close: Close = "last", order_by: Sequence[str] = ("ingestion_time2",)) -> DataFrame:
+def daily_ohlcv(bars: DataFrame, close: Close = "last", order_by: Sequence[str] = _ARRIVAL_ORDER) -> DataFrame:
     """One row per symbol and date with the metrics of `daily_metrics` and the number of rows."""
     return _days(keyed_bars(bars), close, order_by)
 
@@ -74,6 +75,17 @@ def preview(rows: DataFrame, order_by: Sequence[ColumnLike], count: int = 5) ->
     return rows.orderBy(*order_by).limit(count)
 
 
+def summary_preview(bars: DataFrame, close: Close = "last", count: int = 5) -> DataFrame:
+    """The first rows of the `daily_summary`, latest date first, with the `record_count` of all bars.
+
+    Only the leading days are expanded to their rows, so the bars are not joined with their metrics.
+    """
+    order = [F.desc_nulls_last("date"), F.asc_nulls_last("symbol")]
+    days = preview(_days(bars, close, _ARRIVAL_ORDER), order, count)
+    rows = days.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("row_count", F.lit(count)))))
+    return preview(daily_summary(rows), order, count).withColumn("record_count", record_count(bars).scalar())
+
+
 def dedupe_bars(bars: DataFrame) -> DataFrame:
     """The newest landed copy of each symbol and date, whole, with the number of `copies`."""
     newest = F.max(F.struct(*VERSION_ORDER, "batch_id", "batch_date"))

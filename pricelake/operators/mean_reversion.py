@@ -45,8 +45,8 @@ def mean_reverting_pairs(bars: DataFrame, min_days: int = 200, block_symbols: in
         if left is not right:
             yield _best_partners(right, left, eligible.T, _estimates(*sides[::-1], days, covariation, joint_steps).T)
 
-    packed = histories(bars.withColumn("level", F.ln("close")), "level").where(F.size("date") >= min_days)
-    candidates = map_tiles(checkpointed(packed), "level", screen, _PAIR, block_symbols)
+    packed = checkpointed(histories(bars.withColumn("level", F.ln("close")), "level"))
+    candidates = map_tiles(packed, "level", min_days, screen, _PAIR, block_symbols)
     best = F.min_by(F.struct(*_PAIR.names[1:]), F.struct("t_statistic", "partner"))
     return candidates.groupBy("symbol").agg(best.alias("best")).select("symbol", "best.*")
 

@@ -1,8 +1,9 @@
 """Exact screens of every symbol against every other, without a row per pair.
 
-Symbols are hashed into blocks, and each pair of blocks meets in one task as two dense matrices. A few
-matrix products give the sums for all pairs of that tile, and only a handful of rows per symbol leave
-it. Hashing makes the tiles equal in size, whatever the data.
+Symbols are hashed into groups, and each pair of groups meets in one task. There they are cut into
+blocks, and each pair of blocks is a tile: two dense matrices, whose products give the sums for all its
+pairs at once. Only a handful of rows per symbol leave a tile. Hashing makes the tasks equal in size,
+whatever the data.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,9 @@ from pyspark.sql.types import StructType
 
 from pricelake.operators.histories import HistoryBatch
 
-BLOCK_SYMBOLS = 768
+BLOCK_SYMBOLS = 512
+# Larger groups mean fewer copies of each history in the shuffle.
+_MAX_BLOCKS_PER_GROUP = 16
 
 # A difference of sums that is smaller than this share of the sums has lost too many digits to trust.
 CANCELLATION = 1e-5
@@ -93,44 +97,51 @@ def centred_pairs(block: Block, row: int, others: Block, columns: np.ndarray) ->
     return centred(own), centred(others.values[own_days]), common
 
 
+Screen = Callable[[Block, Block], Iterator[dict]]
+
+
 def map_tiles(
-    packed: DataFrame,
-    name: str,
-    screen: Callable[[Block, Block], Iterator[dict]],
-    schema: StructType,
-    block_symbols: int = BLOCK_SYMBOLS,
+    packed: DataFrame, name: str, min_days: int, screen: Screen, schema: StructType, block_symbols: int
 ) -> DataFrame:
-    """Call `screen(left, right)` once for each unordered pair of blocks of the checkpointed `histories`.
+    """Call `screen(left, right)` once for each unordered pair of blocks; it yields dictionaries of columns.
 
-    A block meets itself as one and the same object. `screen` yields dictionaries of columns.
+    The blocks hold the column `name` of those checkpointed `histories` that have at least `min_days`.
+    A block meets itself as one and the same object.
     """
-    spark = packed.sparkSession
-    blocks = max(1, math.ceil(packed.count() / block_symbols))
-    block, other = F.col("block"), F.col("other")
-    copies = (
-        packed.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(
-            F.least(block, other).alias("low"),
-            F.greatest(block, other).alias("high"),
-            (block <= other).alias("is_left"),
-            *("symbol", "date", name),
-        )
-    )
     arrow_schema = to_arrow_schema(schema)
 
-    def run(key: tuple, tile: pa.Table) -> pa.Table:
-        sides = [tile] if key[0] == key[1] else [tile.filter(pc.field("is_left") == side) for side in (True, False)]
-        if not all(side.num_rows for side in sides):
-            return arrow_schema.empty_table()
-        batches = [HistoryBatch(side.sort_by("symbol").combine_chunks().to_batches()[0]) for side in sides]
-        calendar = np.unique(np.concatenate([batch["date"] for batch in batches]))
-        laid_out = [Block.of(batch, name, calendar) for batch in batches]
+    def run(key: tuple, meeting: pa.Table) -> pa.Table:
+        left, right = _blocks(meeting, name, block_symbols)
+        tiles = combinations_with_replacement(left, 2) if key[0] == key[1] else product(left, right)
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            found = [pa.record_batch(columns, arrow_schema) for columns in screen(laid_out[0], laid_out[-1])]
+            found = [pa.record_batch(columns, arrow_schema) for tile in tiles for columns in screen(*tile)]
         return pa.Table.from_batches(found, arrow_schema)
 
-    # A tile is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
+    long_enough = packed.where(F.size("date") >= min_days).select("symbol", "date", name)
+    return _meetings(long_enough, block_symbols).groupBy("low", "high").applyInArrow(run, schema)
+
+
+def _meetings(packed: DataFrame, block_symbols: int) -> DataFrame:
+    """A copy of each history for every pair of groups, `low` and `high`, that it takes part in."""
+    spark = packed.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    tiles = copies.repartition(min(tasks, blocks * blocks), "low", "high")
-    return tiles.groupBy("low", "high").applyInArrow(run, schema)
+    blocks = math.ceil(packed.count() / block_symbols)
+    groups = max(1, min(blocks, math.isqrt(2 * tasks)), math.ceil(blocks / _MAX_BLOCKS_PER_GROUP))
+    own, other = F.pmod(F.xxhash64("symbol"), F.lit(groups)), F.col("other")
+    copies = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumns(
+        {"low": F.least(own, other), "high": F.greatest(own, other), "is_left": own <= other}
+    )
+    # A meeting is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
+    return copies.drop("other").repartition(min(tasks, groups * groups), "low", "high")
+
+
+def _blocks(meeting: pa.Table, name: str, block_symbols: int) -> tuple[list[Block], list[Block]]:
+    """The blocks of the two sides of a meeting, on one calendar."""
+    calendar = np.sort(pc.unique(pc.list_flatten(meeting["date"])).to_numpy(zero_copy_only=False))
+
+    def side(is_left: bool) -> list[Block]:
+        group = meeting.filter(pc.equal(meeting["is_left"], is_left)).sort_by("symbol").combine_chunks()
+        batches = group.to_batches(block_symbols)
+        return [Block.of(HistoryBatch(batch), name, calendar) for batch in batches if batch.num_rows]
+
+    return side(True), side(False)

@@ -90,7 +90,7 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Count the keys of `rows` and cut the large ones. This runs a job over the key columns.
 
-        Keys and order columns must not be null, and `order` must be unique within a key.
+        Keys must not be null, and `order`, in which nulls come first, must be unique within a key.
         """
         row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         piece_rows = _piece_rows(rows.sparkSession, row_count or 0)

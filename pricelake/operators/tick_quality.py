@@ -14,22 +14,23 @@ from pricelake.workspace import checkpointed
 
 
 def with_spike_flags(ticks: DataFrame, reach: int = 5, tolerance: float = 0.1) -> DataFrame:
-    """The priced ticks with the `local_median` of their neighbourhood that day, and `is_spike`.
+    """The priced ticks with `is_spike`: whether they lie more than `tolerance` off their `local_median`.
 
-    The neighbourhood is the tick and up to `reach` ticks on either side. With an even number of them
-    the lower middle price counts, and fewer than three are no evidence of a spike.
+    That is the median of the tick and up to `reach` ticks of the day on either side, or the lower middle
+    price of an even number. It is left null where it cannot matter: among fewer than three ticks, and
+    among prices that all lie close together.
     """
 
     def neighbourhood(by_time: WindowSpec) -> dict[str, Column]:
-        prices = F.array(*(F.lag("price", offset).over(by_time) for offset in range(-reach, reach + 1) if offset))
-        return {"_prices": F.sort_array(F.array_append(prices, F.col("price")), asc=False)}
+        others = (F.lag("price", offset).over(by_time) for offset in range(-reach, reach + 1) if offset)
+        return {"prices": F.array("price", *others)}
 
     near = trading_days(ticks.where(is_positive("price"))).nearby(reach, neighbourhood).rows
-    # The prices are in descending order, followed by a null for each neighbour that does not exist.
-    count = sum(F.col("_prices")[index].isNotNull().cast("int") for index in range(2 * reach + 1))
-    judged = near.withColumn("_count", count).withColumn("local_median", F.expr("_prices[int(_count div 2)]"))
-    is_spike = (F.col("_count") >= 3) & (F.abs(F.col("price") / F.col("local_median") - 1) > tolerance)
-    return judged.select(*ticks.columns, "local_median", is_spike.alias("is_spike"))
+    is_spread = F.array_max("prices") > F.array_min("prices") * (1 + tolerance / 2)
+    ordered = near.withColumn("prices", F.when(is_spread, F.sort_array(F.array_compact("prices"))))
+    median = F.expr("IF(size(prices) >= 3, prices[int((size(prices) - 1) div 2)], NULL)")
+    is_spike = F.coalesce(F.abs(F.col("price") / F.col("local_median") - 1) > tolerance, F.lit(False))
+    return ordered.select(*ticks.columns, median.alias("local_median")).withColumn("is_spike", is_spike)
 
 
 def arrival_lag(tick_messages: DataFrame) -> DataFrame:

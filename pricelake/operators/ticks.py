@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import join_group_values
 from pricelake.functions.numbers import at_least_zero, cent_changes, finite, is_positive
 from pricelake.functions.times import utc_date
 from pricelake.operators.messages import merge_volumes
@@ -27,15 +26,19 @@ def trading_days(ticks: DataFrame) -> Series:
     return Series.of(ticks.withColumn("date", utc_date("timestamp")), ["symbol", "date"], TIME_ORDER)
 
 
-def _with_changes(ticks: DataFrame, previous: Column) -> DataFrame:
-    changed = ticks.withColumn("previous", previous).withColumns(cent_changes("price", "previous"))
-    return changed.select("seq", *TICK.names)
+def _after_seeds(ticks: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Put each symbol's starting price in front of its ticks, as a row without `seq`. That saves a join."""
+    return ticks if seeds is None else ticks.unionByName(seeds, allowMissingColumns=True)
 
 
-def _with_initial_price(ticks: DataFrame, watchlist: DataFrame | None) -> DataFrame:
-    if watchlist is None:
-        return ticks.withColumn("initial_price", F.lit(None).cast("double"))
-    return ticks.join(watchlist.select("symbol", "initial_price"), "symbol", "left")
+def _with_changes(seeded: Series, previous: Column) -> DataFrame:
+    ticks = seeded.rows.where(F.col("seq").isNotNull()).withColumn("previous", previous)
+    return ticks.withColumns(cent_changes("price", "previous")).select("seq", *TICK.names)
+
+
+def initial_prices(watchlist: DataFrame) -> DataFrame:
+    """The `price` that each watched symbol's first tick is compared with."""
+    return watchlist.select("symbol", F.col("initial_price").alias("price"))
 
 
 def tick_change(ticks: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
@@ -43,9 +46,9 @@ def tick_change(ticks: DataFrame, watchlist: DataFrame | None = None) -> DataFra
 
     A symbol's first price is compared with its `initial_price` on the watchlist, if it has one.
     """
-    series = Series.of(ticks.withColumn("price", finite("price")), ["symbol"], TIME_ORDER)
-    seeded = _with_initial_price(series.preceding(earlier_price=latest("price")).rows, watchlist)
-    return _with_changes(seeded, F.coalesce("earlier_price", "initial_price"))
+    seeded = _after_seeds(ticks, None if watchlist is None else initial_prices(watchlist))
+    series = Series.of(seeded.withColumn("price", finite("price")), ["symbol"], TIME_ORDER)
+    return _with_changes(series.preceding(earlier_price=latest("price")), F.col("earlier_price"))
 
 
 def newest_ticks(ticks: DataFrame) -> DataFrame:
@@ -60,14 +63,12 @@ def live_tick_change(ticks: DataFrame, known: DataFrame, watchlist: DataFrame |
     `known` holds the `newest_ticks` of everything that arrived before `ticks`. A tick that is older
     than one already seen gets null changes and does not become the last price.
     """
-    tick = F.struct(*TIME_ORDER, "price")
-    scanned = Series.of(ticks, ["symbol"], ["seq"]).preceding(newest_here=highest(tick)).rows
-    joined = join_group_values(scanned, known.select("symbol", tick.alias("newest_known")), ["symbol"], "left")
-    newest = F.greatest("newest_here", "newest_known")
-    previous = F.when(newest.isNull(), F.col("initial_price")).when(
-        F.col("timestamp") >= newest["timestamp"], newest["price"]
-    )
-    return _with_changes(_with_initial_price(joined, watchlist), previous)
+    if watchlist is not None:
+        known = newest_ticks(_after_seeds(known, initial_prices(watchlist)))
+    series = Series.of(_after_seeds(ticks, known.drop("seq")), ["symbol"], ["seq"])
+    scanned = series.preceding(newest=highest(F.struct(*TIME_ORDER, "price")))
+    is_late = F.col("timestamp") < F.col("newest.timestamp")
+    return _with_changes(scanned, F.when(is_late, None).otherwise(F.col("newest.price")))
 
 
 def union_tick_feeds(*feeds: DataFrame) -> DataFrame:

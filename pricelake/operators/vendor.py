@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.frames import join_group_values
 from pricelake.functions.numbers import finite, is_positive
 from pricelake.functions.times import parse_date
 from pricelake.schemas import BAR, PRICES
@@ -58,7 +59,7 @@ def filter_date_range(bars: DataFrame, start: date, end: date | None = None) ->
 
 def filter_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows whose symbol is on the watchlist, compared exactly. `rows` may be a stream."""
-    return rows.join(watchlist.select("symbol"), "symbol", "left_semi").select(*rows.columns)
+    return join_group_values(rows, watchlist.select("symbol").dropna(), ["symbol"], "left_semi")
 
 
 def in_utc(moment: datetime) -> datetime:

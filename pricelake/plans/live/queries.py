@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.plans.inputs import daily_bars, new_lake
 from pricelake.sources.tables import read_table, replay_table, stream_table
-from pricelake.streaming.merged_views import BusiestSymbols, FeedSessions, MinuteBars, PriceAlerts, QuoteTickMatch
-from pricelake.streaming.views import CycleTally, DailyMetrics, DistinctTicks, PriceBoard, SlidingStats
+from pricelake.streaming.activity import BusiestSymbols, FeedSessions
+from pricelake.streaming.aggregates import CycleTally, DailyMetrics, DistinctTicks, PriceBoard, SlidingStats
+from pricelake.streaming.alerts import PriceAlerts
+from pricelake.streaming.minute_bars import MinuteBars
+from pricelake.streaming.quote_match import QuoteTickMatch
 
 
 def cycle_tally(spark: SparkSession, data_dir: str) -> DataFrame:

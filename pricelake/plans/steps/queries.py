@@ -1,7 +1,6 @@
 """The single steps of the ingestion flows, each run on its own, to see what a step does to real input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.operators import daily, messages, quotes, ticks, vendor
 from pricelake.operators.raw_files import sound_lines
@@ -103,8 +102,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the daily summary, latest day first, with the number of landed bars."""
-    rows = daily.preview(daily_summary(spark, data_dir), [F.desc_nulls_last("date"), F.asc_nulls_last("symbol")])
-    return rows.withColumn("record_count", record_count(spark, data_dir).scalar())
+    return daily.summary_preview(read_table(spark, data_dir, "landed_bars"), close="first")
 
 
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pricelake.plans.inputs import new_lake, restored_lake
 from pricelake.schemas import DAILY_METRICS
 from pricelake.sources.processed_zone import read_processed
 from pricelake.sources.tables import read_table, stream_table
-from pricelake.streaming.merged_views import CurrentBars
+from pricelake.streaming.current_bars import CurrentBars
 
 LAST_LOAD = datetime(2025, 12, 16, tzinfo=UTC)
 
@@ -50,7 +50,7 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_tick_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ticks into a clean table and bad prints far from their neighbours, and return the latter."""
-    spikes = repair.remove_tick_spikes(read_table(spark, data_dir, "price_ticks"), new_lake(spark))
+    _, spikes = repair.remove_tick_spikes(read_table(spark, data_dir, "price_ticks"), new_lake(spark))
     return spikes.select("seq", "symbol", "timestamp", "price", "local_median")
 
 

@@ -13,19 +13,23 @@ from pricelake.sources.storage import Location
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that any Spark or Arrow reader can open, optionally partitioned Hive-style."""
+    """A folder that any Spark or Arrow reader can open, optionally partitioned Hive-style.
+
+    With `rebalance`, a partition's rows are gathered in one task, or in several if they are too many
+    for one. That costs a shuffle, which is not worth it for a few large partitions.
+    """
 
     location: Location
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
+    rebalance: bool = True
 
     def replace(self, rows: DataFrame, **measures: Column) -> dict:
         """Make `rows` the whole content. Returns the count of `rows` and `measures`, taken in passing."""
         observation = Observation()
         measures = {"rows": F.count("*"), **measures}
-        if self.partition_by:
-            # Gathers a folder's rows in one task, but splits a folder that is too large for one.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         writer = observed.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)

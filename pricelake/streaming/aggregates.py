@@ -1,14 +1,10 @@
-"""Live tables that Spark's own stateful operators keep up to date.
-
-A view stores its table and its progress in a lake, under its name. `start` resumes where it stopped,
-and `read` may be called at any time, also from another application.
+"""Live views that Spark's streaming aggregation keeps up to date.
 
 By default no input is too late, so state is kept for every key, on the executors' disks. A view with
 a `horizon`, such as "3 days", ignores anything later than that and forgets older keys.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -25,28 +21,9 @@ from pricelake.operators.tallies import cycle_tally
 from pricelake.operators.ticks import traded_ticks
 from pricelake.schemas import DAILY_METRICS, DATE, INTEGER, NUMBER, TEXT, TICK, TIME, record
 from pricelake.sources.datasets import Dataset
-from pricelake.sources.lake import Lake
 from pricelake.sources.merged_table import MergedTable
-from pricelake.sources.storage import Location
-from pricelake.streaming.batches import start_batches
-
-
-@dataclass(frozen=True)
-class LiveView:
-    """A stream's output in `curated/<name>` of a lake, with its progress in `progress/<name>`."""
-
-    name: ClassVar[str]
-    lake: Lake
-
-    @property
-    def location(self) -> Location:
-        """Where the output lies."""
-        return self.lake.curated(self.name)
-
-    @property
-    def progress(self) -> Location:
-        """Where the checkpoint, the state and the batch reports lie."""
-        return self.lake.progress(self.name)
+from pricelake.streaming.batches import start_updates
+from pricelake.streaming.live_view import LiveView
 
 
 class AggregateView(LiveView):
@@ -62,9 +39,7 @@ class AggregateView(LiveView):
     def _start(self, aggregated: DataFrame, part: Column | None, interval: str | None) -> StreamingQuery:
         table = MergedTable(self.location, self.schema, part)
         changes = aggregated.select(*self.schema.names)
-        return start_batches(
-            changes, lambda rows, label: table.upsert(label, rows, self.keys), self.progress, interval, "update"
-        )
+        return start_updates(changes, lambda rows, label: table.upsert(label, rows, self.keys), self.progress, interval)
 
 
 def _within(stream: DataFrame, time_column: str, horizon: str | None) -> DataFrame:
@@ -165,15 +140,17 @@ class DistinctTicks(LiveView):
 
     def start(self, messages: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
         """Follow the tick topic, appending each tick when it is first seen."""
-        # State keys compare by their bytes; adding zero turns a negative zero into the ordinary one.
-        numbers = {field.name: F.col(field.name) + 0.0 for field in TICK if field.dataType == NUMBER}
-        ticks = identified_ticks(decode_ticks(messages)).select(*TICK.names).withColumns(numbers)
+        ticks = _within(identified_ticks(decode_ticks(messages)), "timestamp", horizon)
+        # Unlike `dropDuplicates`, an aggregation collapses a flood of copies before the shuffle. In a
+        # stream, the current time is that of the micro-batch, also when the batch is replayed.
+        is_new = F.min("batch_time") == F.max("batch_time")
+        seen = ticks.withColumn("batch_time", F.current_timestamp()).groupBy(*TICK.names).agg(is_new.alias("is_new"))
 
-        def append(unseen: DataFrame, label: str) -> dict[str, int]:
-            return {"appended": self._ticks.append_once(unseen.withColumn("date", utc_date("timestamp")), label)}
+        def append(changed: DataFrame, label: str) -> dict[str, int]:
+            unseen = changed.where("is_new").select(*TICK.names, utc_date("timestamp").alias("date"))
+            return {"appended": self._ticks.append_once(unseen, label)}
 
-        first_copies = _within(ticks, "timestamp", horizon).dropDuplicates()
-        return start_batches(first_copies, append, self.progress, interval)
+        return start_updates(seen, append, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The ticks passed on so far."""

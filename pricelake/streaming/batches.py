@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +31,6 @@ def start_batches(
     progress: Location,
     interval: str | None,
     output_mode: str = "append",
-    cache: bool = True,
 ) -> StreamingQuery:
     """Call `handle(rows, label)` on each micro-batch of `stream`.
 
@@ -39,27 +38,34 @@ def start_batches(
     a batch under `progress` only after `handle` returns, and otherwise replays it under the same
     label, which sinks use to recognise work that is already done. Counts that `handle` returns are
     logged and kept for `batch_reports`.
-
-    With `cache`, a batch is first computed in full and kept. That spares repeated parsing, and a stream
-    with a stateful operator needs it, or its state would miss a replayed batch that `handle` skips.
-    Typed rows from files are cheaper to read again.
     """
     writer = _writer_id(progress)
 
     def run(batch: DataFrame, number: int) -> None:
-        with _computed(batch) if cache else nullcontext(batch) as rows:
-            counts = handle(rows, f"{writer}-{number:010d}")
+        counts = handle(batch, f"{writer}-{number:010d}")
         report = progress / f"reports/{number:010d}.json"
         if counts and not report.exists():
             report.write_record({"batch": number, **counts})
             log.info("%s, batch %d: %s", progress.path, number, counts)
 
-    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
+    return query.option("checkpointLocation", (progress / "checkpoint").path).start()
+
+
+def start_updates(
+    aggregated: DataFrame, handle: BatchHandler, progress: Location, interval: str | None
+) -> StreamingQuery:
+    """Like `start_batches` for a streaming aggregation: `handle` gets the groups that a batch changed."""
+
+    def handle_changes(batch: DataFrame, label: str) -> dict[str, int] | None:
+        with _computed(batch) as changes:
+            return handle(changes, label)
+
+    spark = aggregated.sparkSession
     unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
     with scoped_settings(spark, unset):
-        return query.option("checkpointLocation", (progress / "checkpoint").path).start()
+        return start_batches(aggregated, handle_changes, progress, interval, "update")
 
 
 def batch_reports(progress: Location) -> list[dict[str, int]]:
@@ -79,8 +85,10 @@ def await_all(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def _computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run an aggregation's batch in full, or its state would miss a replayed batch that the sink skips."""
     # The idle coalesce hides the batch's sort order, which can name dropped columns and then breaks the cache.
-    with cached(batch.coalesce(max(1, batch.rdd.getNumPartitions()))) as rows:
+    state_partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(batch.coalesce(state_partitions)) as rows:
         rows.count()
         yield rows
 

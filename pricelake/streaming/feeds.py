@@ -17,6 +17,7 @@ from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
 from pricelake.streaming.batches import await_all, start_batches
 from pricelake.streaming.landing import land_ticks
+from pricelake.workspace import cached
 
 REJECTED_QUOTE = record(TABLES["quote_payloads"], reason=TEXT)
 
@@ -37,15 +38,14 @@ def publish_prices(
     last_prices = MergedTable(progress / "last_prices", NEWEST_TICK)
 
     def publish(batch: DataFrame, label: str) -> dict[str, int]:
-        watched = filter_watchlist(batch, watchlist)
-        ticks = watched.where(finite("price").isNotNull())
-        known = last_prices.current()
-        # The last prices move only after the topic has the batch, and a topic takes a label only once.
-        published = topic.publish(encode_messages(live_tick_change(ticks, known, watchlist), TICK), label)
-        last_prices.commit(label, newest_ticks(known.unionByName(ticks.select(*NEWEST_TICK.names))))
-        return {"published": published, "failed": watched.count() - published}
+        with cached(filter_watchlist(batch, watchlist)) as watched:
+            ticks, known = watched.where(finite("price").isNotNull()), last_prices.current()
+            # The last prices move only after the topic has the batch, and a topic takes a label only once.
+            published = topic.publish(encode_messages(live_tick_change(ticks, known, watchlist), TICK), label)
+            last_prices.commit(label, newest_ticks(known.unionByName(ticks.select(*NEWEST_TICK.names))))
+            return {"published": published, "failed": watched.count() - published}
 
-    return start_batches(prices, publish, progress, interval, cache=False)
+    return start_batches(prices, publish, progress, interval)
 
 
 def publish_quotes(
@@ -62,12 +62,13 @@ def publish_quotes(
     """
 
     def publish(batch: DataFrame, label: str) -> dict[str, int]:
-        valid, invalid = split_malformed(filter_watchlist(batch, watchlist))
-        messages = encode_messages(flatten_quotes(valid), VENDOR_TICK, key="message_key")
-        return {
-            "successful": topic.publish(messages, label),
-            "failed": Dataset(rejects).append_once(invalid.select(*REJECTED_QUOTE.names), label),
-        }
+        with cached(filter_watchlist(batch, watchlist)) as watched:
+            valid, invalid = split_malformed(watched)
+            messages = encode_messages(flatten_quotes(valid), VENDOR_TICK, key="message_key")
+            return {
+                "successful": topic.publish(messages, label),
+                "failed": Dataset(rejects).append_once(invalid.select(*REJECTED_QUOTE.names), label),
+            }
 
     parsed = parse_quotes(payloads).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     return start_batches(parsed, publish, progress, interval)

@@ -13,6 +13,7 @@ from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import ROWS_PER_FILE, append_bars, append_ticks
 from pricelake.sources.storage import Location
 from pricelake.streaming.batches import start_batches
+from pricelake.workspace import cached
 
 REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
 
@@ -80,8 +81,9 @@ def _land(
     interval: str | None,
 ) -> StreamingQuery:
     def flush(batch: DataFrame, label: str) -> dict[str, int]:
-        accepted, malformed = split_malformed(batch)
-        written, rejected = append(accepted, label), set_aside(malformed, rejects, label)
+        with cached(batch):
+            accepted, malformed = split_malformed(batch)
+            written, rejected = append(accepted, label), set_aside(malformed, rejects, label)
         return {"consumed": written + rejected, "written": written, "rejected": rejected}
 
     return start_batches(without_accepted_bytes(decoded), flush, progress, interval)

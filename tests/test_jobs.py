@@ -124,8 +124,9 @@ def test_the_refiled_zone_holds_the_reported_rows(spark, small_data, lake):
     refiled = repair.refile_bars(source, lake)
     assert_same_table(sound_lines(read_raw_bars(lake)).drop("path"), refiled.drop("copies", "misfiled_copies"))
     assert files_under(source.raw_bars) == raw_files
-    with pytest.raises(ValueError, match="own source"):
-        repair.refile_bars(source, source)
+    for pair in [(lake, lake), (lake, source)]:
+        with pytest.raises(ValueError, match="already has a raw bar zone"):
+            repair.refile_bars(*pair)
 
 
 def test_validation_counts_rows_per_rule_and_loses_none(spark, small_data, lake):
@@ -139,8 +140,9 @@ def test_validation_counts_rows_per_rule_and_loses_none(spark, small_data, lake)
 def test_clean_ticks_and_spikes_add_up(spark, lake):
     prices = [10.0, 10.1, 50.0, 10.2, 10.3, -1.0]
     ticks = frame(spark, "price_ticks", ((n, "A", price, None, at("2025-12-30")) for n, price in enumerate(prices)))
-    assert_rows(repair.remove_tick_spikes(ticks, lake).select("seq", "local_median"), [(2, 10.2)])
-    assert_same_table(spark.read.parquet(lake.curated("clean_ticks").path), ticks.where("seq IN (0, 1, 3, 4)"))
+    clean, spikes = repair.remove_tick_spikes(ticks, lake)
+    assert_rows(spikes.select("seq", "local_median"), [(2, 10.2)])
+    assert_same_table(clean, ticks.where("seq IN (0, 1, 3, 4)"))
 
 
 def test_dead_letters_keep_their_bytes(spark, lake):

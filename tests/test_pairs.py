@@ -36,7 +36,7 @@ def correlations(market):
     return found
 
 
-@pytest.mark.parametrize("block_symbols", [1000, 9])
+@pytest.mark.parametrize("block_symbols", [1000, 4])
 def test_correlated_peers(market, correlations, block_symbols):
     expected = [
         (symbol, peer, position, value, days)
@@ -56,7 +56,7 @@ def test_correlation_clusters(market, correlations, threshold):
             members = grown
         return symbol, min(members), len(members), len(links[symbol])
 
-    assert_rows(correlation_clusters(market, threshold, block_symbols=9), map(cluster, links))
+    assert_rows(correlation_clusters(market, threshold, block_symbols=4), map(cluster, links))
 
 
 def test_components_of_long_shuffled_chains(spark):
@@ -80,7 +80,7 @@ def test_mean_reverting_pairs(market):
             error = np.sqrt(np.sum((step - speed * level) ** 2) / (len(step) - 1) / (level @ level))
             fits[symbol].append((symbol, partner, len(own), float(hedge), float(speed), float(speed / error)))
     expected = [min(pairs, key=lambda pair: (pair[-1], pair[1])) for pairs in fits.values()]
-    for block_symbols in (1000, 9):
+    for block_symbols in (1000, 4):
         assert_rows(mean_reverting_pairs(market, block_symbols=block_symbols), expected, tolerance=1e-8)
 
 

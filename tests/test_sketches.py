@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import sketches
 from pricelake.plans.intraday.queries import approx_distinct_activity, approx_tick_quantiles
 from pricelake.sources.tables import read_table, stream_table
-from pricelake.streaming.merged_views import BusiestSymbols
+from pricelake.streaming.activity import BusiestSymbols
 from tests.support import at, frame, rows_of
 
 
