@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.jobs import daily, repair
+from pricelake.jobs import audit, daily, repair, revisions, training
+from pricelake.models import next_day
+from pricelake.operators.vendor import closed_bars
 from pricelake.plans.catalog import named_queries
 from pricelake.session import build_session, object_store_settings
 from pricelake.sources.lake import Lake
@@ -16,8 +18,36 @@ from pricelake.sources.raw_zone import ROWS_PER_FILE
 from pricelake.sources.tables import read_table, stream_table
 from pricelake.sources.topics import FileTopic, KafkaTopic, Topic
 from pricelake.streaming import feeds, landing
+from pricelake.streaming.activity import BusiestSymbols, FeedSessions
+from pricelake.streaming.aggregates import CycleTally, DailyMetrics, DistinctTicks, PriceBoard, SlidingStats
+from pricelake.streaming.alerts import PriceAlerts
+from pricelake.streaming.current_bars import CurrentBars
+from pricelake.streaming.minute_bars import MinuteBars
+from pricelake.streaming.quote_match import QuoteTickMatch
+
+_MODELS = {task.name: task for task in (next_day.VOLUME, next_day.DIRECTION)}
+
+# Each live view with the input tables that it follows.
+_VIEWS = {
+    view.name: (view, tables)
+    for view, *tables in [
+        (BusiestSymbols, "price_ticks"),
+        (CurrentBars, "bar_messages"),
+        (CycleTally, "quote_payloads"),
+        (DailyMetrics, "price_ticks"),
+        (DistinctTicks, "tick_messages"),
+        (FeedSessions, "price_ticks"),
+        (MinuteBars, "price_ticks"),
+        (PriceAlerts, "price_ticks"),
+        (PriceBoard, "tick_messages"),
+        (QuoteTickMatch, "quote_payloads", "price_ticks"),
+        (SlidingStats, "tick_messages"),
+    ]
+}
 
 _OPTIONS = {
+    "view": {"choices": sorted(_VIEWS)},
+    "model": {"choices": sorted(_MODELS)},
     "name": {"help": "a name from the `queries` command", "metavar": "name", "choices": sorted(named_queries())},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--root": {"required": True, "help": "folder or object-store URI of the lake"},
@@ -28,6 +58,8 @@ _OPTIONS = {
     "--start": {"required": True, "type": date.fromisoformat, "help": "first trading day"},
     "--end": {"type": date.fromisoformat, "help": "the day after the last; default: the day after the first"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; repeat it to retry a run; default: now"},
+    "--test-start": {"required": True, "type": date.fromisoformat, "help": "first day that is held out"},
+    "--label": {"required": True, "help": "names the load; repeat it to retry"},
     "--close": {"choices": ["first", "last"], "default": "first", "help": "which row gives a day's close"},
     "--topic": {"help": "default: bars or ticks"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka brokers; default: a folder under the lake stands in"},
@@ -49,6 +81,12 @@ _COMMANDS = {
     "run-tick-feeds": ["--data", "--root", "--topic", "--kafka", "--follow"],
     "compact-ticks": ["--root"],
     "refile-bars": ["--root", "--target"],
+    "validate-bars": ["--data", "--root"],
+    "screen-ticks": ["--data", "--root"],
+    "audit": ["--data", "--root"],
+    "merge-fetches": ["--data", "--root", "--label"],
+    "train": ["model", "--data", "--root", "--test-start"],
+    "live": ["view", "--data", "--root", "--interval"],
     "query": ["name", "--data", "--output"],
 }
 
@@ -118,6 +156,38 @@ class Commands:
         """Rebuild the raw bar zone in another lake, without repeated or misfiled rows."""
         repair.refile_bars(self._lake, Lake(self.spark, self.args.target))
 
+    def validate_bars(self) -> None:
+        """Split the landed bars into a clean table and a quarantine."""
+        repair.validate_bars(self._table("landed_bars"), self._lake)
+
+    def screen_ticks(self) -> None:
+        """Split the ticks into a clean table and bad prints."""
+        repair.remove_tick_spikes(self._table("price_ticks"), self._lake)
+
+    def audit(self) -> None:
+        """Write down the messages to replay and the bars to fetch again."""
+        audit.collect_dead_letters(self._table("bar_messages"), self._table("tick_messages"), self._lake)
+        audit.reconcile_bars(self._table("landed_bars"), self._table("vendor_history"), self._lake)
+
+    def merge_fetches(self) -> None:
+        """Merge fetched history into the table of bar versions."""
+        revisions.merge_fetches(self._table("vendor_history"), self._lake, self.args.label)
+
+    def train(self) -> None:
+        """Train, test and save a next-day model."""
+        bars = closed_bars(self._table("vendor_history"), "volume")
+        training.train_and_test(_MODELS[self.args.model], bars, self._lake, self.args.test_start)
+
+    def live(self) -> None:
+        """Keep a live view up to date."""
+        view, tables = _VIEWS[self.args.view]
+        inputs = [self._stream(table) for table in tables]
+        if view is CurrentBars:
+            inputs.append(self._table("landed_bars"))
+        elif view is PriceAlerts:
+            inputs.append(closed_bars(self._table("vendor_history")))
+        view(self._lake).start(*inputs, self.args.interval).awaitTermination()
+
     def query(self) -> None:
         """Run a named query over the input tables."""
         result = named_queries()[self.args.name](self.spark, self.args.data)
@@ -136,11 +206,14 @@ class Commands:
 
     @property
     def _watchlist(self) -> DataFrame:
-        return read_table(self.spark, self.args.data, "watchlist")
+        return self._table("watchlist")
 
     @property
     def _history(self) -> tuple[DataFrame, DataFrame]:
-        return read_table(self.spark, self.args.data, "vendor_history"), self._watchlist
+        return self._table("vendor_history"), self._watchlist
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.args.data, name)
 
     def _stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.args.data, table)

@@ -1,11 +1,13 @@
 """The range of the price feed over the minute before each quote, without pairing quotes and ticks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.frames import join_group_values
 from pricelake.functions.times import MINUTE, interval_start
 from pricelake.operators.series import Series, highest, lowest, total
 from pricelake.schemas import INTEGER, NUMBER, TEXT, TIME, record
+from pricelake.workspace import checkpointed
 
 LOOKBACK = MINUTE
 
@@ -27,28 +29,11 @@ def add_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     are therefore laid on two timelines per symbol and clock minute, one running forwards and one
     backwards, on which a running aggregate reaches each quote with exactly its ticks.
     """
-    tick_points = ticks.groupBy("symbol", "timestamp").agg(
-        F.count("*").alias("ticks"), F.min("price").alias("low"), F.max("price").alias("high")
-    )
-    points = tick_points.selectExpr("*", "false AS is_quote", "0L AS response_id").unionByName(
-        quotes.selectExpr("symbol", "fetched_at AS timestamp", "true AS is_quote", "response_id"),
-        allowMissingColumns=True,
-    )
-    backwards, is_quote = F.col("backwards"), F.col("is_quote")
-    minute = F.unix_micros(interval_start("timestamp", LOOKBACK))
-    offset = F.unix_micros("timestamp") - minute
-    timelines = points.withColumn("backwards", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "minute": F.when(backwards & ~is_quote, minute + LOOKBACK).otherwise(minute),
-            "offset": F.when(backwards, -offset).otherwise(offset),
-            # A tick at the quote's own time counts, and one exactly a minute earlier does not.
-            "goes_last": is_quote != backwards,
-        }
-    )
+    timelines = _timelines(checkpointed(_points(quotes, ticks)))
     scanned = Series.of(timelines, ["symbol", "minute", "backwards"], ["offset", "goes_last", "response_id"]).running(
         tick_count=total("ticks"), tick_low=lowest("low"), tick_high=highest("high")
     )
-    gains = scanned.rows.where(is_quote).select("response_id", "tick_count", "tick_low", "tick_high")
+    gains = scanned.rows.where("is_quote").select("response_id", "tick_count", "tick_low", "tick_high")
     return (
         quotes.unionByName(gains, allowMissingColumns=True)
         .groupBy("response_id")
@@ -61,6 +46,34 @@ def add_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def _minute() -> Column:
+    return F.unix_micros(interval_start("timestamp", LOOKBACK))
+
+
+def _points(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """A row per quote, and a row per symbol and time for the ticks in minutes that some quote looks at."""
+    quote_points = quotes.selectExpr("symbol", "fetched_at AS timestamp", "true AS is_quote", "response_id")
+    minutes = quote_points.select("symbol", F.explode(F.array(_minute(), _minute() - LOOKBACK)).alias("minute"))
+    relevant = join_group_values(ticks.withColumn("minute", _minute()), minutes.distinct(), minutes.columns, "semi")
+    tick_points = relevant.groupBy("symbol", "timestamp").agg(
+        F.count("*").alias("ticks"), F.min("price").alias("low"), F.max("price").alias("high")
+    )
+    return tick_points.selectExpr("*", "false AS is_quote").unionByName(quote_points, allowMissingColumns=True)
+
+
+def _timelines(points: DataFrame) -> DataFrame:
+    backwards, is_quote = F.col("backwards"), F.col("is_quote")
+    offset = F.unix_micros("timestamp") - _minute()
+    return points.withColumn("backwards", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "minute": F.when(backwards & ~is_quote, _minute() + LOOKBACK).otherwise(_minute()),
+            "offset": F.when(backwards, -offset).otherwise(offset),
+            # A tick at the quote's own time counts, and one exactly a minute earlier does not.
+            "goes_last": is_quote != backwards,
+        }
+    )
+
+
 def with_status(quotes: DataFrame) -> DataFrame:
     """Say whether each ranged quote lies `inside` or `outside` its ticks' range, or has `no_ticks`."""
     inside = F.col("quote_price").between(F.col("tick_low"), F.col("tick_high"))

@@ -47,7 +47,7 @@ def price_shapes(bars: DataFrame, length: int = 20) -> DataFrame:
     return map_histories(histories(bars, "close"), cut, schema)
 
 
-def similar_charts(bars: DataFrame, length: int = 20, probes: int = 16, shard_size: int = 2_000) -> DataFrame:
+def similar_charts(bars: DataFrame, length: int = 20, probes: int = 12, shard_size: int = 2_000) -> DataFrame:
     """For the latest shape of each symbol of `closed_bars`, a close one of another symbol, from any time.
 
     More `probes` find the very closest more often. A crowded cell is compared in shards of about

@@ -58,7 +58,7 @@ def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bar topic into the landed history, and return the current bar per symbol and date."""
     view = CurrentBars(new_lake(spark))
     landed, messages = read_table(spark, data_dir, "landed_bars"), stream_table(spark, data_dir, "bar_messages")
-    view.start(landed, messages).awaitTermination()
+    view.start(messages, landed).awaitTermination()
     return view.read()
 
 

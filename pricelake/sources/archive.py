@@ -3,12 +3,13 @@
 import re
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
 
@@ -17,40 +18,46 @@ from pricelake.sources.storage import Location
 _UNSAFE = re.compile(r"[%:]|(?<![^/])[._]")
 
 
+def _restored_path(path: str) -> str:
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
+
+
 def archived_path(restored_path: Column) -> Column:
     """Undo the escaping that `restore_files` applies to a path."""
     return F.coalesce(F.try_url_decode(F.replace(restored_path, F.lit("+"), F.lit("%2B"))), restored_path)
 
 
-def restore_files(archive: DataFrame, lake: Lake) -> int:
-    """Write every file to its path under the lake, from the executors, and return their number.
+def restore_files(archive: DataFrame, lake: Lake) -> None:
+    """Have the executors write every file to its path under the lake. A file appears only once it is whole."""
+    root = Location(lake.spark, lake.root)
+    if root.uri.startswith("file:"):
+        _write_to_mount(archive, root.uri.removeprefix("file:"))
+    else:
+        _write_through_spark(archive, root)
 
-    A retried task writes the same bytes again, and a file appears only once it is whole.
-    """
-    root_uri = Location(lake.spark, lake.root).uri
 
+def _write_to_mount(archive: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_root(root_uri)
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                safe_path = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path.as_py())
-                _write_whole(system, f"{root}/{safe_path}", content.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                file = Path(f"{root}/{_restored_path(path)}")
+                file.parent.mkdir(parents=True, exist_ok=True)
+                draft = file.with_name(f".{uuid.uuid4().hex}")
+                draft.write_bytes(content.as_buffer())
+                draft.replace(file)
+            yield batch.select(["path"])
 
-    written = archive.select("path", "content").mapInArrow(write, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    archive.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def _write_through_spark(archive: DataFrame, root: Location) -> None:
+    """For stores that only Hadoop can reach: write each file into a folder of its own, then rename it.
 
-
-def _write_whole(system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, path)
+    Spark's text writer ends the last line, so a file that lacked a final line ending gains one.
+    """
+    staging = root / f"_staging/restore-{uuid.uuid4().hex}"
+    files = archive.withColumn("file", F.sha2("path", 256))
+    Dataset(staging, ["file"], "text").replace(files.select("file", F.regexp_replace("content", r"\n\z", "")))
+    for file, path in files.select("file", "path").toLocalIterator():
+        (written,) = (staging / f"file={file}").glob("part-*")
+        written.move_to(root / _restored_path(path))

@@ -1,5 +1,6 @@
 """Plain folders of Parquet or CSV files, written so that a retry never adds rows."""
 
+import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -7,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelake.functions.frames import ColumnLike, column
 from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 
+_MAX_PARTITIONS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -48,12 +52,16 @@ class Dataset:
         staging = self.location / "_staging" / label
         seal = staging / "_sealed.json"
         if not seal.exists():
-            seal.write_record(Dataset(staging, self.partition_by, self.file_format, self.options).replace(rows))
+            seal.write_record(dataclasses.replace(self, location=staging).replace(rows))
         row_count = seal.read_record()["rows"]
         if row_count:
             staging.move_data_files(self.location)
         return row_count
 
+    def appended_labels(self) -> list[str]:
+        """The labels of all sealed appends, in order."""
+        return [seal.path.split("/")[-2] for seal in self.location.glob("_staging/*/_sealed.json")]
+
     def read(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         """The content, or that of some partition `folders`. What was never written is empty."""
         roots = [self.location] if folders is None else [self.location / folder for folder in folders]
@@ -63,6 +71,15 @@ class Dataset:
         )
 
 
+def partition_values(rows: DataFrame, value: ColumnLike) -> set[str]:
+    """The distinct values, as folder names spell them, of a partition column such as a date or an hour."""
+    distinct = rows.select(column(value).alias("value")).distinct().selectExpr("string(value)")
+    values = {found for (found,) in distinct.head(_MAX_PARTITIONS + 1)}
+    if len(values) > _MAX_PARTITIONS:
+        raise ValueError(f"The rows span more than {_MAX_PARTITIONS} partitions; choose coarser ones.")
+    return values
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(item.dataType).alias(item.name) for item in schema)).limit(0)
@@ -85,8 +102,8 @@ def read_folders(
         return reader.load([folder.literal for folder in folders]).select(*schema.names)
 
 
-def stored(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(rows: DataFrame, location: Location) -> DataFrame:
     """Write `rows` as the Parquet table at `location` and return them as read from there."""
-    dataset = Dataset(location, partition_by)
+    dataset = Dataset(location)
     dataset.replace(rows)
     return dataset.read(rows.schema)

@@ -4,10 +4,9 @@ from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.sources.datasets import Dataset, read_folders
+from pricelake.sources.datasets import Dataset, partition_values, read_folders
 from pricelake.sources.storage import Location
 
 _WHOLE = "all"
@@ -20,14 +19,14 @@ class MergedTable:
     every part. No file is ever changed, so a reader sees a whole table even if a merge dies halfway.
     The record also holds the merge's label, which makes a replay of the last micro-batch a no-op.
 
-    `part` maps a row to its part, such as a month or an hour, as letters, digits and dashes. Without
-    it, every merge rewrites the table, which suits state that has a row or a few per symbol.
+    `part` maps a row to its part, a date or an integer. Without it, every merge rewrites the table, which
+    suits state that has a row or a few per symbol.
     """
 
     def __init__(self, location: Location, schema: StructType, part: Column | None = None) -> None:
         self.location = location
         self.schema = schema
-        self._part = None if part is None else part.cast("string")
+        self._part = part
 
     @cached_property
     def _head(self) -> dict:
@@ -59,9 +58,7 @@ class MergedTable:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that `rows` belong to."""
-        if self._part is None:
-            return {_WHOLE}
-        return set(rows.agg(F.collect_set(self._part)).first()[0])
+        return {_WHOLE} if self._part is None else partition_values(rows, self._part)
 
     def commit(self, label: str, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Make `rows` the content of `parts`, or of the whole table."""

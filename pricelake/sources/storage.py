@@ -6,12 +6,15 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MAX_MOVERS = 32
+
 
 @dataclass(frozen=True)
 class Location:
@@ -81,13 +84,22 @@ class Location:
             stream.close()
         self._rename(draft, self._hadoop_path)
 
+    def move_to(self, target: Location) -> None:
+        """Move this file, creating the folders that `target` needs."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        self._rename(self._hadoop_path, target._hadoop_path)
+
     def move_data_files(self, target: Location) -> None:
         """Move each data file under this folder to the same relative path under `target`."""
+        sources, targets = [], []
         for folder, files in self._data_files(self._hadoop_path, ""):
             destination = target._hadoop_path.suffix(folder)
             self._file_system.mkdirs(destination)
-            for name, file in files.items():
-                self._rename(file, destination.suffix(f"/{name}"))
+            sources.extend(files.values())
+            targets.extend(destination.suffix(f"/{name}") for name in files)
+        # An object store renames by copying, so many files are moved side by side.
+        with ThreadPoolExecutor(min(_MAX_MOVERS, 1 + len(sources) // _MAX_MOVERS)) as pool:
+            list(pool.map(self._rename, sources, targets))
 
     def _data_files(self, folder: Any, relative: str) -> Iterator[tuple[str, dict[str, Any]]]:
         files = {}

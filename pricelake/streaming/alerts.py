@@ -11,7 +11,7 @@ from pricelake.functions.numbers import is_positive, percent_change
 from pricelake.functions.times import utc_date
 from pricelake.operators.daily import BAR_KEY
 from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
-from pricelake.sources.datasets import Dataset
+from pricelake.sources.datasets import Dataset, partition_values
 from pricelake.streaming.batches import start_batches
 from pricelake.streaming.live_view import LiveView
 
@@ -30,8 +30,7 @@ class PriceAlerts(LiveView):
         """Follow a stream that brings each symbol's prices in `seq` order; `bars` gives the closes."""
 
         def raise_alerts(ticks: DataFrame, label: str) -> dict[str, int]:
-            days = ticks.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
-            raised = self._alerts.read(self._KEY, [f"date={day}" for day in days])
+            raised = self._alerts.read(self._KEY, [f"date={day}" for day in partition_values(ticks, "date")])
             alerts = self._first_moves(ticks, bars).join(raised, self._KEY.names, "left_anti")
             return {"alerts": self._alerts.append_once(alerts, label)}
 

@@ -39,18 +39,19 @@ def start_batches(
     label, which sinks use to recognise work that is already done. Counts that `handle` returns are
     logged and kept for `batch_reports`.
     """
-    writer = _writer_id(progress)
+    checkpoint = progress / "checkpoint"
+    writer = _writer_id(checkpoint)
 
     def run(batch: DataFrame, number: int) -> None:
-        counts = handle(batch, f"{writer}-{number:010d}")
-        report = progress / f"reports/{number:010d}.json"
+        label = f"{writer}-{number:010d}"
+        counts, report = handle(batch, label), progress / f"reports/{label}.json"
         if counts and not report.exists():
             report.write_record({"batch": number, **counts})
             log.info("%s, batch %d: %s", progress.path, number, counts)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
-    return query.option("checkpointLocation", (progress / "checkpoint").path).start()
+    return query.option("checkpointLocation", checkpoint.path).start()
 
 
 def start_updates(
@@ -70,17 +71,14 @@ def start_updates(
 
 def batch_reports(progress: Location) -> list[dict[str, int]]:
     """The counts of every finished micro-batch of a stream, in order."""
-    return [report.read_record() for report in progress.glob("reports/[0-9]*.json")]
+    return [report.read_record() for report in progress.glob("reports/*.json")]
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+    """Wait until all streams have ended, or raise the error of the first that fails."""
+    waiting = list(queries)
+    while waiting:
+        waiting = [query for query in waiting if not query.awaitTermination(1)]
 
 
 @contextmanager
@@ -93,9 +91,9 @@ def _computed(batch: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
-def _writer_id(progress: Location) -> str:
-    """Tells this stream's batches from those of others that write to the same place."""
-    identity = progress / "writer.json"
+def _writer_id(checkpoint: Location) -> str:
+    """Tells this stream's batches from those of others, and from its own under an earlier checkpoint."""
+    identity = checkpoint / "writer.json"
     if not identity.exists():
         identity.write_record({"id": uuid.uuid4().hex})
     return identity.read_record()["id"]

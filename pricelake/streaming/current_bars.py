@@ -20,7 +20,7 @@ class CurrentBars(LiveView):
     name = "current_bars"
     _VERSIONED_BAR = record(BAR, ingestion_time2=TIME)
 
-    def start(self, landed: DataFrame, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, messages: DataFrame, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the bar topic. The first start fills the table from the `landed` bars."""
         table = self._table()
         if table.last_label is None:

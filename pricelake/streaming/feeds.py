@@ -1,5 +1,7 @@
 """The two publishers of the tick topic, and the live flow from them to the raw zone."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,10 +90,18 @@ def run_tick_feeds(
     and return. Each has its own progress in the lake and can also be restarted alone.
     """
     pace = {} if follow else {"interval": None}
-    running = [
-        publish_prices(prices, watchlist, topic, lake.progress("publish_prices"), **pace),
-        publish_quotes(payloads, watchlist, topic, lake.progress("publish_quotes"), lake.rejected("quotes"), **pace),
-    ]
-    if not follow:
-        await_all(*running)
-    await_all(*running, land_ticks(topic.stream(), lake, lake.progress("land_ticks"), time_column="timestamp", **pace))
+    rejects = lake.rejected("quotes")
+    with ExitStack() as running:
+
+        def started(query: StreamingQuery) -> StreamingQuery:
+            running.callback(query.stop)
+            return query
+
+        publishers = [
+            started(publish_prices(prices, watchlist, topic, lake.progress("publish_prices"), **pace)),
+            started(publish_quotes(payloads, watchlist, topic, lake.progress("publish_quotes"), rejects, **pace)),
+        ]
+        if not follow:
+            await_all(*publishers)
+        consumer = land_ticks(topic.stream(), lake, lake.progress("land_ticks"), time_column="timestamp", **pace)
+        await_all(*publishers, started(consumer))

@@ -1,6 +1,7 @@
 """Turns live prices into final one-minute bars."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,25 +39,14 @@ class MinuteBars(LiveView):
         open_bars = self._open_bars()
         if open_bars.last_label == self._END:
             raise RuntimeError("The stream was finished, and further ticks could change bars that are final.")
-
-        def advance(batch: DataFrame, label: str) -> dict[str, int] | None:
-            if label == open_bars.last_label:
-                return None
-            waiting = open_bars.current()
-            with cached(self._with_lateness(batch, waiting)) as ticks:
-                too_late = self._late_ticks.append_once(ticks.where("is_late").select(*batch.columns), label)
-                minute = interval_start("timestamp", MINUTE).alias("bar_start")
-                grown = waiting.unionByName(partial_bars(ticks.where(~F.col("is_late")), "symbol", minute))
-                with cached(self._with_finality(merge_bars(grown, "symbol", "bar_start"))) as bars:
-                    closed = self._append(bars.where("is_final"), label)
-                    open_bars.commit(label, bars.where(~F.col("is_final")))
-            return {"closed_bars": closed, "too_late": too_late}
-
-        return start_batches(traded_ticks(prices), advance, self.progress, interval)
+        return start_batches(traded_ticks(prices), partial(self._advance, open_bars), self.progress, interval)
 
     def finish(self) -> None:
         """Close the bars that are still open. Call it when the stream has stopped for good."""
         open_bars = self._open_bars()
+        batches = [label for label in Dataset(self.location).appended_labels() if label != self._END]
+        if batches and open_bars.last_label not in (batches[-1], self._END):
+            raise RuntimeError("The last micro-batch was interrupted. Start the stream once more, then finish it.")
         self._append(open_bars.current(), self._END)
         open_bars.commit(self._END, open_bars.current().limit(0))
 
@@ -75,6 +65,19 @@ class MinuteBars(LiveView):
     def _open_bars(self) -> MergedTable:
         return MergedTable(self.progress / "open_bars", self._BAR)
 
+    def _advance(self, open_bars: MergedTable, batch: DataFrame, label: str) -> dict[str, int] | None:
+        if label == open_bars.last_label:
+            return None
+        waiting = open_bars.current()
+        with cached(self._with_lateness(batch, waiting)) as ticks:
+            too_late = self._late_ticks.append_once(ticks.where("is_late").select(*batch.columns), label)
+            minute = interval_start("timestamp", MINUTE).alias("bar_start")
+            grown = waiting.unionByName(partial_bars(ticks.where(~F.col("is_late")), "symbol", minute))
+            with cached(self._with_finality(merge_bars(grown, "symbol", "bar_start"))) as bars:
+                closed = self._append(bars.where("is_final"), label)
+                open_bars.commit(label, bars.where(~F.col("is_final")))
+        return {"closed_bars": closed, "too_late": too_late}
+
     def _append(self, bars: DataFrame, label: str) -> int:
         rows = bars.select("symbol", "bar_start", *bar_columns(), utc_date("bar_start").alias("date"))
         return Dataset(self.location, ["date"]).append_once(rows, label)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.numbers import is_positive
-from pricelake.functions.times import shifted, utc_date, utc_hour_text
+from pricelake.functions.frames import ColumnLike
+from pricelake.functions.numbers import is_positive, whole_quotient
+from pricelake.functions.times import HOUR, interval_start, shifted
 from pricelake.operators import quote_ranges
 from pricelake.operators.quotes import priced_quotes
 from pricelake.schemas import NUMBER, TEXT, TIME, record
-from pricelake.sources.datasets import Dataset
+from pricelake.sources.datasets import Dataset, partition_values
 from pricelake.sources.merged_table import MergedTable
 from pricelake.streaming.batches import start_batches
 from pricelake.streaming.live_view import LiveView
@@ -32,7 +33,7 @@ class QuoteTickMatch(LiveView):
 
     def start(self, payloads: DataFrame, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of quote responses and one of observed prices."""
-        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, self._hour("fetched_at"))
+        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, _hour("fetched_at"))
 
         def match(batch: DataFrame, label: str) -> None:
             if label != table.last_label:
@@ -52,25 +53,22 @@ class QuoteTickMatch(LiveView):
         ticks = batch.where(~is_quote).select(*self._TICK.names)
         quotes = batch.where(is_quote).withColumnsRenamed({"timestamp": "fetched_at", "price": "quote_price"})
         seen_ticks = Dataset(self.progress / "ticks", ["hour"])
-        seen_ticks.append_once(ticks.withColumn("hour", self._hour("timestamp")), label)
+        seen_ticks.append_once(ticks.withColumn("hour", _hour("timestamp")), label)
 
-        looked_at_by_quotes, reached_by_ticks = batch.agg(
-            self._hours_touched(is_quote, -quote_ranges.LOOKBACK),
-            self._hours_touched(~is_quote, quote_ranges.LOOKBACK),
-        ).first()
-        hours = {*looked_at_by_quotes, *reached_by_ticks}
+        looked_at_by_quotes = _hours_touched(quotes, "fetched_at", -quote_ranges.LOOKBACK)
+        hours = looked_at_by_quotes | _hours_touched(ticks, "timestamp", quote_ranges.LOOKBACK)
         near_quotes = seen_ticks.read(self._TICK, [f"hour={hour}" for hour in looked_at_by_quotes])
         matched = quote_ranges.add_ticks(quote_ranges.unmatched(quotes), near_quotes)
         if hours & table.parts:
             matched = matched.unionByName(quote_ranges.add_ticks(table.current(hours), ticks))
         table.commit(label, matched, hours)
 
-    @staticmethod
-    def _hour(time: Column | str) -> Column:
-        return F.concat_ws("-", utc_date(time).cast("string"), utc_hour_text(time))
 
-    @classmethod
-    def _hours_touched(cls, rows: Column, micros: int) -> Column:
-        """The hours of the chosen rows' times and of those times moved by `micros`."""
-        hours = (cls._hour(time) for time in ("timestamp", shifted("timestamp", micros)))
-        return F.array_union(*(F.collect_set(F.when(rows, hour)) for hour in hours))
+def _hour(time: ColumnLike) -> Column:
+    """The number of whole hours since 1970."""
+    return whole_quotient(F.unix_micros(interval_start(time, HOUR)), HOUR)
+
+
+def _hours_touched(rows: DataFrame, time: str, micros: int) -> set[str]:
+    """The hours of the rows' times and of those times moved by `micros`."""
+    return partition_values(rows, F.explode(F.array(_hour(time), _hour(shifted(time, micros)))))

@@ -37,6 +37,23 @@ def test_the_tick_stages_share_their_progress_with_the_whole_flow(spark, lake, t
     assert spark.read.parquet(lake.curated("ticks").path).groupBy().sum("copies").first()[0] == expected
 
 
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        ("validate-bars", "curated/clean_bars"),
+        ("screen-ticks", "curated/screened_ticks"),
+        ("audit", "reports/mismatched_bars"),
+        ("merge-fetches --label first", "curated/bar_versions"),
+        ("train next_volume --test-start 2025-10-01", "reports/next_volume_test"),
+        ("live current_bars", "curated/current_bars"),
+        ("live price_alerts", "curated/price_alerts"),
+    ],
+)
+def test_a_job_writes_its_table(lake, tiny_data, command, output):
+    main([*command.split(), "--data", tiny_data, "--root", lake.root])
+    assert lake.spark.read.option("recursiveFileLookup", True).parquet((lake / output).path).count() > 0
+
+
 def test_a_query_writes_its_result_but_never_over_existing_data(spark, tiny_data, tmp_path):
     command = ["query", "dedupe_bars", "--data", tiny_data, "--output", str(tmp_path / "out")]
     main(command)

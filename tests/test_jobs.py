@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pricelake.jobs import audit, daily, repair
 from pricelake.jobs.revisions import merge_fetches, version_table
 from pricelake.operators.raw_files import sound_lines
-from pricelake.plans.catalog import sql_statements
+from pricelake.plans.catalog import named_queries, sql_statements
 from pricelake.plans.ingest.queries import publish_daily_bars
 from pricelake.plans.inputs import RUN_TIME, restored_lake
 from pricelake.schemas import STAMPED_BAR
+from pricelake.session import scoped_settings
 from pricelake.sources.processed_zone import finished_runs, read_processed
 from pricelake.sources.raw_zone import read_landed_bars, read_raw_bars
 from pricelake.sources.tables import read_table
@@ -109,6 +110,16 @@ def test_catching_up_redoes_only_the_half_written_day(spark, tiny_data, break_st
     assert read_processed(lake).count() == sound_lines(read_raw_bars(lake)).count()
 
 
+def test_jobs_run_on_a_root_that_only_hadoop_can_reach(spark, tiny_data, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./bucket", tmp_path.as_uri())
+    with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with scoped_settings(spark, {"spark.checkpoint.dir": "viewfs://store/bucket"}):
+            results = {name: named_queries()[name](spark, tiny_data) for name in ("read_raw_bars", "run_daily")}
+    for name, result in results.items():
+        assert all(file.startswith("viewfs:") for file in result.inputFiles())
+        assert_same_table(result, duck(tiny_data).sql(sql_statements()[name]).to_arrow_table())
+
+
 def test_compaction_is_repeatable_and_leaves_the_raw_files_alone(spark, tiny_data):
     lake = restored_lake(spark, tiny_data, "raw_tick_files")
     raw_files = files_under(lake.raw_ticks)

@@ -44,6 +44,15 @@ def test_columns_bind_by_each_files_header(spark, lake, whole_file_bytes):
     assert_rows(skipped_lines(lines).drop("reason"), skipped)
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, lake):
+    lines = "".join(f"{number},A\r\n" for number in range(5000))
+    restore(lake, {f"{DAY_16}/large.csv": f"volume,symbol\r\n{lines}", f"{DAY_16}/small.csv": "symbol,volume\nB,1"})
+    with scoped_settings(spark, {raw_zone.WHOLE_FILE_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 4000}):
+        bars = raw_zone.read_raw_bars(lake)
+        assert_rows(bars.select("symbol", "volume"), [("B", 1), *(("A", number) for number in range(5000))])
+        assert bars.select(F.spark_partition_id()).distinct().count() >= 10
+
+
 def test_odd_paths_are_restored_inside_the_lake_and_read_back(lake):
     dates = {f"{DAY_16}/{name}.csv": date(2025, 12, 16) for name in [*ODD_SYMBOLS, "_1", "", "a:b", "x.gz/../../y"]}
     dates["raw/historical/year=2025/month=2/day=3/short.csv"] = date(2025, 2, 3)
