@@ -37,7 +37,7 @@ def at_least_zero(value: ColumnLike) -> Column:
 
 
 def whole_quotient(dividend: ColumnLike, divisor: Column | int) -> Column:
-    """Exact 64-bit division that rounds towards zero."""
+    """Exact 64-bit division that truncates towards zero."""
     return F.call_function("div", column(dividend), F.lit(divisor))
 
 

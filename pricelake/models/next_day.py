@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.returns import bar_number, by_date, earlier_bars, with_returns
 from pricelake.sources.storage import Location
+from pricelake.workspace import checkpointed
 
 # An unadjusted split looks like a huge return, which must not dominate a fit.
 _LARGEST_MOVE = 0.1
@@ -46,25 +46,32 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Task:
-    """Something to predict: how `closed_bars` become examples, and how those are learned and scored."""
+    """Something to predict: how `closed_bars` become examples, and how those are learned and scored.
+
+    Examples that are `discrete` take few distinct values. They are counted first, so that an iterative
+    learner passes over a small weighted table instead of all bars.
+    """
 
     name: str
     examples: Callable[[DataFrame], DataFrame]
     target: str
     prediction: str
-    learner: Callable[[], Predictor]
+    learner: Callable[[], LinearRegression | LogisticRegression]
     link: Callable[[Column], Column]
     untrained: LinearModel
+    discrete: bool = False
 
     def fit(self, examples: DataFrame) -> LinearModel:
         """Learn the weights. Without examples, the untrained model stands."""
         if examples.isEmpty():
             return self.untrained
         features = list(self.untrained.weights)
-        labelled = examples.select(
-            array_to_vector(F.array(*features)).alias("features"), F.col(self.target).cast("double").alias("label")
-        )
-        fitted = self.learner().fit(labelled)
+        labelled = examples.select(*features, F.col(self.target).cast("double").alias("label"))
+        learner = self.learner()
+        if self.discrete:
+            labelled = checkpointed(labelled.groupBy(*labelled.columns).count())
+            learner.setWeightCol("count")
+        fitted = learner.fit(labelled.withColumn("features", array_to_vector(F.array(*features))))
         return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def score(self, examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -106,7 +113,7 @@ def direction_examples(bars: DataFrame) -> DataFrame:
         (previous > 0).cast("double").alias("rose"),
         (previous == 0).cast("double").alias("stayed"),
         F.avg((direction == 0).cast("double")).over(earlier_bars(20)).alias("flat_share"),
-        _previous_move().alias("last_move"),
+        F.round(_previous_move(), 3).alias("last_move"),
         bar_number().alias("number"),
     )
     return examples.where(F.col("number") > 21).drop("number")
@@ -132,4 +139,5 @@ DIRECTION = Task(
     learner=lambda: LogisticRegression(regParam=1e-4, tol=1e-5),
     link=lambda score: 1 / (1 + F.exp(-score)),
     untrained=LinearModel(0.0, {"rose": 0.0, "stayed": 0.0, "flat_share": 0.0, "last_move": 0.0}),
+    discrete=True,
 )

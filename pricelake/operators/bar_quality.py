@@ -66,29 +66,39 @@ def match_counts(compared: DataFrame) -> DataFrame:
 
 
 def missing_trading_days(bars: DataFrame) -> DataFrame:
-    """The stretches between two bars of a symbol in which other symbols traded.
+    """The stretches between two of a symbol's `closed_bars` in which any other symbol traded."""
+    # One row per calendar day at most, which is why a global window and a broadcast are safe here.
+    return _gaps(bars.join(F.broadcast(_calendar(bars)), "date"))
+
+
+def missing_exchange_days(bars: DataFrame) -> DataFrame:
+    """Like `missing_trading_days` within each exchange, so that a local holiday is no gap.
 
-    Numbering the trading days finds gaps by subtraction, with no grid of symbols and days.
+    A symbol's exchange is what follows its last dot; symbols without one share the home exchange.
     """
-    # One row per calendar day at most, which is why a global window and a broadcast are safe here.
-    by_date = Window.orderBy("date")
-    calendar = (
-        bars.select("date")
-        .distinct()
-        .select(
-            "date",
-            F.row_number().over(by_date).cast("bigint").alias("day_number"),
-            F.lag("date").over(by_date).alias("day_before"),
-            F.lead("date").over(by_date).alias("day_after"),
-        )
-    )
-    by_symbol = Window.partitionBy("symbol").orderBy("date")
-    steps = bars.join(F.broadcast(calendar), "date").select(
+    listed = bars.withColumn("exchange", F.regexp_extract("symbol", r"\.([^.]*)$", 1))
+    return _gaps(listed.join(_calendar(listed, "exchange"), ["exchange", "date"]))
+
+
+def _calendar(bars: DataFrame, *markets: str) -> DataFrame:
+    by_date = Window.partitionBy(*markets).orderBy("date")
+    neighbours = {
+        "day_number": F.row_number().over(by_date).cast("bigint"),
+        "day_before": F.lag("date").over(by_date),
+        "day_after": F.lead("date").over(by_date),
+    }
+    return bars.select(*markets, "date").distinct().withColumns(neighbours)
+
+
+def _gaps(numbered: DataFrame) -> DataFrame:
+    """Numbered trading days show gaps by subtraction, with no grid of symbols and days."""
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    steps = numbered.select(
         "symbol",
-        F.lag("day_after").over(by_symbol).alias("gap_start"),
+        F.lag("day_after").over(by_date).alias("gap_start"),
         F.col("day_before").alias("gap_end"),
-        (F.col("day_number") - F.lag("day_number").over(by_symbol) - 1).alias("missing_days"),
-        F.lag("close").over(by_symbol).alias("close_before"),
+        (F.col("day_number") - F.lag("day_number").over(by_date) - 1).alias("missing_days"),
+        F.lag("close").over(by_date).alias("close_before"),
         F.col("close").alias("close_after"),
     )
     return steps.where(F.col("missing_days") > 0)

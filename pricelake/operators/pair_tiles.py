@@ -59,11 +59,6 @@ class Moments:
     squares: np.ndarray
     variation: np.ndarray
 
-    @property
-    def transposed(self) -> Moments:
-        """The same sums with rows and columns swapped."""
-        return Moments(self.mean.T, self.squares.T, self.variation.T)
-
 
 def common_moments(left: Block, right: Block) -> tuple[np.ndarray, Moments, Moments, np.ndarray]:
     """For every pair: its number of common days, each side's moments, and their covariation."""

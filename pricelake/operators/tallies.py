@@ -51,6 +51,17 @@ def symbol_coverage(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     return coverage.join(F.broadcast(totals), "batch_date")
 
 
+def misspelt_symbols(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Unwatched symbols that are a `watched_symbol` but for case or padding, with their `row_count`.
+
+    Symbols are compared exactly everywhere else, so these rows silently miss their symbol's figures.
+    """
+    unwatched = rows.groupBy("symbol").agg(F.count("*").alias("row_count")).join(watchlist, "symbol", "left_anti")
+    tidied = F.upper(F.regexp_replace("symbol", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("watched_symbol")
+    watched = watchlist.select(F.col("symbol").alias("watched_symbol"))
+    return unwatched.select(tidied, "symbol", "row_count").join(watched, "watched_symbol", "left_semi")
+
+
 def landing_counts(tick_messages: DataFrame) -> DataFrame:
     """Per hourly folder of the raw tick zone: messages consumed, written by each feed, and rejected."""
     decoded = decode_messages(tick_messages, record(volume=NUMBER, volumes=NUMBER))

@@ -1,11 +1,11 @@
 """Checks of the live feeds: lateness, lost messages, frozen quotes, bad prints and disagreement."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
-from pricelake.functions.numbers import at_least_zero, is_positive, percent_change
-from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, utc_date
+from pricelake.functions.numbers import at_least_zero, is_positive, percent_change, whole_quotient
+from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, shifted, utc_date
 from pricelake.operators.messages import decode_messages, identified_ticks
 from pricelake.operators.series import Series, highest, latest, total
 from pricelake.operators.ticks import TIME_ORDER, trading_days
@@ -58,6 +58,32 @@ def arrival_lag(tick_messages: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(ticks: DataFrame, context_minutes: int = 15, min_expected: int = 50) -> DataFrame:
+    """Whole minutes within a UTC day in which no symbol ticked, although the feed was busy around them.
+
+    `expected_ticks` is what the quieter of the `context_minutes` before and after would have brought in
+    that time. A silence is an outage, rather than a quiet market, if that is at least `min_expected`.
+    """
+    minutes = ticks.groupBy(interval_start("timestamp", MINUTE).alias("minute")).count()
+    by_minute = Window.partitionBy(utc_date("minute")).orderBy(F.unix_micros("minute"))
+    reach = (context_minutes - 1) * MINUTE
+    sides = minutes.withColumns(
+        {
+            "before": F.sum("count").over(by_minute.rangeBetween(-reach, 0)),
+            "after": F.sum("count").over(by_minute.rangeBetween(0, reach)),
+        }
+    )
+    start, end = shifted("minute", MINUTE), F.lead("minute").over(by_minute)
+    silent = whole_quotient(micros_between(start, end), MINUTE)
+    silences = sides.select(
+        start.alias("outage_start"),
+        end.alias("outage_end"),
+        silent.alias("silent_minutes"),
+        (silent * F.least("before", F.lead("after").over(by_minute)) / context_minutes).alias("expected_ticks"),
+    )
+    return silences.where(F.col("expected_ticks") >= min_expected)
+
+
 def chain_breaks(tick_messages: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Price-feed ticks whose stated change does not lead back to the previous tick's price."""
     layout = record(symbol=TEXT, timestamp=TIME, price=NUMBER, change=NUMBER, volume=NUMBER)

@@ -1,5 +1,6 @@
 WITH averages AS (
-  SELECT *, avg(close) OVER (w ROWS 19 PRECEDING) AS short_average, avg(close) OVER (w ROWS 49 PRECEDING) AS long_average
+  SELECT *, avg(close) OVER (w ROWS 19 PRECEDING) AS short_average,
+         avg(close) OVER (w ROWS 49 PRECEDING) AS long_average
   FROM (${closed_bars}) WINDOW w AS (PARTITION BY symbol ORDER BY date)
 )
 SELECT symbol, date, CASE WHEN short_average > long_average THEN 'up' ELSE 'down' END AS direction,

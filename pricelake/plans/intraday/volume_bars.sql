@@ -1,5 +1,6 @@
 WITH numbered AS (
-  SELECT *, ((sum(volume) OVER (PARTITION BY symbol, date ORDER BY timestamp, seq) - volume) // 250000)::BIGINT AS bar_number
+  SELECT *, ((sum(volume) OVER (PARTITION BY symbol, date ORDER BY timestamp, seq) - volume) // 250000)::BIGINT
+           AS bar_number
   FROM (${traded_ticks})
 )
 SELECT symbol, date, bar_number, min(timestamp) AS start_time, max(timestamp) AS end_time,

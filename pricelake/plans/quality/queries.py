@@ -34,6 +34,12 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallies.symbol_coverage(*read_tables(spark, data_dir, "landed_bars", "watchlist"))
 
 
+def misspelt_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed bars and ticks that miss their watched symbol only by case or padding, counted per spelling."""
+    bars, ticks, watchlist = read_tables(spark, data_dir, "landed_bars", "price_ticks", "watchlist")
+    return tallies.misspelt_symbols(bars.select("symbol").union(ticks.select("symbol")), watchlist)
+
+
 def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick topic per hourly folder: messages consumed, rows written by each feed, and rejects."""
     return tallies.landing_counts(read_table(spark, data_dir, "tick_messages"))
@@ -61,6 +67,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_quality.missing_trading_days(daily_bars(spark, data_dir))
 
 
+def missing_exchange_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each symbol's history on days when its own exchange was open."""
+    return bar_quality.missing_exchange_days(daily_bars(spark, data_dir))
+
+
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ticks checked against the vendor's daily bar."""
     bars = daily_bars(spark, data_dir, "high", "low")
@@ -77,6 +88,11 @@ def tick_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_quality.arrival_lag(read_table(spark, data_dir, "tick_messages"))
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which the whole price feed fell silent while the market was busy."""
+    return tick_quality.feed_outages(read_table(spark, data_dir, "price_ticks"))
+
+
 def tick_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost messages: ticks whose stated change does not lead back to the previous price."""
     return tick_quality.chain_breaks(read_table(spark, data_dir, "tick_messages"))

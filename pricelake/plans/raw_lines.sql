@@ -17,11 +17,13 @@ WITH files AS (
   FROM split
 )
 SELECT zone, path, damaged,
-       try_strptime(regexp_extract(path, 'year=\d+/month=\d+/day=\d+/'), 'year=%Y/month=%m/day=%d/')::DATE AS folder_date,
+       try_strptime(regexp_extract(path, 'year=\d+/month=\d+/day=\d+/'), 'year=%Y/month=%m/day=%d/')::DATE
+         AS folder_date,
        try_cast(regexp_extract(f['date'], '^\d{4}-\d\d-\d\d$') AS DATE) AS date, f['symbol'] AS symbol,
        numbers['open'] AS open, numbers['high'] AS high, numbers['low'] AS low, numbers['close'] AS close,
        CASE WHEN numbers['volume'] % 1 = 0 THEN try_cast(numbers['volume'] AS BIGINT) END AS volume,
-       try_cast(regexp_extract(f['ingestion_time2'], '^[\d-]{10}[T ][\d:]{8}(\.\d+)?$') AS TIMESTAMP) AS ingestion_time2,
+       try_cast(regexp_extract(f['ingestion_time2'], '^[\d-]{10}[T ][\d:]{8}(\.\d+)?$') AS TIMESTAMP)
+         AS ingestion_time2,
        f['batch_id'] AS batch_id,
        try_cast(regexp_extract(f['batch_date'], '^\d{4}-\d\d-\d\d$') AS DATE) AS batch_date,
        numbers['price'] AS price, numbers['change'] AS change, numbers['percent_change'] AS percent_change,

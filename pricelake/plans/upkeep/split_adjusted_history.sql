@@ -7,5 +7,6 @@ WITH bars AS (${closed_bars}), factors AS (
   FROM bars b
 )
 SELECT symbol, date, split_factor, open / split_factor AS adjusted_open, high / split_factor AS adjusted_high,
-       low / split_factor AS adjusted_low, close / split_factor AS adjusted_close, volume * split_factor AS adjusted_volume
+       low / split_factor AS adjusted_low, close / split_factor AS adjusted_close,
+       volume * split_factor AS adjusted_volume
 FROM factors

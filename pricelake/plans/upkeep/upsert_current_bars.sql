@@ -1,7 +1,8 @@
 WITH versions AS (
   SELECT date, symbol, open, high, low, close, volume, ingestion_time2, true AS landed FROM (${keyed_bars})
   UNION ALL
-  SELECT date, symbol, open, high, low, close, volume, ingestion_time2, false FROM (${decoded_messages}) WHERE topic = 'bars'
+  SELECT date, symbol, open, high, low, close, volume, ingestion_time2, false
+  FROM (${decoded_messages}) WHERE topic = 'bars'
 )
 SELECT * EXCLUDE (landed),
        CASE WHEN landed THEN 'kept' WHEN bool_or(landed) OVER bar THEN 'updated' ELSE 'inserted' END AS origin

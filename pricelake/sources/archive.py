@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricelake.sources.datasets import Dataset
@@ -37,17 +36,15 @@ def restore_files(archive: DataFrame, lake: Lake) -> None:
 
 
 def _write_to_mount(archive: DataFrame, root: str) -> None:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                file = Path(f"{root}/{_restored_path(path)}")
-                file.parent.mkdir(parents=True, exist_ok=True)
-                draft = file.with_name(f".{uuid.uuid4().hex}")
-                draft.write_bytes(content.as_buffer())
-                draft.replace(file)
-            yield batch.select(["path"])
-
-    archive.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    def write(rows: Iterator[Row]) -> None:
+        for path, content in rows:
+            file = Path(f"{root}/{_restored_path(path)}")
+            file.parent.mkdir(parents=True, exist_ok=True)
+            draft = file.with_name(f".{uuid.uuid4().hex}")
+            draft.write_bytes(content)
+            draft.replace(file)
+
+    archive.select("path", F.col("content").cast("binary")).foreachPartition(write)
 
 
 def _write_through_spark(archive: DataFrame, root: Location) -> None:
