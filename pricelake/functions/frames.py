@@ -13,13 +13,13 @@ def column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
-    """Add a costly column that is computed once per row, however often it is used.
+def with_opaque(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column whose definition Catalyst cannot see, so it is computed once per row.
 
-    After a plain `withColumn`, Catalyst copies the expression into every filter that mentions it.
-    It never does so with the output of a generator.
+    After a plain `withColumn`, the expression is copied into every filter that mentions the column.
+    That never happens to the output of a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(parse)))
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
 
-from pricelake.functions.frames import with_parsed
+from pricelake.functions.frames import with_opaque
 from pricelake.functions.numbers import finite, whole_number
 from pricelake.functions.times import parse_date, parse_time
 from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
@@ -42,8 +42,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: StructTyp
     first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
     # A fault is bad syntax or merely a wrongly typed field. Those few rows are parsed again to tell.
     sound = F.when(parsed["fault"].isNull(), True).otherwise(_parse_enclosed(text, record())["fault"].isNull())
-    rows = with_parsed(rows, name, _parse_enclosed(text, layout))
-    return with_parsed(rows, name, F.when(second["_end_of_text"] & (F.size(parsed["items"]) == 2) & sound, first))
+    rows = with_opaque(rows, name, _parse_enclosed(text, layout))
+    return with_opaque(rows, name, F.when(second["_end_of_text"] & (F.size(parsed["items"]) == 2) & sound, first))
 
 
 def json_string(field: Column) -> Column:

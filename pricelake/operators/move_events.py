@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pricelake.operators.series import Series
 from pricelake.operators.ticks import TIME_ORDER
 
+_STRETCH = 256
+
 _OUTCOMES = (
     "symbol string, piece int, ticks bigint, first_price array<double>, "
     "events array<bigint>, last_price array<double>, ticks_after array<bigint>"
@@ -82,19 +84,36 @@ def _possible_first_events(prices: np.ndarray, threshold: float) -> np.ndarray:
     return np.flatnonzero(np.r_[True, widens & still_narrow])
 
 
-def _outcomes(piece: pa.Table, threshold: float) -> pa.Table:
-    prices = piece["price"].to_numpy()
-    firsts = _possible_first_events(prices, threshold)
-    # For an event: the number of events from it on, and the last of them. Chains soon run together.
+def _chain_ends(prices: np.ndarray, firsts: list[int], threshold: float) -> list[tuple[int, int]]:
+    """For each first event: the number of events from it on, and the last of them."""
+    starts = np.arange(0, len(prices), _STRETCH)
+    extremes = np.column_stack([np.minimum.reduceat(prices, starts), np.maximum.reduceat(prices, starts)]).ravel()
+
+    def next_event(event: int) -> int | None:
+        """Skips every stretch whose lowest and highest price both stay near the anchor."""
+        stretch, anchor = event // _STRETCH + 1, prices[event]
+        if (near := _next_move(prices[: stretch * _STRETCH], event + 1, anchor, threshold)) is not None:
+            return near
+        extreme = _next_move(extremes, 2 * stretch, anchor, threshold)
+        return None if extreme is None else _next_move(prices, extreme // 2 * _STRETCH, anchor, threshold)
+
+    # Chains from different first events soon run together, so what follows an event is worked out once.
     ends: dict[int, tuple[int, int]] = {}
-    for event in firsts.tolist():
+    for event in firsts:
         chain = []
         while event is not None and event not in ends:
             chain.append(event)
-            event = _next_move(prices, event + 1, prices[event], threshold)
+            event = next_event(event)
         count, last = (0, chain[-1]) if event is None else ends[event]
         ends.update((link, (count + steps, last)) for steps, link in enumerate(reversed(chain), 1))
-    counts, lasts = np.array([ends[first] for first in firsts.tolist()]).T
+    return [ends[first] for first in firsts]
+
+
+def _outcomes(piece: pa.Table, threshold: float) -> pa.Table:
+    """Step 1: one row with the piece's outcome for each possible first event."""
+    prices = piece["price"].to_numpy()
+    firsts = _possible_first_events(prices, threshold)
+    counts, lasts = np.array(_chain_ends(prices, firsts.tolist(), threshold)).T
     return pa.table(
         {
             "symbol": piece["symbol"][:1],
@@ -109,6 +128,7 @@ def _outcomes(piece: pa.Table, threshold: float) -> pa.Table:
 
 
 def _entries(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Step 2: for each piece, the anchor, the events so far and the ticks since the last of them."""
     symbol, anchor, events, ticks = None, None, 0, 0
     for batch in batches:
         entries = []
@@ -126,6 +146,7 @@ def _entries(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def _events(piece: pa.Table, threshold: float) -> pa.Table:
+    """Step 3: the piece's events. A symbol that was not split has no entry and starts afresh."""
     entry = piece.slice(0, 1).to_pylist()[0]
     anchor = entry.get("anchor")
     prices = piece["price"].to_numpy()

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import with_parsed
+from pricelake.functions.frames import with_opaque
 from pricelake.functions.json_text import json_string, with_json_object
 from pricelake.functions.numbers import parse_integer, parse_number
 from pricelake.schemas import TEXT, VENDOR_TICK, record
@@ -43,7 +43,7 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
         .when(_lacks_a_field(tick), "not_a_number")
     )
     parsed = with_json_object(payloads, "_response", F.col("payload"), RESPONSE)
-    parsed = with_parsed(with_parsed(parsed, "_texts", F.struct(*strings)), "_tick", typed)
+    parsed = with_opaque(with_opaque(parsed, "_texts", F.struct(*strings)), "_tick", typed)
     return parsed.select(*payloads.columns, "_tick.*", reason.alias("reason"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.functions.csv_text import csv_fields, csv_value, data_lines, header_line
-from pricelake.functions.frames import with_parsed
+from pricelake.functions.frames import with_opaque
 
 DAY_FOLDER_PATTERN = "/year=((?!0000)[0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/"
 
@@ -20,7 +20,7 @@ def with_binding(files: DataFrame, layout: StructType) -> DataFrame:
     """Work out once per file, from its `path` and `header`, what all its lines share."""
     names = F.col("_names")
     positions = F.array(*(F.array_position(names, name).cast("int") - 1 for name in layout.names))
-    bound = with_parsed(files, "_names", csv_fields("header")).withColumns(
+    bound = with_opaque(files, "_names", csv_fields("header")).withColumns(
         {"folder_date": folder_date(), "_width": F.size(names), "_positions": positions}
     )
     return bound.drop("header", "_names")
@@ -43,7 +43,7 @@ def bind_lines(lines: DataFrame, layout: StructType) -> DataFrame:
         for index, field in enumerate(layout)
     )
     reason = F.when(F.size(fields) != F.col("_width"), "damaged_line").alias("reason")
-    return with_parsed(lines, "_fields", csv_fields("line")).select("path", "folder_date", *values, "line", reason)
+    return with_opaque(lines, "_fields", csv_fields("line")).select("path", "folder_date", *values, "line", reason)
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def without_sound_text(lines: DataFrame) -> DataFrame:
 def layout_drift(files: DataFrame) -> DataFrame:
     """Files, lines and damage per `zone` and exact header of a table of archived files."""
     lines = F.col("_lines")
-    split = with_parsed(files.withColumn("header", header_line("content")), "_lines", data_lines("content"))
-    measured = with_parsed(split, "_width", F.size(csv_fields("header"))).select(
+    split = with_opaque(files.withColumn("header", header_line("content")), "_lines", data_lines("content"))
+    measured = with_opaque(split, "_width", F.size(csv_fields("header"))).select(
         "zone",
         "header",
         "written_at",

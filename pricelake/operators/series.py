@@ -19,7 +19,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import ColumnLike, column
+from pricelake.functions.frames import ColumnLike, column, with_opaque
 from pricelake.workspace import checkpointed
 
 PIECE_ROWS_SETTING = "spark.pricelake.pieceRows"
@@ -204,4 +204,5 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pie
         located = located.withColumn(
             _PIECE, F.when(F.try_element_at("_cuts", probe) <= position, probe).otherwise(F.col(_PIECE))
         )
-    return located.select(*rows.columns, _PIECE, _IS_SPLIT)
+    # Catalyst inlines the definition of a join key, which here would double in size with every step.
+    return with_opaque(located, _PIECE, F.col(_PIECE)).select(*rows.columns, _PIECE, _IS_SPLIT)

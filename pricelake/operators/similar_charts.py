@@ -58,7 +58,7 @@ def similar_charts(bars: DataFrame, length: int = 20, probes: int = 12, shard_si
     is_query = F.col("is_query")
     shards = filed.groupBy("cell").agg(
         F.ceil(F.count_if(is_query) / shard_size).alias("query_shards"),
-        F.ceil(F.count_if(~is_query) / shard_size).alias("stock_shards"),
+        F.ceil(F.count_if(~is_query) / shard_size).alias("candidate_shards"),
     )
 
     def shard(has_own: Column, count: str) -> Column:
@@ -68,8 +68,8 @@ def similar_charts(bars: DataFrame, length: int = 20, probes: int = 12, shard_si
     groups = (
         filed.join(F.broadcast(shards.where("query_shards > 0")), "cell")
         .withColumn("query_shard", shard(is_query, "query_shards"))
-        .withColumn("stock_shard", shard(~is_query, "stock_shards"))
-        .groupBy("cell", "query_shard", "stock_shard")
+        .withColumn("candidate_shard", shard(~is_query, "candidate_shards"))
+        .groupBy("cell", "query_shard", "candidate_shard")
     )
     matches = groups.applyInArrow(lambda group: _closest(group, length), _MATCH)
     best = F.min(F.struct("distance", "match_symbol", "match_end_date")).alias("best")
@@ -111,13 +111,15 @@ def _filed(shapes: DataFrame, length: int, probes: int) -> DataFrame:
 
 
 def _closest(group: pa.Table, length: int) -> pa.Table:
+    """For each query in a pair of shards, the closest shape of another symbol, if there is one."""
     is_query = group["is_query"].to_numpy()
     shapes, owners = _matrix(group, length), group["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
-    queries, stock = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    is_other = owners[queries, None] != owners[stock]
-    likeness = np.where(is_other, shapes[queries] @ shapes[stock].T, -np.inf)
+    queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    is_other = owners[queries, None] != owners[candidates]
     matched = is_other.any(axis=1)
-    queries, matches = queries[matched], stock[likeness[matched].argmax(axis=1)] if matched.any() else stock[:0]
+    queries, is_other = queries[matched], is_other[matched]
+    likeness = np.where(is_other, shapes[queries] @ shapes[candidates].T, -np.inf)
+    matches = candidates[likeness.argmax(axis=1)] if len(queries) else queries
     return pa.table(
         {
             "symbol": group["symbol"].take(queries),

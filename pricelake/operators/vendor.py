@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import join_group_values, with_parsed
+from pricelake.functions.frames import join_group_values, with_opaque
 from pricelake.functions.numbers import finite, is_positive
 from pricelake.functions.times import parse_date
 from pricelake.schemas import BAR, PRICES
@@ -21,7 +21,7 @@ def trading_date() -> Column:
 
 def typed_history(vendor: DataFrame) -> DataFrame:
     """Every fetched row that has a valid date, with that date typed and non-finite prices as null."""
-    typed = with_parsed(vendor, "date", trading_date()).withColumns({price: finite(price) for price in PRICES})
+    typed = with_opaque(vendor, "date", trading_date()).withColumns({price: finite(price) for price in PRICES})
     return typed.where(F.col("date").isNotNull())
 
 

@@ -21,7 +21,7 @@ from pricelake.workspace import checkpointed
 
 ROWS_PER_FILE = 500_000
 WHOLE_FILE_SETTING = "spark.pricelake.wholeFileBytes"
-_WHOLE_FILE_BYTES = 16 * 2**20
+_WHOLE_FILE_BYTES = 8 * 2**20
 _MAX_BROADCAST_HEADERS = 200_000
 
 _DAY_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT)

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 _MAX_MOVERS = 32
+_FILES_PER_MOVER = 8
 
 
 @dataclass(frozen=True)
@@ -91,18 +92,14 @@ class Location:
 
     def move_data_files(self, target: Location) -> None:
         """Move each data file under this folder to the same relative path under `target`."""
-        sources, targets = [], []
-        for folder, files in self._data_files(self._hadoop_path, ""):
-            destination = target._hadoop_path.suffix(folder)
-            self._file_system.mkdirs(destination)
-            sources.extend(files.values())
-            targets.extend(destination.suffix(f"/{name}") for name in files)
-        # An object store renames by copying, so many files are moved side by side.
-        with ThreadPoolExecutor(min(_MAX_MOVERS, 1 + len(sources) // _MAX_MOVERS)) as pool:
-            list(pool.map(self._rename, sources, targets))
-
-    def _data_files(self, folder: Any, relative: str) -> Iterator[tuple[str, dict[str, Any]]]:
-        files = {}
+        files, root = dict(self._data_files(self._hadoop_path, "")), target._hadoop_path
+        folders = {relative.rpartition("/")[0] for relative in files}
+        # Each step is a request to the store, and an object store renames by copying, so they run side by side.
+        with ThreadPoolExecutor(min(_MAX_MOVERS, 1 + len(files) // _FILES_PER_MOVER)) as pool:
+            list(pool.map(lambda folder: self._file_system.mkdirs(root.suffix(folder)), folders))
+            list(pool.map(lambda relative: self._rename(files[relative], root.suffix(relative)), files))
+
+    def _data_files(self, folder: Any, relative: str) -> Iterator[tuple[str, Any]]:
         for status in self._file_system.listStatus(folder):
             child = status.getPath()
             name = child.getName()
@@ -111,9 +108,7 @@ class Location:
             if status.isDirectory():
                 yield from self._data_files(child, f"{relative}/{name}")
             else:
-                files[name] = child
-        if files:
-            yield relative, files
+                yield f"{relative}/{name}", child
 
     def _rename(self, source: Any, target: Any) -> None:
         if not self._file_system.rename(source, target):

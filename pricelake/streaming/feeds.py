@@ -86,8 +86,8 @@ def run_tick_feeds(
 ) -> None:
     """Run both publishers and the consumer that lands their topic by the ticks' own hour.
 
-    With `follow`, all three run until one fails or is stopped. Otherwise they handle what has arrived
-    and return. Each has its own progress in the lake and can also be restarted alone.
+    With `follow`, all three keep running, and a failure of one stops the others. Otherwise they handle
+    what has arrived and return. Each has its own progress in the lake and can also be restarted alone.
     """
     pace = {} if follow else {"interval": None}
     rejects = lake.rejected("quotes")

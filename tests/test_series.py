@@ -1,5 +1,7 @@
 """Ordered work on hot keys gives the result of a plain window, in balanced pieces."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,5 +61,14 @@ def test_copies_with_one_timestamp_are_cut_evenly(spark):
     assert sizes.agg(F.max("count")).first()[0] < 600_000 / 12
 
 
+def test_a_key_with_tens_of_thousands_of_pieces_is_still_quick_to_plan(spark, small_pieces):
+    series = Series.of(spark.range(600_000).selectExpr("id", "id % 1 AS key"), ["key"], ["id"])
+    ranked = series.running(rank=total(F.lit(1))).rows
+    started = time.monotonic()
+    ranked.explain()
+    assert time.monotonic() - started < 30
+    assert ranked.where("rank IS DISTINCT FROM id + 1").count() == 0
+
+
 def test_small_keys_are_left_whole(rows):
     assert not Series.of(rows, ["key"], ["id"]).has_pieces
