@@ -25,6 +25,12 @@ from pricelake.streaming.current_bars import CurrentBars
 from pricelake.streaming.minute_bars import MinuteBars
 from pricelake.streaming.quote_match import QuoteTickMatch
 
+
+def _day(text: str) -> date:
+    """A date with a four-digit or a two-digit year."""
+    return datetime.strptime(text, "%y-%m-%d" if text.find("-") == 2 else "%Y-%m-%d").date()
+
+
 _MODELS = {task.name: task for task in (next_day.VOLUME, next_day.DIRECTION)}
 
 # Each live view with the input tables that it follows.
@@ -53,12 +59,12 @@ _OPTIONS = {
     "--root": {"required": True, "help": "folder or object-store URI of the lake"},
     "--target": {"required": True, "help": "root of the lake that receives the repaired zone"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "--day": {"required": True, "type": date.fromisoformat, "help": "trading day"},
-    "--ingestion-day": {"type": date.fromisoformat, "help": "default: today"},
-    "--start": {"required": True, "type": date.fromisoformat, "help": "first trading day"},
-    "--end": {"type": date.fromisoformat, "help": "the day after the last; default: the day after the first"},
+    "--day": {"required": True, "type": _day, "help": "trading day"},
+    "--ingestion-day": {"type": _day, "help": "default: today"},
+    "--start": {"required": True, "type": _day, "help": "first trading day"},
+    "--end": {"type": _day, "help": "the day after the last; default: the day after the first"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; repeat it to retry a run; default: now"},
-    "--test-start": {"required": True, "type": date.fromisoformat, "help": "first day that is held out"},
+    "--test-start": {"required": True, "type": _day, "help": "first day that is held out"},
     "--label": {"required": True, "help": "names the load; repeat it to retry"},
     "--close": {"choices": ["first", "last"], "default": "first", "help": "which row gives a day's close"},
     "--topic": {"help": "default: bars or ticks"},

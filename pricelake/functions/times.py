@@ -51,6 +51,11 @@ def utc_date(time: ColumnLike) -> Column:
     return F.date_from_unix_date(whole_quotient(micros - F.pmod(micros, F.lit(DAY)), DAY).cast("int"))
 
 
+def hour_number(time: ColumnLike) -> Column:
+    """The number of whole hours from 1970 to an instant."""
+    return whole_quotient(F.unix_micros(interval_start(time, HOUR)), HOUR)
+
+
 def utc_hour_text(time: ColumnLike) -> Column:
     """The hour of the day in UTC as two digits."""
     return F.lpad(whole_quotient(F.pmod(F.unix_micros(time), F.lit(DAY)), HOUR).cast("string"), 2, "0")

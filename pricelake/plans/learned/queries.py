@@ -1,15 +1,10 @@
 """Models learned from the vendor's latest daily bars."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.jobs.training import train_and_test
 from pricelake.models import anomalies, garch, market_factor, next_day, regimes, segments
-from pricelake.plans.inputs import daily_bars, new_lake
-
-# Models that are tested on later bars learn only from those before this day.
-TEST_START = date(2025, 10, 1)
+from pricelake.plans.inputs import TEST_START, daily_bars, new_lake
 
 
 def forecast_next_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.jobs import audit
-from pricelake.operators import bar_quality, tallies, tick_quality
+from pricelake.operators import bar_quality, quote_quality, tallies, tick_quality
 from pricelake.operators.messages import split_malformed
 from pricelake.operators.quotes import parse_quotes
 from pricelake.operators.raw_files import layout_drift
@@ -80,7 +80,7 @@ def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quotes_asof_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor quote with the price feed's tick in force at that moment, and their gap."""
-    return tick_quality.quotes_asof_ticks(quotes(spark, data_dir), read_table(spark, data_dir, "price_ticks"))
+    return quote_quality.quotes_asof_ticks(quotes(spark, data_dir), read_table(spark, data_dir, "price_ticks"))
 
 
 def tick_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,9 @@ def tick_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of five minutes or more in which the vendor kept returning the same quote."""
-    return tick_quality.stale_runs(quotes(spark, data_dir))
+    return quote_quality.stale_runs(quotes(spark, data_dir))
 
 
 def quote_volume_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's running daily volume turned into volume per quote, which can be summed."""
-    return tick_quality.volume_increments(quotes(spark, data_dir))
+    return quote_quality.volume_increments(quotes(spark, data_dir))

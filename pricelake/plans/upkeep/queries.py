@@ -1,7 +1,5 @@
 """Jobs that repair the zones and keep derived tables current."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,12 @@ from pricelake.jobs.daily import catch_up
 from pricelake.jobs.revisions import merge_fetches, version_table
 from pricelake.operators import revisions
 from pricelake.operators.vendor import typed_history
-from pricelake.plans.inputs import new_lake, restored_lake
+from pricelake.plans.inputs import LAST_LOAD, new_lake, restored_lake
 from pricelake.schemas import DAILY_METRICS
 from pricelake.sources.processed_zone import read_processed
 from pricelake.sources.tables import read_table, stream_table
 from pricelake.streaming.current_bars import CurrentBars
 
-LAST_LOAD = datetime(2025, 12, 16, tzinfo=UTC)
-
 
 def read_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole raw bar zone as one typed table, although its files differ in columns and their order."""

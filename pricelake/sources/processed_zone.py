@@ -2,20 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.schemas import DATE, PROCESSED_BAR, record
+from pricelake.schemas import DATE, PROCESSED_BAR, TEXT, record
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 
 _FINISHED = "_finished.json"
 
-# Spark escapes the ASCII characters that a folder name cannot hold. Whether others survive depends on
-# each machine's locale, so a symbol that has any, or that has a percent sign, is URL-encoded first.
-_NEEDS_ENCODING = "[^ -~]|%"
-# Stands for the empty symbol, which Spark would file together with null.
-_EMPTY = "%"
+# A symbol names its folder if it is short, printable ASCII and not Spark's name for null. Any other
+# would fail the write or come back changed, so it is filed under null and kept in `irregular_symbol`.
+_FOLDER_SYMBOL = r"^(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,80}\z"
 
 # Parquet pages carry their own checksums. On a mounted disk, Hadoop's would double the number of files.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -23,9 +21,13 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     """Replace one run date as a whole, mark it as finished and return its number of rows."""
+    symbol = F.col("symbol")
+    names_folder = symbol.rlike(_FOLDER_SYMBOL)
+    rows = bars.select(*PROCESSED_BAR.names).withColumns(
+        {"symbol": F.when(names_folder, symbol), "irregular_symbol": F.when(~names_folder, symbol)}
+    )
     run = lake.processed_bars / _run_folder(run_date)
-    dataset = Dataset(run, ["symbol"], options=_NO_CHECKSUM_FILES)
-    written = dataset.replace(bars.select(*PROCESSED_BAR.names).withColumn("symbol", _as_folder(F.col("symbol"))))
+    written = Dataset(run, ["symbol"], options=_NO_CHECKSUM_FILES).replace(rows)
     (run / _FINISHED).write_record(written)
     return written["rows"]
 
@@ -39,16 +41,9 @@ def finished_runs(lake: Lake) -> list[date]:
 def read_processed(lake: Lake) -> DataFrame:
     """The rows of all finished runs with their `run_date`."""
     folders = [_run_folder(run_date) for run_date in finished_runs(lake)]
-    rows = Dataset(lake.processed_bars).read(record(record(run_date=DATE), PROCESSED_BAR), folders)
-    return rows.withColumn("symbol", _from_folder(F.col("symbol")))
-
-
-def _as_folder(symbol: Column) -> Column:
-    return F.when(symbol == "", _EMPTY).when(symbol.rlike(_NEEDS_ENCODING), F.url_encode(symbol)).otherwise(symbol)
-
-
-def _from_folder(value: Column) -> Column:
-    return F.when(value == _EMPTY, "").when(value.contains("%"), F.url_decode(value)).otherwise(value)
+    schema = record(record(run_date=DATE), PROCESSED_BAR, irregular_symbol=TEXT)
+    rows = Dataset(lake.processed_bars).read(schema, folders)
+    return rows.withColumn("symbol", F.coalesce("symbol", "irregular_symbol")).drop("irregular_symbol")
 
 
 def _run_folder(run_date: date) -> str:

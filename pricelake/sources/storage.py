@@ -62,9 +62,10 @@ class Location:
         found = self._file_system.globStatus((Location(self.spark, self.literal) / pattern)._hadoop_path) or []
         return [Location(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
 
-    def set_modified(self, millis: int) -> None:
-        """Set the file's time of modification."""
+    def set_modified(self, millis: int) -> bool:
+        """Set the file's time of modification, and say whether that worked. Object stores ignore it."""
         self._file_system.setTimes(self._hadoop_path, millis, -1)
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() == millis
 
     def read_record(self) -> dict:
         """The JSON object that `write_record` stored here."""

@@ -38,38 +38,49 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Files are taken in order of arrival, a bounded number of bytes per micro-batch.
     """
-    # The file source accepts a single file only if it is given as a pattern.
-    pattern = f"{Location(spark, str(data_dir)).literal}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
-    return _on_all_cores(rows, name, table_location(spark, data_dir, name))
+    return _file_stream(spark, data_dir, name, maxBytesPerTrigger=_batch_bytes(spark))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, order_by: str = "seq") -> DataFrame:
     """A stored table as a stream whose micro-batches follow `order_by`, however its files are arranged.
 
-    A table larger than one micro-batch is first sorted into slices in the shared scratch folder.
+    A table larger than one micro-batch is first sorted into slices in the shared scratch folder. The
+    file source goes by time of modification; where that cannot be set, the table is a single batch.
     """
-    size, batch_bytes = table_location(spark, data_dir, name).size(), _batch_bytes(spark)
-    if size <= batch_bytes:
-        return stream_table(spark, data_dir, name)
-
-    files_per_batch = math.ceil(batch_bytes / _REPLAY_BYTES_PER_CORE)
-    slices = Location(spark, scratch_folder(spark, f"replay-{name}"))
-    ordered = read_table(spark, data_dir, name).repartitionByRange(
-        math.ceil(size / batch_bytes) * files_per_batch, order_by
-    )
+    batch_bytes = _batch_bytes(spark)
+    batches = math.ceil(table_location(spark, data_dir, name).size() / batch_bytes)
+    scratch, now = Location(spark, scratch_folder(spark, f"replay-{name}")), int(time.time()) * 1000
+    if batches <= 1 or not _can_date_files(scratch):
+        return _file_stream(spark, data_dir, name)
+
+    slices, files_per_batch = scratch / "slices", math.ceil(batch_bytes / _REPLAY_BYTES_PER_CORE)
+    ordered = read_table(spark, data_dir, name).repartitionByRange(batches * files_per_batch, order_by)
     ordered.write.option("maxRecordsPerFile", 0).parquet(slices.path)
-    # The file source goes by time of modification, and a file's name starts with its slice number.
-    now = int(time.time()) * 1000
     for file in slices.glob("part-*"):
-        file.set_modified(now + 1000 * int(file.path.rpartition("/part-")[2].partition("-")[0]))
+        slice_number = int(file.path.rpartition("/part-")[2].partition("-")[0])
+        file.set_modified(now + 1000 * slice_number)
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(slices.literal)
 
 
+def _can_date_files(folder: Location) -> bool:
+    probe = folder / "probe.json"
+    probe.write_record({})
+    return probe.set_modified(1000)
+
+
+def _file_stream(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    location = table_location(spark, data_dir, name)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no table at {location.path}")
+    # The file source accepts a single file only if it is given as a pattern.
+    pattern = f"{Location(spark, str(data_dir)).literal}/{{{name}.parquet}}"
+    return _on_all_cores(spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern), name, location)
+
+
 def _on_all_cores(rows: DataFrame, name: str, location: Location) -> DataFrame:
     """Spread a small table of text, which Spark would read in few tasks although it is costly to parse."""
     cores = location.spark.sparkContext.defaultParallelism
-    if name not in _TEXT_TABLES or not location.exists():
+    if name not in _TEXT_TABLES:
         return rows
     size = location.size()
     tasks = min(cores, size // _TEXT_BYTES_PER_TASK)

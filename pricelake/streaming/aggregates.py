@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricelake.functions.numbers import percent_change
-from pricelake.functions.times import utc_date
+from pricelake.functions.times import hour_number, utc_date
 from pricelake.operators.daily import daily_change
 from pricelake.operators.intraday import partial_bars
 from pricelake.operators.messages import decode_messages, decode_ticks, identified_ticks
@@ -130,7 +130,7 @@ class SlidingStats(AggregateView):
             F.max("price").alias("high_price"),
         )
         derived = {"window_start": F.col("window.start"), "range_percent": percent_change("high_price", "low_price")}
-        return self._start(windows.withColumns(derived), utc_date("window_start"), interval)
+        return self._start(windows.withColumns(derived), hour_number("window_start"), interval)
 
 
 class DistinctTicks(LiveView):

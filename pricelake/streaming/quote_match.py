@@ -4,13 +4,12 @@ Spark's stream-stream join would pair every quote with every tick of its minute,
 late rows in order to finish a quote. Here a quote's result is corrected instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.frames import ColumnLike
-from pricelake.functions.numbers import is_positive, whole_quotient
-from pricelake.functions.times import HOUR, interval_start, shifted
+from pricelake.functions.numbers import is_positive
+from pricelake.functions.times import hour_number, shifted
 from pricelake.operators import quote_ranges
 from pricelake.operators.quotes import priced_quotes
 from pricelake.schemas import NUMBER, TEXT, TIME, record
@@ -33,7 +32,7 @@ class QuoteTickMatch(LiveView):
 
     def start(self, payloads: DataFrame, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of quote responses and one of observed prices."""
-        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, _hour("fetched_at"))
+        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, hour_number("fetched_at"))
 
         def match(batch: DataFrame, label: str) -> None:
             if label != table.last_label:
@@ -53,7 +52,7 @@ class QuoteTickMatch(LiveView):
         ticks = batch.where(~is_quote).select(*self._TICK.names)
         quotes = batch.where(is_quote).withColumnsRenamed({"timestamp": "fetched_at", "price": "quote_price"})
         seen_ticks = Dataset(self.progress / "ticks", ["hour"])
-        seen_ticks.append_once(ticks.withColumn("hour", _hour("timestamp")), label)
+        seen_ticks.append_once(ticks.withColumn("hour", hour_number("timestamp")), label)
 
         looked_at_by_quotes = _hours_touched(quotes, "fetched_at", -quote_ranges.LOOKBACK)
         hours = looked_at_by_quotes | _hours_touched(ticks, "timestamp", quote_ranges.LOOKBACK)
@@ -64,11 +63,6 @@ class QuoteTickMatch(LiveView):
         table.commit(label, matched, hours)
 
 
-def _hour(time: ColumnLike) -> Column:
-    """The number of whole hours since 1970."""
-    return whole_quotient(F.unix_micros(interval_start(time, HOUR)), HOUR)
-
-
 def _hours_touched(rows: DataFrame, time: str, micros: int) -> set[str]:
     """The hours of the rows' times and of those times moved by `micros`."""
-    return partition_values(rows, F.explode(F.array(_hour(time), _hour(shifted(time, micros)))))
+    return partition_values(rows, F.explode(F.array(hour_number(time), hour_number(shifted(time, micros)))))

@@ -14,7 +14,7 @@ def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path
     root, data = ["--root", lake.root], ["--data", tiny_data]
     main(["publish-bars", *root, *data, "--day", "2025-12-22", "--run-time", "2026-01-06T06:30:00"])
     main(["land-bars", *root, "--rows-per-file", "100"])
-    main(["process-day", *root, "--ingestion-day", "2026-01-06"])
+    main(["process-day", *root, "--ingestion-day", "26-1-06"])
     main(["run-daily", *root, *data, "--day", "2025-12-23", "--run-time", "2026-01-07T06:30:00"])
     expected = duck(tiny_data).sql(sql_statements()["run_daily"]).to_arrow_table()
     assert_same_table(read_processed(lake), expected)

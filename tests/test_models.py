@@ -10,7 +10,7 @@ from pricelake.models import next_day, regimes, segments
 from pricelake.models.anomalies import anomalous_bars
 from pricelake.models.garch import garch_volatility
 from pricelake.models.market_factor import market_factor_loadings
-from pricelake.plans.learned.queries import TEST_START
+from pricelake.plans.inputs import TEST_START
 from pricelake.sources.lake import Lake
 from tests.support import assert_rows, assert_same_table, bars_of, day, rows_of, symbol_histories
 

@@ -11,7 +11,7 @@ import pytest
 
 from pricelake.operators import intraday, quote_ranges, sessions
 from pricelake.operators.move_events import price_move_events
-from pricelake.operators.tick_quality import stale_runs, volume_increments
+from pricelake.operators.quote_quality import stale_runs, volume_increments
 from pricelake.operators.ticks import NEWEST_TICK, live_tick_change, tick_change, traded_ticks
 from pricelake.plans.inputs import ticks as stored_ticks
 from pricelake.schemas import INTEGER, NUMBER, TEXT, TIME, record

@@ -100,7 +100,7 @@ def processed(spark, symbols):
 
 
 def test_every_symbol_survives_being_a_folder_name(spark, lake):
-    symbols = [*ODD_SYMBOLS, None]
+    symbols = [*ODD_SYMBOLS, None, "", "x" * 300, "=" * 80, "A\n", "__HIVE_DEFAULT_PARTITION__"]
     assert write_processed(processed(spark, symbols), lake, day(5)) == len(symbols)
     assert_rows(read_processed(lake).select("run_date", "date", "symbol"), [(day(5), day(0), s) for s in symbols])
 
