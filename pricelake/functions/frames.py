@@ -22,12 +22,13 @@ def with_opaque(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give every row the values of its group; `groups` has one row per key, and null is a key.
 
     This replaces a whole-partition window, which would send a hot group through one task. The
     null-safe condition also gives each side a shuffle of its own, which is the shape that adaptive
-    execution needs in order to split a skewed partition.
+    execution needs in order to split a skewed partition. In a left join Spark never broadcasts
+    `rows`, which it otherwise does when many copies make their files look small.
     """
     groups = groups.withColumnsRenamed({key: f"_group_{key}" for key in keys})
     same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in keys]

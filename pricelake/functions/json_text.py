@@ -38,12 +38,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: StructTyp
 
     Read its fields with `json_value` or `json_string`.
     """
-    parsed = F.col(name)
-    first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-    # A fault is bad syntax or merely a wrongly typed field. Those few rows are parsed again to tell.
-    sound = F.when(parsed["fault"].isNull(), True).otherwise(_parse_enclosed(text, record())["fault"].isNull())
-    rows = with_opaque(rows, name, _parse_enclosed(text, layout))
-    return with_opaque(rows, name, F.when(second["_end_of_text"] & (F.size(parsed["items"]) == 2) & sound, first))
+
+    def only_object(parsed: Column) -> Column:
+        items = parsed["items"]
+        # A fault is bad syntax or merely a wrongly typed field. Those few rows are parsed again to tell.
+        sound = F.when(parsed["fault"].isNull(), True).otherwise(_parse_enclosed(text, record())["fault"].isNull())
+        return F.when((F.size(items) == 2) & F.get(items, 1)["_end_of_text"] & sound, F.get(items, 0))
+
+    # Transforming an array of one binds the parsed value to a name, so that it is parsed once.
+    return with_opaque(rows, name, F.transform(F.array(_parse_enclosed(text, layout)), only_object)[0])
 
 
 def json_string(field: Column) -> Column:

@@ -43,6 +43,6 @@ def merge_fetches(vendor: DataFrame, lake: Lake, label: str) -> None:
     touched = fetches.select(*BAR_KEY).distinct()
     known = kept.read(_FETCH, [f"month={month}" for month in months])
     if months & table.parts:
-        known = join_group_values(known, touched, BAR_KEY)
+        known = join_group_values(known, touched, BAR_KEY, "left_semi")
     untouched = table.current(months).join(touched, list(BAR_KEY), "left_anti")
     table.commit(label, untouched.unionByName(bar_versions(distinct_fetches(known))), months)

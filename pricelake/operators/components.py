@@ -30,7 +30,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its lower end, at that end's least neighbour."""
-    onward = join_group_values(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
+    onward = join_group_values(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 

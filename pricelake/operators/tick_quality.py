@@ -101,7 +101,7 @@ def reconcile_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     price = F.col("price")
     dated = ticks.where(is_positive(price)).withColumn("date", utc_date("timestamp"))
     days = (
-        join_group_values(dated, bars.select("symbol", "date", "high", "low", "close"), ["symbol", "date"], "left")
+        join_group_values(dated, bars.select("symbol", "date", "high", "low", "close"), ["symbol", "date"])
         .groupBy("symbol", "date")
         .agg(
             F.count("*").alias("tick_count"),

@@ -48,6 +48,12 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(plan):
     assert not [line for line in plan("flatten_quotes").splitlines() if "from_json" in line and "Generate" not in line]
 
 
+def test_bars_are_never_broadcast_to_their_own_metrics(spark, tiny_data):
+    result = daily_metrics(read_table(spark, tiny_data, "landed_bars"))
+    result.collect()
+    assert "BuildLeft" not in plan_of(result)
+
+
 def test_top_movers_are_limited_before_the_shuffle(plan):
     assert "10, Partial" in plan("top_movers")
 
