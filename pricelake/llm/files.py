@@ -1,0 +1,48 @@
+"""Binary files that tasks write and read by byte range, on a shared mount, HDFS or an object store.
+
+Spark's own writers cannot produce such files, so tasks reach the store through Arrow's file systems, which take
+their credentials from the executor's environment.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from pricelake.sources.storage import Location
+
+
+def new_folder(spark: SparkSession, path: str) -> Location:
+    """Create a folder for output, by its absolute URI. Raises `FileExistsError` if it already has content."""
+    folder = Location(spark, Location(spark, str(path)).uri)
+    if folder.glob("*"):
+        raise FileExistsError(f"{path} is not empty")
+    folder.make_folder()
+    return folder
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for `read_at(length, offset)`."""
+    system, path = _resolve(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, so that a task which runs again simply replaces it."""
+    system, path = _resolve(uri)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    system.move(draft, path)
