@@ -6,6 +6,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.session import scoped_settings
 from pricelake.workspace import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,13 +40,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder and have Spark free the shuffles behind them, which nothing now needs."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return checkpointed(rows.select("*"))
+
+
 def key_table(keys: DataFrame) -> DataFrame:
     """Compute a table of a few fixed-width columns that is about to be joined to the texts.
 
     If its counted rows are within the broadcast bound, it is broadcast and the texts stay where they are.
     Beyond the bound the join shuffles, with the same result.
     """
-    keys = checkpointed(keys)
+    keys = settled(keys)
     bound = int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     return keys.hint("broadcast" if keys.count() <= bound else "merge")
 

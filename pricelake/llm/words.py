@@ -7,6 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+
+# An odd 64-bit multiplier with well-spread bits, for combining hashes: 2**64 divided by the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _CHUNK_BYTES = 2 * 2**20
 
@@ -22,6 +26,10 @@ class Words(NamedTuple):
         """For every word, the number of its text."""
         return np.repeat(np.arange(len(self.per_text)), self.per_text)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each spelling."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.spellings.to_numpy(zero_copy_only=False)), np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
@@ -34,6 +42,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return is_first
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into spans that exceed `limit` by less than their last item."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
