@@ -2,20 +2,27 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.corpus import document_id, in_fold, key_table
 from pricelake.llm.exact_dedup import exact_copies
+from pricelake.llm.jaccard_join import JaccardJoin
+from pricelake.llm.language_model import LanguageModel
 from pricelake.llm.mixing import Mixture, sampling_plan
 from pricelake.llm.packing import document_pieces, pack_pieces
+from pricelake.llm.quality import QualityModel
 from pricelake.llm.token_counts import length_histogram
 from pricelake.llm.token_files import read_token_files, write_token_files
 from pricelake.llm.tokenizer import tokenizer_file
+from pricelake.llm.warc_reader import archive_index, captured_pages, read_records
+from pricelake.llm.warc_writer import write_packages
 from pricelake.sources.tables import table_location
 from pricelake.workspace import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+QUALITY_THRESHOLD = 0.7
 MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 
 EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
@@ -39,6 +46,33 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_token_files(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the corpus; a tenth is `held_out` from training."""
+    docs, held_out = corpus_table(spark, data_dir), in_fold(0, folds=10)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier learned outside the held-out quarter: quality 1 is trusted, and no other label is used."""
+    training = docs.select(document_id(), "text").where(~_held_out_from_labels())
+    trusted_ids = key_table(labels.where("quality = 1").select(document_id()).distinct())
+    return QualityModel.fit(training.join(trusted_ids, "doc_id", "left_semi"), training)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is `predicted` good; a quarter is `held_out` from training."""
+    docs = corpus_table(spark, data_dir)
+    scores = quality_model(docs, corpus_table(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out_from_labels().alias("held_out"), "score", predicted)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id that it reaches by links of five-word Jaccard similarity 0.75 or more."""
+    return JaccardJoin(corpus_table(spark, data_dir)).components()
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
     pieces = document_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
@@ -56,10 +90,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the web pages as packaged WARC files and list, from those files, what was captured of each."""
+    folder = scratch_folder(spark, "web-archive")
+    write_packages(corpus_table(spark, data_dir, "pages"), folder)
+    return captured_pages(read_records(archive_index(spark, folder)))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each encoded length, with the totals that a context limit of that length would keep."""
     return length_histogram(corpus_table(spark, data_dir), tokenizer_file(TOKENIZER))
 
 
+def _held_out_from_labels() -> Column:
+    return in_fold(2, folds=4)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
