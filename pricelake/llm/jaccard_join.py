@@ -142,8 +142,11 @@ class JaccardJoin:
         needed = F.least("one.matches", "other.matches")
         most = F.least(F.least("one.from_here", "other.from_here") + needed - 1, "one.n_shared", "other.n_shared")
         in_time = matched.where(self._can_reach(most, F.col("one.n_shingles"), F.col("other.n_shingles")))
-        pairs = in_time.groupBy(F.col("one.node").alias("one"), F.col("other.node").alias("other"), needed.alias("needed"))
-        return pairs.count().where("count >= needed").select("one", "other")
+        # Which of two sets probes can differ from token to token, so the matches of both directions add up.
+        ends = F.least("one.node", "other.node"), F.greatest("one.node", "other.node")
+        pair = F.struct(F.col("one.node").alias("one"), F.col("other.node").alias("other"))
+        counted = in_time.groupBy(*ends, needed.alias("needed")).agg(F.count("*").alias("hits"), F.max(pair).alias("pair"))
+        return counted.where("hits >= needed").select("pair.*")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for side in ("one", "other"):
