@@ -4,6 +4,8 @@ On its own `from_json` is too forgiving for a dead-letter check: it ignores text
 object and turns a number into a string when a string is asked for.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
@@ -15,6 +17,11 @@ from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
+# The name of the field that marks the end of the text. A sender cannot know it, and so cannot forge the end.
+_END = f"_{secrets.token_hex(8)}"
+# Outside a string, a spelling of infinity that only Spark's parser allows.
+_ODD_INFINITY = r'(?s)^(?:"(?:[^"\\]++|\\.)*+"|[^"+-]++|\+(?!I)|-(?!INF))*+[+-]I'
+
 
 def _wire_type(kind: DataType) -> DataType:
     """Text and integers are read as variants, which keep their JSON type.
@@ -28,8 +35,8 @@ def _wire_type(kind: DataType) -> DataType:
 
 def _parse_enclosed(text: Column, layout: StructType) -> Column:
     """Parse `text` as the first of two array items; the second is reached only if nothing trails it."""
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
-    item = _wire_type(layout).add("_end_of_text", BooleanType())
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = _wire_type(layout).add(_END, BooleanType())
     return F.from_json(enclosed, record(items=ArrayType(item), fault=TEXT), _OPTIONS)
 
 
@@ -43,7 +50,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: StructTyp
         items = parsed["items"]
         # A fault is bad syntax or merely a wrongly typed field. Those few rows are parsed again to tell.
         sound = F.when(parsed["fault"].isNull(), True).otherwise(_parse_enclosed(text, record())["fault"].isNull())
-        return F.when((F.size(items) == 2) & F.get(items, 1)["_end_of_text"] & sound, F.get(items, 0))
+        odd_infinity = (text.contains("+I") | text.contains("-INF")) & text.rlike(_ODD_INFINITY)
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_END] & sound & ~odd_infinity, F.get(items, 0))
 
     # Transforming an array of one binds the parsed value to a name, so that it is parsed once.
     return with_opaque(rows, name, F.transform(F.array(_parse_enclosed(text, layout)), only_object)[0])
@@ -54,8 +62,8 @@ def json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def json_value(field: Column, kind: DataType) -> Column:
-    """The field as `kind`; null if it is absent, empty, wrongly typed, unparseable or not finite."""
+def json_value(field: Column, kind: DataType, keep_empty: bool = False) -> Column:
+    """The field as `kind`; null if absent, wrongly typed, unparseable, not finite or, by default, empty."""
     if kind == NUMBER:
         return finite(field)
     if kind == INTEGER:
@@ -63,5 +71,5 @@ def json_value(field: Column, kind: DataType) -> Column:
         is_decimal = json_type.startswith("DECIMAL") | (json_type == "DOUBLE")
         return F.when(json_type == "BIGINT", field.try_cast("bigint")).when(is_decimal, whole_number(field))
     if kind == TEXT:
-        return F.nullif(json_string(field), F.lit(""))
+        return json_string(field) if keep_empty else F.nullif(json_string(field), F.lit(""))
     return {DATE: parse_date, TIME: parse_time}[kind](field)

@@ -23,13 +23,13 @@ def _utf8_text(name: str) -> Column:
     return F.try_validate_utf8(F.col(name).cast("string"))
 
 
-def decode_messages(messages: DataFrame, layout: StructType) -> DataFrame:
+def decode_messages(messages: DataFrame, layout: StructType, keep_empty: bool = False) -> DataFrame:
     """Add `message_key`, the typed fields of `layout`, and `reason` if the value is no JSON object.
 
     A faulty field is null and rejects nothing. Ask only for the fields you need: the parser skips
-    the others.
+    the others. An empty key or text is null, as consumers want it, unless `keep_empty` is set.
     """
-    text, body = _utf8_text("value"), F.col("_body")
+    key, text, body = _utf8_text("key"), _utf8_text("value"), F.col("_body")
     reason = (
         F.when(body.isNotNull(), None)
         .when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
@@ -38,8 +38,8 @@ def decode_messages(messages: DataFrame, layout: StructType) -> DataFrame:
     )
     return with_json_object(messages, "_body", text, layout).select(
         *messages.columns,
-        F.nullif(_utf8_text("key"), F.lit("")).alias("message_key"),
-        *(json_value(body[field.name], field.dataType).alias(field.name) for field in layout),
+        (key if keep_empty else F.nullif(key, F.lit(""))).alias("message_key"),
+        *(json_value(body[field.name], field.dataType, keep_empty).alias(field.name) for field in layout),
         reason.alias("reason"),
     )
 
@@ -50,9 +50,9 @@ def decode_bars(messages: DataFrame, layout: StructType = STAMPED_BAR) -> DataFr
     return decode_messages(messages, layout).withColumn("reason", F.coalesce("reason", *missing))
 
 
-def decode_ticks(messages: DataFrame) -> DataFrame:
+def decode_ticks(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Decode the tick messages of both feeds into one layout."""
-    return merge_volumes(decode_messages(messages, ANY_TICK))
+    return merge_volumes(decode_messages(messages, ANY_TICK, keep_empty))
 
 
 def merge_volumes(ticks: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def publish_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     vendor, watchlist = read_tables(spark, data_dir, "vendor_history", "watchlist")
     jobs.publish_bars(vendor, watchlist, topic, lake.report("coverage"), TRADING_DAY, RUN_TIME)
     value = F.col("value").cast("string").alias("message_value")
-    return decode_messages(topic.read(), STAMPED_BAR).select("message_key", value, *STAMPED_BAR.names)
+    return decode_messages(topic.read(), STAMPED_BAR, keep_empty=True).select("message_key", value, *STAMPED_BAR.names)
 
 
 def land_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def publish_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(lake.topic("ticks"))
     prices, watchlist = replay_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "watchlist")
     feeds.publish_prices(prices, watchlist, topic, lake.progress("publish_prices"), interval=None).awaitTermination()
-    return decode_messages(topic.read(), TICK).select("message_key", *TICK.names)
+    return decode_messages(topic.read(), TICK, keep_empty=True).select("message_key", *TICK.names)
 
 
 def publish_vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def publish_vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads, watchlist = stream_table(spark, data_dir, "quote_payloads"), read_table(spark, data_dir, "watchlist")
     progress, rejects = lake.progress("publish_quotes"), lake.rejected("quotes")
     feeds.publish_quotes(payloads, watchlist, topic, progress, rejects, interval=None).awaitTermination()
-    return decode_messages(topic.read(), VENDOR_TICK).select("message_key", *VENDOR_TICK.names)
+    return decode_messages(topic.read(), VENDOR_TICK, keep_empty=True).select("message_key", *VENDOR_TICK.names)
 
 
 def land_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,5 +4,7 @@ WITH runs (date, run_time) AS (
   SELECT run_time::DATE AS run_date, b.*, run_time AS ingestion_time2,
          strftime(run_time, '%Y%m%d%H%M%S') AS batch_id, run_time::DATE AS batch_date
   FROM (${filter_watchlist}) b JOIN runs USING (date)
+  -- The bar consumer sets a message with an empty symbol aside.
+  WHERE symbol <> ''
 )
 ${with_first_close_metrics}
