@@ -40,10 +40,10 @@ def bar_versions(fetches: DataFrame) -> DataFrame:
     )
 
 
-def bars_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The `bar_versions` that were current at `moment`: history as it was known then."""
-    moment = in_utc(moment)
-    return versions.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+def bars_as_of(vendor: DataFrame, moment: datetime) -> DataFrame:
+    """Each bar's version that was current at `moment`. Later fetches are not read, so no column can betray them."""
+    known = typed_history(vendor.where(F.col("fetched_at") <= in_utc(moment)))
+    return bar_versions(distinct_fetches(known)).where("is_current").drop("valid_to", "is_current")
 
 
 def changes_since(vendor: DataFrame, cutoff: datetime) -> DataFrame:

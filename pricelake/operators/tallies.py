@@ -54,12 +54,13 @@ def symbol_coverage(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
 def misspelt_symbols(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Unwatched symbols that are a `watched_symbol` but for case or padding, with their `row_count`.
 
-    Symbols are compared exactly everywhere else, so these rows silently miss their symbol's figures.
+    Symbols are compared exactly everywhere else, so these rows silently miss their symbol's figures. A
+    spelling that fits several watched symbols is listed for each.
     """
     unwatched = rows.groupBy("symbol").agg(F.count("*").alias("row_count")).join(watchlist, "symbol", "left_anti")
-    tidied = F.upper(F.regexp_replace("symbol", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("watched_symbol")
-    watched = watchlist.select(F.col("symbol").alias("watched_symbol"))
-    return unwatched.select(tidied, "symbol", "row_count").join(watched, "watched_symbol", "left_semi")
+    tidied = F.upper(F.regexp_replace("symbol", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("tidied")
+    watched = watchlist.select(F.col("symbol").alias("watched_symbol"), tidied)
+    return unwatched.select("*", tidied).join(watched, "tidied").select("watched_symbol", "symbol", "row_count")
 
 
 def landing_counts(tick_messages: DataFrame) -> DataFrame:

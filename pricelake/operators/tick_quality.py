@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
 from pricelake.functions.numbers import is_positive, percent_change, whole_quotient
-from pricelake.functions.times import HOUR, MINUTE, interval_start, micros_between, shifted, utc_date
+from pricelake.functions.times import DAY, HOUR, MINUTE, interval_start, micros_between, utc_date
 from pricelake.operators.messages import decode_messages, identified_ticks
 from pricelake.operators.series import Series, highest, latest, total
 from pricelake.operators.ticks import TIME_ORDER, trading_days
@@ -58,30 +58,54 @@ def arrival_lag(tick_messages: DataFrame) -> DataFrame:
     )
 
 
-def feed_outages(ticks: DataFrame, context_minutes: int = 15, min_expected: int = 50) -> DataFrame:
-    """Whole minutes within a UTC day in which no symbol ticked, although the feed was busy around them.
+def feed_outages(ticks: DataFrame, context_minutes: int = 15, min_expected: int = 50, days: int = 7) -> DataFrame:
+    """Stretches of whole minutes in which no symbol ticked, although at least `min_expected` ticks were due.
 
-    `expected_ticks` is what the quieter of the `context_minutes` before and after would have brought in
-    that time. A silence is an outage, rather than a quiet market, if that is at least `min_expected`.
+    `expected_ticks` is the lower of two estimates: what the quieter of the `context_minutes` before and after would
+    have brought, and the median that the same time brought on those of the surrounding `days` on which the feed
+    ran on both sides of it. A break between sessions thus expects nothing. Without such a day, only a silence no
+    longer than its context counts. One of a day or more is taken for a holiday.
     """
-    minutes = ticks.groupBy(interval_start("timestamp", MINUTE).alias("minute")).count()
-    by_minute = Window.partitionBy(utc_date("minute")).orderBy(F.unix_micros("minute"))
-    reach = (context_minutes - 1) * MINUTE
-    sides = minutes.withColumns(
-        {
-            "before": F.sum("count").over(by_minute.rangeBetween(-reach, 0)),
-            "after": F.sum("count").over(by_minute.rangeBetween(0, reach)),
-        }
-    )
-    start, end = shifted("minute", MINUTE), F.lead("minute").over(by_minute)
-    silent = whole_quotient(micros_between(start, end), MINUTE)
-    silences = sides.select(
-        start.alias("outage_start"),
-        end.alias("outage_end"),
+    minute = whole_quotient(F.unix_micros(interval_start("timestamp", MINUTE)), MINUTE).alias("minute")
+    minutes = checkpointed(ticks.groupBy(minute).count())
+    silences = _silences(minutes, context_minutes).where(F.col("by_context") >= min_expected)
+    usual = _usual_ticks(silences, minutes, context_minutes, days)
+    silent = F.col("end") - F.col("start")
+    without_comparison = F.when(silent <= 2 * context_minutes, F.col("by_context")).otherwise(0.0)
+    outages = silences.join(usual, "start", "left").select(
+        F.timestamp_micros(F.col("start") * MINUTE).alias("outage_start"),
+        F.timestamp_micros(F.col("end") * MINUTE).alias("outage_end"),
         silent.alias("silent_minutes"),
-        (silent * F.least("before", F.lead("after").over(by_minute)) / context_minutes).alias("expected_ticks"),
+        F.least("by_context", F.coalesce("usual", without_comparison)).alias("expected_ticks"),
+    )
+    return outages.where(F.col("expected_ticks") >= min_expected)
+
+
+def _silences(minutes: DataFrame, context_minutes: int) -> DataFrame:
+    # One row per minute of the calendar at most, which is why a global window is safe here.
+    in_order, reach = Window.orderBy("minute"), context_minutes - 1
+    sides = minutes.select(
+        "minute",
+        F.sum("count").over(in_order.rangeBetween(-reach, 0)).alias("before"),
+        F.sum("count").over(in_order.rangeBetween(0, reach)).alias("after"),
+    )
+    start, end = F.col("minute") + 1, F.lead("minute").over(in_order)
+    by_context = (end - start) * F.least("before", F.lead("after").over(in_order)) / context_minutes
+    gaps = sides.select(start.alias("start"), end.alias("end"), by_context.alias("by_context"))
+    return gaps.where((F.col("end") - F.col("start")).between(1, DAY // MINUTE - 1))
+
+
+def _usual_ticks(silences: DataFrame, minutes: DataFrame, context_minutes: int, days: int) -> DataFrame:
+    """For each silence, the median of the ticks at the same time on the other days that compare."""
+    shifts = F.lit([day * DAY // MINUTE for day in range(-days, days + 1) if day])
+    around = F.sequence(F.col("start") - context_minutes, F.col("end") + context_minutes - 1)
+    probes = silences.withColumn("shift", F.explode(shifts)).withColumn("own", F.explode(around))
+    found = probes.withColumn("minute", F.col("own") + F.col("shift")).join(minutes, "minute")
+    other_days = found.groupBy("start", "shift").agg(
+        F.expr("sum(if(own >= start AND own < end, count, 0))").alias("ticks"),
+        F.expr("any(own < start) AND any(own >= end)").alias("compares"),
     )
-    return silences.where(F.col("expected_ticks") >= min_expected)
+    return other_days.where("compares").groupBy("start").agg(F.median("ticks").alias("usual"))
 
 
 def chain_breaks(tick_messages: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -1,15 +1,21 @@
-WITH ticks AS (
-  SELECT date_trunc('minute', make_timestamp(epoch_us(timestamp))) AS slot FROM price_ticks
+WITH minutes AS (
+  SELECT floor(epoch_us(timestamp) / 60e6)::BIGINT AS slot, count(*) AS ticks FROM price_ticks GROUP BY ALL
 ), silences AS (
-  SELECT slot + INTERVAL 1 MINUTE AS outage_start,
-         lead(slot) OVER (PARTITION BY slot::DATE ORDER BY slot) AS outage_end,
-         date_diff('minute', outage_start, outage_end) AS silent_minutes
-  FROM (SELECT DISTINCT slot FROM ticks) QUALIFY silent_minutes > 0
-), judged AS (
-  SELECT *, silent_minutes * least(
-    (SELECT count(*) FROM ticks WHERE slot >= outage_start - INTERVAL 15 MINUTE AND slot < outage_start),
-    (SELECT count(*) FROM ticks WHERE slot >= outage_end AND slot < outage_end + INTERVAL 15 MINUTE)
-  ) / 15 AS expected_ticks
-  FROM silences
+  SELECT slot + 1 AS opens, lead(slot) OVER (ORDER BY slot) AS closes, closes - opens AS silent_minutes
+  FROM minutes QUALIFY silent_minutes BETWEEN 1 AND 1439
+), days AS (
+  SELECT opens, closes, silent_minutes, shift,
+         sum(if(slot - shift < opens, ticks, 0)) AS earlier, sum(if(slot - shift >= closes, ticks, 0)) AS later,
+         sum(ticks) - earlier - later AS during
+  FROM silences, generate_series(-7 * 1440, 7 * 1440, 1440) shifts(shift), minutes
+  WHERE slot - shift BETWEEN opens - 15 AND closes + 14
+  GROUP BY opens, closes, silent_minutes, shift
+), estimates AS (
+  SELECT opens, closes, silent_minutes,
+         max(silent_minutes * least(earlier, later) / 15) FILTER (shift = 0) AS by_context,
+         median(during) FILTER (shift <> 0 AND earlier > 0 AND later > 0) AS usual
+  FROM days GROUP BY opens, closes, silent_minutes
 )
-SELECT * FROM judged WHERE expected_ticks >= 50
+SELECT make_timestamp(opens * 60000000) AS outage_start, make_timestamp(closes * 60000000) AS outage_end,
+       silent_minutes, least(by_context, coalesce(usual, if(silent_minutes <= 30, by_context, 0))) AS expected_ticks
+FROM estimates WHERE expected_ticks >= 50

@@ -7,7 +7,6 @@ from pricelake.jobs import repair
 from pricelake.jobs.daily import catch_up
 from pricelake.jobs.revisions import merge_fetches, version_table
 from pricelake.operators import revisions
-from pricelake.operators.vendor import typed_history
 from pricelake.plans.inputs import LAST_LOAD, new_lake, restored_lake
 from pricelake.schemas import DAILY_METRICS
 from pricelake.sources.processed_zone import read_processed
@@ -68,8 +67,7 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's history as it was known at the last load, for backtests free of later restatements."""
-    fetches = revisions.distinct_fetches(typed_history(read_table(spark, data_dir, "vendor_history")))
-    return revisions.bars_as_of(revisions.bar_versions(fetches), LAST_LOAD)
+    return revisions.bars_as_of(read_table(spark, data_dir, "vendor_history"), LAST_LOAD)
 
 
 def history_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
