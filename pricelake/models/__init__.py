@@ -1 +1,5 @@
 """Models that are learned from daily bars."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """A fit reached its limit of passes before it settled. Its result is usable, but not the best."""

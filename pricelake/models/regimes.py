@@ -7,6 +7,7 @@ every pass. Labels use the whole history; they describe the past and are no trad
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.models import ConvergenceWarning
 from pricelake.operators.histories import HistoryBatch, histories, map_histories, sum_over_histories
 from pricelake.operators.returns import with_returns
 from pricelake.workspace import checkpointed
@@ -86,15 +88,16 @@ def return_histories(bars: DataFrame) -> DataFrame:
 
 
 def fit_regimes(packed: DataFrame, tolerance: float = 0.01, max_passes: int = 30) -> RegimeModel:
-    """Learn the model, until no variance changes by more than `tolerance` of itself in a pass."""
+    """Learn the model, until no variance changes by more than `tolerance` of itself in a pass; else warn."""
     model = RegimeModel.from_counts(_PRIOR_COUNTS)
     for _ in range(max_passes):
         counts = sum_over_histories(packed, model.expected_counts)
         if not counts.size:
-            break
+            return model
         previous, model = model, RegimeModel.from_counts(counts + _PRIOR_COUNTS)
         if np.allclose(model.variances, previous.variances, rtol=tolerance):
-            break
+            return model
+    warnings.warn(f"The regime model did not converge in {max_passes} passes", ConvergenceWarning, stacklevel=2)
     return model
 
 

@@ -1,11 +1,14 @@
 """Segments of symbols that are alike in price level, volume and daily movement."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import at_least_zero
+from pricelake.models import ConvergenceWarning
 from pricelake.operators.returns import varies, with_returns
 from pricelake.workspace import checkpointed
 
@@ -27,8 +30,8 @@ def symbol_features(bars: DataFrame, min_bars: int = 60) -> DataFrame:
     return symbols.where(F.col("bars") >= min_bars).drop("bars")
 
 
-def segment_symbols(features: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
-    """Add the k-means `segment` of each symbol's standardised `symbol_features`."""
+def segment_symbols(features: DataFrame, segments: int = 4, seed: int = 7, max_passes: int = 100) -> DataFrame:
+    """Add the k-means `segment` of each symbol's standardised `symbol_features`; warn if the passes run out."""
     features = checkpointed(features)
     scales = (F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)
     count, *scales = features.agg(F.count("*"), *scales).first()
@@ -40,5 +43,7 @@ def segment_symbols(features: DataFrame, segments: int = 4, seed: int = 7) -> Da
         for name, (mean, deviation) in zip(FEATURES, scales)
     )
     points = features.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=max_passes, tol=1e-3, predictionCol="segment").fit(points)
+    if model.summary.numIter >= max_passes:
+        warnings.warn(f"The segments did not converge in {max_passes} passes", ConvergenceWarning, stacklevel=2)
     return model.transform(points).drop("features")

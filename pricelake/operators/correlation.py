@@ -1,20 +1,27 @@
 """Which symbols move together: exact Pearson correlations of daily returns over common days."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
 from pricelake.operators.components import component_roots
 from pricelake.operators.histories import histories
-from pricelake.operators.pair_tiles import BLOCK_SYMBOLS, CANCELLATION, Block, centred_pairs, common_moments, map_tiles
+from pricelake.operators.pair_tiles import (
+    BLOCK_SYMBOLS,
+    CANCELLATION,
+    Block,
+    Meeting,
+    centred_pairs,
+    common_moments,
+    map_meetings,
+)
 from pricelake.operators.returns import with_returns
 from pricelake.schemas import INTEGER, NUMBER, TEXT, record
 from pricelake.workspace import checkpointed
 
+_PEER = np.dtype([("peer", np.int64), ("correlation", np.float64), ("common_days", np.int64)])
+
 
 def _return_histories(bars: DataFrame) -> DataFrame:
     """The returns of every symbol; a symbol with a single bar has an empty history."""
@@ -46,41 +53,43 @@ def correlated_peers(
 ) -> DataFrame:
     """For every symbol of `closed_bars`, the `count` others with the greatest correlation."""
 
-    def best(own: Block, others: Block, correlation: np.ndarray, days: np.ndarray) -> Iterator[dict]:
-        remaining = correlation.copy()
-        for _ in range(count):
-            rows = np.flatnonzero(remaining.max(axis=1) > -np.inf)
-            peers = remaining.argmax(axis=1)[rows]
-            remaining[rows, peers] = -np.inf
-            yield {
-                "symbol": own.symbols.take(rows),
-                "peer": others.symbols.take(peers),
-                "correlation": correlation[rows, peers],
-                "common_days": days[rows, peers].astype(np.int64),
-            }
-
-    def screen(left: Block, right: Block) -> Iterator[dict]:
-        correlation, days = _correlations(left, right, min_days)
-        yield from best(left, right, correlation, days)
-        if left is not right:
-            yield from best(right, left, correlation.T, days.T)
+    def screen(meeting: Meeting) -> dict:
+        best = np.zeros((len(meeting.symbols), count), _PEER)
+        best["correlation"] = -np.inf
+        for left, right in meeting.tiles:
+            correlation, days = _correlations(left, right, min_days)
+            best[left.numbers] = _improved(best[left.numbers], right.numbers, correlation, days)
+            if left is not right:
+                best[right.numbers] = _improved(best[right.numbers], left.numbers, correlation.T, days.T)
+        owners, places = np.nonzero(best["correlation"] > -np.inf)
+        found = {name: best[name][owners, places] for name in _PEER.names}
+        return found | {"symbol": meeting.symbols.take(owners), "peer": meeting.symbols.take(found["peer"])}
 
     schema = record(symbol=TEXT, peer=TEXT, correlation=NUMBER, common_days=INTEGER)
-    candidates = map_tiles(_return_histories(bars), "daily_return", min_days, screen, schema, block_symbols)
+    candidates = map_meetings(_return_histories(bars), "daily_return", min_days, screen, schema, block_symbols)
     position = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
     ranked = candidates.select("symbol", "peer", position.alias("position"), "correlation", "common_days")
     return ranked.where(F.col("position") <= count)
 
 
-def _local_roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric adjacency matrix, the first node of its component."""
-    roots = np.arange(len(linked))
-    unseen = linked.any(axis=1)
-    for root in np.flatnonzero(unseen):
-        frontier = np.array([root] if unseen[root] else [], dtype=int)
-        while len(frontier):
-            roots[frontier], unseen[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
+def _improved(best: np.ndarray, peers: np.ndarray, correlation: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Each row's best peers among those it has and those of a tile. Ties go to the first symbol."""
+    offered, remaining, rows = np.empty_like(best), correlation.copy(), np.arange(len(best))
+    for offer in offered.T:
+        top = remaining.argmax(axis=1)
+        offer["peer"], offer["correlation"], offer["common_days"] = peers[top], remaining[rows, top], days[rows, top]
+        remaining[rows, top] = -np.inf
+    both = np.hstack([best, offered])
+    return np.take_along_axis(both, np.lexsort((both["peer"], -both["correlation"]))[:, : best.shape[1]], axis=1)
+
+
+def _joined(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, once the edges from `ones` to `others` are added."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
     return roots
 
 
@@ -89,24 +98,24 @@ def correlation_clusters(
 ) -> DataFrame:
     """Groups of symbols joined by chains of correlations of at least `threshold`.
 
-    A tile passes on a spanning forest of its links, so even a tight cluster yields one row per symbol
-    and tile rather than one per pair.
+    A meeting passes on a spanning forest of its links, so even a tight cluster yields one row per symbol
+    rather than one per pair.
     """
 
-    def screen(left: Block, right: Block) -> Iterator[dict]:
-        linked = _correlations(left, right, min_days)[0] >= threshold
-        symbols = left.symbols
-        if left is not right:
-            symbols = pa.concat_arrays([left.symbols, right.symbols])
-            linked = np.pad(linked, ((0, len(right.symbols)), (len(left.symbols), 0)))
-        linked = linked | linked.T
-        nodes = np.flatnonzero(linked.any(axis=1))
-        roots = symbols.take(_local_roots(linked)[nodes])
-        yield {"symbol": symbols.take(nodes), "joined_to": roots, "links": linked[nodes].sum(axis=1)}
+    def screen(meeting: Meeting) -> dict:
+        roots, links = np.arange(len(meeting.symbols)), np.zeros(len(meeting.symbols), np.int64)
+        for left, right in meeting.tiles:
+            linked = _correlations(left, right, min_days)[0] >= threshold
+            rows, columns = np.nonzero(np.triu(linked | linked.T) if left is right else linked)
+            ends = left.numbers[rows], right.numbers[columns]
+            roots = _joined(roots, *ends)
+            np.add.at(links, np.concatenate(ends), 1)
+        nodes = np.flatnonzero(links)
+        return {"symbol": meeting.symbols.take(nodes), "joined_to": meeting.symbols.take(roots[nodes]), "links": links[nodes]}
 
     schema = record(symbol=TEXT, joined_to=TEXT, links=INTEGER)
     packed = _return_histories(bars)
-    forests = checkpointed(map_tiles(packed, "daily_return", min_days, screen, schema, block_symbols))
+    forests = checkpointed(map_meetings(packed, "daily_return", min_days, screen, schema, block_symbols))
     roots = component_roots(forests.select("symbol", "joined_to")).toDF("symbol", "cluster")
     facts = (
         packed.select("symbol", F.col("symbol").alias("cluster"), F.lit(0).alias("links"))

@@ -1,7 +1,7 @@
 """An Engle-Granger screen of all pairs of symbols for log-price spreads that revert to their mean.
 
 A pair's test statistic follows from a few sums, which a tile has for all its pairs at once. Those
-estimates only pick out each symbol's contenders, which are then fitted day by day.
+estimates only pick out each symbol's contenders in a whole meeting, which are then fitted day by day.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,11 @@ from pricelake.operators.pair_tiles import (
     BLOCK_SYMBOLS,
     CANCELLATION,
     Block,
+    Meeting,
     Moments,
     centred_pairs,
     common_moments,
-    map_tiles,
+    map_meetings,
 )
 from pricelake.schemas import INTEGER, NUMBER, TEXT, record
 from pricelake.workspace import checkpointed
@@ -26,31 +27,80 @@ from pricelake.workspace import checkpointed
 _PAIR = record(symbol=TEXT, partner=TEXT, common_days=INTEGER, hedge_ratio=NUMBER, speed=NUMBER, t_statistic=NUMBER)
 _NO_SPREAD = 1e-9
 _ESTIMATE_ERROR = 1e-6
+_MAX_WAITING_PAIRS = 1_000_000
 
 
 def mean_reverting_pairs(bars: DataFrame, min_days: int = 200, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
     """For every symbol of `closed_bars`, the partner whose spread has the lowest t-statistic."""
 
-    def screen(left: Block, right: Block) -> Iterator[dict]:
-        days, of_left, of_right, covariation = common_moments(left, right)
-        left_steps, right_steps, joint_steps, first, last = _step_sums(left, right)
-        eligible = (days >= min_days) & (of_left.squares > 0) & (of_right.squares > 0)
-        if left is right:
-            np.fill_diagonal(eligible, False)
-        left_ends = [np.take_along_axis(left.values, day, axis=1) - of_left.mean for day in (first, last)]
-        right_ends = [np.take_along_axis(right.values.T, day, axis=0) - of_right.mean for day in (first, last)]
-        sides = (of_left, left_steps, left_ends), (of_right, right_steps, right_ends)
-
-        yield _best_partners(left, right, eligible, _estimates(*sides, days, covariation, joint_steps))
-        if left is not right:
-            yield _best_partners(right, left, eligible.T, _estimates(*sides[::-1], days, covariation, joint_steps).T)
+    def screen(meeting: Meeting) -> dict:
+        contest = _Contest(meeting.whole)
+        for left, right in meeting.tiles:
+            _enter_tile(contest, left, right, min_days)
+        contest.settle()
+        statistics, partners, days, hedges, speeds = np.array(list(contest.best.values())).reshape(-1, 5).T
+        pair = (meeting.symbols.take(np.array(numbers, np.int64)) for numbers in (list(contest.best), partners))
+        return dict(zip(_PAIR.names, [*pair, days.astype(np.int64), hedges, speeds, statistics]))
 
     packed = checkpointed(histories(bars.withColumn("level", F.ln("close")), "level"))
-    candidates = map_tiles(packed, "level", min_days, screen, _PAIR, block_symbols)
+    candidates = map_meetings(packed, "level", min_days, screen, _PAIR, block_symbols)
     best = F.min_by(F.struct(*_PAIR.names[1:]), F.struct("t_statistic", "partner"))
     return candidates.groupBy("symbol").agg(best.alias("best")).select("symbol", "best.*")
 
 
+class _Contest:
+    """Each symbol's `best` partner in a meeting: t-statistic, partner, common days, hedge ratio and speed."""
+
+    def __init__(self, whole: Block):
+        self.best: dict[int, tuple] = {}
+        self._whole, self._lowest = whole, np.full(len(whole.numbers), np.inf)
+        self._waiting: list[tuple[np.ndarray, ...]] = []
+
+    def enter(self, own: Block, others: Block, eligible: np.ndarray, estimates: np.ndarray) -> None:
+        """Note the pairs of a tile that could still be their symbol's best."""
+        lowest = np.where(eligible & ~np.isnan(estimates), estimates, np.inf).min(axis=1)
+        np.minimum.at(self._lowest, own.numbers, lowest)
+        rows, columns = np.nonzero(eligible & self._contends(own.numbers[:, None], estimates))
+        self._waiting.append((own.numbers[rows], others.numbers[columns], estimates[rows, columns]))
+        if sum(len(owners) for owners, _, _ in self._waiting) > _MAX_WAITING_PAIRS:
+            self.settle()
+
+    def settle(self) -> None:
+        """Fit the noted pairs that no later tile has beaten."""
+        if not self._waiting:
+            return
+        owners, partners, estimates = map(np.concatenate, zip(*self._waiting))
+        self._waiting = []
+        left = np.flatnonzero(self._contends(owners, estimates))
+        left = left[np.lexsort((partners[left], owners[left]))]
+        symbols, starts = np.unique(owners[left], return_index=True)
+        for own, others in zip(symbols.tolist(), np.split(partners[left], starts[1:])):
+            *details, statistics = _fit(*centred_pairs(self._whole, own, self._whole, others))
+            if not np.isnan(statistics).all():
+                winner = np.nanargmin(statistics)
+                fit = statistics[winner], others[winner], *(detail[winner] for detail in details)
+                self.best[own] = min(self.best.get(own, fit), fit)
+
+    def _contends(self, owners: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        lowest = self._lowest[owners]
+        return ~(estimates > lowest + _ESTIMATE_ERROR * (1 + np.abs(lowest)))
+
+
+def _enter_tile(contest: _Contest, left: Block, right: Block, min_days: int) -> None:
+    days, of_left, of_right, covariation = common_moments(left, right)
+    left_steps, right_steps, joint_steps, first, last = _step_sums(left, right)
+    eligible = (days >= min_days) & (of_left.squares > 0) & (of_right.squares > 0)
+    if left is right:
+        np.fill_diagonal(eligible, False)
+    left_ends = [np.take_along_axis(left.values, day, axis=1) - of_left.mean for day in (first, last)]
+    right_ends = [np.take_along_axis(right.values.T, day, axis=0) - of_right.mean for day in (first, last)]
+    sides = (of_left, left_steps, left_ends), (of_right, right_steps, right_ends)
+
+    contest.enter(left, right, eligible, _estimates(*sides, days, covariation, joint_steps))
+    if left is not right:
+        contest.enter(right, left, eligible.T, _estimates(*sides[::-1], days, covariation, joint_steps).T)
+
+
 def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
     """For every pair, over its steps from one common day to the next: the sums of the left's squared
     steps, the right's squared steps and their products; then its first and its last common day.
@@ -114,19 +164,6 @@ def _estimates(
     return np.where(trusted, products * np.sqrt((days - 2) / (unexplained * levels)), np.nan)
 
 
-def _best_partners(own: Block, others: Block, eligible: np.ndarray, estimates: np.ndarray) -> dict:
-    lowest = np.where(eligible & ~np.isnan(estimates), estimates, np.inf).min(axis=1, keepdims=True)
-    contends = eligible & ~(estimates > lowest + _ESTIMATE_ERROR * (1 + np.abs(lowest)))
-    best = []
-    for row in np.flatnonzero(contends.any(axis=1)):
-        columns = np.flatnonzero(contends[row])
-        fits = _fit(*centred_pairs(own, row, others, columns))
-        if not np.isnan(fits[-1]).all():
-            winner = np.nanargmin(fits[-1])
-            best.append((own.symbols[row], others.symbols[columns[winner]], *(fit[winner] for fit in fits)))
-    return {name: [pair[index] for pair in best] for index, name in enumerate(_PAIR.names)}
-
-
 def _fit(own: np.ndarray, other: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Common days, hedge ratio, speed and t-statistic of `centred_pairs`; NaN for a pair without a spread."""
 

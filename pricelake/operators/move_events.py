@@ -51,9 +51,8 @@ def price_move_events(ticks: DataFrame, threshold: float = 0.005) -> DataFrame:
         split = pieces.where("is_split").groupBy("symbol", "piece")
         outcomes = split.applyInArrow(_in_time_order(_outcomes, threshold), _OUTCOMES)
         in_order = outcomes.repartition("symbol").sortWithinPartitions("symbol", "piece")
-        # One row per piece, and `Series` bounds the number of pieces.
-        entries = F.broadcast(in_order.mapInArrow(partial(_entries, threshold=threshold), from_arrow_schema(_ENTRY)))
-        pieces = pieces.join(entries, ["symbol", "piece"], "left")
+        entries = in_order.mapInArrow(partial(_entries, threshold=threshold), from_arrow_schema(_ENTRY))
+        pieces = pieces.join(series.per_piece(entries), ["symbol", "piece"], "left")
     events = pieces.groupBy("symbol", "piece").applyInArrow(_in_time_order(_events, threshold), _EVENTS)
     return events.withColumn("timestamp", F.timestamp_micros("timestamp"))
 

@@ -2,20 +2,19 @@
 
 Symbols are hashed into groups, and each pair of groups meets in one task. There they are cut into
 blocks, and each pair of blocks is a tile: two dense matrices, whose products give the sums for all its
-pairs at once. Only a handful of rows per symbol leave a tile. Hashing makes the tasks equal in size,
-whatever the data.
+pairs at once. A screen keeps a running result across its tiles, so only a handful of rows per symbol
+leave a meeting. Hashing makes the meetings equal in size, whatever the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,22 +32,40 @@ CANCELLATION = 1e-5
 
 @dataclass(frozen=True)
 class Block:
-    """Histories by days of a tile's calendar, in order of symbol.
+    """Histories by days of a meeting's calendar, with the ascending `numbers` of their symbols in the meeting.
 
     `values` are relative to each symbol's median, which keeps sums of squares small, and 0 where absent.
     """
 
-    symbols: pa.Array
+    numbers: np.ndarray
     values: np.ndarray
     present: np.ndarray
 
     @classmethod
-    def of(cls, batch: HistoryBatch, name: str, calendar: np.ndarray) -> Block:
+    def of(cls, batch: HistoryBatch, name: str) -> Block:
         """Lay out the column `name` of some histories."""
-        matrix = batch.matrix(name, calendar, np.nan)
+        matrix = batch.matrix(name, np.unique(batch["date"]), np.nan)
         present = ~np.isnan(matrix)
         medians = np.sort(matrix, axis=1)[np.arange(len(batch)), batch.lengths // 2]
-        return cls(batch.symbols, np.where(present, matrix - medians[:, None], 0.0), present)
+        return cls(np.arange(len(batch)), np.where(present, matrix - medians[:, None], 0.0), present)
+
+    def parts(self, chosen: np.ndarray, size: int) -> list[Block]:
+        """The `chosen` histories as blocks of at most `size`."""
+        rows = np.flatnonzero(chosen)
+        cuts = (rows[first : first + size] for first in range(0, len(rows), size))
+        return [Block(self.numbers[cut], self.values[cut], self.present[cut]) for cut in cuts]
+
+
+@dataclass(frozen=True)
+class Meeting:
+    """Two groups of symbols, or one with itself. `symbols` are in order, and `whole` holds all their histories.
+
+    `tiles` has each pair of blocks once. A block meets itself as one and the same object.
+    """
+
+    symbols: pa.Array
+    whole: Block
+    tiles: list[tuple[Block, Block]]
 
 
 @dataclass(frozen=True)
@@ -92,25 +109,25 @@ def centred_pairs(block: Block, row: int, others: Block, columns: np.ndarray) ->
     return centred(own), centred(others.values[own_days]), common
 
 
-Screen = Callable[[Block, Block], Iterator[dict]]
+Screen = Callable[[Meeting], dict]
 
 
-def map_tiles(
+def map_meetings(
     packed: DataFrame, name: str, min_days: int, screen: Screen, schema: StructType, block_symbols: int
 ) -> DataFrame:
-    """Call `screen(left, right)` once for each unordered pair of blocks; it yields dictionaries of columns.
+    """Call `screen` on meetings that together hold each pair of symbols once; it returns a dictionary of columns.
 
-    The blocks hold the column `name` of those checkpointed `histories` that have at least `min_days`.
-    A block meets itself as one and the same object.
+    The meetings hold the column `name` of those checkpointed `histories` that have at least `min_days`.
     """
     arrow_schema = to_arrow_schema(schema)
 
-    def run(key: tuple, meeting: pa.Table) -> pa.Table:
-        left, right = _blocks(meeting, name, block_symbols)
+    def run(key: tuple, members: pa.Table) -> pa.Table:
+        (batch,) = members.sort_by("symbol").combine_chunks().to_batches()
+        whole, is_left = Block.of(HistoryBatch(batch), name), batch["is_left"].to_numpy(zero_copy_only=False)
+        left, right = whole.parts(is_left, block_symbols), whole.parts(~is_left, block_symbols)
         tiles = combinations_with_replacement(left, 2) if key[0] == key[1] else product(left, right)
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            found = [pa.record_batch(columns, arrow_schema) for tile in tiles for columns in screen(*tile)]
-        return pa.Table.from_batches(found, arrow_schema)
+            return pa.table(screen(Meeting(batch["symbol"], whole, list(tiles))), arrow_schema)
 
     long_enough = packed.where(F.size("date") >= min_days).select("symbol", "date", name)
     return _meetings(long_enough, block_symbols).groupBy("low", "high").applyInArrow(run, schema)
@@ -128,15 +145,3 @@ def _meetings(packed: DataFrame, block_symbols: int) -> DataFrame:
     )
     # A meeting is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
     return copies.drop("other").repartition(min(tasks, groups * groups), "low", "high")
-
-
-def _blocks(meeting: pa.Table, name: str, block_symbols: int) -> tuple[list[Block], list[Block]]:
-    """The blocks of the two sides of a meeting, on one calendar."""
-    calendar = np.sort(pc.unique(pc.list_flatten(meeting["date"])).to_numpy(zero_copy_only=False))
-
-    def side(is_left: bool) -> list[Block]:
-        group = meeting.filter(pc.equal(meeting["is_left"], is_left)).sort_by("symbol").combine_chunks()
-        batches = group.to_batches(block_symbols)
-        return [Block.of(HistoryBatch(batch), name, calendar) for batch in batches if batch.num_rows]
-
-    return side(True), side(False)

@@ -16,19 +16,18 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import ColumnLike, column, with_opaque
 from pricelake.workspace import checkpointed
 
 PIECE_ROWS_SETTING = "spark.pricelake.pieceRows"
-_MIN_PIECE_ROWS = 16_000
-_MAX_PIECE_ROWS = 1_000_000
-# Cutting pays once a key exceeds one core's fair share of the rows, which is this many pieces.
-_PIECES_PER_CORE = 4
-# Bounds the two broadcast tables, the cuts and the summaries, whatever the size of the input.
-_MAX_PIECES = 200_000
+_PIECE_ROWS = 500_000
+# Cutting pays once a key would make more than this many pieces.
+_LEAST_PIECES = 2
+# Tables with a row per piece are broadcast up to this many pieces, and joined by shuffle beyond.
+_MAX_BROADCAST_PIECES = 200_000
 _SAMPLES_PER_PIECE = 16
 
 _PIECE = "_piece"
@@ -84,19 +83,24 @@ class Series:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_pieces: bool
+    has_pieces: bool = False
+    piece_count: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Count the keys of `rows` and cut the large ones. This runs a job over the key columns.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: int | None = None) -> Series:
+        """Cut the large keys of `rows`. Unless the caller knows `most_per_key`, this runs a job to count the keys.
 
         Keys must not be null, and `order`, in which nulls come first, must be unique within a key.
         """
-        row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        piece_rows = _piece_rows(rows.sparkSession, row_count or 0)
-        has_pieces = (largest or 0) > _PIECES_PER_CORE * piece_rows
-        frame = _with_pieces(rows, keys, order, piece_rows) if has_pieces else rows
-        return cls(frame, tuple(keys), tuple(order), has_pieces)
+        if most_per_key is None:
+            most_per_key = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_PIECE_ROWS)))
+        series = cls(rows, tuple(keys), tuple(order))
+        return _cut(series, piece_rows) if most_per_key > _LEAST_PIECES * piece_rows else series
+
+    def per_piece(self, table: DataFrame) -> DataFrame:
+        """Prepare for a join a table with an entry per piece of the split keys: broadcast only if they are few."""
+        return table.hint("broadcast" if self.piece_count <= _MAX_BROADCAST_PIECES else "merge")
 
     @property
     def rows(self) -> DataFrame:
@@ -170,20 +174,15 @@ class Series:
             _PIECE,
             *(a.over_rows(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, a in aggregates.items()),
         )
-        whole = local.frame.join(F.broadcast(carried), [*self.keys, _PIECE], "left").withColumns(
+        whole = local.frame.join(self.per_piece(carried), [*self.keys, _PIECE], "left").withColumns(
             {name: a.combine(F.col(f"_carried_{name}"), F.col(name)) for name, a in aggregates.items()}
         )
         return replace(self, frame=whole.select(*local.frame.columns))
 
 
-def _piece_rows(spark: SparkSession, row_count: int) -> int:
-    share = row_count // (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
-    default = min(max(share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
-    return max(int(spark.conf.get(PIECE_ROWS_SETTING, str(default))), row_count // _MAX_PIECES)
-
-
-def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> DataFrame:
+def _cut(series: Series, piece_rows: int) -> Series:
     """Number each row's piece. The sample that places the cuts only affects balance, never results."""
+    rows, keys, order = series.frame, series.keys, series.order
     stride = -(-piece_rows // _SAMPLES_PER_PIECE)
     position = F.struct(*order)
     cuts = checkpointed(
@@ -193,9 +192,11 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pie
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    sizes = F.size("_cuts")
+    most_cuts, piece_count = cuts.agg(F.zeroifnull(F.max(sizes)), F.zeroifnull(F.sum(sizes + 1))).first()
+    series = replace(series, has_pieces=True, piece_count=piece_count)
 
-    located = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
+    located = rows.join(series.per_piece(cuts), list(keys), "left").withColumns(
         {_IS_SPLIT: F.col("_cuts").isNotNull(), _PIECE: F.lit(0)}
     )
     # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
@@ -205,4 +206,4 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pie
             _PIECE, F.when(F.try_element_at("_cuts", probe) <= position, probe).otherwise(F.col(_PIECE))
         )
     # Catalyst inlines the definition of a join key, which here would double in size with every step.
-    return with_opaque(located, _PIECE, F.col(_PIECE)).select(*rows.columns, _PIECE, _IS_SPLIT)
+    return replace(series, frame=with_opaque(located, _PIECE, F.col(_PIECE)).select(*rows.columns, _PIECE, _IS_SPLIT))

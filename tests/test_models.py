@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.jobs.training import score_from, train_and_test
-from pricelake.models import next_day, regimes, segments
+from pricelake.models import ConvergenceWarning, next_day, regimes, segments
 from pricelake.models.anomalies import anomalous_bars
 from pricelake.models.garch import garch_volatility
 from pricelake.models.market_factor import market_factor_loadings
@@ -179,3 +179,10 @@ def test_every_bar_gets_a_regime(market):
     assert set(labels.regime[labels.symbol == "flat"]) == {"calm"}
     sizes = labels.daily_return.abs().groupby(labels.regime).median()
     assert sizes["turbulent"] > 1.5 * sizes["calm"]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(market):
+    with pytest.warns(ConvergenceWarning, match="regime model"):
+        regimes.fit_regimes(regimes.return_histories(market), max_passes=1)
+    with pytest.warns(ConvergenceWarning, match="segments"):
+        segments.segment_symbols(segments.symbol_features(market), max_passes=1)

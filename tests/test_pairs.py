@@ -1,13 +1,14 @@
 """Screens over all pairs of symbols against versions that take one pair at a time."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from pricelake.operators import correlation, mean_reversion, pair_tiles
 from pricelake.operators.components import component_roots
 from pricelake.operators.correlation import correlated_peers, correlation_clusters
 from pricelake.operators.mean_reversion import mean_reverting_pairs
@@ -84,6 +85,21 @@ def test_mean_reverting_pairs(market):
         assert_rows(mean_reverting_pairs(market, block_symbols=block_symbols), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize(("run", "most"), [(correlated_peers, 5), (correlation_clusters, 1), (mean_reverting_pairs, 1)])
+def test_a_meeting_of_many_tiles_emits_a_few_rows_per_symbol(market, monkeypatch, run, most):
+    def map_watched(packed, name, min_days, screen, *rest):
+        def watched(meeting):
+            columns = screen(meeting)
+            assert max(Counter(columns["symbol"].to_pylist()).values(), default=0) <= most
+            return columns
+
+        return pair_tiles.map_meetings(packed, name, min_days, watched, *rest)
+
+    for module in (correlation, mean_reversion):
+        monkeypatch.setattr(module, "map_meetings", map_watched)
+    assert run(market, block_symbols=3).toArrow().num_rows
+
+
 def check_similar_charts(bars, **options):
     shapes, latest = {}, set()
     for symbol, history in symbol_histories(bars).items():

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.series import Series, earliest, highest, latest, lowest, total
+from pricelake.operators import series as series_module
+from pricelake.operators.series import PIECE_ROWS_SETTING, Series, earliest, highest, latest, lowest, total
+from pricelake.session import scoped_settings
 from tests.support import assert_same_table
 
 AGGREGATES = {
@@ -55,10 +57,19 @@ def test_a_reach_beyond_the_adjacent_piece_is_refused(rows):
         Series.of(rows, ["key"], ["id"]).nearby(16, lambda window: {})
 
 
-def test_copies_with_one_timestamp_are_cut_evenly(spark):
-    copies = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key", "0 AS time")
-    sizes = Series.of(copies, ["key"], ["time", "id"]).pieces.groupBy("key", "piece").count()
-    assert sizes.agg(F.max("count")).first()[0] < 600_000 / 12
+@pytest.mark.parametrize("row_count", [600_000, 3_000_000])
+def test_copies_with_one_timestamp_are_cut_to_one_size_whatever_the_input(spark, row_count):
+    copies = spark.range(row_count).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key", "0 AS time")
+    with scoped_settings(spark, {PIECE_ROWS_SETTING: 18_750}):
+        sizes = Series.of(copies, ["key"], ["time", "id"]).pieces.groupBy("key", "piece").count()
+    assert sizes.agg(F.max("count")).first()[0] < 50_000
+
+
+def test_too_many_pieces_to_broadcast_are_joined_by_shuffle(rows, small_pieces, monkeypatch):
+    monkeypatch.setattr(series_module, "_MAX_BROADCAST_PIECES", 10)
+    totals = Series.of(rows, ["key"], ["id"]).running(total=total("value")).rows
+    assert_same_table(totals, rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("id"))))
+    assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_key_with_tens_of_thousands_of_pieces_is_still_quick_to_plan(spark, small_pieces):
