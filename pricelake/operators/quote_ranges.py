@@ -54,11 +54,12 @@ def _points(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     """A row per quote, and a row per symbol and time for the ticks in minutes that some quote looks at."""
     quote_points = quotes.selectExpr("symbol", "fetched_at AS timestamp", "true AS is_quote", "response_id")
     minutes = quote_points.select("symbol", F.explode(F.array(_minute(), _minute() - LOOKBACK)).alias("minute"))
-    relevant = join_group_values(ticks.withColumn("minute", _minute()), minutes.distinct(), minutes.columns, "semi")
-    tick_points = relevant.groupBy("symbol", "timestamp").agg(
+    moments = ticks.groupBy("symbol", "timestamp").agg(
         F.count("*").alias("ticks"), F.min("price").alias("low"), F.max("price").alias("high")
     )
-    return tick_points.selectExpr("*", "false AS is_quote").unionByName(quote_points, allowMissingColumns=True)
+    relevant = join_group_values(moments.withColumn("minute", _minute()), minutes.distinct(), minutes.columns, "semi")
+    tick_points = relevant.drop("minute").withColumn("is_quote", F.lit(False))
+    return tick_points.unionByName(quote_points, allowMissingColumns=True)
 
 
 def _timelines(points: DataFrame) -> DataFrame:

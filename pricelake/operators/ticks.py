@@ -51,13 +51,15 @@ def tick_change(ticks: DataFrame, watchlist: DataFrame | None = None) -> DataFra
     return _with_changes(series.preceding(earlier_price=latest("price")), F.col("earlier_price"))
 
 
-def newest_ticks(ticks: DataFrame) -> DataFrame:
-    """Each symbol's last tick in time order. Applying it to its own results merges them."""
-    newest = F.max(F.struct(*TIME_ORDER, "price"))
-    return ticks.groupBy("symbol").agg(newest.alias("tick")).select("symbol", "tick.*")
+def newest_ticks(ticks: DataFrame, *tallies: Column) -> DataFrame:
+    """Each symbol's last finite price in time order, and further aggregates. Applied to its results, it merges them."""
+    newest = F.max(F.when(finite("price").isNotNull(), F.struct(*TIME_ORDER, "price"))).alias("tick")
+    return ticks.groupBy("symbol").agg(newest, *tallies).select("*", "tick.*").drop("tick")
 
 
-def live_tick_change(ticks: DataFrame, known: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
+def live_tick_change(
+    ticks: DataFrame, known: DataFrame, watchlist: DataFrame | None = None, most_per_symbol: int | None = None
+) -> DataFrame:
     """Changes as a live feed can tell them: in order of arrival, against the newest price so far.
 
     `known` holds the `newest_ticks` of everything that arrived before `ticks`. A tick that is older
@@ -65,7 +67,7 @@ def live_tick_change(ticks: DataFrame, known: DataFrame, watchlist: DataFrame |
     """
     if watchlist is not None:
         known = newest_ticks(_after_seeds(known, initial_prices(watchlist)))
-    series = Series.of(_after_seeds(ticks, known.drop("seq")), ["symbol"], ["seq"])
+    series = Series.of(_after_seeds(ticks, known.drop("seq")), ["symbol"], ["seq"], most_per_symbol)
     scanned = series.preceding(newest=highest(F.struct(*TIME_ORDER, "price")))
     is_late = F.col("timestamp") < F.col("newest.timestamp")
     return _with_changes(scanned, F.when(is_late, None).otherwise(F.col("newest.price")))

@@ -1,15 +1,12 @@
 """Restores a raw zone from an archive: a table with one row per file, its `path` and its `content`."""
 
 import re
-import uuid
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
 
@@ -30,34 +27,14 @@ def archived_path(restored_path: Column) -> Column:
 def restore_files(archive: DataFrame, lake: Lake) -> None:
     """Have the executors write every file to its path under the lake. A file appears only once it is whole."""
     root = Location(lake.spark, lake.root)
-    if root.uri.startswith("file:"):
-        _write_to_mount(archive, root.uri.removeprefix("file:"))
-    else:
-        _write_through_spark(archive, root)
+    root.make_folder()
+    folder = root.for_tasks()
 
-
-def _write_to_mount(archive: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                file = Path(f"{root}/{_restored_path(path)}")
-                file.parent.mkdir(parents=True, exist_ok=True)
-                draft = file.with_name(f".{uuid.uuid4().hex}")
-                draft.write_bytes(content.as_buffer())
-                draft.replace(file)
+                with folder.create(_restored_path(path)) as file:
+                    file.write(content.as_buffer())
             yield batch.select(["path"])
 
     archive.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
-
-
-def _write_through_spark(archive: DataFrame, root: Location) -> None:
-    """For stores that only Hadoop can reach: write each file into a folder of its own, then rename it.
-
-    Spark's text writer ends the last line, so a file that lacked a final line ending gains one.
-    """
-    staging = root / f"_staging/restore-{uuid.uuid4().hex}"
-    files = archive.withColumn("file", F.sha2("path", 256))
-    Dataset(staging, ["file"], "text").replace(files.select("file", F.regexp_replace("content", r"\n\z", "")))
-    for file, path in files.select("file", "path").toLocalIterator():
-        (written,) = (staging / f"file={file}").glob("part-*")
-        written.move_to(root / _restored_path(path))

@@ -1,6 +1,7 @@
 """Plain folders of Parquet or CSV files, written so that a retry never adds rows."""
 
 import dataclasses
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +14,8 @@ from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 
 _MAX_PARTITIONS = 1_000_000
+# Each task commits its own files, so the driver renames none. That is safe in a folder that nobody reads yet.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 @dataclass(frozen=True)
@@ -46,29 +49,26 @@ class Dataset:
     def append_once(self, rows: DataFrame, label: str) -> int:
         """Add `rows` unless an append with this label was made before. Returns how many it held.
 
-        The files are first written to a hidden folder and sealed there, then moved into place. A retry
-        before the seal writes them again; a retry after it only moves those that are left.
+        The files are written to a hidden folder and sealed by a receipt; the executors then move them into place.
+        A retry before the seal writes them again; a retry after it only moves those that are left.
         """
-        staging = self.location / "_staging" / label
-        seal = staging / "_sealed.json"
+        seal, fresh = self.location / f"_sealed/{label}.json", f"_staging/{uuid.uuid4().hex}"
         if not seal.exists():
-            seal.write_record(dataclasses.replace(self, location=staging).replace(rows))
-        row_count = seal.read_record()["rows"]
-        if row_count:
-            staging.move_data_files(self.location)
-        return row_count
-
-    def appended_labels(self) -> list[str]:
-        """The labels of all sealed appends, in order."""
-        return [seal.path.split("/")[-2] for seal in self.location.glob("_staging/*/_sealed.json")]
-
-    def read(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
+            staged = dataclasses.replace(self, location=self.location / fresh, options={**self.options, **COMMIT_IN_TASKS})
+            seal.write_record({**staged.replace(rows), "staging": fresh})
+        receipt = seal.read_record()
+        if receipt["rows"] and (self.location / receipt["staging"]).exists():
+            self.location.move_files_up(receipt["staging"])
+        if receipt["staging"] == fresh:
+            (self.location / fresh).remove()
+        return receipt["rows"]
+
+    def read(self, schema: StructType, folders: Sequence[str] | None = None, **options: object) -> DataFrame:
         """The content, or that of some partition `folders`. What was never written is empty."""
         roots = [self.location] if folders is None else [self.location / folder for folder in folders]
         roots = [root for root in roots if root.exists()]
-        return read_folders(
-            self.location.spark, roots, schema, self.file_format, basePath=self.location.path, **self.options
-        )
+        options = {"basePath": self.location.path, **self.options, **options}
+        return read_folders(self.location.spark, roots, schema, self.file_format, **options)
 
 
 def partition_values(rows: DataFrame, value: ColumnLike) -> set[str]:

@@ -1,5 +1,7 @@
 """A Parquet table that a stream can upsert into without a table format on the classpath."""
 
+import time
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 from pricelake.sources.datasets import Dataset, partition_values, read_folders
 from pricelake.sources.storage import Location
 
+RETENTION_SETTING = "spark.pricelake.versionRetentionSeconds"
+_RETENTION_SECONDS = 600
 _WHOLE = "all"
 
 
@@ -21,12 +25,17 @@ class MergedTable:
 
     `part` maps a row to its part, a date or an integer. Without it, every merge rewrites the table, which
     suits state that has a row or a few per symbol.
+
+    The writer retires the versions that it made itself once they have been superseded for the retention
+    time, which is how long a reader may take. What earlier runs left is in `superseded_folders`.
     """
 
     def __init__(self, location: Location, schema: StructType, part: Column | None = None) -> None:
         self.location = location
         self.schema = schema
         self._part = part
+        self._own: set[str] = set()
+        self._retiring: deque[tuple[float, str]] = deque()
 
     @cached_property
     def _head(self) -> dict:
@@ -60,23 +69,27 @@ class MergedTable:
         """The parts that `rows` belong to."""
         return {_WHOLE} if self._part is None else partition_values(rows, self._part)
 
-    def commit(self, label: str, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Make `rows` the content of `parts`, or of the whole table."""
+    def commit(self, label: str, rows: DataFrame, parts: Collection[str] | None = None, **measures: Column) -> dict:
+        """Make `rows` the content of `parts`, or of the whole table. Returns their count and `measures`."""
         if label == self.last_label:
-            return
+            return self._head["measures"]
         version = self._head["version"] + 1
-        folder = f"v{version:012d}"
+        folder, record = f"v{version:012d}", f"_commits/{version:012d}.json"
         if self._part is None:
-            Dataset(self.location / folder).replace(rows.select(*self.schema.names))
+            measured = Dataset(self.location / folder).replace(rows.select(*self.schema.names), **measures)
             written = {_WHOLE: folder}
         else:
-            Dataset(self.location / folder, ["part"]).replace(rows.select(*self.schema.names, self._part.alias("part")))
+            by_part = rows.select(*self.schema.names, self._part.alias("part"))
+            measured = Dataset(self.location / folder, ["part"]).replace(by_part, **measures)
             names = (found.path.rpartition("=")[2] for found in (self.location / folder).glob("part=*"))
             written = {name: f"{folder}/part={name}" for name in names}
         kept = {part: old for part, old in self._head["folders"].items() if parts is not None and part not in parts}
-        head = {"version": version, "label": label, "folders": {**kept, **written}}
-        (self.location / f"_commits/{version:012d}.json").write_record(head)
+        head = {"version": version, "label": label, "folders": {**kept, **written}, "measures": measured}
+        (self.location / record).write_record(head)
         self._head = head
+        self._own |= {folder, record}
+        self._retire(needed={record, *_version_folders(head)})
+        return measured
 
     def merge(self, label: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that `changes` touch by `combine(their stored rows, changes)`."""
@@ -91,9 +104,20 @@ class MergedTable:
     def superseded_folders(self) -> list[Location]:
         """The folders of old versions that a retention job may remove once their readers are done."""
         head = self._last_commit()
-        needed = {folder.partition("/")[0] for folder in head["folders"].values()}
+        needed = _version_folders(head)
         versions = {found.path.rpartition("/")[2]: found for found in self.location.glob("v[0-9]*")}
         return [found for name, found in versions.items() if name not in needed and int(name[1:]) < head["version"]]
 
+    def _retire(self, needed: set[str]) -> None:
+        now, retention = time.monotonic(), self.location.spark.conf.get(RETENTION_SETTING, str(_RETENTION_SECONDS))
+        self._retiring.extend((now + float(retention), name) for name in self._own - needed)
+        self._own &= needed
+        while self._retiring and self._retiring[0][0] <= now:
+            (self.location / self._retiring.popleft()[1]).remove()
+
     def _rows(self, folders: Collection[str]) -> DataFrame:
         return read_folders(self.location.spark, [self.location / folder for folder in folders], self.schema)
+
+
+def _version_folders(commit: dict) -> set[str]:
+    return {folder.partition("/")[0] for folder in commit["folders"].values()}

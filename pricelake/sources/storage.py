@@ -6,15 +6,17 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_MAX_MOVERS = 32
-_FILES_PER_MOVER = 8
+from pricelake.sources.task_files import TaskFolder
+
+SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -53,20 +55,27 @@ class Location:
         """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def remove(self) -> None:
+        """Remove this file or folder. Callers use it only on what they made themselves in the same run."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def for_tasks(self) -> TaskFolder:
+        """This folder, which must exist, as tasks reach it. Links of a mount table are resolved here."""
+        resolved = self._file_system.resolvePath(self._file_system.makeQualified(self._hadoop_path))
+        return TaskFolder(resolved.toString(), self.spark._jsc.hadoopConfiguration().get("fs.s3a.endpoint"))
+
+    def file_names(self, pattern: str = "*") -> DataFrame:
+        """A table with the relative `name` of every data file at any depth under this folder."""
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        name_start = len(re.sub(SCHEME_AND_HOST, "", self.uri).rstrip("/")) + 2
+        name = F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(name_start))
+        return reader.load(self.literal).select(name.alias("name"))
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` under this folder, in order of name."""
         found = self._file_system.globStatus((Location(self.spark, self.literal) / pattern)._hadoop_path) or []
         return [Location(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
 
-    def set_modified(self, millis: int) -> bool:
-        """Set the file's time of modification, and say whether that worked. Object stores ignore it."""
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() == millis
-
     def read_record(self) -> dict:
         """The JSON object that `write_record` stored here."""
         stream = self._file_system.open(self._hadoop_path)
@@ -87,29 +96,21 @@ class Location:
         self._rename(draft, self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
-        """Move this file, creating the folders that `target` needs."""
+        """Move this file or folder, creating the folders that `target` needs."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
         self._rename(self._hadoop_path, target._hadoop_path)
 
-    def move_data_files(self, target: Location) -> None:
-        """Move each data file under this folder to the same relative path under `target`."""
-        files, root = dict(self._data_files(self._hadoop_path, "")), target._hadoop_path
-        folders = {relative.rpartition("/")[0] for relative in files}
-        # Each step is a request to the store, and an object store renames by copying, so they run side by side.
-        with ThreadPoolExecutor(min(_MAX_MOVERS, 1 + len(files) // _FILES_PER_MOVER)) as pool:
-            list(pool.map(lambda folder: self._file_system.mkdirs(root.suffix(folder)), folders))
-            list(pool.map(lambda relative: self._rename(files[relative], root.suffix(relative)), files))
-
-    def _data_files(self, folder: Any, relative: str) -> Iterator[tuple[str, Any]]:
-        for status in self._file_system.listStatus(folder):
-            child = status.getPath()
-            name = child.getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self._data_files(child, f"{relative}/{name}")
-            else:
-                yield f"{relative}/{name}", child
+    def move_files_up(self, subfolder: str) -> None:
+        """Have the executors move each data file under `subfolder` to the same relative path under this folder."""
+        folder = self.for_tasks()
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    folder.move(f"{subfolder}/{name}", name)
+                yield batch
+
+        (self / subfolder).file_names().mapInArrow(move, "name string").write.format("noop").mode("append").save()
 
     def _rename(self, source: Any, target: Any) -> None:
         if not self._file_system.rename(source, target):

@@ -1,20 +1,12 @@
 """The input tables: a folder with one Parquet file or dataset `<name>.parquet` per table."""
 
-import math
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.schemas import TABLES
 from pricelake.sources.storage import Location
-from pricelake.workspace import scratch_folder
-
-REPLAY_BYTES_SETTING = "spark.pricelake.replayBatchBytes"
-_REPLAY_BYTES_PER_CORE = 64 * 2**20
 
-_TEXT_TABLES = {"bar_messages", "tick_messages", "quote_payloads", "raw_bar_files", "raw_tick_files"}
-_TEXT_BYTES_PER_TASK = 64 * 2**10
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.pricelake.batchBytes"
+_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -24,8 +16,7 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    location = table_location(spark, data_dir, name)
-    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(location.literal), name, location)
+    return spark.read.schema(TABLES[name]).parquet(table_location(spark, data_dir, name).literal)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,34 +29,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Files are taken in order of arrival, a bounded number of bytes per micro-batch.
     """
-    return _file_stream(spark, data_dir, name, maxBytesPerTrigger=_batch_bytes(spark))
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _file_stream(spark, data_dir, name, maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, order_by: str = "seq") -> DataFrame:
-    """A stored table as a stream whose micro-batches follow `order_by`, however its files are arranged.
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for the streams that go by `seq`, however its files are arranged.
 
-    A table larger than one micro-batch is first sorted into slices in the shared scratch folder. The
-    file source goes by time of modification; where that cannot be set, the table is a single batch.
+    Each trigger names all files that have arrived, and `start_ordered` cuts their rows into bounded rounds.
     """
-    batch_bytes = _batch_bytes(spark)
-    batches = math.ceil(table_location(spark, data_dir, name).size() / batch_bytes)
-    scratch, now = Location(spark, scratch_folder(spark, f"replay-{name}")), int(time.time()) * 1000
-    if batches <= 1 or not _can_date_files(scratch):
-        return _file_stream(spark, data_dir, name)
-
-    slices, files_per_batch = scratch / "slices", math.ceil(batch_bytes / _REPLAY_BYTES_PER_CORE)
-    ordered = read_table(spark, data_dir, name).repartitionByRange(batches * files_per_batch, order_by)
-    ordered.write.option("maxRecordsPerFile", 0).parquet(slices.path)
-    for file in slices.glob("part-*"):
-        slice_number = int(file.path.rpartition("/part-")[2].partition("-")[0])
-        file.set_modified(now + 1000 * slice_number)
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(slices.literal)
-
-
-def _can_date_files(folder: Location) -> bool:
-    probe = folder / "probe.json"
-    probe.write_record({})
-    return probe.set_modified(1000)
+    return _file_stream(spark, data_dir, name)
 
 
 def _file_stream(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
@@ -74,19 +47,4 @@ def _file_stream(spark: SparkSession, data_dir: str, name: str, **options: objec
         raise FileNotFoundError(f"There is no table at {location.path}")
     # The file source accepts a single file only if it is given as a pattern.
     pattern = f"{Location(spark, str(data_dir)).literal}/{{{name}.parquet}}"
-    return _on_all_cores(spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern), name, location)
-
-
-def _on_all_cores(rows: DataFrame, name: str, location: Location) -> DataFrame:
-    """Spread a small table of text, which Spark would read in few tasks although it is costly to parse."""
-    cores = location.spark.sparkContext.defaultParallelism
-    if name not in _TEXT_TABLES:
-        return rows
-    size = location.size()
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    default = _REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(REPLAY_BYTES_SETTING, str(default)))
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)

@@ -11,6 +11,9 @@ from pricelake.schemas import MESSAGE
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.storage import Location
 
+BATCH_MESSAGES = 5_000_000
+_BATCH_BYTES = 256 * 2**20
+
 
 class Topic(Protocol):
     """What publishers write to and consumers read from."""
@@ -26,11 +29,12 @@ class Topic(Protocol):
 class FileTopic:
     """A folder of Parquet files in place of a broker. Several publishers may share it.
 
-    Each label is published exactly once. There are no offsets, so `seq` is null.
+    Each label is published exactly once. There are no offsets, so `seq` is null. A micro-batch takes
+    a bounded number of bytes, unless `options` for the file source say otherwise.
     """
 
     location: Location
-    max_files_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, label: str) -> int:
         """Add the messages, unless this label was published before."""
@@ -40,9 +44,8 @@ class FileTopic:
     def stream(self) -> DataFrame:
         """The messages from the earliest on."""
         self.location.make_folder()
-        reader = self.location.spark.readStream.schema(MESSAGE)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        bound = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": _BATCH_BYTES}
+        reader = self.location.spark.readStream.schema(MESSAGE).options(**{**bound, **self.options})
         return reader.parquet(self.location.literal)
 
     def read(self) -> DataFrame:
@@ -65,6 +68,7 @@ class KafkaTopic:
     starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    batch_limit: int = BATCH_MESSAGES
 
     @property
     def connection(self) -> dict[str, str]:
@@ -82,8 +86,11 @@ class KafkaTopic:
         return receipt.read_record()["rows"]
 
     def stream(self) -> DataFrame:
-        """The messages from `starting_offsets` on. `seq` is the offset, which orders the messages of a key."""
-        reader = self.spark.readStream.format(self.connector).options(
-            **self.connection, subscribe=self.name, startingOffsets=self.starting_offsets
-        )
+        """The messages from `starting_offsets` on, `batch_limit` at a time.
+
+        `seq` is the offset, which orders the messages of a key.
+        """
+        reading = {"subscribe": self.name, "startingOffsets": self.starting_offsets}
+        reader = self.spark.readStream.format(self.connector).option("maxOffsetsPerTrigger", self.batch_limit)
+        reader = reader.options(**{**reading, **self.connection})
         return reader.load().selectExpr("offset AS seq", "key", "value", "timestamp AS arrived_at")

@@ -1,6 +1,8 @@
 """Raises alerts on large moves of live prices. The alerts raised so far are the only state."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,12 @@ from pricelake.functions.frames import join_group_values
 from pricelake.functions.numbers import is_positive, percent_change
 from pricelake.functions.times import utc_date
 from pricelake.operators.daily import BAR_KEY
+from pricelake.operators.returns import by_date
 from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
 from pricelake.sources.datasets import Dataset, partition_values
-from pricelake.streaming.batches import start_batches
 from pricelake.streaming.live_view import LiveView
+from pricelake.streaming.rounds import start_ordered
+from pricelake.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -27,15 +31,20 @@ class PriceAlerts(LiveView):
     _CAUSE = record(seq=INTEGER, timestamp=TIME, price=NUMBER, previous_close=NUMBER, move_percent=NUMBER)
 
     def start(self, prices: DataFrame, bars: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream that brings each symbol's prices in `seq` order; `bars` gives the closes."""
+        """Follow a stream of prices in `seq` order, as `start_ordered` describes. `bars` is read once, now."""
+        closes = self._stored_closes(bars)
 
-        def raise_alerts(ticks: DataFrame, label: str) -> dict[str, int]:
-            raised = self._alerts.read(self._KEY, [f"date={day}" for day in partition_values(ticks, "date")])
-            alerts = self._first_moves(ticks, bars).join(raised, self._KEY.names, "left_anti")
-            return {"alerts": self._alerts.append_once(alerts, label)}
+        def raise_alerts(batch: DataFrame, label: str, _most_per_symbol: int) -> dict[str, int]:
+            with cached(batch) as ticks:
+                days = partition_values(ticks, "date")
+                if not days:
+                    return {"alerts": 0}
+                raised = self._alerts.read(self._KEY, [f"date={day}" for day in days])
+                moves = self._first_moves(ticks, _previous_closes(closes, days))
+                return {"alerts": self._alerts.append_once(moves.join(raised, self._KEY.names, "left_anti"), label)}
 
         ticks = prices.where(is_positive("price")).withColumn("date", utc_date("timestamp")).drop("volume")
-        return start_batches(ticks, raise_alerts, self.progress, interval)
+        return start_ordered(ticks, raise_alerts, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
@@ -45,17 +54,25 @@ class PriceAlerts(LiveView):
     def _alerts(self) -> Dataset:
         return Dataset(self.location, ["date"])
 
-    def _first_moves(self, ticks: DataFrame, bars: DataFrame) -> DataFrame:
-        closes = (
-            ticks.select("symbol", "date")
-            .distinct()
-            .join(bars.select("symbol", F.col("date").alias("close_date"), "close"), "symbol")
-            .where(F.col("close_date") < F.col("date"))
-            .groupBy("symbol", "date")
-            .agg(F.max_by("close", "close_date").alias("previous_close"))
-        )
+    def _stored_closes(self, bars: DataFrame) -> DataFrame:
+        """Each close with the last day on which it is the previous one, in folders by that day's month."""
+        last_day = F.lead("date", 1).over(by_date())
+        spans = bars.select("symbol", "date", "close", F.coalesce(last_day, F.lit(date.max)).alias("last_day"))
+        by_month, table = spans.withColumn("month", F.trunc("last_day", "month")), Dataset(self.progress / "closes", ["month"])
+        table.replace(by_month)
+        return table.read(by_month.schema)
+
+    def _first_moves(self, ticks: DataFrame, closes: DataFrame) -> DataFrame:
         move = percent_change("price", "previous_close")
         direction = F.when(move >= self.percent, "up").when(move <= -self.percent, "down")
         moves = join_group_values(ticks, closes, BAR_KEY).withColumns({"move_percent": move, "direction": direction})
         first = (F.min_by(name, "seq").alias(name) for name in self._CAUSE.names)
         return moves.where(F.col("direction").isNotNull()).groupBy(*self._KEY.names).agg(*first)
+
+
+def _previous_closes(closes: DataFrame, days: Collection[str]) -> DataFrame:
+    """Every symbol's previous close on each of `days`. For live ticks, only the latest closes are read."""
+    dates = F.lit(sorted(days)).cast("array<date>")
+    recent = closes.where(F.col("month") >= F.trunc(F.array_min(dates), "month"))
+    covered = F.filter(dates, lambda day: (day > F.col("date")) & (day <= F.col("last_day")))
+    return recent.select("symbol", F.explode(covered).alias("date"), F.col("close").alias("previous_close"))

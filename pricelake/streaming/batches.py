@@ -44,10 +44,8 @@ def start_batches(
 
     def run(batch: DataFrame, number: int) -> None:
         label = f"{writer}-{number:010d}"
-        counts, report = handle(batch, label), progress / f"reports/{label}.json"
-        if counts and not report.exists():
-            report.write_record({"batch": number, **counts})
-            log.info("%s, batch %d: %s", progress.path, number, counts)
+        if counts := handle(batch, label):
+            report_batch(progress, label, counts)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
@@ -69,8 +67,30 @@ def start_updates(
         return start_batches(aggregated, handle_changes, progress, interval, "update")
 
 
+def is_interrupted(progress: Location) -> bool:
+    """Whether a stream that is not running stopped within a micro-batch, which its next start will replay."""
+    begun, finished = (
+        {entry.path.rpartition("/")[2] for entry in progress.glob(f"checkpoint/{log_name}/[0-9]*")}
+        for log_name in ("offsets", "commits")
+    )
+    return bool(begun) and max(begun, key=int) not in finished
+
+
+def is_reported(progress: Location, label: str) -> bool:
+    """Whether the counts of this label are on record, which means that it was handled to its end."""
+    return (progress / f"reports/{label}.json").exists()
+
+
+def report_batch(progress: Location, label: str, counts: dict[str, int]) -> None:
+    """Log and record the counts of a label, once. Labels are `<writer>-<batch>`, or `<writer>-<batch>-<round>`."""
+    if not is_reported(progress, label):
+        numbered = dict(zip(("batch", "round"), map(int, label.split("-")[1:]))) | counts
+        (progress / f"reports/{label}.json").write_record(numbered)
+        log.info("%s: %s", progress.path, numbered)
+
+
 def batch_reports(progress: Location) -> list[dict[str, int]]:
-    """The counts of every finished micro-batch of a stream, in order."""
+    """The counts of every finished micro-batch or round of a stream, in order."""
     return [report.read_record() for report in progress.glob("reports/*.json")]
 
 

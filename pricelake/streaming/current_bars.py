@@ -41,7 +41,7 @@ class CurrentBars(LiveView):
         return self._table().read()
 
     def _table(self) -> MergedTable:
-        return MergedTable(self.location, record(self._VERSIONED_BAR, origin=TEXT), F.trunc("date", "month"))
+        return MergedTable(self.location, record(self._VERSIONED_BAR, origin=TEXT), F.col("date"))
 
     @staticmethod
     def _newest(bars: DataFrame) -> DataFrame:

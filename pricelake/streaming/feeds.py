@@ -11,7 +11,7 @@ from pricelake.operators.messages import encode_messages, split_malformed
 from pricelake.operators.quotes import flatten_quotes, parse_quotes
 from pricelake.operators.ticks import NEWEST_TICK, live_tick_change, newest_ticks
 from pricelake.operators.vendor import filter_watchlist
-from pricelake.schemas import TABLES, TEXT, TICK, VENDOR_TICK, record
+from pricelake.schemas import INTEGER, TABLES, TEXT, TICK, VENDOR_TICK, record
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.merged_table import MergedTable
@@ -19,6 +19,7 @@ from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
 from pricelake.streaming.batches import await_all, start_batches
 from pricelake.streaming.landing import land_ticks
+from pricelake.streaming.rounds import start_ordered
 from pricelake.workspace import cached
 
 REJECTED_QUOTE = record(TABLES["quote_payloads"], reason=TEXT)
@@ -33,21 +34,22 @@ def publish_prices(
 ) -> StreamingQuery:
     """Publish a stream of observed prices as ticks with their change against the last price.
 
-    A symbol's prices must reach the stream in `seq` order. Watched prices that are not finite count as
-    failed. The last prices live in a table under `progress` rather than in keyed state, where one task
-    would have to walk through all ticks of the busiest symbol.
+    The prices are taken in `seq` order, as `start_ordered` describes. Watched prices that are not finite
+    count as failed. The last prices live in a table under `progress` rather than in keyed state, where one
+    task would have to walk through all ticks of the busiest symbol.
     """
-    last_prices = MergedTable(progress / "last_prices", NEWEST_TICK)
+    last_prices = MergedTable(progress / "last_prices", record(NEWEST_TICK, failed=INTEGER))
 
-    def publish(batch: DataFrame, label: str) -> dict[str, int]:
-        with cached(filter_watchlist(batch, watchlist)) as watched:
-            ticks, known = watched.where(finite("price").isNotNull()), last_prices.current()
-            # The last prices move only after the topic has the batch, and a topic takes a label only once.
-            published = topic.publish(encode_messages(live_tick_change(ticks, known, watchlist), TICK), label)
-            last_prices.commit(label, newest_ticks(known.unionByName(ticks.select(*NEWEST_TICK.names))))
-            return {"published": published, "failed": watched.count() - published}
+    def publish(batch: DataFrame, label: str, most_per_symbol: int) -> dict[str, int]:
+        watched, known = filter_watchlist(batch, watchlist), last_prices.current().drop("failed")
+        changes = live_tick_change(watched.where(finite("price").isNotNull()), known, watchlist, most_per_symbol)
+        # The last prices move only after the topic has the batch, and a topic takes a label only once.
+        published = topic.publish(encode_messages(changes, TICK), label)
+        failed = F.count_if(F.col("seq").isNotNull() & finite("price").isNull()).alias("failed")
+        state = newest_ticks(known.unionByName(watched.select(*NEWEST_TICK.names)), failed)
+        return {"published": published, "failed": last_prices.commit(label, state, failed=F.sum("failed"))["failed"] or 0}
 
-    return start_batches(prices, publish, progress, interval)
+    return start_ordered(prices, publish, progress, interval)
 
 
 def publish_quotes(
@@ -103,5 +105,6 @@ def run_tick_feeds(
         ]
         if not follow:
             await_all(*publishers)
-        consumer = land_ticks(topic.stream(), lake, lake.progress("land_ticks"), time_column="timestamp", **pace)
+        progress = lake.progress("land_ticks")
+        consumer = land_ticks(topic.stream(), lake, progress, time_column="timestamp", keep_empty=True, **pace)
         await_all(*publishers, started(consumer))

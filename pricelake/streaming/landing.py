@@ -1,6 +1,8 @@
 """Consumers that land each message of a topic once in a raw zone."""
 
 from collections.abc import Callable
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,29 @@ from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import ROWS_PER_FILE, append_bars, append_ticks
 from pricelake.sources.storage import Location
+from pricelake.sources.topics import BATCH_MESSAGES
 from pricelake.streaming.batches import start_batches
+from pricelake.streaming.rounds import Rounds
 from pricelake.workspace import cached
 
 REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
 
+StartPosition = Literal["earliest", "latest"]
+
+
+def take_start_position(messages: DataFrame, progress: Location, position: StartPosition) -> None:
+    """Set where a new consumer begins. At `latest` it reports all that the topic holds as skipped.
+
+    Stored progress overrides the position, even if the consumer has had nothing to do so far.
+    """
+    chosen, reached = progress / "start.json", progress / "started.json"
+    if not progress.exists():
+        chosen.write_record({"position": position})
+    if chosen.exists() and not reached.exists():
+        if chosen.read_record()["position"] == "latest":
+            start_batches(messages, lambda batch, _: {"skipped": batch.count()}, progress, None).awaitTermination()
+        reached.write_record({})
+
 
 def land_bars(
     messages: DataFrame,
@@ -24,19 +44,18 @@ def land_bars(
     progress: Location,
     interval: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    batch_limit: int = BATCH_MESSAGES,
 ) -> StreamingQuery:
-    """Land a topic's stream of bar messages as CSV by ingestion day.
+    """Land a topic's stream of bar messages as CSV by ingestion day, at most `batch_limit` at a time.
 
     Messages that cannot be landed go to `rejected/bar_messages` with a reason. Without an `interval`
     the consumer stops once it has caught up.
     """
-    return _land(
-        decode_bars(messages),
-        lambda bars, label: append_bars(bars, lake, label, rows_per_file),
-        lake.rejected("bar_messages"),
-        progress,
-        interval,
-    )
+
+    def append(bars: DataFrame, label: str) -> int:
+        return append_bars(bars, lake, label, rows_per_file)
+
+    return _land(messages, decode_bars, append, lake.rejected("bar_messages"), progress, interval, batch_limit)
 
 
 def land_ticks(
@@ -46,20 +65,22 @@ def land_ticks(
     interval: str | None = "60 seconds",
     rows_per_file: int = ROWS_PER_FILE,
     time_column: str = "arrived_at",
+    batch_limit: int = BATCH_MESSAGES,
+    keep_empty: bool = False,
 ) -> StreamingQuery:
     """Land a topic's stream of tick messages, from either feed, as CSV by hour, every `interval`.
 
     The hour is that of arrival. With `time_column="timestamp"` it is the tick's own, so that a replay
     fills the same folders; a tick without a time then falls back to its arrival. Messages that are
-    no JSON object go to `rejected/tick_messages`.
+    no JSON object go to `rejected/tick_messages`. An empty symbol lands as null, unless `keep_empty` is set.
     """
-    return _land(
-        decode_ticks(messages).withColumn("folder_time", F.coalesce(time_column, "arrived_at")),
-        lambda ticks, label: append_ticks(ticks, lake, label, "folder_time", rows_per_file),
-        lake.rejected("tick_messages"),
-        progress,
-        interval,
-    )
+
+    def append(ticks: DataFrame, label: str) -> int:
+        timed = ticks.withColumn("folder_time", F.coalesce(time_column, "arrived_at"))
+        return append_ticks(timed, lake, label, "folder_time", rows_per_file)
+
+    decode = partial(decode_ticks, keep_empty=keep_empty)
+    return _land(messages, decode, append, lake.rejected("tick_messages"), progress, interval, batch_limit)
 
 
 def without_accepted_bytes(decoded: DataFrame) -> DataFrame:
@@ -74,16 +95,19 @@ def set_aside(rejected: DataFrame, location: Location, label: str) -> int:
 
 
 def _land(
-    decoded: DataFrame,
+    messages: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
     append: Callable[[DataFrame, str], int],
     rejects: Location,
     progress: Location,
     interval: str | None,
+    batch_limit: int,
 ) -> StreamingQuery:
     def flush(batch: DataFrame, label: str) -> dict[str, int]:
-        with cached(batch):
-            accepted, malformed = split_malformed(batch)
+        with cached(without_accepted_bytes(decode(batch))) as decoded:
+            accepted, malformed = split_malformed(decoded)
             written, rejected = append(accepted, label), set_aside(malformed, rejects, label)
         return {"consumed": written + rejected, "written": written, "rejected": rejected}
 
-    return start_batches(without_accepted_bytes(decoded), flush, progress, interval)
+    rounds = Rounds(progress, batch_limit)
+    return start_batches(messages, lambda batch, label: rounds.run(batch, batch.count(), label, flush), progress, interval)

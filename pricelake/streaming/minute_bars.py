@@ -14,8 +14,9 @@ from pricelake.operators.ticks import traded_ticks
 from pricelake.schemas import BAR_VALUES, INTEGER, TABLES, TEXT, TIME, record
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.merged_table import MergedTable
-from pricelake.streaming.batches import start_batches
+from pricelake.streaming.batches import is_interrupted
 from pricelake.streaming.live_view import LiveView
+from pricelake.streaming.rounds import start_ordered
 from pricelake.workspace import cached
 
 
@@ -35,18 +36,17 @@ class MinuteBars(LiveView):
     _END = "end-of-stream"
 
     def start(self, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of observed prices that brings each symbol's ticks in `seq` order."""
+        """Follow a stream of observed prices in `seq` order, as `start_ordered` describes."""
         open_bars = self._open_bars()
         if open_bars.last_label == self._END:
             raise RuntimeError("The stream was finished, and further ticks could change bars that are final.")
-        return start_batches(traded_ticks(prices), partial(self._advance, open_bars), self.progress, interval)
+        return start_ordered(traded_ticks(prices), partial(self._advance, open_bars), self.progress, interval)
 
     def finish(self) -> None:
         """Close the bars that are still open. Call it when the stream has stopped for good."""
-        open_bars = self._open_bars()
-        batches = [label for label in Dataset(self.location).appended_labels() if label != self._END]
-        if batches and open_bars.last_label not in (batches[-1], self._END):
+        if is_interrupted(self.progress):
             raise RuntimeError("The last micro-batch was interrupted. Start the stream once more, then finish it.")
+        open_bars = self._open_bars()
         self._append(open_bars.current(), self._END)
         open_bars.commit(self._END, open_bars.current().limit(0))
 
@@ -65,11 +65,13 @@ class MinuteBars(LiveView):
     def _open_bars(self) -> MergedTable:
         return MergedTable(self.progress / "open_bars", self._BAR)
 
-    def _advance(self, open_bars: MergedTable, batch: DataFrame, label: str) -> dict[str, int] | None:
+    def _advance(
+        self, open_bars: MergedTable, batch: DataFrame, label: str, most_per_symbol: int
+    ) -> dict[str, int] | None:
         if label == open_bars.last_label:
             return None
         waiting = open_bars.current()
-        with cached(self._with_lateness(batch, waiting)) as ticks:
+        with cached(self._with_lateness(batch, waiting, most_per_symbol)) as ticks:
             too_late = self._late_ticks.append_once(ticks.where("is_late").select(*batch.columns), label)
             minute = interval_start("timestamp", MINUTE).alias("bar_start")
             grown = waiting.unionByName(partial_bars(ticks.where(~F.col("is_late")), "symbol", minute))
@@ -82,10 +84,10 @@ class MinuteBars(LiveView):
         rows = bars.select("symbol", "bar_start", *bar_columns(), utc_date("bar_start").alias("date"))
         return Dataset(self.location, ["date"]).append_once(rows, label)
 
-    def _with_lateness(self, ticks: DataFrame, waiting: DataFrame) -> DataFrame:
+    def _with_lateness(self, ticks: DataFrame, waiting: DataFrame, most_per_symbol: int) -> DataFrame:
         # A symbol's newest bar is always still open. Its time goes in front of the ticks, as a row without `seq`.
         clocks = waiting.groupBy("symbol").agg(F.max("last.timestamp").alias("timestamp"))
-        arrivals = Series.of(ticks.unionByName(clocks, allowMissingColumns=True), ["symbol"], ["seq"])
+        arrivals = Series.of(ticks.unionByName(clocks, allowMissingColumns=True), ["symbol"], ["seq"], most_per_symbol)
         scanned = arrivals.running(newest=highest("timestamp")).rows.where(F.col("seq").isNotNull())
         return scanned.select(*ticks.columns, (micros_between("timestamp", "newest") > self.lateness).alias("is_late"))
 

@@ -4,27 +4,30 @@ Spark's stream-stream join would pair every quote with every tick of its minute,
 late rows in order to finish a quote. Here a quote's result is corrected instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.numbers import is_positive
-from pricelake.functions.times import hour_number, shifted
+from pricelake.functions.frames import ColumnLike
+from pricelake.functions.numbers import is_positive, whole_quotient
+from pricelake.functions.times import MINUTE, hour_number, interval_start, shifted
 from pricelake.operators import quote_ranges
 from pricelake.operators.quotes import priced_quotes
-from pricelake.schemas import NUMBER, TEXT, TIME, record
-from pricelake.sources.datasets import Dataset, partition_values
+from pricelake.schemas import INTEGER, NUMBER, TEXT, TIME, record
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.merged_table import MergedTable
 from pricelake.streaming.batches import start_batches
 from pricelake.streaming.live_view import LiveView
 from pricelake.workspace import cached
 
+_QUOTE_PART = 10 * MINUTE
+
 
 class QuoteTickMatch(LiveView):
     """Every vendor quote against the price feed's range over the minute before, whichever comes first.
 
-    Both feeds are stored by hour. New quotes meet the stored ticks of their hours, and new ticks the
-    stored quotes of theirs.
+    Both feeds are stored. New quotes meet the stored ticks within their own range of time, and new ticks the
+    stored quotes of the ten-minute parts that they touch.
     """
 
     name = "quote_tick_match"
@@ -32,7 +35,7 @@ class QuoteTickMatch(LiveView):
 
     def start(self, payloads: DataFrame, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of quote responses and one of observed prices."""
-        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, hour_number("fetched_at"))
+        table = MergedTable(self.location, quote_ranges.RANGED_QUOTE, _quote_part("fetched_at"))
 
         def match(batch: DataFrame, label: str) -> None:
             if label != table.last_label:
@@ -52,17 +55,28 @@ class QuoteTickMatch(LiveView):
         ticks = batch.where(~is_quote).select(*self._TICK.names)
         quotes = batch.where(is_quote).withColumnsRenamed({"timestamp": "fetched_at", "price": "quote_price"})
         seen_ticks = Dataset(self.progress / "ticks", ["hour"])
-        seen_ticks.append_once(ticks.withColumn("hour", hour_number("timestamp")), label)
+        # As an integer, the time has statistics in the files whichever way the session writes timestamps.
+        stamps = {"hour": hour_number("timestamp"), "micros": F.unix_micros("timestamp")}
+        seen_ticks.append_once(ticks.withColumns(stamps), label)
+
+        # A quote looks a minute back, and a tick counts for the quotes up to a minute ahead.
+        reach = F.when(is_quote, shifted("timestamp", -quote_ranges.LOOKBACK))
+        other_end = F.coalesce(reach, shifted("timestamp", quote_ranges.LOOKBACK))
+        ends, quote_end = batch.withColumn("end", F.explode(F.array("timestamp", other_end))), F.when(is_quote, F.col("end"))
+        parts, hours, earliest, latest = ends.agg(
+            F.collect_set(_quote_part("end").cast("string")),
+            F.collect_set(hour_number(quote_end)),
+            F.unix_micros(F.min(quote_end)),
+            F.unix_micros(F.max(quote_end)),
+        ).first()
 
-        looked_at_by_quotes = _hours_touched(quotes, "fetched_at", -quote_ranges.LOOKBACK)
-        hours = looked_at_by_quotes | _hours_touched(ticks, "timestamp", quote_ranges.LOOKBACK)
-        near_quotes = seen_ticks.read(self._TICK, [f"hour={hour}" for hour in looked_at_by_quotes])
-        matched = quote_ranges.add_ticks(quote_ranges.unmatched(quotes), near_quotes)
-        if hours & table.parts:
-            matched = matched.unionByName(quote_ranges.add_ticks(table.current(hours), ticks))
-        table.commit(label, matched, hours)
+        stored_ticks = seen_ticks.read(record(self._TICK, micros=INTEGER), [f"hour={hour}" for hour in hours])
+        near_quotes = stored_ticks.where(F.col("micros").between(earliest, latest))
+        matched, touched = quote_ranges.add_ticks(quote_ranges.unmatched(quotes), near_quotes), set(parts)
+        if touched & table.parts:
+            matched = matched.unionByName(quote_ranges.add_ticks(table.current(touched), ticks))
+        table.commit(label, matched, touched)
 
 
-def _hours_touched(rows: DataFrame, time: str, micros: int) -> set[str]:
-    """The hours of the rows' times and of those times moved by `micros`."""
-    return partition_values(rows, F.explode(F.array(hour_number(time), hour_number(shifted(time, micros)))))
+def _quote_part(time: ColumnLike) -> Column:
+    return whole_quotient(F.unix_micros(interval_start(time, _QUOTE_PART)), _QUOTE_PART)

@@ -1,4 +1,5 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from pricelake.plans.inputs import daily_bars
 from pricelake.session import build_session, scoped_settings
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
+from pricelake.sources.task_files import TaskFolder
 from pricelake.workspace import checkpointed
 from tests.support import bars_of
 
@@ -26,18 +28,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def tiny_data(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def small_data(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,14 +82,16 @@ def small_pieces(spark):
 
 
 @pytest.fixture
-def break_storage(monkeypatch):
-    """A function that makes the next move of a file fail once, if the target path has the given text."""
-    rename, pending = Location._rename, []
-
-    def failing_rename(self, source, target):
-        if pending and pending[0] in target.toString():
-            raise OSError(f"storage failed at {pending.pop()}")
-        rename(self, source, target)
-
-    monkeypatch.setattr(Location, "_rename", failing_rename)
-    return pending.append
+def break_storage(monkeypatch, tmp_path_factory):
+    """A function that makes the next move of a file fail once, in a task or not, if its target has the given text."""
+    rename, move, trap = Location._rename, TaskFolder.move, tmp_path_factory.mktemp("trap") / "pending"
+
+    def spring(target):
+        with suppress(FileNotFoundError):
+            if (text := trap.read_text()) in target:
+                trap.unlink()
+                raise OSError(f"storage failed at {text}")
+
+    monkeypatch.setattr(Location, "_rename", lambda self, old, new: spring(new.toString()) or rename(self, old, new))
+    monkeypatch.setattr(TaskFolder, "move", lambda self, old, new: spring(f"{self.uri}/{new}") or move(self, old, new))
+    return trap.write_text

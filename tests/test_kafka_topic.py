@@ -9,7 +9,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourc
 from pricelake.operators.messages import encode_messages
 from pricelake.schemas import TICK
 from pricelake.sources.raw_zone import read_landed_ticks
-from pricelake.sources.topics import KafkaTopic
+from pricelake.sources.topics import BATCH_MESSAGES, KafkaTopic
 from pricelake.streaming.landing import land_ticks
 from tests.support import assert_rows, at, frame
 
@@ -29,6 +29,7 @@ def connector_stand_in():
     class Reader(SimpleDataSourceStreamReader):
         def __init__(self, options):
             assert options["startingOffsets"] == "earliest"
+            assert int(options["maxOffsetsPerTrigger"]) == BATCH_MESSAGES
             self.log = Path(options["kafka.bootstrap.servers"], options["subscribe"])
 
         def initialOffset(self):
