@@ -2,11 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.jobs import audit, daily, repair, revisions, training
 from pricelake.models import next_day
@@ -15,8 +16,8 @@ from pricelake.plans.catalog import named_queries
 from pricelake.session import build_session, object_store_settings
 from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import ROWS_PER_FILE
-from pricelake.sources.tables import read_table, stream_table
-from pricelake.sources.topics import FileTopic, KafkaTopic, Topic
+from pricelake.sources.tables import read_table, replay_table, stream_table
+from pricelake.sources.topics import BATCH_MESSAGES, FileTopic, KafkaTopic, Topic
 from pricelake.streaming import feeds, landing
 from pricelake.streaming.activity import BusiestSymbols, FeedSessions
 from pricelake.streaming.aggregates import CycleTally, DailyMetrics, DistinctTicks, PriceBoard, SlidingStats
@@ -31,6 +32,12 @@ def _day(text: str) -> date:
     return datetime.strptime(text, "%y-%m-%d" if text.find("-") == 2 else "%Y-%m-%d").date()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    """A `name=value` pair."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _MODELS = {task.name: task for task in (next_day.VOLUME, next_day.DIRECTION)}
 
 # Each live view with the input tables that it follows.
@@ -72,19 +79,25 @@ _OPTIONS = {
     "--interval": {"help": "keep running and trigger this often, e.g. '60 seconds'; default: catch up and stop"},
     "--follow": {"action": "store_true", "help": "keep running; default: catch up and stop"},
     "--rows-per-file": {"type": int, "default": ROWS_PER_FILE},
+    "--start-position": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new consumer begins"},
+    "--batch-limit": {"type": int, "default": BATCH_MESSAGES, "help": "most messages that one batch consumes"},
+    "--option": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector"},
 }
 
+_TOPIC = ["--topic", "--kafka", "--option"]
+_CONSUMER = ["--interval", "--rows-per-file", "--start-position", "--batch-limit"]
+
 _COMMANDS = {
-    "publish-bars": ["--data", "--root", "--day", "--run-time", "--topic", "--kafka"],
-    "land-bars": ["--root", "--topic", "--kafka", "--interval", "--rows-per-file"],
+    "publish-bars": ["--data", "--root", "--day", "--run-time", *_TOPIC],
+    "land-bars": ["--root", *_TOPIC, *_CONSUMER],
     "process-day": ["--root", "--ingestion-day", "--close"],
-    "run-daily": ["--data", "--root", "--day", "--run-time", "--topic", "--kafka"],
+    "run-daily": ["--data", "--root", "--day", "--run-time", *_TOPIC],
     "backfill": ["--data", "--root", "--start", "--end", "--run-time"],
     "catch-up": ["--root"],
-    "publish-prices": ["--data", "--root", "--topic", "--kafka", "--interval"],
-    "publish-quotes": ["--data", "--root", "--topic", "--kafka", "--interval"],
-    "land-ticks": ["--root", "--topic", "--kafka", "--interval", "--rows-per-file"],
-    "run-tick-feeds": ["--data", "--root", "--topic", "--kafka", "--follow"],
+    "publish-prices": ["--data", "--root", *_TOPIC, "--interval"],
+    "publish-quotes": ["--data", "--root", *_TOPIC, "--interval"],
+    "land-ticks": ["--root", *_TOPIC, *_CONSUMER],
+    "run-tick-feeds": ["--data", "--root", *_TOPIC, "--follow"],
     "compact-ticks": ["--root"],
     "refile-bars": ["--root", "--target"],
     "validate-bars": ["--data", "--root"],
@@ -111,13 +124,14 @@ class Commands:
 
     def land_bars(self) -> None:
         """Land the bar topic in the raw zone."""
-        messages, progress = self._topic("bars").stream(), self._lake.progress("land_bars")
-        query = landing.land_bars(messages, self._lake, progress, self.args.interval, self.args.rows_per_file)
-        query.awaitTermination()
+        self._consume("bars", landing.land_bars)
 
     def process_day(self) -> None:
-        """Add the daily metrics to one ingestion day's bars and replace that run."""
-        daily.process_day(self._lake, self.args.ingestion_day, self.args.close)
+        """Add the daily metrics to one ingestion day's bars, replace that run, and show its first rows."""
+        processed = daily.process_day(self._lake, self.args.ingestion_day, self.args.close)
+        if processed.records:
+            for rows in daily.preview_run(self._lake, processed.run_date):
+                rows.show(truncate=False)
 
     def run_daily(self) -> None:
         """Publish, land and process one trading day."""
@@ -133,7 +147,7 @@ class Commands:
 
     def publish_prices(self) -> None:
         """Publish observed prices as ticks with their changes."""
-        prices, progress = self._stream("price_ticks"), self._lake.progress("publish_prices")
+        prices, progress = self._ordered_prices, self._lake.progress("publish_prices")
         query = feeds.publish_prices(prices, self._watchlist, self._topic("ticks"), progress, self.args.interval)
         query.awaitTermination()
 
@@ -145,13 +159,11 @@ class Commands:
 
     def land_ticks(self) -> None:
         """Land the tick topic in the raw zone."""
-        messages, progress = self._topic("ticks").stream(), self._lake.progress("land_ticks")
-        query = landing.land_ticks(messages, self._lake, progress, self.args.interval, self.args.rows_per_file)
-        query.awaitTermination()
+        self._consume("ticks", landing.land_ticks)
 
     def run_tick_feeds(self) -> None:
         """Run both tick publishers and the consumer."""
-        sources = self._stream("price_ticks"), self._stream("quote_payloads")
+        sources = self._ordered_prices, self._stream("quote_payloads")
         feeds.run_tick_feeds(*sources, self._watchlist, self._topic("ticks"), self._lake, self.args.follow)
 
     def compact_ticks(self) -> None:
@@ -187,7 +199,7 @@ class Commands:
     def live(self) -> None:
         """Keep a live view up to date."""
         view, tables = _VIEWS[self.args.view]
-        inputs = [self._stream(table) for table in tables]
+        inputs = [self._ordered_prices] if view in (MinuteBars, PriceAlerts) else list(map(self._stream, tables))
         if view is CurrentBars:
             inputs.append(self._table("landed_bars"))
         elif view is PriceAlerts:
@@ -218,17 +230,29 @@ class Commands:
     def _history(self) -> tuple[DataFrame, DataFrame]:
         return self._table("vendor_history"), self._watchlist
 
+    @property
+    def _ordered_prices(self) -> DataFrame:
+        return replay_table(self.spark, self.args.data, "price_ticks")
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.data, name)
 
     def _stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.args.data, table)
 
-    def _topic(self, default: str) -> Topic:
-        name = self.args.topic or default
+    def _topic(self, default: str, **kafka_reading: object) -> Topic:
+        name, options = self.args.topic or default, dict(self.args.option)
         if self.args.kafka:
-            return KafkaTopic(self.spark, self.args.kafka, name, self._lake.progress(f"sent_to_{name}"))
-        return FileTopic(self._lake.topic(name))
+            receipts = self._lake.progress(f"sent_to_{name}")
+            return KafkaTopic(self.spark, self.args.kafka, name, receipts, options=options, **kafka_reading)
+        return FileTopic(self._lake.topic(name), options)
+
+    def _consume(self, name: str, land: Callable[..., StreamingQuery]) -> None:
+        args, progress = self.args, self._lake.progress(f"land_{name}")
+        messages = self._topic(name, starting_offsets=args.start_position, batch_limit=args.batch_limit).stream()
+        landing.take_start_position(messages, progress, args.start_position)
+        query = land(messages, self._lake, progress, args.interval, args.rows_per_file, batch_limit=args.batch_limit)
+        query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import vendor as history
-from pricelake.operators.daily import Close, daily_metrics
+from pricelake.operators.daily import BAR_KEY, Close, daily_metrics, daily_summary, preview
 from pricelake.operators.messages import encode_messages
 from pricelake.operators.raw_files import skipped_lines, sound_lines, without_sound_text
 from pricelake.operators.tallies import watchlist_coverage
 from pricelake.schemas import OHLCV, STAMPED_BAR
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
-from pricelake.sources.processed_zone import finished_runs, write_processed
+from pricelake.sources.processed_zone import finished_runs, read_processed, write_processed
 from pricelake.sources.raw_zone import append_bars, raw_bar_days, read_raw_day
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
 from pricelake.streaming.landing import land_bars
-from pricelake.workspace import cached
+from pricelake.workspace import cached, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +88,12 @@ def process_day(lake: Lake, day: date | None = None, close: Close = "first") ->
     return result
 
 
+def preview_run(lake: Lake, run_date: date, count: int = 5) -> tuple[DataFrame, DataFrame]:
+    """For a check by eye: the first input rows of one processed run, and their rows of the daily summary."""
+    first = checkpointed(preview(read_processed(lake, [run_date]), [*BAR_KEY, *STAMPED_BAR.names[2:]], count))
+    return first.select(*STAMPED_BAR.names), daily_summary(first)
+
+
 def run_daily(
     vendor: DataFrame, watchlist: DataFrame, topic: Topic, lake: Lake, day: date, run_time: datetime
 ) -> ProcessedDay:

@@ -10,7 +10,7 @@ from pricelake.operators.bar_quality import bar_rules, with_broken_rules
 from pricelake.operators.raw_files import skipped_lines, sound_lines, without_sound_text
 from pricelake.operators.tick_quality import with_spike_flags
 from pricelake.schemas import STAMPED_BAR, TICK
-from pricelake.sources.datasets import Dataset
+from pricelake.sources.datasets import Dataset, stored
 from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import bar_zone, raw_bar_days, read_raw_bars, read_raw_ticks
 from pricelake.workspace import cached
@@ -31,8 +31,11 @@ def _check_balance(job: str, read: int, kept: int, set_aside: int) -> None:
 
 
 def typed_raw_bars(lake: Lake) -> DataFrame:
-    """The whole raw bar zone as one typed table. Damaged lines go to `rejected/raw_bar_zone`."""
-    lines = read_raw_bars(lake)
+    """The whole raw bar zone as one typed table. Damaged lines go to `rejected/raw_bar_zone`.
+
+    The zone is parsed once, into `curated/raw_bar_lines`.
+    """
+    lines = stored(without_sound_text(read_raw_bars(lake)), lake.curated("raw_bar_lines"))
     Dataset(lake.rejected("raw_bar_zone")).replace(skipped_lines(lines))
     return sound_lines(lines)
 

@@ -26,12 +26,6 @@ def with_binding(files: DataFrame, layout: StructType) -> DataFrame:
     return bound.drop("header", "_names")
 
 
-def file_lines(files: DataFrame, layout: StructType) -> DataFrame:
-    """One row per data `line` of files given by `path` and `content`, ready for `bind_lines`."""
-    bound = with_binding(files.select("path", "content", header_line("content").alias("header")), layout)
-    return bound.withColumn("line", F.explode(data_lines("content"))).drop("content")
-
-
 def bind_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     """`path`, `folder_date`, the typed fields of `layout`, the `line` itself and a `reason`.
 

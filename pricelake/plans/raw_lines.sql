@@ -1,6 +1,7 @@
 -- The data lines of both raw zones, with fields bound by each file's header and typed.
 WITH files AS (
-  SELECT zone, path, regexp_split_to_array(content, '\r?\n') AS lines, string_split(lines[1], ',') AS names
+  SELECT zone, path, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n|\r$') AS lines,
+         string_split(lines[1], ',') AS names
   FROM (SELECT 'historical' AS zone, * FROM raw_bar_files UNION ALL SELECT 'realtime', * FROM raw_tick_files)
 ), split AS (
   SELECT zone, path, names, [

@@ -32,6 +32,11 @@ class Lake:
         """Parquet by run date and symbol."""
         return self / "processed/historical"
 
+    @property
+    def superseded_runs(self) -> Location:
+        """The processed runs that a rerun has replaced."""
+        return self / "processed/superseded"
+
     def curated(self, name: str) -> Location:
         """A cleaned or derived table."""
         return self / f"curated/{name}"

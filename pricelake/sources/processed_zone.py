@@ -1,13 +1,18 @@
 """The processed zone: bars with their daily metrics, as Parquet by run date and symbol."""
 
+import time
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schemas import DATE, PROCESSED_BAR, TEXT, record
-from pricelake.sources.datasets import Dataset
+from pricelake.sources.datasets import COMMIT_IN_TASKS, Dataset, empty_table
 from pricelake.sources.lake import Lake
+from pricelake.sources.storage import Location
 
 _FINISHED = "_finished.json"
 
@@ -20,31 +25,47 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
-    """Replace one run date as a whole, mark it as finished and return its number of rows."""
+    """Replace one run date as a whole, mark it as finished and return its number of rows.
+
+    A rerun is written beside the finished run and swapped in on success. The old run moves to
+    `processed/superseded`, where readers find it until the new one is marked.
+    """
     symbol = F.col("symbol")
     names_folder = symbol.rlike(_FOLDER_SYMBOL)
     rows = bars.select(*PROCESSED_BAR.names).withColumns(
         {"symbol": F.when(names_folder, symbol), "irregular_symbol": F.when(~names_folder, symbol)}
     )
-    run = lake.processed_bars / _run_folder(run_date)
-    written = Dataset(run, ["symbol"], options=_NO_CHECKSUM_FILES).replace(rows)
+    run = lake.processed_bars / f"run_date={run_date}"
+    is_rerun = (run / _FINISHED).exists()
+    draft = lake.processed_bars / f"_rerun-{run_date}" if is_rerun else run
+    written = Dataset(draft, ["symbol"], options={**_NO_CHECKSUM_FILES, **COMMIT_IN_TASKS}).replace(rows)
+    if is_rerun:
+        run.move_to(lake.superseded_runs / f"{time.time_ns()}/run_date={run_date}")
+        draft.move_to(run)
     (run / _FINISHED).write_record(written)
     return written["rows"]
 
 
 def finished_runs(lake: Lake) -> list[date]:
     """The run dates whose write ran to its end, oldest first."""
-    markers = lake.processed_bars.glob(f"run_date=*/{_FINISHED}")
-    return [date.fromisoformat(marker.path.split("/")[-2].removeprefix("run_date=")) for marker in markers]
+    return sorted(_run_parents(lake))
 
 
-def read_processed(lake: Lake) -> DataFrame:
-    """The rows of all finished runs with their `run_date`."""
-    folders = [_run_folder(run_date) for run_date in finished_runs(lake)]
+def read_processed(lake: Lake, run_dates: Collection[date] | None = None) -> DataFrame:
+    """The rows of all finished runs, or of those among `run_dates`, with their `run_date`."""
+    folders = defaultdict(list)
+    for run_date, parent in _run_parents(lake).items():
+        if run_dates is None or run_date in run_dates:
+            folders[parent].append(f"run_date={run_date}")
     schema = record(record(run_date=DATE), PROCESSED_BAR, irregular_symbol=TEXT)
-    rows = Dataset(lake.processed_bars).read(schema, folders)
+    parts = [Dataset(Location(lake.spark, parent)).read(schema, runs) for parent, runs in folders.items()]
+    rows = reduce(DataFrame.union, parts or [empty_table(lake.spark, schema)])
     return rows.withColumn("symbol", F.coalesce("symbol", "irregular_symbol")).drop("irregular_symbol")
 
 
-def _run_folder(run_date: date) -> str:
-    return f"run_date={run_date.isoformat()}"
+def _run_parents(lake: Lake) -> dict[date, str]:
+    """For each run date, the folder in which its newest finished version lies."""
+    pattern = f"run_date=*/{_FINISHED}"
+    markers = [*lake.superseded_runs.glob(f"*/{pattern}"), *lake.processed_bars.glob(pattern)]
+    places = (marker.path.rsplit("/", 2) for marker in markers)
+    return {date.fromisoformat(run.removeprefix("run_date=")): parent for parent, run, _ in places}

@@ -1,6 +1,7 @@
 """The raw zones: header CSV in date folders, written in one layout and read in any."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
@@ -9,20 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelake.functions.frames import with_opaque
+from pricelake.functions.numbers import finite
 from pricelake.functions.times import TEXT_FORMATS, day_folders, hour_folders
 from pricelake.operators.messages import merge_volumes
-from pricelake.operators.raw_files import DAY_FOLDER_PATTERN, bind_lines, file_lines, with_binding
-from pricelake.schemas import ANY_TICK, ARCHIVED_FILE, STAMPED_BAR, TEXT, TICK, record
+from pricelake.operators.raw_files import DAY_FOLDER_PATTERN, bind_lines, folder_date
+from pricelake.schemas import ANY_TICK, DATE, NUMBER, STAMPED_BAR, TEXT, TICK, record
 from pricelake.sources.archive import archived_path
+from pricelake.sources.csv_lines import LINE_OPTIONS, headed_lines
 from pricelake.sources.datasets import Dataset, empty_table, read_folders
 from pricelake.sources.lake import Lake
-from pricelake.sources.storage import Location
-from pricelake.workspace import checkpointed
+from pricelake.sources.storage import SCHEME_AND_HOST, Location
 
 ROWS_PER_FILE = 500_000
-WHOLE_FILE_SETTING = "spark.pricelake.wholeFileBytes"
-_WHOLE_FILE_BYTES = 8 * 2**20
-_MAX_BROADCAST_HEADERS = 200_000
+
+# The names of the files that this library lands. Only their records may span lines.
+_OWN_NAME = "pricelake"
+_OWN_FILES = f"{_OWN_NAME}-*-????????-????-????-????-????????????.c*.csv"
 
 _DAY_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT)
 _HOUR_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT, hour=TEXT)
@@ -37,10 +41,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Has the CSV source hand over whole lines, and drop the header from the first split of a file only.
-_LINE_OPTIONS = {"header": True, "sep": "\x00\x01\x02", "quote": ""}
-
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+# Read with a null marker that no text equals, an unquoted empty field is null and a quoted one is empty text.
+_KEEP_EMPTY = {"nullValue": uuid.uuid4().hex}
 
 
 def day_partitions(bars: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def hour_partitions(ticks: DataFrame, time_column: str = "timestamp") -> DataFra
 
 
 def _zone(location: Location, folders: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> Dataset:
-    return Dataset(location, folders, "csv", {**_CSV_OPTIONS, "maxRecordsPerFile": rows_per_file})
+    files = {"maxRecordsPerFile": rows_per_file, "mapreduce.output.basename": _OWN_NAME}
+    return Dataset(location, folders, "csv", {**_CSV_OPTIONS, **files})
 
 
 def bar_zone(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> Dataset:
@@ -75,12 +78,12 @@ def append_ticks(ticks: DataFrame, lake: Lake, label: str, time_column: str, row
 
 def read_landed_bars(lake: Lake) -> DataFrame:
     """A raw bar zone that only this library wrote, with its folder values. See also `read_raw_bars`."""
-    return bar_zone(lake).read(record(STAMPED_BAR, _DAY_FOLDERS))
+    return bar_zone(lake).read(record(STAMPED_BAR, _DAY_FOLDERS), **_KEEP_EMPTY)
 
 
 def read_landed_ticks(lake: Lake) -> DataFrame:
     """A raw tick zone that only this library wrote, with its folder values. See also `read_raw_ticks`."""
-    return _zone(lake.raw_ticks, _HOUR_FOLDERS.names).read(record(TICK, _HOUR_FOLDERS))
+    return _zone(lake.raw_ticks, _HOUR_FOLDERS.names).read(record(TICK, _HOUR_FOLDERS), **_KEEP_EMPTY)
 
 
 def raw_bar_days(lake: Lake) -> list[date]:
@@ -95,54 +98,45 @@ def raw_bar_days(lake: Lake) -> list[date]:
 
 def read_raw_bars(lake: Lake) -> DataFrame:
     """Every data line of the raw bar zone, typed as `bind_lines` describes."""
-    return _read_lines(lake, [lake.raw_bars], STAMPED_BAR)
+    return _read_lines(lake, [lake.raw_bars], STAMPED_BAR, STAMPED_BAR)
 
 
 def read_raw_day(lake: Lake, day: date) -> DataFrame:
     """The typed data lines of one ingestion day. No other day's files are even listed."""
     pattern = f"year={day.year:04d}/month={{{day.month:02d},{day.month}}}/day={{{day.day:02d},{day.day}}}"
-    return _read_lines(lake, lake.raw_bars.glob(pattern), STAMPED_BAR)
+    return _read_lines(lake, lake.raw_bars.glob(pattern), STAMPED_BAR, STAMPED_BAR)
 
 
 def read_raw_ticks(lake: Lake) -> DataFrame:
     """Every data line of the raw tick zone, typed, with `volume` taken from either of its spellings."""
-    return merge_volumes(_read_lines(lake, [lake.raw_ticks], ANY_TICK))
+    return merge_volumes(_read_lines(lake, [lake.raw_ticks], ANY_TICK, TICK))
 
 
-def _read_lines(lake: Lake, folders: Sequence[Location], layout: StructType) -> DataFrame:
-    """Pair every line with its file's header.
-
-    A small file is read as one row, which needs no shuffle. A large file is read in splits, and its
-    header is joined to them.
-    """
+def _read_lines(lake: Lake, folders: Sequence[Location], layout: StructType, own_layout: StructType) -> DataFrame:
+    """The records of the library's own files as they were written, and the lines of all others by their headers."""
     folders = [folder for folder in folders if folder.exists()]
     if not folders:
-        return bind_lines(file_lines(empty_table(lake.spark, ARCHIVED_FILE), layout), layout)
-
-    def scan(file_format: str, **options: object) -> DataFrame:
-        return read_folders(lake.spark, folders, record(value=TEXT), file_format, recursiveFileLookup=True, **options)
+        return empty_table(lake.spark, record(record(path=TEXT, folder_date=DATE), layout, line=TEXT, reason=TEXT))
+    text = read_folders(lake.spark, folders, record(value=TEXT), "text", recursiveFileLookup=True, **LINE_OPTIONS)
+    foreign = text.where(~F.col("_metadata.file_name").like(_OWN_FILES.replace("*", "%").replace("?", "_")))
+    lines = bind_lines(headed_lines(foreign, _relative_path(lake), layout), layout)
+    return lines.unionByName(_own_records(lake, folders, own_layout), allowMissingColumns=True)
 
-    is_small = F.col("_metadata.file_size") <= int(lake.spark.conf.get(WHOLE_FILE_SETTING, str(_WHOLE_FILE_BYTES)))
-    path = _relative_path(lake).alias("path")
-    whole_files = scan("text", wholetext=True)
-    lines = file_lines(whole_files.where(is_small).select(path, F.col("value").alias("content")), layout)
 
-    first_splits = scan("text").where(~is_small & (F.col("_metadata.file_block_start") == 0))
-    if not first_splits.isEmpty():
-        line_number = F.monotonically_increasing_id().alias("number")
-        numbered = first_splits.select("_metadata.file_path", path, "value", line_number)
-        headers = numbered.groupBy("file_path", "path").agg(F.min_by("value", "number").alias("header"))
-        bindings = checkpointed(with_binding(headers, layout))
-        if bindings.count() <= _MAX_BROADCAST_HEADERS:
-            bindings = F.broadcast(bindings)
-        split_lines = scan("csv", **_LINE_OPTIONS).where(~is_small).selectExpr("_metadata.file_path", "value AS line")
-        lines = lines.unionByName(split_lines.join(bindings, "file_path").select(*lines.columns))
-    return bind_lines(lines, layout)
+def _own_records(lake: Lake, folders: Sequence[Location], layout: StructType) -> DataFrame:
+    reading = {"columnNameOfCorruptRecord": "line", "pathGlobFilter": _OWN_FILES, "recursiveFileLookup": True}
+    scan = read_folders(lake.spark, folders, record(layout, line=TEXT), "csv", **_CSV_OPTIONS, **_KEEP_EMPTY, **reading)
+    values = (finite(field.name).alias(field.name) if field.dataType == NUMBER else field.name for field in layout)
+    reason = F.when(F.col("line").isNotNull(), "damaged_line").alias("reason")
+    # With columns pruned, the parser would no longer notice a cut-off record.
+    whole = with_opaque(scan.select("*", "_metadata.file_path"), "record", F.struct(*scan.columns))
+    located = whole.select("record.*", _relative_path(lake).alias("path"))
+    return located.select("path", folder_date().alias("folder_date"), *values, "line", reason)
 
 
 def _relative_path(lake: Lake) -> Column:
-    """A scanned file's path from the root of the lake, as it was before any escaping."""
-    root = re.sub(_SCHEME_AND_HOST, "", Location(lake.spark, lake.root).uri).rstrip("/")
-    url = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    """The path of a scanned `file_path` from the root of the lake, as it was before any escaping."""
+    root = re.sub(SCHEME_AND_HOST, "", Location(lake.spark, lake.root).uri).rstrip("/")
+    url = F.regexp_replace("file_path", SCHEME_AND_HOST, "")
     absolute = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return archived_path(F.substr(absolute, F.lit(len(root) + 2)))

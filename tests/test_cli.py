@@ -7,14 +7,18 @@ from pricelake.plans.catalog import named_queries, sql_statements
 from pricelake.sources.lake import Lake
 from pricelake.sources.processed_zone import finished_runs, read_processed
 from pricelake.sources.raw_zone import read_landed_ticks
-from tests.support import assert_same_table, duck
+from pricelake.sources.topics import FileTopic
+from pricelake.streaming.batches import batch_reports
+from tests.support import assert_same_table, duck, frame
 
 
-def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path):
+def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path, capsys):
     root, data = ["--root", lake.root], ["--data", tiny_data]
     main(["publish-bars", *root, *data, "--day", "2025-12-22", "--run-time", "2026-01-06T06:30:00"])
     main(["land-bars", *root, "--rows-per-file", "100"])
     main(["process-day", *root, "--ingestion-day", "26-1-06"])
+    shown = capsys.readouterr().out
+    assert "|batch_date|" in shown and "|daily_open|" in shown and "|2025-12-22|" in shown
     main(["run-daily", *root, *data, "--day", "2025-12-23", "--run-time", "2026-01-07T06:30:00"])
     expected = duck(tiny_data).sql(sql_statements()["run_daily"]).to_arrow_table()
     assert_same_table(read_processed(lake), expected)
@@ -37,6 +41,19 @@ def test_the_tick_stages_share_their_progress_with_the_whole_flow(spark, lake, t
     assert spark.read.parquet(lake.curated("ticks").path).groupBy().sum("copies").first()[0] == expected
 
 
+@pytest.mark.parametrize("backlog", [0, 2])
+def test_a_consumer_starts_at_the_latest_position_only_once(spark, lake, backlog):
+    topic, message = FileTopic(lake.topic("ticks")), frame(spark, "tick_messages", [{"value": b"{}"}])
+    command = ["land-ticks", "--root", lake.root, "--start-position", "latest", "--option", "maxFilesPerTrigger=1"]
+    for run, messages in enumerate([backlog, 3]):
+        for number in range(messages):
+            topic.publish(message, f"run-{run}-{number}")
+        main(command)
+    counts = [(report.get("skipped"), report.get("consumed")) for report in batch_reports(lake.progress("land_ticks"))]
+    assert counts == [(1, None)] * backlog + [(None, 1)] * 3
+    assert read_landed_ticks(lake).count() == 3
+
+
 @pytest.mark.parametrize(
     ("command", "output"),
     [

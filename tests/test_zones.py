@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pricelake.operators.daily import daily_metrics
@@ -13,8 +14,10 @@ from pricelake.session import object_store_settings, scoped_settings
 from pricelake.sources import raw_zone
 from pricelake.sources.archive import restore_files
 from pricelake.sources.datasets import Dataset
-from pricelake.sources.merged_table import MergedTable
+from pricelake.sources.merged_table import RETENTION_SETTING, MergedTable
 from pricelake.sources.processed_zone import finished_runs, read_processed, write_processed
+from pricelake.sources.storage import Location
+from pricelake.sources.task_files import TaskFolder
 from tests.support import assert_rows, at, day, frame
 
 DAY_16 = "raw/historical/year=2025/month=12/day=16"
@@ -26,8 +29,13 @@ def restore(lake, files):
     restore_files(frame(lake.spark, ARCHIVED_FILE, ((path, text, None) for path, text in files.items())), lake)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10_000, 0])
-def test_columns_bind_by_each_files_header(spark, lake, whole_file_bytes):
+@pytest.fixture(params=[10_000, 7], ids=["whole files", "many splits"])
+def any_split(spark, request):
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_columns_bind_by_each_files_header(lake, any_split):
     files = {
         f"{DAY_16}/plain.csv": "symbol,open,volume\nA,1.5,1200.0\n\n B ,n/a,12.5\nC,1",
         f"{DAY_16}/turned.csv": 'volume,note,"symbol",open\r\n-7,"x, ""y""","D,""",1e2\r\n,,"",inf\r\n1,2,3,4,5\r\n',
@@ -36,18 +44,31 @@ def test_columns_bind_by_each_files_header(spark, lake, whole_file_bytes):
         f"{DAY_16}/header.csv": "symbol,open\n",
     }
     restore(lake, files)
-    with scoped_settings(spark, {raw_zone.WHOLE_FILE_SETTING: whole_file_bytes}):
-        lines = raw_zone.read_raw_bars(lake)
+    lines = raw_zone.read_raw_bars(lake)
     expected = [("A", 1.5, 1200), (" B ", None, None), ('D,"', 100.0, -7), *[(None, None, None)] * 3]
     assert_rows(sound_lines(lines).select("symbol", "open", "volume"), expected)
     skipped = [(f"{DAY_16}/plain.csv", "C,1"), (f"{DAY_16}/turned.csv", "1,2,3,4,5")]
     assert_rows(skipped_lines(lines).drop("reason"), skipped)
 
 
+def test_only_a_line_feed_ends_a_line_and_only_the_first_line_is_the_header(lake, any_split):
+    files = {
+        "inner return": 'symbol,open\n"A\rB",1\n',
+        "byte-order mark": "\N{BYTE ORDER MARK}symbol,open\nC,2\n",
+        "empty header": "\nsymbol,open\nD,3\n",
+        "spaces": "symbol,open\n  \nsymbol,open\nE,4\r",
+    }
+    restore(lake, {f"{DAY_16}/{name}": text for name, text in files.items()})
+    lines = raw_zone.read_raw_bars(lake)
+    assert_rows(sound_lines(lines).select("symbol", "open"), [("A\rB", 1.0), ("C", 2.0), ("symbol", None), ("E", 4.0)])
+    skipped = [("empty header", "symbol,open"), ("empty header", "D,3"), ("spaces", "  ")]
+    assert_rows(skipped_lines(lines).drop("reason"), [(f"{DAY_16}/{name}", line) for name, line in skipped])
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, lake):
     lines = "".join(f"{number},A\r\n" for number in range(5000))
     restore(lake, {f"{DAY_16}/large.csv": f"volume,symbol\r\n{lines}", f"{DAY_16}/small.csv": "symbol,volume\nB,1"})
-    with scoped_settings(spark, {raw_zone.WHOLE_FILE_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 4000}):
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         bars = raw_zone.read_raw_bars(lake)
         assert_rows(bars.select("symbol", "volume"), [("B", 1), *(("A", number) for number in range(5000))])
         assert bars.select(F.spark_partition_id()).distinct().count() >= 10
@@ -81,9 +102,19 @@ def test_layout_drift_counts_quoted_commas_as_text(spark):
 
 def test_bars_land_by_ingestion_day_with_their_text_unchanged(spark, lake):
     stamp = (at("2026-01-05 06:30:00.000001"), " 1 ", date(2026, 1, 5))
-    bars = [(day(0), symbol, 1e-9, 1e22, None, 0.1, -1, *stamp) for symbol in [*ODD_SYMBOLS, "two\r\nlines", "a\\"]]
+    symbols = [*ODD_SYMBOLS, "two\r\nlines", "a\rb", "a\\", "", None]
+    bars = [(day(0), symbol, 1e-9, 1e22, None, 0.1, -1, *stamp) for symbol in symbols]
     raw_zone.append_bars(frame(spark, STAMPED_BAR, bars), lake, "run")
     assert_rows(raw_zone.read_landed_bars(lake), [(*bar, "2026", "01", "05") for bar in bars], tolerance=0)
+    assert_rows(sound_lines(raw_zone.read_raw_bars(lake)).select(*STAMPED_BAR.names), bars, tolerance=0)
+
+
+def test_a_landed_file_that_was_cut_off_has_its_last_record_set_aside(spark, lake):
+    raw_zone.append_bars(frame(spark, STAMPED_BAR, [{"symbol": "A", "batch_date": day(0)}] * 3), lake, "run")
+    file = next(Path(lake.raw_bars.path).glob("year=*/*/*/*.csv"))
+    file.write_text(file.read_text()[:-14])
+    lines = raw_zone.read_raw_bars(lake)
+    assert (sound_lines(lines).count(), skipped_lines(lines).count()) == (2, 1)
 
 
 def test_ticks_land_by_hour_in_files_of_limited_size(spark, lake):
@@ -119,16 +150,66 @@ def test_a_failed_write_raises_and_is_not_finished(spark, lake):
     assert finished_runs(lake) == []
 
 
+@pytest.mark.parametrize("failing_step", [None, "superseded", "historical/run_date", "_finished"])
+def test_a_failed_rerun_leaves_the_finished_run_readable(spark, lake, break_storage, failing_step):
+    write_processed(processed(spark, "A"), lake, day(1))
+    rerun = processed(spark, "B")
+    if failing_step:
+        break_storage(failing_step)
+    else:
+        rerun = rerun.withColumn("volume", F.raise_error("storage failed").cast("bigint"))
+    with pytest.raises(Exception, match="storage failed"):
+        write_processed(rerun, lake, day(1))
+    assert_rows(read_processed(lake).select("run_date", "symbol"), [(day(1), "A")])
+    write_processed(processed(spark, "C"), lake, day(1))
+    assert_rows(read_processed(lake).select("run_date", "symbol"), [(day(1), "C")])
+
+
 @pytest.mark.parametrize("failing_step", ["_sealed", "key=a", "key=b"])
 def test_an_interrupted_append_is_completed_and_never_repeated(spark, lake, break_storage, failing_step):
     dataset, rows = Dataset(lake.curated("counters"), ["key"]), [("a", 1), ("b", 2)]
     break_storage(failing_step)
-    with pytest.raises(OSError, match="storage failed"):
+    with pytest.raises((OSError, PythonException), match="storage failed"):
         dataset.append_once(frame(spark, COUNTER, rows), "first")
     assert [dataset.append_once(frame(spark, COUNTER, rows), "first") for _ in range(2)] == [2, 2]
     assert_rows(dataset.read(COUNTER), rows)
 
 
+@pytest.mark.parametrize("file_count", [1, 60])
+def test_only_the_seal_is_renamed_outside_the_tasks(spark, lake, monkeypatch, file_count):
+    rename, renamed = Location._rename, []
+    monkeypatch.setattr(Location, "_rename", lambda self, old, new: renamed.append(new.getName()) or rename(self, old, new))
+    restore(lake, {f"{DAY_16}/{number}.csv": "symbol\nA" for number in range(file_count)})
+    rows = frame(spark, COUNTER, ((f"a b%{number}", number) for number in range(file_count)))
+    Dataset(lake.curated("counters"), ["key"]).append_once(rows, "first")
+    assert renamed == ["first.json"]
+    assert len(lake.curated("counters").glob("key=*/*.parquet")) == len((lake / DAY_16).glob("*.csv")) == file_count
+    assert lake.curated("counters").glob("_staging/*") == []
+
+
+def test_a_task_that_runs_again_finds_its_move_done(tmp_path):
+    folder = TaskFolder(f"file:{tmp_path}")
+    with folder.create("a/draft") as file:
+        file.write(b"rows")
+    for _ in range(2):
+        folder.move("a/draft", "b/final")
+    assert folder.open("b/final").read() == b"rows"
+    with pytest.raises(OSError):
+        folder.move("a/draft", "b/elsewhere")
+
+
+def test_a_writer_retires_its_own_old_versions_and_no_others(spark, lake):
+    location = lake.curated("counters")
+    MergedTable(location, COUNTER, F.col("key")).upsert("earlier run", frame(spark, COUNTER, [("b", 0)]), ["key"])
+    table = MergedTable(location, COUNTER, F.col("key"))
+    with scoped_settings(spark, {RETENTION_SETTING: 0}):
+        for value, key in enumerate("abbbb"):
+            table.upsert(f"merge {value}", frame(spark, COUNTER, [(key, value)]), ["key"])
+    assert_rows(table.read(), [("a", 0), ("b", 4)])
+    assert [int(Path(folder.path).name[1:]) for folder in location.glob("v*")] == [1, 2, 6]
+    assert [int(Path(commit.path).stem) for commit in location.glob("_commits/*")] == [1, 6]
+
+
 def test_a_merge_is_all_or_nothing_and_rewrites_only_its_parts(spark, lake, break_storage):
     def table():
         return MergedTable(lake.curated("counters"), COUNTER, F.col("key"))
@@ -157,3 +238,9 @@ def test_tls_follows_the_endpoint():
     setting = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_settings("http://store.example:9000")[setting] == "false"
     assert object_store_settings("store.example")[setting] == "true"
+
+
+def test_tasks_reach_the_same_object_store_as_the_session():
+    assert TaskFolder("s3a://prices/a lake").arrow_uri == "s3://prices/a%20lake"
+    with_endpoint = TaskFolder("s3a://prices/lake", "http://store.example:9000")
+    assert with_endpoint.arrow_uri == "s3://prices/lake?endpoint_override=store.example%3A9000&scheme=http"
