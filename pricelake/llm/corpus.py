@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.session import scoped_settings
+from pricelake.sources.storage import Location
 from pricelake.workspace import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def new_folder(spark: SparkSession, path: str) -> Location:
+    """Create a folder for output. Raises `FileExistsError` if it already has content."""
+    folder = Location(spark, str(path))
+    if folder.glob("*"):
+        raise FileExistsError(f"{path} is not empty")
+    folder.make_folder()
+    return folder
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder and have Spark free the shuffles behind them, which nothing now needs."""
     with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):

@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the web pages as packaged WARC files and list, from those files, what was captured of each."""
     folder = scratch_folder(spark, "web-archive")
     write_packages(corpus_table(spark, data_dir, "pages"), folder)
-    return captured_pages(read_records(archive_index(spark, folder)))
+    return captured_pages(read_records(archive_index(spark, folder), folder))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

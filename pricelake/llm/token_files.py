@@ -23,8 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_id, document_text, shuffle_partitions
-from pricelake.llm.files import create_file, new_folder, open_file
+from pricelake.llm.corpus import document_id, document_text, new_folder, shuffle_partitions
 from pricelake.llm.simple8b import decode, encode
 from pricelake.llm.tokenizer import TextEncoder, broadcast_encoder
 from pricelake.llm.words import bytes_of, offsets_of, spans, text_chunks
@@ -45,13 +44,13 @@ def write_token_files(
     texts, and null ids come last. A file ends at a document's end, soon after `ids_per_file`.
     """
     location = new_folder(docs.sparkSession, folder)
-    uri, encoder = location.path, broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
+    output, encoder = location.for_tasks(), broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches)
         for number, first in enumerate(chunks):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}.s8b"
-            with create_file(f"{uri}/{name}") as stream:
+            with output.create(name) as stream:
                 counts = _fill_file(stream, chain([first], chunks), encoder.value, ids_per_file)
             yield pa.record_batch({"file": [name], "documents": [len(counts)], "n_tokens": [counts.sum()]})
 
@@ -68,11 +67,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids are little-endian 32-bit integers, as `numpy.frombuffer(ids, "<u4")` takes them.
     """
     location = Location(spark, str(folder))
-    uri = location.uri
+    stored = location.for_tasks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(f"{uri}/{entry['file']}") as source:
+            with stored.open(entry["file"]) as source:
                 file = TokenFile(source)
                 counts = np.diff(file.starts)
                 for first, end in spans(counts, _IDS_PER_READ):

@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.functions.frames import join_group_values
 from pricelake.llm.corpus import settled, shuffle_partitions
-from pricelake.llm.files import open_file
 from pricelake.llm.zip_directory import STORED, data_offset, member_blocks, zip_members
 from pricelake.sources.storage import Location
+from pricelake.sources.task_files import TaskFolder
 
 _INDEX = pa.schema({"package": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
@@ -49,28 +49,31 @@ def archive_index(spark: SparkSession, folder: str) -> DataFrame:
     The offset counts from the start of the package. A package that is cut off, has no index, or has compressed
     its archives a second time fails the job with a `ValueError` that names it.
     """
+    location = Location(spark, str(folder))
+    stored = location.for_tasks()
 
     def list_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _index_entries(path))
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        entries = (entry for name in names for entry in _index_entries(stored, name))
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _INDEX)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
-    packages = files.load(Location(spark, str(folder)).literal).select("path").repartition(shuffle_partitions(spark))
+    packages = location.file_names("*.{wacz,zip}").repartition(shuffle_partitions(spark))
     return packages.mapInArrow(list_records, from_arrow_schema(_INDEX))
 
 
-def read_records(index: DataFrame) -> DataFrame:
-    """The record behind each row of `archive_index`: its header fields as text, `http_headers` and `payload`.
+def read_records(index: DataFrame, folder: str) -> DataFrame:
+    """The record behind each row of a folder's index: its header fields as text, `http_headers` and `payload`.
 
     Records may be plain or gzipped one by one. Neighbouring records are fetched in one request. A revisit has an
     empty payload, and a field that a record lacks is null.
     """
+    stored = Location(index.sparkSession, str(folder)).for_tasks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
         for package, its_entries in groupby(entries, itemgetter("package")):
-            with open_file(package) as source:
+            with stored.open(package) as source:
                 for run in _neighbours((entry["offset"], entry["offset"] + entry["length"]) for entry in its_entries):
                     first = run[0][0]
                     data = source.read_at(max(end for _, end in run) - first, first)
@@ -104,8 +107,8 @@ def captured_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("original")
 
 
-def _index_entries(package: str) -> Iterator[dict]:
-    with open_file(package) as source:
+def _index_entries(stored: TaskFolder, package: str) -> Iterator[dict]:
+    with stored.open(package) as source:
         try:
             yield from ({"package": package, **entry} for entry in _located_entries(source))
         except ValueError as error:

@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import key_table
-from pricelake.llm.files import create_file, new_folder
+from pricelake.llm.corpus import key_table, new_folder
 from pricelake.llm.words import text_chunks
 
 _ARCHIVE = "data.warc.gz"
@@ -39,13 +38,14 @@ def write_packages(
     occurs. Null html is an empty payload, a missing URL is `about:blank`, and what a URL may not hold is
     percent-encoded. Other columns are ignored. The capture time defaults to now.
     """
-    uri, moment = new_folder(pages.sparkSession, folder).path, (captured_at or datetime.now(UTC)).astimezone(UTC)
+    output = new_folder(pages.sparkSession, folder).for_tasks()
+    moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures = (capture for chunk in text_chunks(batches) for capture in chunk.to_pylist())
         for number, first in enumerate(captures):
             name = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.wacz"
-            with create_file(f"{uri}/{name}") as stream:
+            with output.create(name) as stream:
                 _write_package(stream, chain([first], islice(captures, records_per_package - 1)), moment)
             yield pa.record_batch({"package": [name]})
 

@@ -43,7 +43,7 @@ def test_pages_come_back_with_each_large_payload_stored_once(spark, tmp_path, ei
     folder = tmp_path / "web archive 100%"
     pages = frame(spark, PAGE, PAGES).withColumns({name: F.lit(1) for name in ("text", "digest", "original")})
     write_packages(pages.repartition(3), folder, records_per_package=40)
-    records, expected = read_records(archive_index(spark, folder)), list(expected_captures(PAGES))
+    records, expected = read_records(archive_index(spark, folder), folder), list(expected_captures(PAGES))
     assert_rows(captured_pages(records), expected)
     stored = [((page[2] or "").encode() * (row[3] == "response"),) for page, row in zip(PAGES, expected)]
     assert_rows(records.select("payload"), stored)
@@ -56,13 +56,13 @@ def test_pages_come_back_with_each_large_payload_stored_once(spark, tmp_path, ei
 
 def test_a_filtered_index_reads_only_its_records(spark, tmp_path):
     write_packages(frame(spark, PAGE, PAGES[:5]), tmp_path)
-    chosen = read_records(archive_index(spark, tmp_path).where("url = 'https://example.org/399'"))
+    chosen = read_records(archive_index(spark, tmp_path).where("url = 'https://example.org/399'"), tmp_path)
     assert_rows(captured_pages(chosen), [(399, None, None, "revisit", None)])
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_packages(frame(spark, PAGE, []), tmp_path)
-    assert captured_pages(read_records(archive_index(spark, tmp_path))).isEmpty()
+    assert captured_pages(read_records(archive_index(spark, tmp_path), tmp_path)).isEmpty()
 
 
 def zipped(members, comment=b""):
@@ -107,7 +107,7 @@ def test_plain_and_gzipped_archives_and_indexes_of_a_zip64_package(spark, tmp_pa
         "indexes/b.cdx.gz": b"".join(gzip.compress(line.encode()) for line in lines),
     }
     (tmp_path / "foreign.zip").write_bytes(zipped(members))
-    records = read_records(archive_index(spark, tmp_path)).select("record_type", "page_id", "payload")
+    records = read_records(archive_index(spark, tmp_path), tmp_path).select("record_type", "page_id", "payload")
     assert_rows(records, [("resource", None, payload) for payload in (b"plain", b"packed", b"packed")])
 
 
