@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.jobs import audit, daily, repair, revisions, training
+from pricelake.jobs import audit, consumers, daily, repair, revisions, training, warehouse
 from pricelake.models import next_day
 from pricelake.operators.vendor import closed_bars
 from pricelake.plans.catalog import named_queries
@@ -18,7 +18,7 @@ from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import ROWS_PER_FILE
 from pricelake.sources.tables import read_table, replay_table, stream_table
 from pricelake.sources.topics import BATCH_MESSAGES, FileTopic, KafkaTopic, Topic
-from pricelake.streaming import feeds, landing
+from pricelake.streaming import feeds, landing, replay
 from pricelake.streaming.activity import BusiestSymbols, FeedSessions
 from pricelake.streaming.aggregates import CycleTally, DailyMetrics, DistinctTicks, PriceBoard, SlidingStats
 from pricelake.streaming.alerts import PriceAlerts
@@ -58,6 +58,8 @@ _VIEWS = {
     ]
 }
 
+_START_POSITION = {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new consumer begins"}
+
 _OPTIONS = {
     "view": {"choices": sorted(_VIEWS)},
     "model": {"choices": sorted(_MODELS)},
@@ -79,7 +81,9 @@ _OPTIONS = {
     "--interval": {"help": "keep running and trigger this often, e.g. '60 seconds'; default: catch up and stop"},
     "--follow": {"action": "store_true", "help": "keep running; default: catch up and stop"},
     "--rows-per-file": {"type": int, "default": ROWS_PER_FILE},
-    "--start-position": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new consumer begins"},
+    "--start-position": _START_POSITION,
+    "--bars-start": _START_POSITION,
+    "--ticks-start": _START_POSITION,
     "--batch-limit": {"type": int, "default": BATCH_MESSAGES, "help": "most messages that one batch consumes"},
     "--option": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector"},
 }
@@ -94,10 +98,13 @@ _COMMANDS = {
     "run-daily": ["--data", "--root", "--day", "--run-time", *_TOPIC],
     "backfill": ["--data", "--root", "--start", "--end", "--run-time"],
     "catch-up": ["--root"],
+    "load-warehouse": ["--root"],
+    "replay-bars": ["--root", "--interval"],
     "publish-prices": ["--data", "--root", *_TOPIC, "--interval"],
     "publish-quotes": ["--data", "--root", *_TOPIC, "--interval"],
     "land-ticks": ["--root", *_TOPIC, *_CONSUMER],
     "run-tick-feeds": ["--data", "--root", *_TOPIC, "--follow"],
+    "run-consumers": ["--root", "--kafka", "--option", "--bars-start", "--ticks-start", "--batch-limit"],
     "compact-ticks": ["--root"],
     "refile-bars": ["--root", "--target"],
     "validate-bars": ["--data", "--root"],
@@ -145,6 +152,14 @@ class Commands:
         """Process every ingestion day that has no finished run."""
         daily.catch_up(self._lake)
 
+    def load_warehouse(self) -> None:
+        """Load the finished runs that are not loaded yet into the table of daily metrics."""
+        warehouse.load_warehouse(self._lake)
+
+    def replay_bars(self) -> None:
+        """Land the rejected bar messages that can be mended."""
+        replay.replay_rejected_bars(self._lake, self.args.interval).awaitTermination()
+
     def publish_prices(self) -> None:
         """Publish observed prices as ticks with their changes."""
         prices, progress = self._ordered_prices, self._lake.progress("publish_prices")
@@ -166,6 +181,12 @@ class Commands:
         sources = self._ordered_prices, self._stream("quote_payloads")
         feeds.run_tick_feeds(*sources, self._watchlist, self._topic("ticks"), self._lake, self.args.follow)
 
+    def run_consumers(self) -> None:
+        """Land the backlog of both topics and add the runs to the ledger."""
+        for name, position in [("bars", self.args.bars_start), ("ticks", self.args.ticks_start)]:
+            topic = self._topic(name, starting_offsets=position, batch_limit=self.args.batch_limit)
+            consumers.run_consumer(name, topic, self._lake, position, self.args.batch_limit)
+
     def compact_ticks(self) -> None:
         """Rewrite the raw tick zone as one typed table without replayed ticks."""
         repair.compact_ticks(self._lake)
@@ -241,7 +262,7 @@ class Commands:
         return stream_table(self.spark, self.args.data, table)
 
     def _topic(self, default: str, **kafka_reading: object) -> Topic:
-        name, options = self.args.topic or default, dict(self.args.option)
+        name, options = getattr(self.args, "topic", None) or default, dict(self.args.option)
         if self.args.kafka:
             receipts = self._lake.progress(f"sent_to_{name}")
             return KafkaTopic(self.spark, self.args.kafka, name, receipts, options=options, **kafka_reading)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.functions.json_text import json_value, with_json_object
-from pricelake.functions.times import TEXT_FORMATS
+from pricelake.functions.times import TEXT_FORMATS, parse_time, utc_date
 from pricelake.schemas import ANY_TICK, DATE, STAMPED_BAR, TEXT, record
 
 # The fields without which a bar cannot be landed, and the reason given if one is missing.
@@ -50,6 +50,25 @@ def decode_bars(messages: DataFrame, layout: StructType = STAMPED_BAR) -> DataFr
     return decode_messages(messages, layout).withColumn("reason", F.coalesce("reason", *missing))
 
 
+def mend_bars(messages: DataFrame) -> DataFrame:
+    """For each rejected bar message: its `seq`, whether it is `recovered`, and the fields of its bar if it is.
+
+    A value that is no UTF-8 is read as Latin-1, and an array around a single object is removed. An unusable symbol
+    is taken from the key, and an unusable batch date from the batch id. Nothing is trimmed or completed.
+    """
+    text = F.coalesce(_utf8_text("value"), F.decode("value", "ISO-8859-1"))
+    unwrapped = F.regexp_replace(text, r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1").cast("binary")
+    decoded = decode_messages(messages.select("seq", "key", unwrapped.alias("value")), STAMPED_BAR)
+    stamp = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
+    stamp_time = parse_time(F.regexp_replace(F.regexp_extract("batch_id", stamp, 0), stamp, "$1-$2-$3 $4:$5:$6"))
+    mended = decoded.withColumns(
+        {"symbol": F.coalesce("symbol", "message_key"), "batch_date": F.coalesce("batch_date", utc_date(stamp_time))}
+    )
+    recovered = F.col("reason").isNull() & F.col("symbol").isNotNull() & F.col("batch_date").isNotNull()
+    fields = (F.when(recovered, F.col(name)).alias(name) for name in STAMPED_BAR.names)
+    return mended.select("seq", recovered.alias("recovered"), *fields)
+
+
 def decode_ticks(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Decode the tick messages of both feeds into one layout."""
     return merge_volumes(decode_messages(messages, ANY_TICK, keep_empty))

@@ -1,19 +1,32 @@
 """The flows that carry bars and ticks from the vendor into the lake."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.jobs import consumers, warehouse
 from pricelake.jobs import daily as jobs
 from pricelake.operators.messages import decode_messages
-from pricelake.plans.inputs import HISTORY_YEAR, INGESTION_DAY, RUN_TIME, TRADING_DAY, new_lake, restored_lake
+from pricelake.plans.inputs import (
+    CONSUMER_RUNS,
+    HISTORY_YEAR,
+    INGESTION_DAY,
+    RUN_TIME,
+    TRADING_DAY,
+    new_lake,
+    restored_lake,
+)
 from pricelake.schemas import STAMPED_BAR, TICK, VENDOR_TICK
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.processed_zone import read_processed
 from pricelake.sources.raw_zone import read_landed_bars, read_landed_ticks
 from pricelake.sources.tables import read_table, read_tables, replay_table, stream_table
 from pricelake.sources.topics import FileTopic
-from pricelake.streaming import feeds, landing
+from pricelake.streaming import feeds, landing, replay
+
+log = logging.getLogger(__name__)
 
 
 def publish_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +115,34 @@ def backfill_history_year(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     jobs.backfill(*read_tables(spark, data_dir, "vendor_history", "watchlist"), lake, RUN_TIME, *HISTORY_YEAR)
     return read_processed(lake).select(*STAMPED_BAR.names, "daily_change")
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process and preview every ingestion day, load the runs into one table of daily metrics, and return it."""
+    lake = restored_lake(spark, data_dir, "raw_bar_files")
+    for processed in jobs.catch_up(lake):
+        for rows in jobs.preview_run(lake, processed.run_date):
+            log.info("First rows of %s:\n%s", processed.run_date, rows.toPandas().to_string())
+    warehouse.load_warehouse(lake)
+    return warehouse.read_warehouse(lake)
+
+
+def replay_rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the bar topic, replay its dead letters, and return each with the bar that was recovered from it."""
+    lake = new_lake(spark)
+    landing.land_bars(stream_table(spark, data_dir, "bar_messages"), lake, lake.progress("land_bars")).awaitTermination()
+    replay.replay_rejected_bars(lake).awaitTermination()
+    return replay.read_replayed_bars(lake)
+
+
+def run_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both consumers three times as their topics grow, bars from the latest position, and return the ledger."""
+    lake = new_lake(spark)
+    for name, table, position in [("bars", "bar_messages", "latest"), ("ticks", "tick_messages", "earliest")]:
+        messages, topic = read_table(spark, data_dir, table), FileTopic(lake.topic(name))
+        ends = messages.agg(*(F.max(F.when(F.col("arrived_at") < time, F.col("seq"))) for time in CONSUMER_RUNS)).first()
+        first_run = F.coalesce(*(F.when(F.col("seq") <= end, run) for run, end in enumerate(ends)), F.lit(len(ends)))
+        for run in range(len(ends) + 1):
+            Dataset(topic.location).append_once(messages.where(first_run == run), f"before-run-{run}")
+            consumers.run_consumer(name, topic, lake, position)
+    return consumers.consumer_runs(lake)

@@ -18,6 +18,8 @@ RUN_TIME = datetime(2026, 1, 6, 6, 30, tzinfo=UTC)
 INGESTION_DAY = date(2025, 12, 16)
 HISTORY_YEAR = (date(2025, 1, 1), date(2026, 1, 1))
 LAST_LOAD = datetime(2025, 12, 16, tzinfo=UTC)
+# The first two of three scheduled consumer runs see what had arrived by these times.
+CONSUMER_RUNS = (datetime(2025, 12, 31, tzinfo=UTC), datetime(2026, 1, 2, tzinfo=UTC))
 # Models that are tested on later bars learn only from those before this day.
 TEST_START = date(2025, 10, 1)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.jobs.training import train_and_test
-from pricelake.models import anomalies, garch, market_factor, next_day, regimes, segments
-from pricelake.plans.inputs import TEST_START, daily_bars, new_lake
+from pricelake.models import anomalies, garch, market_factor, next_day, portfolio, regimes, segments
+from pricelake.plans.inputs import TEST_START, daily_bars, new_lake, watched_bars
 
 
 def forecast_next_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +41,8 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol and day labelled calm or turbulent by a model learned from all symbols."""
     packed = regimes.return_histories(daily_bars(spark, data_dir))
     return regimes.label_regimes(packed, regimes.fit_regimes(packed))
+
+
+def minimum_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully invested, long-only portfolio of the watched symbols with the least daily variance."""
+    return portfolio.minimum_variance_portfolio(watched_bars(spark, data_dir))

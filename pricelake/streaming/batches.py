@@ -89,9 +89,9 @@ def report_batch(progress: Location, label: str, counts: dict[str, int]) -> None
         log.info("%s: %s", progress.path, numbered)
 
 
-def batch_reports(progress: Location) -> list[dict[str, int]]:
-    """The counts of every finished micro-batch or round of a stream, in order."""
-    return [report.read_record() for report in progress.glob("reports/*.json")]
+def batch_reports(progress: Location, skip: int = 0) -> list[dict[str, int]]:
+    """The counts of every finished micro-batch or round of a stream, in order, but for the first `skip`."""
+    return [report.read_record() for report in progress.glob("reports/*.json")[skip:]]
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -29,12 +29,16 @@ def take_start_position(messages: DataFrame, progress: Location, position: Start
 
     Stored progress overrides the position, even if the consumer has had nothing to do so far.
     """
+
+    def skip(batch: DataFrame, label: str) -> dict[str, int]:
+        return batch.selectExpr("count(*) AS skipped", "max(seq) AS end_seq").first().asDict()
+
     chosen, reached = progress / "start.json", progress / "started.json"
     if not progress.exists():
         chosen.write_record({"position": position})
     if chosen.exists() and not reached.exists():
         if chosen.read_record()["position"] == "latest":
-            start_batches(messages, lambda batch, _: {"skipped": batch.count()}, progress, None).awaitTermination()
+            start_batches(messages, skip, progress, None).awaitTermination()
         reached.write_record({})
 
 
@@ -103,11 +107,16 @@ def _land(
     interval: str | None,
     batch_limit: int,
 ) -> StreamingQuery:
-    def flush(batch: DataFrame, label: str) -> dict[str, int]:
+    rounds = Rounds(progress, batch_limit)
+
+    def flush(end_seq: int | None, batch: DataFrame, label: str) -> dict[str, int]:
         with cached(without_accepted_bytes(decode(batch))) as decoded:
             accepted, malformed = split_malformed(decoded)
             written, rejected = append(accepted, label), set_aside(malformed, rejects, label)
-        return {"consumed": written + rejected, "written": written, "rejected": rejected}
+        return {"consumed": written + rejected, "written": written, "rejected": rejected, "end_seq": end_seq}
 
-    rounds = Rounds(progress, batch_limit)
-    return start_batches(messages, lambda batch, label: rounds.run(batch, batch.count(), label, flush), progress, interval)
+    def consume(batch: DataFrame, label: str) -> dict[str, int] | None:
+        count, end_seq = batch.agg(F.count("*"), F.max("seq")).first()
+        return rounds.run(batch, count, label, partial(flush, end_seq))
+
+    return start_batches(messages, consume, progress, interval)

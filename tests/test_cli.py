@@ -3,13 +3,15 @@
 import pytest
 
 from pricelake.cli import main
+from pricelake.jobs.consumers import consumer_runs
+from pricelake.jobs.warehouse import read_warehouse
 from pricelake.plans.catalog import named_queries, sql_statements
 from pricelake.sources.lake import Lake
 from pricelake.sources.processed_zone import finished_runs, read_processed
 from pricelake.sources.raw_zone import read_landed_ticks
 from pricelake.sources.topics import FileTopic
 from pricelake.streaming.batches import batch_reports
-from tests.support import assert_same_table, duck, frame
+from tests.support import assert_rows, assert_same_table, duck, frame
 
 
 def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path, capsys):
@@ -30,6 +32,11 @@ def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path
     assert finished_runs(repaired) == finished_runs(lake)
     assert len(finished_runs(lake)) == 3
 
+    for command in ("replay-bars", "run-consumers", "load-warehouse"):
+        main([command, *root])
+    assert_rows(consumer_runs(lake).select("topic", "written"), [("bars", expected.num_rows), ("ticks", 0)])
+    assert_same_table(read_warehouse(lake).select("symbol", "date"), read_processed(lake).select("symbol", "date").distinct())
+
 
 def test_the_tick_stages_share_their_progress_with_the_whole_flow(spark, lake, tiny_data):
     root, data = ["--root", lake.root], ["--data", tiny_data]

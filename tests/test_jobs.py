@@ -9,18 +9,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricelake.jobs import audit, daily, repair
+from pricelake.jobs import audit, consumers, daily, repair, warehouse
 from pricelake.jobs.revisions import merge_fetches, version_table
+from pricelake.operators.daily import daily_metrics
 from pricelake.operators.raw_files import sound_lines
 from pricelake.plans.catalog import named_queries, sql_statements
 from pricelake.plans.ingest.queries import publish_daily_bars
 from pricelake.plans.inputs import RUN_TIME, restored_lake
 from pricelake.schemas import STAMPED_BAR
 from pricelake.session import scoped_settings
-from pricelake.sources.processed_zone import finished_runs, read_processed
+from pricelake.sources.datasets import Dataset
+from pricelake.sources.processed_zone import finished_runs, read_processed, write_processed
 from pricelake.sources.raw_zone import read_landed_bars, read_raw_bars
 from pricelake.sources.tables import read_table
 from pricelake.sources.topics import FileTopic
+from pricelake.streaming.replay import read_replayed_bars, replay_rejected_bars
 from tests.support import assert_rows, assert_same_table, at, day, duck, frame, rows_of, write_tables
 
 RUN_DATE = RUN_TIME.date()
@@ -189,3 +192,56 @@ def test_merging_fetches_in_any_order_equals_a_rebuild(spark, lake, tmp_path, sm
         merge_fetches(vendor.where(f"row_id div 1000 = {load}"), lake, f"load-{load}")
     rebuilt = duck(data_dir).sql(sql_statements()["bar_revision_history"]).to_arrow_table()
     assert_same_table(version_table(lake).read(), rebuilt)
+
+
+@pytest.mark.parametrize("failing_step", ["_commits", "counts.json"])
+def test_an_older_run_never_replaces_a_newer_in_the_warehouse(spark, lake, break_storage, failing_step):
+    def process(run, *symbols):
+        bars = frame(spark, STAMPED_BAR, ({"symbol": symbol, "date": day(0), "volume": run} for symbol in symbols))
+        write_processed(daily_metrics(bars), lake, day(run))
+
+    process(5, "A", "A", "B", None)
+    assert warehouse.load_warehouse(lake) == [warehouse.Load([day(5)], inserted=2, updated=0, set_aside=1)]
+    process(3, "A", "C")
+    break_storage(failing_step)
+    with pytest.raises(OSError, match="storage failed"):
+        warehouse.load_warehouse(lake)
+    assert warehouse.read_warehouse(lake).count() == (2 if failing_step == "_commits" else 3)
+
+    process(7, "B")
+    assert warehouse.load_warehouse(lake) == [warehouse.Load([day(3)], 1, 0, 0), warehouse.Load([day(7)], 0, 1, 0)]
+    assert warehouse.load_warehouse(lake) == []
+    loaded = warehouse.read_warehouse(lake).select("symbol", "run_date", "runs", "daily_volume")
+    assert_rows(loaded, [("A", day(5), 2, 10), ("B", day(7), 2, 7), ("C", day(3), 1, 3)])
+
+
+def test_dead_letters_are_mended_from_their_own_content_and_land_once(spark, lake, break_storage):
+    # Broken messages, made up for the test, with their keys and the symbol that can be recovered.
+    letters = [
+        (None, b'{"symbol": "\xc9", "batch_date": "2025-01-01"}', "\xc9"),
+        (None, b' [ {"symbol": "A", "batch_date": "2025-01-01"} ]\n', "A"),
+        (b" k ", b'[{"symbol": 5, "batch_id": "20250101235959", "note": "\xff"}]', " k "),
+        (b"\xff", b'{"batch_date": "2025-01-01"}', None),
+        (b"", b'{"batch_date": "2025-01-01"}', None),
+        (b"A", b'[{"batch_date": "2025-01-01"}, {}]', None),
+        (b"A", b'[[{"batch_date": "2025-01-01"}]]', None),
+        (b"A", b'{"batch_id": "20250101240000"}', None),
+        (b"A", b'{"batch_id": "2025-01-01 10:00:00"}', None),
+        (b"A", b'{"batch_date": "2025-01-01"', None),
+        (b"A", None, None),
+    ]
+    topic = FileTopic(lake.topic("bars"))
+    messages = frame(spark, "bar_messages", ((seq, key, value) for seq, (key, value, _) in enumerate(letters)))
+    Dataset(topic.location).append_once(messages, "sent")
+    consumers.run_consumer("bars", topic, lake, batch_limit=8)
+    assert_rows(consumers.consumer_runs(lake), [("bars", 1, 0, 11, 0, 11, 10, 8, 8)])
+
+    break_storage("replayed_bars")
+    with pytest.raises(StreamingQueryException, match="storage failed"):
+        replay_rejected_bars(lake).awaitTermination()
+    for _ in range(2):
+        replay_rejected_bars(lake).awaitTermination()
+    outcomes = [(seq, symbol is not None, symbol) for seq, (_, _, symbol) in enumerate(letters)]
+    assert_rows(read_replayed_bars(lake).select("seq", "recovered", "symbol"), outcomes)
+    assert_rows(read_landed_bars(lake).select("symbol", "batch_date"), [(letter[2], day(0)) for letter in letters[:3]])
+    assert spark.read.parquet(lake.rejected("bar_messages").path).count() == len(letters)

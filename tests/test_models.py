@@ -10,6 +10,7 @@ from pricelake.models import ConvergenceWarning, next_day, regimes, segments
 from pricelake.models.anomalies import anomalous_bars
 from pricelake.models.garch import garch_volatility
 from pricelake.models.market_factor import market_factor_loadings
+from pricelake.models.portfolio import minimum_variance_portfolio
 from pricelake.plans.inputs import TEST_START
 from pricelake.sources.lake import Lake
 from tests.support import assert_rows, assert_same_table, bars_of, day, rows_of, symbol_histories
@@ -181,8 +182,24 @@ def test_every_bar_gets_a_regime(market):
     assert sizes["turbulent"] > 1.5 * sizes["calm"]
 
 
+def test_no_shift_of_weight_lowers_the_portfolios_variance(market):
+    returns = pd.DataFrame({name: own for name, own in returns_by_symbol(market).items() if (own != 0).sum() >= 60})
+    scaled = ((returns - returns.mean()) / np.sqrt(returns.count() - 1)).fillna(0)
+    covariance = (scaled.T @ scaled + np.diag(returns.var())) / 2
+    result = minimum_variance_portfolio(market).toPandas().set_index("symbol").loc[returns.columns]
+
+    assert len(result) == len(returns.columns) and result.weight.min() >= 0
+    assert result.observations.tolist() == returns.count().tolist()
+    assert result.volatility.tolist() == pytest.approx(returns.std().tolist())
+    variance = result.weight @ covariance @ result.weight
+    assert [result.weight.sum(), *result.portfolio_variance.unique()] == pytest.approx([1, variance])
+    assert (covariance @ result.weight).min() >= variance * 0.9995
+
+
 def test_a_fit_that_runs_out_of_passes_says_so(market):
     with pytest.warns(ConvergenceWarning, match="regime model"):
         regimes.fit_regimes(regimes.return_histories(market), max_passes=1)
     with pytest.warns(ConvergenceWarning, match="segments"):
         segments.segment_symbols(segments.symbol_features(market), max_passes=1)
+    with pytest.warns(ConvergenceWarning, match="portfolio"):
+        minimum_variance_portfolio(market, max_passes=1)
