@@ -1,34 +1,24 @@
-"""An exact Jaccard self-join on word shingles by adaptive multi-match prefixes (Wang, Li and Feng, SIGMOD 2012).
+"""An exact Jaccard self-join of documents on their word shingles, which are compared by 64-bit hashes.
 
-With shingles ordered from rare to frequent, two sets that overlap in `a` shingles share at least `m` of their
-first `size - a + m`. Each set chooses its own `m` by the estimated cost of its candidates, and a pair is verified
-only if its prefixes match that often.
-
-Documents with the same set are joined as one, and a screen first sets aside those that share too little with the
-corpus. Shingles are compared by 64-bit hashes.
+Documents with the same set are joined as one. `overlap_screen` sets aside the sets that share too little with the
+corpus to have a partner, and `prefix_index` finds the links among the others.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.frames import join_group_values, with_opaque
+from pricelake.functions.frames import join_group_values
 from pricelake.llm.corpus import document_id, document_text, key_table, settled, whole_row
 from pricelake.llm.overlap_screen import possible_partners
+from pricelake.llm.prefix_index import PrefixIndex
 from pricelake.llm.shingles import shingle_sets
-from pricelake.llm.words import lists_of, offsets_of, text_chunks
-from pricelake.operators.components import component_roots
+from pricelake.llm.words import lists_of, text_chunks
 
 _ROW_KEY = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
-_MAX_MATCHES = 16
-# What verifying costs per shingle of a candidate, in units of one match between two prefixes.
-_VERIFY_COST = 0.1
 
 
 class JaccardJoin:
@@ -42,10 +32,17 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, threshold: float = 0.75, width: int = 5):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1")
-        self._threshold, self._width = Fraction(threshold).limit_denominator(10**6), width
+        exact_threshold = Fraction(threshold).limit_denominator(10**6)
         self._docs = docs.select(whole_row(), document_text(), _row_key())
-        self._members = settled(self._shingled(self._docs, with_shingles=False))
-        self._sets = settled(self._ordered_sets(settled(self._screened_sets())))
+        self._members = settled(_digested(self._docs, width))
+        by_set = self._members.where("n_shingles > 0").groupBy("digest", "set_key", "n_shingles")
+        self._sets = settled(by_set.agg(F.min("row_key").alias("first")))
+
+        passed = possible_partners(self._docs, self._sets, width, exact_threshold)
+        chosen = self._docs.join(key_table(passed.selectExpr("first AS row_key")), "row_key", "left_semi")
+        nodes = settled(_shingled(chosen.select("row_key", "text").distinct(), width))
+        self._nodes = settled(nodes.select("node", "first"))
+        self._index = PrefixIndex.build(nodes, exact_threshold)
 
     def components(self) -> DataFrame:
         """One row per document: `doc_id`, `n_shingles`, and `component_id`, the least id reachable by links."""
@@ -54,7 +51,7 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """One document of every component, that with the least id, with all its columns."""
-        led = settled(self._with_leaders().where("leader IS NOT NULL").groupBy("row_key", "leader").count())
+        led = self._with_leaders().where("leader IS NOT NULL").groupBy("row_key", "leader").count()
         with_company = led.where("row_key != leader OR count > 1")
         roles = with_company.selectExpr("stack(2, row_key, row_key = leader, leader, true) AS (row_key, stays)")
         judged = self._docs.join(key_table(roles.distinct()), "row_key", "left")
@@ -67,131 +64,24 @@ class JaccardJoin:
 
         A group of near copies has quadratically many links; `components` does not list them.
         """
-        postings = self._postings(self._sets)
-        pairs = self._verified(self._candidates(_paired(postings, postings).where("one.node < other.node")))
-        return pairs.select(
-            F.least("one_id", "other_id").alias("doc_id"), F.greatest("one_id", "other_id").alias("other_id"), "similarity"
-        )
+        pairs = self._index.pairs()
+        for side in ("one", "other"):
+            pairs = pairs.join(self._nodes.toDF(side, f"{side}_key").hint("merge"), side)
+        ends = "least(one_key, other_key).doc_id AS doc_id", "greatest(one_key, other_key).doc_id AS other_id"
+        return pairs.selectExpr(*ends, "similarity")
 
     def membership(self) -> DataFrame:
         """One row per document: `doc_id`, and the `representative_id` that stands for its set in `links`."""
-        represented = join_group_values(self._members, self._distinct_sets().select("digest", "first"), ["digest"])
+        represented = join_group_values(self._members, self._sets.select("digest", "first"), ["digest"])
         return represented.selectExpr("row_key.doc_id", "coalesce(first.doc_id, row_key.doc_id) AS representative_id")
 
-    def _shingled(self, docs: DataFrame, with_shingles: bool) -> DataFrame:
-        width = self._width
-
-        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                sets = shingle_sets(chunk["text"], width)
-                columns = {"digest": sets.digests, "set_key": sets.keys(), "n_shingles": sets.sizes}
-                shingles = {"shingles": lists_of(sets.shingles, sets.sizes)} if with_shingles else {}
-                yield pa.record_batch({"row_key": chunk["row_key"], **columns, **shingles})
-
-        schema = f"row_key {_ROW_KEY}, digest binary, set_key long, n_shingles long"
-        return docs.select("row_key", "text").mapInArrow(shingle, schema + ", shingles array<long>" * with_shingles)
-
-    def _distinct_sets(self) -> DataFrame:
-        """Each set that is not empty, with the key of its `first` document."""
-        with_words = self._members.where("n_shingles > 0")
-        return with_words.groupBy("digest", "set_key", "n_shingles").agg(F.min("row_key").alias("first"))
-
-    def _screened_sets(self) -> DataFrame:
-        """The sets that pass the screen, each with its shingles and a `node` number."""
-        passed = possible_partners(self._docs, self._distinct_sets(), self._width, self._threshold)
-        chosen = self._docs.join(key_table(passed.select(F.col("first").alias("row_key"))), "row_key", "left_semi")
-        sets = self._shingled(chosen.select("row_key", "text").distinct(), with_shingles=True)
-        return sets.withColumn("node", F.monotonically_increasing_id())
-
-    def _ordered_sets(self, sets: DataFrame) -> DataFrame:
-        """Per set: the `shared` shingles, which some other set has too, rarest first, and its `matches`.
-
-        The others would come before them in the order and can match nothing, so their number is all that matters.
-        """
-        threshold = self._threshold
-
-        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_order_and_adapt(batch, threshold) for batch in batches)
-
-        tokens = sets.select("node", F.explode("shingles").alias("token"))
-        frequencies = tokens.groupBy("token").count().where("count > 1")
-        shared = join_group_values(tokens, frequencies.hint("merge"), ["token"], "inner").repartition("node")
-        gathered = shared.groupBy("node").agg(F.collect_list(F.struct("token", "count")).alias("counted"))
-        named = gathered.join(sets.select("node", "row_key", "n_shingles").hint("shuffle_hash"), "node")
-        enough = named.where(self._can_reach(F.size("counted"), F.col("n_shingles"), F.size("counted")))
-        schema = f"node long, row_key {_ROW_KEY}, n_shingles long, shared array<long>, matches long, typicality double"
-        return enough.mapInArrow(order, schema)
-
-    def _postings(self, sets: DataFrame, *extra: str) -> DataFrame:
-        """One row per shared `token` of each prefix, with what the filters need of its set as `one`."""
-        top, bottom = self._threshold.as_integer_ratio()
-        length = F.expr(f"size(shared) - (n_shingles * {top} + {bottom - 1}) div {bottom} + matches").cast("int")
-        prefixes = sets.select(
-            "*", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", 1, length)).alias("place", "token")
-        )
-        from_here = (F.col("n_shared") - F.col("place")).alias("from_here")
-        return prefixes.select("token", F.struct("node", "n_shingles", "n_shared", "matches", from_here, *extra).alias("one"))
-
-    def _can_reach(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether an overlap reaches the threshold for sets of these sizes, in exact arithmetic."""
-        top, bottom = self._threshold.as_integer_ratio()
-        return overlap.cast("long") * (top + bottom) >= (size + other_size) * top
-
-    def _candidates(self, matched: DataFrame) -> DataFrame:
-        """The pairs of nodes whose prefixes match often enough, and early enough for sets of their sizes."""
-        needed = F.least("one.matches", "other.matches")
-        most = F.least(F.least("one.from_here", "other.from_here") + needed - 1, "one.n_shared", "other.n_shared")
-        in_time = matched.where(self._can_reach(most, F.col("one.n_shingles"), F.col("other.n_shingles")))
-        # Which of two sets probes can differ from token to token, so the matches of both directions add up.
-        ends = F.least("one.node", "other.node"), F.greatest("one.node", "other.node")
-        pair = F.struct(F.col("one.node").alias("one"), F.col("other.node").alias("other"))
-        counted = in_time.groupBy(*ends, needed.alias("needed")).agg(F.count("*").alias("hits"), F.max(pair).alias("pair"))
-        return counted.where("hits >= needed").select("pair.*")
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        for side in ("one", "other"):
-            columns = f"node AS {side}", f"row_key.doc_id AS {side}_id", f"n_shingles AS {side}_size"
-            pairs = pairs.join(self._sets.selectExpr(*columns, f"shared AS {side}_shared").hint("merge"), side)
-        measured = with_opaque(pairs, "overlap", F.size(F.array_intersect("one_shared", "other_shared")))
-        linked = measured.where(self._can_reach(F.col("overlap"), F.col("one_size"), F.col("other_size")))
-        similarity = F.expr("overlap / (one_size + other_size - overlap)").alias("similarity")
-        return linked.select("one", "other", "one_id", "other_id", similarity)
-
-    def _roots(self) -> DataFrame:
-        """The components of the nodes, found without listing the pairs inside a group of near copies.
-
-        First each set is tried against the most typical set on each of its prefix tokens, which joins most of a
-        group in linear work. Then every remaining pair across two components is tried, so no link that matters is lost.
-        """
-        postings = self._postings(self._sets, "typicality")
-        anchors = postings.groupBy("token").agg(F.max_by("one", F.struct("one.typicality", "one.node")).alias("other"))
-        to_anchor = join_group_values(postings, anchors.hint("merge"), ["token"]).where("one.node != other.node")
-        tried = settled(self._candidates(to_anchor))
-        roots = component_roots(settled(self._verified(tried).select("one", "other")))
-
-        labelled = self._sets.join(key_table(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        candidates = self._candidates(self._across_components(self._postings(labelled, "root")))
-        untried = candidates.join(tried.union(tried.select("other", "one")), ["one", "other"], "left_anti")
-        return component_roots(roots.union(self._verified(settled(untried)).select("one", "other")))
-
-    def _across_components(self, postings: DataFrame) -> DataFrame:
-        """The matches between different components, each once. A token's largest component never probes."""
-        parts = postings.groupBy("token", "one.root").agg(F.count("*").alias("sets"), F.min("one.n_shingles").alias("least"))
-        tokens = parts.groupBy("token").agg(
-            F.max_by("root", F.struct("sets", "root")).alias("major"), F.min("least").alias("least"), F.count("*").alias("parts")
-        )
-        contested = join_group_values(postings, tokens.where("parts > 1").hint("merge"), ["token"], "inner")
-        most = F.least(F.col("one.from_here") + F.col("one.matches") - 1, "one.n_shared")
-        hopeful = settled(contested.where(self._can_reach(most, F.col("one.n_shingles"), F.col("least"))))
-        return _paired(hopeful.where("one.root != major"), hopeful).where("other.root = major OR one.root < other.root")
-
     def _with_leaders(self) -> DataFrame:
         """The members, each with the key of its component's first document as `leader`; null for an empty set."""
-        nodes = self._sets.select("node", F.col("row_key").alias("first")).join(self._roots(), "node", "left")
-        nodes = nodes.select("first", F.coalesce("root", "node").alias("root"))
+        rooted = self._nodes.join(self._index.roots(), "node", "left")
+        nodes = rooted.select("first", F.coalesce("root", "node").alias("root"))
         linked = join_group_values(nodes, nodes.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
-        sets = self._distinct_sets().join(linked, "first", "left")
-        return join_group_values(self._members, sets.select("digest", F.coalesce("leader", "first").alias("leader")), ["digest"])
+        leaders = self._sets.join(linked, "first", "left").selectExpr("digest", "coalesce(leader, first) AS leader")
+        return join_group_values(self._members, leaders, ["digest"])
 
 
 def _row_key() -> Column:
@@ -200,30 +90,26 @@ def _row_key() -> Column:
     return F.struct(*parts).cast(_ROW_KEY).alias("row_key")
 
 
-def _paired(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    return probes.join(postings.select("token", F.col("one").alias("other")).hint("merge"), "token")
+def _digested(docs: DataFrame, width: int) -> DataFrame:
+    """Each document's set by its `digest`, the 64 bits of it that are its `set_key`, and its size."""
 
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sets = shingle_sets(chunk["text"], width)
+            columns = {"digest": sets.digests, "set_key": sets.keys(), "n_shingles": sets.sizes}
+            yield pa.record_batch({"row_key": chunk["row_key"], **columns})
 
-def _order_and_adapt(batch: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
-    tokens, frequencies = (field.to_numpy() for field in batch["counted"].flatten().flatten())
-    lengths = batch["counted"].value_lengths().to_numpy()
-    shared, matches, typicality = np.empty_like(tokens), [], []
-    for (first, end), size in zip(pairwise(offsets_of(lengths).tolist()), batch["n_shingles"].to_pylist()):
-        order = first + np.lexsort((tokens[first:end], frequencies[first:end]))
-        shared[first:end] = tokens[order]
-        matches.append(cheapest_matches(frequencies[order], size, threshold))
-        typicality.append(np.log(frequencies[order]).sum() / size)
-    added = {"shared": lists_of(shared, lengths), "matches": matches, "typicality": typicality}
-    return pa.record_batch({name: batch[name] for name in ("node", "row_key", "n_shingles")} | added)
+    schema = f"row_key {_ROW_KEY}, digest binary, set_key long, n_shingles long"
+    return docs.select("row_key", "text").mapInArrow(digest, schema)
 
 
-def cheapest_matches(frequencies: np.ndarray, size: int, threshold: Fraction) -> int:
-    """How many prefix matches a set should require, given the ascending frequencies of its shared shingles.
+def _shingled(docs: DataFrame, width: int) -> DataFrame:
+    """The sets themselves as `tokens`, each with the key of its `first` document and a `node` number."""
 
-    Each further match lengthens the prefix by one shingle and adds that shingle's other holders to the hits to be
-    counted, but `hits` can make at most `hits / matches` candidates. The estimate is for partners of the same size.
-    """
-    overlap = math.ceil(2 * threshold / (1 + threshold) * size)
-    matches = np.arange(1, min(_MAX_MATCHES, math.ceil(threshold * size)) + 1)
-    hits = offsets_of(frequencies - 1)[np.maximum(len(frequencies) - overlap + matches, 0)]
-    return int(matches[np.argmin(hits + hits / matches * size * _VERIFY_COST)])
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sets = shingle_sets(chunk["text"], width)
+            yield pa.record_batch({"first": chunk["row_key"], "tokens": lists_of(sets.shingles, sets.sizes)})
+
+    shingled = docs.mapInArrow(shingle, f"first {_ROW_KEY}, tokens array<long>")
+    return shingled.withColumn("node", F.monotonically_increasing_id())

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from pricelake.llm import words
-from pricelake.llm.jaccard_join import JaccardJoin, cheapest_matches
+from pricelake.llm.jaccard_join import JaccardJoin
+from pricelake.llm.prefix_index import PrefixIndex, cheapest_matches
 from pricelake.llm.queries import corpus_table, near_duplicate_components
 from tests.llm.support import CLASHING, ODD_ROWS, documents, nulls_last, prose, words_of
 from tests.support import assert_rows, rows_of
@@ -55,15 +56,18 @@ def families(seed):
     return [*ODD_ROWS, *zip(chance.sample(range(100, 2000), len(texts)), texts), (None, texts[60]), (7, texts[160])]
 
 
-@pytest.mark.parametrize(("threshold", "width", "chunk_bytes"), [(0.75, 5, 2**20), (0.5, 2, 1), (0.9, 1, 2000), (1, 3, 2000)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "chunk_bytes"), [(0.75, 5, 2**20), (0.5, 2, 1), (0.9, 1, 2000), (1, 3, 2000)]
+)
 def test_links_and_components_are_exact(spark, monkeypatch, threshold, width, chunk_bytes):
     monkeypatch.setattr(words, "_CHUNK_BYTES", chunk_bytes)
     rows = families(width)
     sets, links, groups = brute_force(rows, threshold, width)
     join = JaccardJoin(documents(spark, rows), threshold, width)
-    assert_rows(join.components(), [(row[0], len(own), least_id(rows, group)) for row, own, group in zip(rows, sets, groups)])
+    components = [(row[0], len(own), least_id(rows, group)) for row, own, group in zip(rows, sets, groups)]
+    assert_rows(join.components(), components)
 
-    equals = [[other for other in range(len(rows)) if other == row or own and sets[other] == own] for row, own in enumerate(sets)]
+    equals = ([other for other, its in enumerate(sets) if its == own] if own else [row] for row, own in enumerate(sets))
     stands_for = [least_id(rows, group) for group in equals]
     assert_rows(join.membership(), [(row[0], representative) for row, representative in zip(rows, stands_for)])
     between_sets = {
@@ -82,8 +86,13 @@ def test_one_document_of_each_component_survives(spark, either_join):
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verify, verified = JaccardJoin._verified, []
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+    verify, verified = PrefixIndex._verified, []
+
+    def counting(self, pairs):
+        verified.append(pairs.count())
+        return verify(self, pairs)
+
+    monkeypatch.setattr(PrefixIndex, "_verified", counting)
     original = prose("hot", 120).split()
     texts = (" ".join([*original[: n % 120], f"edit{n}", *original[n % 120 :]]) for n in range(3000))
     components = JaccardJoin(documents(spark, enumerate(texts))).components()
