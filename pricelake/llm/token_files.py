@@ -41,7 +41,7 @@ def write_token_files(
     """Encode every document, append `end_id`, and write the files into `folder`, which must be new or empty.
 
     A null or empty text is the end id alone. Rows with the same id follow each other in the order of their
-    texts, and null ids come last. A file ends at a document's end, soon after `ids_per_file`.
+    texts' hashes, and null ids come last. A file ends at a document's end, soon after `ids_per_file`.
     """
     location = new_folder(docs.sparkSession, folder)
     output, encoder = location.for_tasks(), broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
@@ -54,8 +54,8 @@ def write_token_files(
                 counts = _fill_file(stream, chain([first], chunks), encoder.value, ids_per_file)
             yield pa.record_batch({"file": [name], "documents": [len(counts)], "n_tokens": [counts.sum()]})
 
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = docs.select(document_id(), document_text()).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    ordered = docs.select(document_id(), document_text()).repartitionByRange(*order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(write, "file string, documents long, n_tokens long")
     manifest = files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
     manifest.write.parquet((location / "_manifest").path)

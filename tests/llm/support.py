@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,6 +72,11 @@ def token_ids(text: str | None, name: str = TOKENIZER) -> list[int]:
     return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+def spark_hash(text: str) -> int:
+    """What Spark's `xxhash64` gives for a text."""
+    return int.from_bytes(xxhash.xxh64_digest(text, seed=42), signed=True)
+
+
 def nulls_last(value: object) -> tuple:
     """A sort key."""
     return value is None, value

@@ -20,11 +20,15 @@ from pricelake.llm.token_counts import length_histogram, length_quantiles, trunc
 from pricelake.llm.token_files import TokenFile, read_token_files, write_token_files
 from pricelake.llm.tokenizer import WordEncoder, load_encoder, tokenizer_file
 from pricelake.session import scoped_settings
-from tests.llm.support import ODD_ROWS, documents, nulls_last, prose, token_ids
+from tests.llm.support import ODD_ROWS, documents, nulls_last, prose, spark_hash, token_ids
 from tests.support import assert_rows, rows_of
 
 ROWS = [*ODD_ROWS, *((1000 - number, prose(number, number % 40)) for number in range(200))]
-FRAGMENTS = [*"aJzÉßÿ×İΣ7.,;:!?)\"#$%&*'<|( \t\n\x0b\x1c\x85  ̌́漢", "'s", "'LL", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aJzÉßÿ×İΣ漢7.,;:!?)\"#$%&*'<|( \t\n\x0b\x1c\x85\xa0",
+    *"\N{EM SPACE}\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}",
+    *["'s", "'LL", "<|endoftext|>"],
+]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -93,7 +97,7 @@ def test_words_take_as_many_ids_as_fit():
 
 
 def stored_rows(rows, end_id):
-    ordered = sorted(rows, key=lambda row: (nulls_last(row[0]), row[1] or ""))
+    ordered = sorted(rows, key=lambda row: (nulls_last(row[0]), spark_hash(row[1] or "")))
     ids = [np.array([*token_ids(text), end_id], "<u4") for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own.tobytes()) for row, start, own in zip(ordered, starts, ids)]

@@ -3,19 +3,15 @@
 import re
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from pricelake.llm.winnowing import BASE, MODULUS, UNIT, fingerprint_documents, likeness, shared_marks, winnow
-from tests.llm.support import ODD_ROWS, assert_native, documents, prose
+from tests.llm.support import ODD_ROWS, assert_native, documents, prose, spark_hash
 from tests.support import assert_rows, rows_of
 
-SPARK_HASH_SEED = 42
-
 
 def brute_force(text, k, window):
-    digests = (xxhash.xxh64_digest(unit, SPARK_HASH_SEED) for unit in re.findall(UNIT, (text or "").lower(), re.ASCII))
-    units = [int.from_bytes(digest, signed=True) % MODULUS for digest in digests]
+    units = [spark_hash(unit) % MODULUS for unit in re.findall(UNIT, (text or "").lower(), re.ASCII)]
     if not units:
         return []
     grams, rolling = [], 0
@@ -50,7 +46,8 @@ def test_ten_shared_words_are_always_found_where_they_stand(spark):
 
 def test_likeness_runs_from_unrelated_to_equal(spark):
     first, second, third = (prose(seed, 2000) for seed in "abc")
-    pairs = [(1, first, first), (2, None, " "), (3, first, ""), (4, first, second), (5, f"{first} {second}", f"{first} {third}")]
+    pairs = [(1, first, first), (2, None, " "), (3, first, ""), (4, first, second)]
+    pairs.append((5, f"{first} {second}", f"{first} {third}"))
     result = documents(spark, pairs).select("doc_id", likeness(winnow(F.col("text")), winnow(F.col("source"))))
     assert_rows(result, [(1, 1.0), (2, 1.0), (3, 0.0), (4, 0.0), (5, 1 / 3)], tolerance=0.02)
 
