@@ -63,7 +63,8 @@ class LanguageModel:
         """
         tokens, distinct = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         partial = settled(self._scored_locally(docs).withColumn("serial", F.monotonically_increasing_id()))
-        rare = join_group_values(partial.select("serial", F.explode("rare").alias("token")), self.counts.hint("merge"), ["token"])
+        occurrences = partial.select("serial", F.explode("rare").alias("token"))
+        rare = join_group_values(occurrences, self.counts.hint("merge"), ["token"])
         looked_up = rare.groupBy("serial").agg(
             F.count("count").alias("rare_known"),
             F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_log_counts"),
@@ -121,12 +122,13 @@ def _trained(
             own.train(trigrams, own_squares, chance)
             seen += len(trigrams)
         if seen:
-            state = {"parameter": own.parameters, "square": own_squares}
-            yield pa.record_batch({"place": np.arange(len(squares)), "seen": np.full(len(squares), float(seen)), **state})
+            state = {"place": np.arange(len(squares)), "parameter": own.parameters, "square": own_squares}
+            yield pa.record_batch(state | {"seen": np.full(len(squares), float(seen))})
 
     copies = texts.mapInArrow(train, "place long, seen double, parameter float, square float")
     means = (F.expr(f"float(sum({name} * seen) / sum(seen)) AS {name}") for name in ("parameter", "square"))
     averaged = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(averaged):
         return network, squares
-    return LogBilinear(network.unigram, network.dimensions, averaged["parameter"].to_numpy()), averaged["square"].to_numpy()
+    merged = LogBilinear(network.unigram, network.dimensions, averaged["parameter"].to_numpy())
+    return merged, averaged["square"].to_numpy()

@@ -30,7 +30,8 @@ class LogBilinear:
         # The last group is filled up from the start of the pass.
         shuffled = np.resize(shuffled, (groups * _GROUP, 3))
         for first in range(0, len(shuffled), _BATCH):
-            gradient = self.gradient(shuffled[first : first + _BATCH], noise[first // _GROUP : (first + _BATCH) // _GROUP])
+            end = first + _BATCH
+            gradient = self.gradient(shuffled[first:end], noise[first // _GROUP : end // _GROUP])
             squares += gradient * gradient
             self.parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
 

@@ -120,6 +120,5 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    layout = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), *layout)

@@ -40,8 +40,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         for sample, its_scores in zip(samples, scores):
             its_scores[fold::_FOLDS] = margins_of(sample[fold::_FOLDS], weights)
     of_positives, of_unlabelled = (1 - np.searchsorted(np.sort(found), scores[0]) / len(found) for found in scores)
-    error = np.sqrt(of_positives * (1 - of_positives) / len(positives) + of_unlabelled * (1 - of_unlabelled) / len(unlabelled))
-    best = np.argmin((of_unlabelled + 3 * error + 3 / len(unlabelled)) / of_positives)
+    spread = of_positives * (1 - of_positives) / len(positives) + of_unlabelled * (1 - of_unlabelled) / len(unlabelled)
+    best = np.argmin((of_unlabelled + 3 * np.sqrt(spread) + 3 / len(unlabelled)) / of_positives)
     return float(np.clip(of_unlabelled[best] / of_positives[best], 1 / len(unlabelled), 1.0))
 
 

@@ -69,12 +69,14 @@ class Symbols:
         chosen = common.filter(pc.field("token") != END).slice(0, words - 1)
         own = pa.array([END, *chosen["token"].to_pylist()], pa.binary())
         ending = F.substring("token", -_ENDING_BYTES, _ENDING_BYTES).alias("ending")
+        # Two bytes allow 65,536 endings, however large the vocabulary.
         totals = counts.groupBy(ending).agg(F.sum("count"), F.count("*")).collect()
         pooled = {bytes(ending): np.array([tokens, distinct]) for ending, tokens, distinct in totals}
         ends = pooled.pop(END, [0])[0]
         for word, count in zip(*chosen.to_pydict().values()):
             pooled[word[-_ENDING_BYTES:]] -= (count, 1)
-        endings = sorted((key for key in pooled if pooled[key].any()), key=lambda key: (-pooled[key][0], key))[: classes - 1]
+        in_use = (key for key in pooled if pooled[key].any())
+        endings = sorted(in_use, key=lambda key: (-pooled[key][0], key))[: classes - 1]
         rest = sum((pooled[key] for key in pooled.keys() - endings), np.zeros(2))
         # Every class keeps the share of one unseen word.
         shared = [tokens + SMOOTHING * (distinct + 1) for tokens, distinct in [*map(pooled.get, endings), rest]]

@@ -101,7 +101,8 @@ def captured_pages(records: DataFrame) -> DataFrame:
         )
     )
     responses = measured.where("record_type = 'response'")
-    originals = responses.groupBy("original", "payload_bytes", "payload_digest").agg(F.min("page_id").alias("refers_to"))
+    by_record = responses.groupBy("original", "payload_bytes", "payload_digest")
+    originals = by_record.agg(F.min("page_id").alias("refers_to"))
     revisits = measured.where("record_type = 'revisit'").select("page_id", "record_type", "original")
     resolved = join_group_values(revisits, originals.hint("merge"), ["original"])
     return responses.unionByName(resolved, allowMissingColumns=True).drop("original")
@@ -173,4 +174,5 @@ def _parse_record(data: bytes) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         http_head, _, block = block.partition(b"\r\n\r\n")
         http_headers = http_head.decode("latin-1")
-    return {**{column: fields.get(name) for column, name in _FIELDS.items()}, "http_headers": http_headers, "payload": block}
+    named = {column: fields.get(name) for column, name in _FIELDS.items()}
+    return named | {"http_headers": http_headers, "payload": block}

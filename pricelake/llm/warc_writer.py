@@ -56,11 +56,13 @@ def write_packages(
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its payload as `text`, its `digest`, its `record_id`, and the `original` that it repeats."""
-    payloads = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS text")
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("text")
+    payloads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
     digested = payloads.withColumn("digest", F.sha2("text", 256))
     captures = digested.withColumn("record_id", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     first = F.min_by("record_id", F.struct(F.isnull("page_id"), "page_id", "record_id")).alias("original")
-    groups = captures.where(F.length("text") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("pages"))
+    large = captures.where(F.length("text") >= min_revisit_bytes)
+    groups = large.groupBy("digest").agg(first, F.count("*").alias("pages"))
     return captures.join(key_table(groups.where("pages > 1").drop("pages")), "digest", "left")
 
 

@@ -34,7 +34,8 @@ def zip_members(source: pa.NativeFile) -> Iterator[Member]:
     """The entries of the central directory. Raises `ValueError` if the file is not a whole ZIP file."""
     directory, place = source.read_at(*_directory_range(source)), 0
     while place < len(directory):
-        method, size, full_size, name_bytes, extra_bytes, comment_bytes, offset = _unpack(_CENTRAL_HEADER, directory, place)
+        header = _unpack(_CENTRAL_HEADER, directory, place)
+        method, size, full_size, name_bytes, extra_bytes, comment_bytes, offset = header
         name_start = place + _length(_CENTRAL_HEADER)
         extra_start = name_start + name_bytes
         _, size, offset = _widened([full_size, size, offset], directory[extra_start : extra_start + extra_bytes])
@@ -53,7 +54,8 @@ def member_blocks(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} is compressed by the unsupported method {member.method}")
     start = data_offset(source, member)
-    blocks = (source.read_at(min(_READ_BYTES, member.size - at), start + at) for at in range(0, member.size, _READ_BYTES))
+    end = start + member.size
+    blocks = (source.read_at(min(_READ_BYTES, end - place), place) for place in range(start, end, _READ_BYTES))
     return blocks if member.method == STORED else map(zlib.decompressobj(-zlib.MAX_WBITS).decompress, blocks)
 
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pricelake.llm.language_model import LanguageModel
 from pricelake.llm.log_bilinear import LogBilinear
@@ -31,7 +30,8 @@ def random_network(symbols, dimensions):
 def scores_after(network, first, second):
     """Every symbol's score in one context, less its log unigram probability."""
     inputs, positions, outputs, biases = network._parts(network.parameters)
-    return outputs @ (inputs[first] @ positions[: network.dimensions] + inputs[second] @ positions[network.dimensions :]) + biases
+    of_first, of_second = np.split(positions, 2)
+    return outputs @ (inputs[first] @ of_first + inputs[second] @ of_second) + biases
 
 
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
@@ -79,7 +79,8 @@ def test_scores_equal_those_worked_out_token_by_token(spark, common_limit):
         base -= len(tokens) * math.log10(counts.total() + 0.1 * (len(counts) + 1))
         return doc_id, len(tokens), sum(token in counts for token in tokens), counts.total(), base, score
 
-    scored, rows = model.score(documents(spark, TRAINING + UNSEEN)).toArrow(), [expected(*row) for row in TRAINING + UNSEEN]
+    scored = model.score(documents(spark, TRAINING + UNSEEN)).toArrow()
+    rows = [expected(*row) for row in TRAINING + UNSEEN]
     assert_rows(scored.drop_columns("score"), [row[:-1] for row in rows])
     assert_rows(scored, rows, tolerance=1e-5)
 
@@ -87,7 +88,8 @@ def test_scores_equal_those_worked_out_token_by_token(spark, common_limit):
 def test_word_order_is_learned(spark):
     sentence = "the quick brown fox jumps over a lazy dog"
     model = LanguageModel.fit(documents(spark, ((number, f"{sentence} " * 20) for number in range(1000))))
-    scores = dict(rows_of(model.score(documents(spark, [(1, sentence), (2, " ".join(sorted(sentence.split())))])).select("doc_id", "score")))
+    scored = model.score(documents(spark, [(1, sentence), (2, " ".join(sorted(sentence.split())))]))
+    scores = dict(rows_of(scored.select("doc_id", "score")))
     assert scores[1] > -3 and scores[2] < -15
 
 
@@ -100,5 +102,5 @@ def test_a_model_of_nothing_still_scores(spark):
 
 def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark, small_data):
     held_out = language_model_scores(spark, small_data).where("held_out")
-    gain, share = held_out.agg(F.expr("sum(score - base_score) / sum(n_tokens)"), F.expr("avg(int(score > base_score))")).first()
+    gain, share = held_out.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))").first()
     assert gain > 0.25 and share > 0.95

@@ -17,7 +17,7 @@ SOURCES = ["hot"] * 6 + ["B", "a", "", None, "Ａ", "\U0001f4c8"]
 CHANCE = random.Random(8)
 ROWS = [
     *((*row, CHANCE.choice(SOURCES)) for row in ODD_ROWS),
-    *((100 + number, "word " * CHANCE.choice([5, 5, CHANCE.randrange(300)]), CHANCE.choice(SOURCES)) for number in range(900)),
+    *((100 + n, "word " * CHANCE.choice([5, 5, CHANCE.randrange(300)]), CHANCE.choice(SOURCES)) for n in range(900)),
     *[(50, "one row again and again", "repeats")] * 200,
     (51, None, "wordless"),
 ]
@@ -39,7 +39,7 @@ def reshared(sizes, mixture):
 
 @pytest.mark.parametrize(
     "mixture",
-    [MIXTURE, Mixture([1], 0.05, seed=4), Mixture([3, 1], 5, 2), Mixture({"hot": 1, None: 2, "a": 0, "absent": 9}, 0.5)],
+    [MIXTURE, Mixture([1], 0.05, seed=4), Mixture([3, 1], 5, 2), Mixture({"hot": 1, None: 2, "a": 0, "gone": 9}, 0.5)],
 )
 def test_every_source_comes_within_a_document_of_its_target(spark, mixture):
     plan, sizes, by_source = rows_of(sampling_plan(documents(spark, ROWS), mixture)), Counter(), defaultdict(list)

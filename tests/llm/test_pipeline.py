@@ -19,7 +19,8 @@ NEAR_COPIES = [(700 + number, f"{text} ba", None) for number, (_, text, _) in en
 
 def write_corpus(spark, folder, rows, trusted):
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    labels = arrow_table(record(doc_id=INTEGER, quality=INTEGER), [(row[0], 1) for row in trusted] + [(None, 1), (1, None)])
+    marks = [(row[0], 1) for row in trusted] + [(None, 1), (1, None)]
+    labels = arrow_table(record(doc_id=INTEGER, quality=INTEGER), marks)
     pq.write_table(labels, folder / "labels.parquet")
     return str(folder)
 

@@ -21,7 +21,8 @@ def test_the_prior_and_the_boundary_are_found_without_negatives(prior):
     def sample(is_positive):
         return chance.normal(np.where(is_positive, 1.0, -1.0)[:, None], 1, (len(is_positive), 6))
 
-    positives, unlabelled, truth = sample(np.ones(3000, bool)), sample(chance.random(6000) < prior), chance.random(4000) < prior
+    positives, unlabelled = sample(np.ones(3000, bool)), sample(chance.random(6000) < prior)
+    truth = chance.random(4000) < prior
     estimate = estimate_prior(positives, unlabelled)
     assert estimate == pytest.approx(prior, abs=0.03)
     assert np.mean((margins_of(sample(truth), fit_non_negative(positives, unlabelled, estimate)) > 0) == truth) > 0.97
@@ -36,7 +37,8 @@ def test_the_risk_of_the_negatives_is_not_driven_below_zero():
 
 def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     texts = [text or "" for _, text in ODD_ROWS] + ["a a", "a a a a", "a b a", "b a b a"]
-    assert np.array_equal(text_features(pa.array(texts)), np.vstack([text_features(pa.array([text])) for text in texts]))
+    one_by_one = np.vstack([text_features(pa.array([text])) for text in texts])
+    assert np.array_equal(text_features(pa.array(texts)), one_by_one)
 
 
 def test_held_out_labels_are_predicted(spark, small_data):
@@ -49,7 +51,8 @@ def test_held_out_labels_are_predicted(spark, small_data):
 
 def test_held_out_labels_and_negative_ones_teach_nothing(spark, tiny_data, either_join):
     docs, labels = corpus_table(spark, tiny_data), corpus_table(spark, tiny_data, "labels")
-    flipped = labels.withColumn("quality", F.when(in_fold(2, 4), 1 - F.col("quality")).otherwise(F.nullifzero("quality")))
+    misleading = F.when(in_fold(2, 4), 1 - F.col("quality")).otherwise(F.nullifzero("quality"))
+    flipped = labels.withColumn("quality", misleading)
     other = quality_model(docs.select("doc_id", "text").repartition(3), flipped.union(flipped))
     assert np.array_equal(quality_model(docs, labels).weights, other.weights)
 
@@ -62,7 +65,8 @@ def test_odd_rows_get_a_score_and_junk_is_rejected(spark):
     scores = rows_of(model.score(docs))
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert {(1, 0.0), (2, 0.0), (3, 0.0), (None, 0.0)} <= set(scores)
-    assert_rows(model.accepted(docs, 0.7).where("doc_id BETWEEN 100 AND 999"), [(*row, None, *CLASHING) for row in good])
+    accepted = model.accepted(docs, 0.7).where("doc_id BETWEEN 100 AND 999")
+    assert_rows(accepted, [(*row, None, *CLASHING) for row in good])
 
 
 def test_without_examples_every_text_with_words_is_accepted(spark):

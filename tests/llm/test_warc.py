@@ -79,7 +79,7 @@ def zipped(members, comment=b""):
 @pytest.mark.parametrize("comment", [b"", b"PK\x05\x06" * 16_000], ids=["plain", "misleading comment"])
 def test_the_directory_locates_every_member(monkeypatch, zip64_from, comment):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    members = {"small": b"abc", "empty": b"", "päckchen/large": bytes(3_000_000), "deflated": prose("zip", 900), "last": b"z"}
+    members = {"small": b"abc", "empty": b"", "päck/large": bytes(3_000_000), "deflated": prose("zip", 900), "z": b"z"}
     data = zipped(members, comment)
     assert (b"PK\x06\x06" in data) == (zip64_from < 2**31)
     source = pa.BufferReader(data)
