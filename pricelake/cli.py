@@ -85,7 +85,7 @@ _OPTIONS = {
     "--bars-start": _START_POSITION,
     "--ticks-start": _START_POSITION,
     "--batch-limit": {"type": int, "default": BATCH_MESSAGES, "help": "most messages that one batch consumes"},
-    "--option": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector"},
+    "--option": {"type": _setting, "action": "append", "default": [], "help": "name=value for the topic's connector"},
 }
 
 _TOPIC = ["--topic", "--kafka", "--option"]

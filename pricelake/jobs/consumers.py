@@ -12,7 +12,9 @@ from pricelake.streaming.landing import StartPosition, land_bars, land_ticks, ta
 
 _CONSUMERS = {"bars": land_bars, "ticks": land_ticks}
 _COUNTS = record(skipped=INTEGER, consumed=INTEGER, written=INTEGER, rejected=INTEGER)
-_RUN = record(record(topic=TEXT, run=IntegerType()), _COUNTS, end_seq=INTEGER, largest_batch=INTEGER, batch_limit=INTEGER)
+_RUN = record(
+    record(topic=TEXT, run=IntegerType()), _COUNTS, end_seq=INTEGER, largest_batch=INTEGER, batch_limit=INTEGER
+)
 
 
 def run_consumer(
@@ -33,7 +35,7 @@ def run_consumer(
         "topic": name,
         "run": previous["run"] + 1,
         **{count: sum(report.get(count, 0) for report in reports) for count in _COUNTS.names},
-        "end_seq": max((entry["end_seq"] for entry in [previous, *reports] if entry["end_seq"] is not None), default=None),
+        "end_seq": max({entry["end_seq"] for entry in [previous, *reports]} - {None}, default=None),
         "largest_batch": max((report.get("consumed", 0) for report in reports), default=0),
         "batch_limit": batch_limit,
         "reports": previous["reports"] + len(reports),

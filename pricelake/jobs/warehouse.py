@@ -54,7 +54,7 @@ def load_warehouse(lake: Lake) -> list[Load]:
 
 
 def read_warehouse(lake: Lake) -> DataFrame:
-    """One row per symbol and date: the latest `run_date` that holds it, that run's metrics, and the number of `runs`."""
+    """One row per symbol and date: its number of `runs`, the latest as `run_date`, and that run's metrics."""
     runs = F.array_max("run_dates").alias("run_date"), F.size("run_dates").cast("bigint").alias("runs")
     return _table(lake).read().select(*BAR_KEY, *runs, *DAILY_METRICS.names)
 
@@ -71,7 +71,8 @@ def _load(lake: Lake, run_dates: list[date], label: str) -> dict[str, int]:
     with cached(read_processed(lake, run_dates)) as rows:
         set_aside = Dataset(lake.rejected("warehouse_rows")).append_once(rows.where(~has_key), label)
         # All rows of a symbol and date in one run carry the same metrics.
-        days = rows.where(has_key).select(*BAR_KEY, F.array("run_date").alias("run_dates"), *DAILY_METRICS.names).distinct()
+        keyed = rows.where(has_key).withColumn("run_dates", F.array("run_date"))
+        days = keyed.select(*_DAY.names).distinct()
         months = table.parts_of(days)
         merged = _newest(table.current(months).unionByName(days))
         counts = table.commit(label, merged, months, inserted=F.count_if(is_new), updated=F.count_if(is_updated))

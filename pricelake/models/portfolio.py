@@ -1,7 +1,7 @@
 """The long-only portfolio of least variance, without ever forming the covariance matrix of the symbols.
 
-With the scaled returns of a symbol as the row x, the covariance is half of X X' plus half of its diagonal. The problem's
-dual then has one unknown per date, the vector f that minimises the convex function
+With the scaled returns of a symbol as the row x, the covariance is half of X X' plus half of its diagonal. The
+problem's dual then has one unknown per date, the vector f that minimises the convex function
 
     g(f) = |f|^2 / 2 + sum over symbols of max(0, 2 - x.f)^2 / (2 |x|^2),
 

@@ -43,7 +43,8 @@ def segment_symbols(features: DataFrame, segments: int = 4, seed: int = 7, max_p
         for name, (mean, deviation) in zip(FEATURES, scales)
     )
     points = features.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=max_passes, tol=1e-3, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, initSteps=4, maxIter=max_passes, tol=1e-3, predictionCol="segment")
+    model = k_means.fit(points)
     if model.summary.numIter >= max_passes:
         warnings.warn(f"The segments did not converge in {max_passes} passes", ConvergenceWarning, stacklevel=2)
     return model.transform(points).drop("features")

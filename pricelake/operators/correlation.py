@@ -111,7 +111,8 @@ def correlation_clusters(
             roots = _joined(roots, *ends)
             np.add.at(links, np.concatenate(ends), 1)
         nodes = np.flatnonzero(links)
-        return {"symbol": meeting.symbols.take(nodes), "joined_to": meeting.symbols.take(roots[nodes]), "links": links[nodes]}
+        symbols, joined_to = meeting.symbols.take(nodes), meeting.symbols.take(roots[nodes])
+        return {"symbol": symbols, "joined_to": joined_to, "links": links[nodes]}
 
     schema = record(symbol=TEXT, joined_to=TEXT, links=INTEGER)
     packed = _return_histories(bars)

@@ -130,7 +130,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bar topic, replay its dead letters, and return each with the bar that was recovered from it."""
     lake = new_lake(spark)
-    landing.land_bars(stream_table(spark, data_dir, "bar_messages"), lake, lake.progress("land_bars")).awaitTermination()
+    messages = stream_table(spark, data_dir, "bar_messages")
+    landing.land_bars(messages, lake, lake.progress("land_bars")).awaitTermination()
     replay.replay_rejected_bars(lake).awaitTermination()
     return replay.read_replayed_bars(lake)
 
@@ -140,7 +141,8 @@ def run_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     for name, table, position in [("bars", "bar_messages", "latest"), ("ticks", "tick_messages", "earliest")]:
         messages, topic = read_table(spark, data_dir, table), FileTopic(lake.topic(name))
-        ends = messages.agg(*(F.max(F.when(F.col("arrived_at") < time, F.col("seq"))) for time in CONSUMER_RUNS)).first()
+        arrived_by_runs = (F.when(F.col("arrived_at") < time, F.col("seq")) for time in CONSUMER_RUNS)
+        ends = messages.agg(*map(F.max, arrived_by_runs)).first()
         first_run = F.coalesce(*(F.when(F.col("seq") <= end, run) for run, end in enumerate(ends)), F.lit(len(ends)))
         for run in range(len(ends) + 1):
             Dataset(topic.location).append_once(messages.where(first_run == run), f"before-run-{run}")

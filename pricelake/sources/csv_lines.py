@@ -34,7 +34,8 @@ def headed_lines(text_scan: DataFrame, path: Column, layout: StructType) -> Data
     )
     first_splits = lines.where("in_first_split").selectExpr("file_path", "binary(line) AS line")
     found = first_splits.mapInArrow(_first_lines, from_arrow_schema(_HEADER))
-    files = checkpointed(with_binding(found.withColumns({"path": path, "header": F.expr("string(first_line)")}), layout))
+    headers = found.withColumns({"path": path, "header": F.col("first_line").cast("string")})
+    files = checkpointed(with_binding(headers, layout))
     header_bytes = files.selectExpr("sum(octet_length(first_line) + 2 * octet_length(file_path))").first()[0] or 0
 
     paired = lines.join(files.hint("broadcast" if header_bytes <= _MAX_BROADCAST_BYTES else "merge"), "file_path")

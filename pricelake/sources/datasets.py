@@ -54,7 +54,8 @@ class Dataset:
         """
         seal, fresh = self.location / f"_sealed/{label}.json", f"_staging/{uuid.uuid4().hex}"
         if not seal.exists():
-            staged = dataclasses.replace(self, location=self.location / fresh, options={**self.options, **COMMIT_IN_TASKS})
+            options = {**self.options, **COMMIT_IN_TASKS}
+            staged = dataclasses.replace(self, location=self.location / fresh, options=options)
             seal.write_record({**staged.replace(rows), "staging": fresh})
         receipt = seal.read_record()
         if receipt["rows"] and (self.location / receipt["staging"]).exists():

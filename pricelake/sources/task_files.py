@@ -56,7 +56,8 @@ class TaskFolder:
         if scheme != "s3a":
             return f"{scheme}:{path}"
         protocol, _, host = (self.s3_endpoint or "").rpartition("://")
-        return f"s3:{path}?{urlencode({'endpoint_override': host, 'scheme': protocol or 'https'})}" if host else f"s3:{path}"
+        endpoint = urlencode({"endpoint_override": host, "scheme": protocol or "https"})
+        return f"s3:{path}?{endpoint}" if host else f"s3:{path}"
 
     @cached_property
     def _store(self) -> tuple[fs.FileSystem, str]:

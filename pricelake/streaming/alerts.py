@@ -58,7 +58,8 @@ class PriceAlerts(LiveView):
         """Each close with the last day on which it is the previous one, in folders by that day's month."""
         last_day = F.lead("date", 1).over(by_date())
         spans = bars.select("symbol", "date", "close", F.coalesce(last_day, F.lit(date.max)).alias("last_day"))
-        by_month, table = spans.withColumn("month", F.trunc("last_day", "month")), Dataset(self.progress / "closes", ["month"])
+        by_month = spans.withColumn("month", F.trunc("last_day", "month"))
+        table = Dataset(self.progress / "closes", ["month"])
         table.replace(by_month)
         return table.read(by_month.schema)
 

@@ -47,7 +47,8 @@ def publish_prices(
         published = topic.publish(encode_messages(changes, TICK), label)
         failed = F.count_if(F.col("seq").isNotNull() & finite("price").isNull()).alias("failed")
         state = newest_ticks(known.unionByName(watched.select(*NEWEST_TICK.names)), failed)
-        return {"published": published, "failed": last_prices.commit(label, state, failed=F.sum("failed"))["failed"] or 0}
+        totals = last_prices.commit(label, state, failed=F.sum("failed"))
+        return {"published": published, "failed": totals["failed"] or 0}
 
     return start_ordered(prices, publish, progress, interval)
 

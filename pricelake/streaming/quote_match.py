@@ -60,9 +60,9 @@ class QuoteTickMatch(LiveView):
         seen_ticks.append_once(ticks.withColumns(stamps), label)
 
         # A quote looks a minute back, and a tick counts for the quotes up to a minute ahead.
-        reach = F.when(is_quote, shifted("timestamp", -quote_ranges.LOOKBACK))
-        other_end = F.coalesce(reach, shifted("timestamp", quote_ranges.LOOKBACK))
-        ends, quote_end = batch.withColumn("end", F.explode(F.array("timestamp", other_end))), F.when(is_quote, F.col("end"))
+        back, ahead = (shifted("timestamp", sign * quote_ranges.LOOKBACK) for sign in (-1, 1))
+        ends = batch.withColumn("end", F.explode(F.array("timestamp", F.when(is_quote, back).otherwise(ahead))))
+        quote_end = F.when(is_quote, F.col("end"))
         parts, hours, earliest, latest = ends.agg(
             F.collect_set(_quote_part("end").cast("string")),
             F.collect_set(hour_number(quote_end)),

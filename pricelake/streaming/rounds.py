@@ -73,7 +73,9 @@ class Rounds:
         Dataset(folder, options={"maxRecordsPerFile": rows_per_file}).replace(ordered)
 
 
-def start_ordered(stream: DataFrame, handle: OrderedHandler, progress: Location, interval: str | None) -> StreamingQuery:
+def start_ordered(
+    stream: DataFrame, handle: OrderedHandler, progress: Location, interval: str | None
+) -> StreamingQuery:
     """Call `handle(rows, label, most_per_symbol)` on bounded rounds that follow each symbol's `seq`.
 
     Within a micro-batch the rows may lie in any order. If a later one brings a symbol's `seq` that is not above
@@ -85,7 +87,8 @@ def start_ordered(stream: DataFrame, handle: OrderedHandler, progress: Location,
 
     def handle_batch(batch: DataFrame, label: str) -> dict[str, int] | None:
         census = seen.commit(label, _arrivals(seen.current(), batch), total=F.sum("arrived"), most=F.max("arrived"))
-        return rounds.run(batch, census["total"] or 0, label, lambda rows, name: handle(rows, name, census["most"] or 0))
+        row_count, most_per_symbol = census["total"] or 0, census["most"] or 0
+        return rounds.run(batch, row_count, label, lambda rows, name: handle(rows, name, most_per_symbol))
 
     return start_batches(stream, handle_batch, progress, interval)
 

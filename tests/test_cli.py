@@ -35,7 +35,8 @@ def test_the_daily_stages_run_alone_or_together(spark, lake, tiny_data, tmp_path
     for command in ("replay-bars", "run-consumers", "load-warehouse"):
         main([command, *root])
     assert_rows(consumer_runs(lake).select("topic", "written"), [("bars", expected.num_rows), ("ticks", 0)])
-    assert_same_table(read_warehouse(lake).select("symbol", "date"), read_processed(lake).select("symbol", "date").distinct())
+    keys = "symbol", "date"
+    assert_same_table(read_warehouse(lake).select(*keys), read_processed(lake).select(*keys).distinct())
 
 
 def test_the_tick_stages_share_their_progress_with_the_whole_flow(spark, lake, tiny_data):

@@ -33,7 +33,8 @@ def test_only_one_whole_json_object_is_accepted(spark):
 
 
 def test_the_end_of_the_text_cannot_be_forged_and_infinity_has_one_spelling(spark):
-    rejected = ['{"symbol":"A"},{"_end_of_text":true}]} junk', '{"price":+INF}', '{"a":"\\\\","b":[-INF]}', '{"a":+Infinity}']
+    rejected = ['{"symbol":"A"},{"_end_of_text":true}]} junk']
+    rejected += ['{"price":+INF}', '{"a":"\\\\","b":[-INF]}', '{"a":+Infinity}']
     accepted = ['{"symbol":"A","_end_of_text":"x"}', '{"symbol":"\\"+INF -INF","price":-Infinity,"change":-1e+2}']
     decoded = decode_ticks(messages(spark, rejected + accepted)).select("seq", "reason")
     assert_rows(decoded, enumerate(["not_json_object"] * len(rejected) + [None] * len(accepted)))

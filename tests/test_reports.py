@@ -30,7 +30,7 @@ def test_later_fetches_change_nothing_in_a_point_in_time_read(spark):
 
 def ticking(spark, *spells):
     """Ten ticks in every minute of some spells, each a day of December with a time, and a number of minutes."""
-    times = (at(f"2025-12-{start}") + timedelta(minutes=minute) for start, minutes in spells for minute in range(minutes))
+    times = (at(f"2025-12-{start}") + timedelta(minutes=step) for start, minutes in spells for step in range(minutes))
     return frame(spark, "price_ticks", [{"timestamp": time} for time in times] * 10)
 
 

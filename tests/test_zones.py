@@ -178,7 +178,12 @@ def test_an_interrupted_append_is_completed_and_never_repeated(spark, lake, brea
 @pytest.mark.parametrize("file_count", [1, 60])
 def test_only_the_seal_is_renamed_outside_the_tasks(spark, lake, monkeypatch, file_count):
     rename, renamed = Location._rename, []
-    monkeypatch.setattr(Location, "_rename", lambda self, old, new: renamed.append(new.getName()) or rename(self, old, new))
+
+    def noted(self, source, target):
+        renamed.append(target.getName())
+        rename(self, source, target)
+
+    monkeypatch.setattr(Location, "_rename", noted)
     restore(lake, {f"{DAY_16}/{number}.csv": "symbol\nA" for number in range(file_count)})
     rows = frame(spark, COUNTER, ((f"a b%{number}", number) for number in range(file_count)))
     Dataset(lake.curated("counters"), ["key"]).append_once(rows, "first")
