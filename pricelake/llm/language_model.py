@@ -125,7 +125,7 @@ def _trained(
             state = {"place": np.arange(len(squares)), "parameter": own.parameters, "square": own_squares}
             yield pa.record_batch(state | {"seen": np.full(len(squares), float(seen))})
 
-    copies = texts.mapInArrow(train, "place long, seen double, parameter float, square float")
+    copies = texts.mapInArrow(train, "place long, parameter float, square float, seen double")
     means = (F.expr(f"float(sum({name} * seen) / sum(seen)) AS {name}") for name in ("parameter", "square"))
     averaged = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(averaged):
