@@ -67,6 +67,11 @@ def start_updates(
         return start_batches(aggregated, handle_changes, progress, interval, "update")
 
 
+def on_all_cores(batch: DataFrame) -> DataFrame:
+    """Deal out a micro-batch of messages: a topic may have one partition, and parsing costs more than shuffling."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def is_interrupted(progress: Location) -> bool:
     """Whether a stream that is not running stopped within a micro-batch, which its next start will replay."""
     begun, finished = (

@@ -17,7 +17,7 @@ from pricelake.sources.lake import Lake
 from pricelake.sources.merged_table import MergedTable
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
-from pricelake.streaming.batches import await_all, start_batches
+from pricelake.streaming.batches import await_all, on_all_cores, start_batches
 from pricelake.streaming.landing import land_ticks
 from pricelake.streaming.rounds import start_ordered
 from pricelake.workspace import cached
@@ -67,7 +67,8 @@ def publish_quotes(
     """
 
     def publish(batch: DataFrame, label: str) -> dict[str, int]:
-        with cached(filter_watchlist(batch, watchlist)) as watched:
+        parsed = parse_quotes(on_all_cores(filter_watchlist(batch, watchlist)))
+        with cached(parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))) as watched:
             valid, invalid = split_malformed(watched)
             messages = encode_messages(flatten_quotes(valid), VENDOR_TICK, key="message_key")
             return {
@@ -75,8 +76,7 @@ def publish_quotes(
                 "failed": Dataset(rejects).append_once(invalid.select(*REJECTED_QUOTE.names), label),
             }
 
-    parsed = parse_quotes(payloads).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return start_batches(parsed, publish, progress, interval)
+    return start_batches(payloads, publish, progress, interval)
 
 
 def run_tick_feeds(

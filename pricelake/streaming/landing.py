@@ -15,7 +15,7 @@ from pricelake.sources.lake import Lake
 from pricelake.sources.raw_zone import ROWS_PER_FILE, append_bars, append_ticks
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import BATCH_MESSAGES
-from pricelake.streaming.batches import start_batches
+from pricelake.streaming.batches import on_all_cores, start_batches
 from pricelake.streaming.rounds import Rounds
 from pricelake.workspace import cached
 
@@ -110,7 +110,7 @@ def _land(
     rounds = Rounds(progress, batch_limit)
 
     def flush(end_seq: int | None, batch: DataFrame, label: str) -> dict[str, int]:
-        with cached(without_accepted_bytes(decode(batch))) as decoded:
+        with cached(without_accepted_bytes(decode(on_all_cores(batch)))) as decoded:
             accepted, malformed = split_malformed(decoded)
             written, rejected = append(accepted, label), set_aside(malformed, rejects, label)
         return {"consumed": written + rejected, "written": written, "rejected": rejected, "end_seq": end_seq}
