@@ -14,7 +14,7 @@ from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 
 _MAX_PARTITIONS = 1_000_000
-# Each task commits its own files, so the driver renames none. That is safe in a folder that nobody reads yet.
+# Each task commits its own files, so none are left to rename at the end. That is safe where nobody reads yet.
 COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 

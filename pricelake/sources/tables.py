@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table for the streams that go by `seq`, however its files are arranged.
 
-    Each trigger names all files that have arrived, and `start_ordered` cuts their rows into bounded rounds.
+    Each trigger names all files that have arrived, and `start_ordered` cuts their rows into bounded portions.
     """
     return _file_stream(spark, data_dir, name)
 

@@ -16,7 +16,7 @@ from pricelake.operators.returns import by_date
 from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
 from pricelake.sources.datasets import Dataset, partition_values
 from pricelake.streaming.live_view import LiveView
-from pricelake.streaming.rounds import start_ordered
+from pricelake.streaming.portions import start_ordered
 from pricelake.workspace import cached
 
 

@@ -87,15 +87,15 @@ def is_reported(progress: Location, label: str) -> bool:
 
 
 def report_batch(progress: Location, label: str, counts: dict[str, int]) -> None:
-    """Log and record the counts of a label, once. Labels are `<writer>-<batch>`, or `<writer>-<batch>-<round>`."""
+    """Log and record the counts of a label, once. Labels are `<writer>-<batch>`, or `<writer>-<batch>-<portion>`."""
     if not is_reported(progress, label):
-        numbered = dict(zip(("batch", "round"), map(int, label.split("-")[1:]))) | counts
+        numbered = dict(zip(("batch", "portion"), map(int, label.split("-")[1:]))) | counts
         (progress / f"reports/{label}.json").write_record(numbered)
         log.info("%s: %s", progress.path, numbered)
 
 
 def batch_reports(progress: Location, skip: int = 0) -> list[dict[str, int]]:
-    """The counts of every finished micro-batch or round of a stream, in order, but for the first `skip`."""
+    """The counts of every finished micro-batch or portion of a stream, in order, but for the first `skip`."""
     return [report.read_record() for report in progress.glob("reports/*.json")[skip:]]
 
 

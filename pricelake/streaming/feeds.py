@@ -19,7 +19,7 @@ from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
 from pricelake.streaming.batches import await_all, on_all_cores, start_batches
 from pricelake.streaming.landing import land_ticks
-from pricelake.streaming.rounds import start_ordered
+from pricelake.streaming.portions import start_ordered
 from pricelake.workspace import cached
 
 REJECTED_QUOTE = record(TABLES["quote_payloads"], reason=TEXT)

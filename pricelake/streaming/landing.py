@@ -16,7 +16,7 @@ from pricelake.sources.raw_zone import ROWS_PER_FILE, append_bars, append_ticks
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import BATCH_MESSAGES
 from pricelake.streaming.batches import on_all_cores, start_batches
-from pricelake.streaming.rounds import Rounds
+from pricelake.streaming.portions import Portions
 from pricelake.workspace import cached
 
 REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
@@ -107,7 +107,7 @@ def _land(
     interval: str | None,
     batch_limit: int,
 ) -> StreamingQuery:
-    rounds = Rounds(progress, batch_limit)
+    portions = Portions(progress, batch_limit)
 
     def flush(end_seq: int | None, batch: DataFrame, label: str) -> dict[str, int]:
         with cached(without_accepted_bytes(decode(on_all_cores(batch)))) as decoded:
@@ -117,6 +117,6 @@ def _land(
 
     def consume(batch: DataFrame, label: str) -> dict[str, int] | None:
         count, end_seq = batch.agg(F.count("*"), F.max("seq")).first()
-        return rounds.run(batch, count, label, partial(flush, end_seq))
+        return portions.run(batch, count, label, partial(flush, end_seq))
 
     return start_batches(messages, consume, progress, interval)

@@ -16,7 +16,7 @@ from pricelake.sources.datasets import Dataset
 from pricelake.sources.merged_table import MergedTable
 from pricelake.streaming.batches import is_interrupted
 from pricelake.streaming.live_view import LiveView
-from pricelake.streaming.rounds import start_ordered
+from pricelake.streaming.portions import start_ordered
 from pricelake.workspace import cached
 
 

@@ -1,8 +1,8 @@
-"""Works off a backlog in rounds of a bounded number of rows, in `seq` order, on any store.
+"""Works off a backlog in portions of a bounded number of rows, in `seq` order, on any store.
 
 A source bounds its micro-batches by files or bytes at best, and takes files by their times rather than their
 content. A micro-batch beyond the limit is therefore sorted once into slices under the stream's progress and handled
-a round at a time. Every round has a label and a report of its own, so a restart resumes within the backlog.
+a portion at a time. Each has a label and a report of its own, so a restart resumes within the backlog.
 """
 
 import math
@@ -20,8 +20,8 @@ from pricelake.sources.merged_table import MergedTable
 from pricelake.sources.storage import Location
 from pricelake.streaming.batches import BatchHandler, is_reported, report_batch, start_batches
 
-ROUND_ROWS_SETTING = "spark.pricelake.roundRows"
-_ROUND_ROWS_PER_CORE = 2_000_000
+PORTION_ROWS_SETTING = "spark.pricelake.portionRows"
+_PORTION_ROWS_PER_CORE = 2_000_000
 _FILES_PER_SORT_TASK = 4
 
 # Per symbol: the last `seq` seen, and the rows that the last micro-batch brought.
@@ -30,24 +30,24 @@ _ARRIVALS = record(symbol=TEXT, last_seq=INTEGER, arrived=INTEGER)
 OrderedHandler = Callable[[DataFrame, str, int], dict[str, int] | None]
 
 
-class Rounds:
-    """Cuts the micro-batches of one stream into rounds of at most `limit` rows."""
+class Portions:
+    """Cuts the micro-batches of one stream into portions of at most `limit` rows."""
 
     def __init__(self, progress: Location, limit: int):
         if limit < 1:
-            raise ValueError("A round must be allowed at least one row")
+            raise ValueError("A portion must be allowed at least one row")
         self._progress, self._limit = progress, limit
-        self._files_per_round = min(limit, progress.spark.sparkContext.defaultParallelism)
+        self._files_per_portion = min(limit, progress.spark.sparkContext.defaultParallelism)
         self._last_plan: Location | None = None
 
     def run(self, batch: DataFrame, row_count: int, label: str, handle: BatchHandler) -> dict[str, int] | None:
-        """Call `handle` on each unfinished round of `batch`. A batch within the limit is its own round."""
+        """Call `handle` on each unfinished portion of `batch`. A batch within the limit is its own portion."""
         # The cut is recorded, so that a replay keeps its labels even if the limit has changed.
-        plan, fresh = self._progress / f"rounds/{label}.json", f"rounds/{uuid.uuid4().hex}"
+        plan, fresh = self._progress / f"portions/{label}.json", f"portions/{uuid.uuid4().hex}"
         if not plan.exists():
             if row_count > self._limit:
                 self._write_slices(batch, row_count, self._progress / fresh)
-            plan.write_record({"slices": fresh if row_count > self._limit else None, "files": self._files_per_round})
+            plan.write_record({"slices": fresh if row_count > self._limit else None, "files": self._files_per_portion})
             if self._last_plan:
                 self._last_plan.remove()
             self._last_plan = plan
@@ -57,16 +57,16 @@ class Rounds:
             return handle(batch, label)
         files = sorted((self._progress / cut["slices"]).glob("part-*"), key=_task_and_file_number)
         for number, first in enumerate(range(0, len(files), cut["files"])):
-            round_label = f"{label}-{number:08d}"
-            if not is_reported(self._progress, round_label):
+            portion_label = f"{label}-{number:08d}"
+            if not is_reported(self._progress, portion_label):
                 rows = read_folders(batch.sparkSession, files[first : first + cut["files"]], batch.schema)
-                report_batch(self._progress, round_label, handle(rows, round_label) or {})
+                report_batch(self._progress, portion_label, handle(rows, portion_label) or {})
         if cut["slices"] == fresh:
             (self._progress / fresh).remove()
         return None
 
     def _write_slices(self, batch: DataFrame, row_count: int, folder: Location) -> None:
-        rows_per_file = self._limit // self._files_per_round
+        rows_per_file = self._limit // self._files_per_portion
         tasks = math.ceil(row_count / (rows_per_file * _FILES_PER_SORT_TASK))
         # The hash spreads rows without a `seq`.
         ordered = batch.repartitionByRange(tasks, "seq", F.xxhash64(*batch.columns)).sortWithinPartitions("seq")
@@ -76,19 +76,19 @@ class Rounds:
 def start_ordered(
     stream: DataFrame, handle: OrderedHandler, progress: Location, interval: str | None
 ) -> StreamingQuery:
-    """Call `handle(rows, label, most_per_symbol)` on bounded rounds that follow each symbol's `seq`.
+    """Call `handle(rows, label, most_per_symbol)` on bounded portions that follow each symbol's `seq`.
 
     Within a micro-batch the rows may lie in any order. If a later one brings a symbol's `seq` that is not above
     the last one seen, the stream fails before it has any effect.
     """
     spark, seen = stream.sparkSession, MergedTable(progress / "arrivals", _ARRIVALS)
-    default_limit = _ROUND_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    rounds = Rounds(progress, int(spark.conf.get(ROUND_ROWS_SETTING, str(default_limit))))
+    default_limit = _PORTION_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    portions = Portions(progress, int(spark.conf.get(PORTION_ROWS_SETTING, str(default_limit))))
 
     def handle_batch(batch: DataFrame, label: str) -> dict[str, int] | None:
         census = seen.commit(label, _arrivals(seen.current(), batch), total=F.sum("arrived"), most=F.max("arrived"))
         row_count, most_per_symbol = census["total"] or 0, census["most"] or 0
-        return rounds.run(batch, row_count, label, lambda rows, name: handle(rows, name, most_per_symbol))
+        return portions.run(batch, row_count, label, lambda rows, name: handle(rows, name, most_per_symbol))
 
     return start_batches(stream, handle_batch, progress, interval)
 
