@@ -1,4 +1,4 @@
-"""The corpus pipeline from end to end."""
+"""The corpus pipeline from end to end, on texts and spam that are made up for the tests."""
 
 from collections import Counter
 

@@ -1,4 +1,4 @@
-"""The positive-unlabelled classifier, by its accuracy on rows that it has not seen."""
+"""The positive-unlabelled classifier, by its accuracy on rows that it has not seen. The spam here is made up."""
 
 import numpy as np
 import pyarrow as pa
