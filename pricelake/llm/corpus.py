@@ -15,6 +15,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS_SETTING = "spark.pricelake.llm.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
 
+# Executors and Python workers both keep the buffers of their largest Arrow batch, which by default is 64 MB of text.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def document_id() -> Column:
     """The `doc_id` column as a 64-bit integer."""
@@ -52,7 +56,7 @@ def new_folder(spark: SparkSession, path: str) -> Location:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder and have Spark free the shuffles behind them, which nothing now needs."""
-    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    with scoped_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
         return checkpointed(rows.select("*"))
 
 

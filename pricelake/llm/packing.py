@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.llm.corpus import document_id, document_text, whole_row
+from pricelake.llm.corpus import document_id, document_text, settled, whole_row
 from pricelake.llm.tokenizer import broadcast_encoder
 from pricelake.llm.words import bytes_of, ranges, text_chunks
-from pricelake.workspace import checkpointed
 
 
 class BestFit:
@@ -98,7 +97,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 200_00
     A sequence is filled without gaps from offset 0 and holds at most `capacity` tokens. Pieces of equal length
     are taken in the order of a hash of their row, so reruns agree.
     """
-    rows = checkpointed(pieces.drop("sequence_id", "offset").select(whole_row()))
+    rows = settled(pieces.drop("sequence_id", "offset").select(whole_row()))
     shards = max(1, math.ceil(rows.count() / pieces_per_shard))
     dealt = rows.select("row", "row.length", F.xxhash64(F.col("row").cast("string")).alias("draw"))
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))

@@ -23,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_id, document_text, new_folder, shuffle_partitions
+from pricelake.llm.corpus import SMALL_BATCHES, document_id, document_text, new_folder, shuffle_partitions
 from pricelake.llm.simple8b import decode, encode
 from pricelake.llm.tokenizer import TextEncoder, broadcast_encoder
 from pricelake.llm.words import bytes_of, offsets_of, spans, text_chunks
+from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 
 _MAGIC = b"S8BTOK01"
@@ -58,7 +59,8 @@ def write_token_files(
     ordered = docs.select(document_id(), document_text()).repartitionByRange(*order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(write, "file string, documents long, n_tokens long")
     manifest = files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
-    manifest.write.parquet((location / "_manifest").path)
+    with scoped_settings(docs.sparkSession, SMALL_BATCHES):
+        manifest.write.parquet((location / "_manifest").path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
