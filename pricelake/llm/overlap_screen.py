@@ -8,6 +8,7 @@ the cluster as packed arrays, and a chunk of texts sends each token once however
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pricelake.llm.words import bytes_of, offsets_of, ranges, starts_run, text_c
 _EXTENSION = 8
 _SHINGLES_PER_BUCKET = 4_000_000
 _SEVERAL_OWNERS = 0
+_TALLIES = "bucket int, owners binary, counts binary"
 
 
 def possible_partners(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -33,8 +35,9 @@ def possible_partners(texts: DataFrame, sets: DataFrame, width: int, threshold:
             yield from _packed_prefixes(shingle_sets(chunk["text"], width), threshold, buckets)
 
     postings = texts.select("text").mapInArrow(post, "bucket int, tokens binary, owners binary")
-    counted = postings.repartitionById(buckets, "bucket").mapInArrow(_count_shared, "set_key long, shared long")
-    shared = counted.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    tallies = postings.repartitionById(buckets, "bucket").mapInArrow(partial(_count_shared, buckets=buckets), _TALLIES)
+    added = tallies.repartition("bucket").mapInArrow(_add_tallies, "set_key long, shared long")
+    shared = added.groupBy("set_key").agg(F.sum("shared").alias("shared"))
     # The smallest possible partner has `threshold` times as many shingles, and its extension is what counts.
     enough = F.col("shared") * _EXTENSION * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     return sets.join(shared.hint("merge"), "set_key").where(enough).drop("shared")
@@ -60,28 +63,28 @@ def _packed_prefixes(sets: ShingleSets, threshold: Fraction, buckets: int) -> It
     )
 
     tokens, owners = tokens[is_first], np.where(is_shared, _SEVERAL_OWNERS, owners)[is_first]
-    bucket_of = (tokens % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    used, counts = np.unique(bucket_of[order].astype(np.int32), return_counts=True)
-    yield pa.record_batch(
-        {"bucket": used, "tokens": bytes_of(tokens[order], counts), "owners": bytes_of(owners[order], counts)}
-    )
+    yield _packed(buckets, tokens=tokens, owners=owners)
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """For one bucket: how many tokens of each owner belong to another set as well."""
-    packed_tokens, packed_owners = bytearray(), bytearray()
+    posted = []
     for batch in batches:
-        posted = batch.drop_null()
-        packed_tokens += b"".join(posted["tokens"].to_pylist())
-        packed_owners += b"".join(posted["owners"].to_pylist())
-        yield _tally(np.frombuffer(b"".join(batch["owners"].filter(batch["tokens"].is_null()).to_pylist()), np.int64))
-    tokens, owners = np.frombuffer(packed_tokens, np.int64), np.frombuffer(packed_owners, np.int64)
+        posted.append(batch.drop_null())
+        yield _tally(_unpacked([batch.filter(batch["tokens"].is_null())], "owners"), buckets)
+    tokens, owners = _unpacked(posted, "tokens"), _unpacked(posted, "owners")
     order = np.argsort(tokens)
     repeated = order[_in_long_run(tokens[order])]
     order = repeated[np.lexsort((owners[repeated], tokens[repeated]))]
     distinct = order[starts_run(tokens[order]) | starts_run(owners[order])]
-    yield _tally(owners[distinct[_in_long_run(tokens[distinct])]])
+    yield _tally(owners[distinct[_in_long_run(tokens[distinct])]], buckets)
+
+
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, places = np.unique(_unpacked([batch], "owners"), return_inverse=True)
+        shared = np.bincount(places, _unpacked([batch], "counts"))
+        yield pa.record_batch({"set_key": keys, "shared": shared.astype(np.int64)})
 
 
 def _in_long_run(values: np.ndarray) -> np.ndarray:
@@ -89,6 +92,18 @@ def _in_long_run(values: np.ndarray) -> np.ndarray:
     return ~(starts & np.roll(starts, -1))
 
 
-def _tally(owners: np.ndarray) -> pa.RecordBatch:
+def _tally(owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     keys, counts = np.unique(owners, return_counts=True)
-    return pa.record_batch({"set_key": keys, "shared": counts})
+    return _packed(buckets, owners=keys, counts=counts)
+
+
+def _packed(buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal some columns of 64-bit integers by the first one, as one row of bytes per bucket."""
+    bucket_of = (next(iter(columns.values())) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket_of, kind="stable")
+    used, counts = np.unique(bucket_of[order].astype(np.int32), return_counts=True)
+    return pa.record_batch({"bucket": used} | {name: bytes_of(rows[order], counts) for name, rows in columns.items()})
+
+
+def _unpacked(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(part for batch in batches for part in batch[name].to_pylist()), np.int64)
