@@ -85,6 +85,7 @@ class Series:
     order: tuple[str, ...]
     has_pieces: bool = False
     piece_count: int = 0
+    is_scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: int | None = None) -> Series:
@@ -156,6 +157,10 @@ class Series:
         return edge.withColumns({_PIECE: F.col(_PIECE) + to, "_is_own": F.lit(False)})
 
     def _scan(self, aggregates: dict[str, Running], last_row: int, backwards: bool = False) -> Series:
+        if self.is_scanned:
+            # A scan over pieces reads its input twice, so each further one would double the work of all before it.
+            stored = replace(self, frame=checkpointed(self.frame), is_scanned=False)
+            return stored._scan(aggregates, last_row, backwards)
         direction = F.desc if backwards else F.asc
         so_far = self._window(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, last_row)
         local = self.with_columns(**{name: a.over_rows(a.value).over(so_far) for name, a in aggregates.items()})
@@ -177,7 +182,7 @@ class Series:
         whole = local.frame.join(self.per_piece(carried), [*self.keys, _PIECE], "left").withColumns(
             {name: a.combine(F.col(f"_carried_{name}"), F.col(name)) for name, a in aggregates.items()}
         )
-        return replace(self, frame=whole.select(*local.frame.columns))
+        return replace(self, frame=whole.select(*local.frame.columns), is_scanned=True)
 
 
 def _cut(series: Series, piece_rows: int) -> Series:

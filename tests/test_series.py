@@ -44,6 +44,12 @@ def test_scans_equal_the_plain_window(rows, small_pieces, step, direction, last_
     assert_same_table(scanned.rows, expected)
 
 
+def test_chained_scans_do_not_multiply_the_reads_of_their_input(rows, small_pieces):
+    series = Series.of(rows, ["key"], ["id"]).running(first=total("value")).following(second=highest("first"))
+    chained = series.preceding(third=total("second")).rows
+    assert chained._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
 def test_neighbours_reach_across_pieces(rows, small_pieces):
     def neighbours(window):
         return {"back": F.lag("id", 15).over(window), "around": F.sum("id").over(window.rowsBetween(-15, 15))}
