@@ -4,6 +4,7 @@ Everything here is an expression on one row, so fingerprinting a corpus needs no
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ UNIT = r"[^\s\u3040-\u9FFF]+|[\u3040-\u9FFF]"
 MODULUS = 2**48 - 59
 BASE = 16_411
 
+# The expressions grow with k and with the window.
+_LONGEST_RUN = 100
+
 
 def fingerprint_documents(docs: DataFrame, k: int = 5, window: int = 6) -> DataFrame:
     """One row per document: `doc_id` and the `fingerprint` that `winnow` gives its text."""
@@ -31,8 +35,8 @@ def winnow(text: Column, k: int = 5, window: int = 6) -> Column:
     Case and white space are ignored. A text of fewer than `k` units is one k-gram, fewer than `window` k-grams
     are one window, and a null or blank text has the empty fingerprint.
     """
-    if min(k, window) < 1:
-        raise ValueError("k and window must be at least 1")
+    if not (1 <= k <= _LONGEST_RUN and 1 <= window <= _LONGEST_RUN):
+        raise ValueError(f"k and window must be from 1 to {_LONGEST_RUN}")
     units = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(UNIT), 0)
     unit_hashes = F.transform(units, lambda unit: F.pmod(F.xxhash64(unit), F.lit(MODULUS)))
     return _let(_let(unit_hashes, lambda hashes: _gram_hashes(hashes, k)), lambda grams: _minima(grams, window))
@@ -52,8 +56,11 @@ def shared_marks(one: Column, other: Column) -> Column:
 
 def fingerprint_text(fingerprint: Column) -> Column:
     """A fingerprint written as `position:HASH` pairs with spaces between, the hash in hexadecimal."""
-    pairs = F.transform(fingerprint, lambda mark: F.concat_ws(":", mark["position"].cast("string"), F.hex(mark["hash"])))
-    return F.array_join(pairs, " ")
+
+    def pair(mark: Column) -> Column:
+        return F.concat_ws(":", mark["position"].cast("string"), F.hex(mark["hash"]))
+
+    return F.array_join(F.transform(fingerprint, pair), " ")
 
 
 def _gram_hashes(units: Column, k: int) -> Column:
@@ -65,23 +72,29 @@ def _gram_hashes(units: Column, k: int) -> Column:
             value = (value * BASE + padded[start + step]) % MODULUS
         return value
 
-    padded_units = F.concat(units, F.array_repeat(F.lit(0).cast("long"), k - F.size(units)))
-    return _let(padded_units, lambda padded: F.transform(_starts(units, k), lambda start: hash_at(padded, start)))
+    return _over_runs(units, k, 0, hash_at)
 
 
 def _minima(grams: Column, window: int) -> Column:
-    def rightmost_minimum(start: Column) -> Column:
-        backwards = F.reverse(F.slice(grams, start + 1, window))
-        return _let(backwards, lambda run: start + F.size(run) - F.array_position(run, F.array_min(run)).cast("int"))
+    """A hash and its distance from the window's right end make one number, whose least is the rightmost minimum."""
+
+    def rightmost_minimum(scaled: Column, start: Column) -> Column:
+        least = reduce(F.least, (scaled[start + step] + (window - 1 - step) for step in range(window)))
+        return start + (window - 1) - (least % window).cast("int")
+
+    def all_minima(scaled: Column) -> Column:
+        return F.array_distinct(_over_runs(scaled, window, MODULUS * window, rightmost_minimum))
 
-    chosen = F.array_distinct(F.transform(_starts(grams, window), rightmost_minimum))
+    chosen = _let(F.transform(grams, lambda gram: gram * window), all_minima)
     return F.transform(chosen, lambda position: F.struct(position.alias("position"), grams[position].alias("hash")))
 
 
-def _starts(values: Column, width: int) -> Column:
-    """Where the runs of `width` values start. Fewer values are one run, and none are no run."""
+def _over_runs(values: Column, width: int, filler: int, of_run: Callable[[Column, Column], Column]) -> Column:
+    """`of_run(values, start)` for every run of `width` values. Fewer are filled up to one run, and none are no run."""
+    filled = F.concat(values, F.array_repeat(F.lit(filler).cast("long"), width - F.size(values)))
     starts = F.sequence(F.lit(0), F.greatest(F.size(values) - width, F.lit(0)))
-    return F.when(F.size(values) > 0, starts).otherwise(F.array().cast("array<int>"))
+    starts = F.when(F.size(values) > 0, starts).otherwise(F.array().cast("array<int>"))
+    return _let(filled, lambda whole: F.transform(starts, lambda start: of_run(whole, start)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
