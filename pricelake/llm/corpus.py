@@ -1,11 +1,14 @@
 """Column and join idioms that the corpus operators share."""
 
 import pickle
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.words import text_chunks
 from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 from pricelake.workspace import checkpointed
@@ -14,11 +17,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 BROADCAST_ROWS_SETTING = "spark.pricelake.llm.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
-
-# Executors and Python workers both keep the buffers of their largest Arrow batch, which by default is 64 MB of text.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def document_id() -> Column:
     """The `doc_id` column as a 64-bit integer."""
@@ -45,6 +48,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB to Python at a time, unless its owner has chosen a size.
+
+    Executors and their workers both keep the buffers of their largest batch, which by default is 64 MB of text.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, "4m")
+
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like `mapInArrow` for rows with a `text`, which `function` gets in `text_chunks`."""
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(text_chunks(batches)), schema)
+
+
 def new_folder(spark: SparkSession, path: str) -> Location:
     """Create a folder for output. Raises `FileExistsError` if it already has content."""
     folder = Location(spark, str(path))
@@ -56,7 +74,7 @@ def new_folder(spark: SparkSession, path: str) -> Location:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder and have Spark free the shuffles behind them, which nothing now needs."""
-    with scoped_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _FREE_SHUFFLES):
         return checkpointed(rows.select("*"))
 
 

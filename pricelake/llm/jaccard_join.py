@@ -4,7 +4,6 @@ Documents with the same set are joined as one. `overlap_screen` sets aside the s
 corpus to have a partner, and `prefix_index` finds the links among the others.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import pyarrow as pa
@@ -12,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
-from pricelake.llm.corpus import document_id, document_text, key_table, settled, whole_row
+from pricelake.llm.corpus import Batches, document_id, document_text, key_table, map_texts, settled, whole_row
 from pricelake.llm.overlap_screen import possible_partners
 from pricelake.llm.prefix_index import PrefixIndex
 from pricelake.llm.shingles import shingle_sets
-from pricelake.llm.words import lists_of, text_chunks
+from pricelake.llm.words import lists_of
 
 _ROW_KEY = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
 
@@ -93,23 +92,23 @@ def _row_key() -> Column:
 def _digested(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set by its `digest`, the 64 bits of it that are its `set_key`, and its size."""
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def digest(chunks: Batches) -> Batches:
+        for chunk in chunks:
             sets = shingle_sets(chunk["text"], width)
             columns = {"digest": sets.digests, "set_key": sets.keys(), "n_shingles": sets.sizes}
             yield pa.record_batch({"row_key": chunk["row_key"], **columns})
 
     schema = f"row_key {_ROW_KEY}, digest binary, set_key long, n_shingles long"
-    return docs.select("row_key", "text").mapInArrow(digest, schema)
+    return map_texts(docs.select("row_key", "text"), digest, schema)
 
 
 def _shingled(docs: DataFrame, width: int) -> DataFrame:
     """The sets themselves as `tokens`, each with the key of its `first` document and a `node` number."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def shingle(chunks: Batches) -> Batches:
+        for chunk in chunks:
             sets = shingle_sets(chunk["text"], width)
             yield pa.record_batch({"first": chunk["row_key"], "tokens": lists_of(sets.shingles, sets.sizes)})
 
-    shingled = docs.mapInArrow(shingle, f"first {_ROW_KEY}, tokens array<long>")
+    shingled = map_texts(docs, shingle, f"first {_ROW_KEY}, tokens array<long>")
     return shingled.withColumn("node", F.monotonically_increasing_id())

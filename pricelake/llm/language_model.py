@@ -4,7 +4,6 @@ A token's probability is that of its symbol under the neural model, times its sm
 exact corpus counts. The vocabulary is thus unbounded while the network stays small enough to send to every task.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
-from pricelake.llm.corpus import broadcast_object, document_id, document_text, settled
+from pricelake.llm.corpus import Batches, broadcast_object, document_id, document_text, map_texts, settled
 from pricelake.llm.log_bilinear import LogBilinear
 from pricelake.llm.vocabulary import SMOOTHING, Symbols, common_tokens, count_tokens, split_tokens
-from pricelake.llm.words import lists_of, text_chunks
+from pricelake.llm.words import lists_of
 
 # The shares of the corpus after which the tasks' models are averaged: early, while they could still drift apart.
 _AVERAGING_POINTS = (0, 1 / 16, 1 / 4, 1)
@@ -83,11 +82,11 @@ class LanguageModel:
         """All that needs no join. A token's log probability is its log count plus the log rate of its symbol."""
         model = broadcast_object(docs.sparkSession, (self.common, self.symbols, self.network))
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_chunk(chunk, *model.value) for chunk in text_chunks(batches))
+        def score(chunks: Batches) -> Batches:
+            return (_score_chunk(chunk, *model.value) for chunk in chunks)
 
         schema = "doc_id long, n_tokens long, n_common long, log_counts double, log_rates double, rare array<binary>"
-        return docs.select(document_id(), document_text()).mapInArrow(score, schema)
+        return map_texts(docs.select(document_id(), document_text()), score, schema)
 
 
 def _score_chunk(chunk: pa.RecordBatch, common: pa.Table, symbols: Symbols, network: LogBilinear) -> pa.RecordBatch:
@@ -114,10 +113,10 @@ def _trained(
 ) -> tuple[LogBilinear, np.ndarray]:
     """Let every task train a copy on its texts, and average the copies and their Adagrad sums by tokens seen."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(chunks: Batches) -> Batches:
         own, own_squares = LogBilinear(network.unigram, network.dimensions, network.parameters), squares.copy()
         chance, seen = np.random.default_rng(TaskContext.get().partitionId()), 0
-        for chunk in text_chunks(batches):
+        for chunk in chunks:
             trigrams = symbols.trigrams(split_tokens(chunk["text"]))
             own.train(trigrams, own_squares, chance)
             seen += len(trigrams)
@@ -125,7 +124,7 @@ def _trained(
             state = {"place": np.arange(len(squares)), "parameter": own.parameters, "square": own_squares}
             yield pa.record_batch(state | {"seen": np.full(len(squares), float(seen))})
 
-    copies = texts.mapInArrow(train, "place long, parameter float, square float, seen double")
+    copies = map_texts(texts, train, "place long, parameter float, square float, seen double")
     means = (F.expr(f"float(sum({name} * seen) / sum(seen)) AS {name}") for name in ("parameter", "square"))
     averaged = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(averaged):

@@ -6,7 +6,6 @@ the cluster as packed arrays, and a chunk of texts sends each token once however
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -15,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import shuffle_partitions
+from pricelake.llm.corpus import Batches, map_texts, shuffle_partitions
 from pricelake.llm.shingles import ShingleSets, shingle_sets
-from pricelake.llm.words import bytes_of, offsets_of, ranges, starts_run, text_chunks
+from pricelake.llm.words import bytes_of, offsets_of, ranges, starts_run
 
 _EXTENSION = 8
 _SHINGLES_PER_BUCKET = 4_000_000
@@ -30,11 +29,11 @@ def possible_partners(texts: DataFrame, sets: DataFrame, width: int, threshold:
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(total / _SHINGLES_PER_BUCKET))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def post(chunks: Batches) -> Batches:
+        for chunk in chunks:
             yield from _packed_prefixes(shingle_sets(chunk["text"], width), threshold, buckets)
 
-    postings = texts.select("text").mapInArrow(post, "bucket int, tokens binary, owners binary")
+    postings = map_texts(texts.select("text"), post, "bucket int, tokens binary, owners binary")
     tallies = postings.repartitionById(buckets, "bucket").mapInArrow(partial(_count_shared, buckets=buckets), _TALLIES)
     added = tallies.repartition("bucket").mapInArrow(_add_tallies, "set_key long, shared long")
     shared = added.groupBy("set_key").agg(F.sum("shared").alias("shared"))
@@ -43,7 +42,7 @@ def possible_partners(texts: DataFrame, sets: DataFrame, width: int, threshold:
     return sets.join(shared.hint("merge"), "set_key").where(enough).drop("shared")
 
 
-def _packed_prefixes(sets: ShingleSets, threshold: Fraction, buckets: int) -> Iterator[pa.RecordBatch]:
+def _packed_prefixes(sets: ShingleSets, threshold: Fraction, buckets: int) -> Batches:
     """A row per bucket with its tokens and their owners, and a row of owners whose tokens are shared right here."""
     keys, chosen = np.unique(sets.keys(), return_index=True)
     sizes = sets.sizes[chosen]
@@ -66,7 +65,7 @@ def _packed_prefixes(sets: ShingleSets, threshold: Fraction, buckets: int) -> It
     yield _packed(buckets, tokens=tokens, owners=owners)
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _count_shared(batches: Batches, buckets: int) -> Batches:
     """For one bucket: how many tokens of each owner belong to another set as well."""
     posted = []
     for batch in batches:
@@ -80,7 +79,7 @@ def _count_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
     yield _tally(owners[distinct[_in_long_run(tokens[distinct])]], buckets)
 
 
-def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_tallies(batches: Batches) -> Batches:
     for batch in batches:
         keys, places = np.unique(_unpacked([batch], "owners"), return_inverse=True)
         shared = np.bincount(places, _unpacked([batch], "counts"))

@@ -5,7 +5,6 @@ shard sees the corpus's mix of lengths, and each shard is packed on its own as i
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.llm.corpus import document_id, document_text, settled, whole_row
+from pricelake.llm.corpus import Batches, document_id, document_text, map_texts, settled, whole_row
 from pricelake.llm.tokenizer import broadcast_encoder
-from pricelake.llm.words import bytes_of, ranges, text_chunks
+from pricelake.llm.words import bytes_of, ranges
 
 
 class BestFit:
@@ -70,8 +69,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def cut(chunks: Batches) -> Batches:
+        for chunk in chunks:
             ids, counts = encoder.value.encode(chunk["text"])
             piece_counts = -(-counts // capacity)
             rows = np.repeat(np.arange(len(counts)), piece_counts)
@@ -88,7 +87,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             )
 
     texts = docs.select(document_id(), document_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 200_000) -> DataFrame:
@@ -103,7 +102,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 200_00
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     longest_first = dealt.repartitionById(shards, "shard").sortWithinPartitions(F.desc("length"), "draw")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         bins = BestFit(capacity)
         for batch in batches:
             places = np.array([bins.place(length) for length in batch["length"].to_pylist()], np.int64).reshape(-1, 2)

@@ -8,7 +8,6 @@ its prefixes match as often as the lower of its two choices.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import ColumnLike, column, join_group_values, with_opaque
-from pricelake.llm.corpus import key_table, settled
+from pricelake.llm.corpus import Batches, key_table, settled
 from pricelake.llm.words import lists_of, offsets_of
 from pricelake.operators.components import component_roots
 
@@ -45,7 +44,7 @@ class PrefixIndex:
     def build(cls, sets: DataFrame, threshold: Fraction) -> PrefixIndex:
         """Index a checkpointed table of `node` numbers and their distinct `tokens`."""
 
-        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def order(batches: Batches) -> Batches:
             return (_order_and_adapt(batch, threshold) for batch in batches)
 
         tokens = sets.selectExpr("node", "bigint(size(tokens)) AS size", "explode(tokens) AS token")

@@ -1,6 +1,5 @@
 """A quality classifier learned from trusted documents and unlabelled web text. It sees nothing but the text."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_id, document_text
+from pricelake.llm.corpus import Batches, document_id, document_text, limit_arrow_batches, map_texts
 from pricelake.llm.positive_unlabelled import estimate_prior, fit_non_negative, margins_of, sigmoid
 from pricelake.llm.text_features import FEATURES, STATISTICS, text_features
 from pricelake.llm.words import bytes_of, text_chunks
@@ -54,13 +53,15 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id` and `score`. Null, empty and blank texts score 0."""
-        return docs.select(document_id(), self._score_column().alias("score"))
+        return docs.select(document_id(), self._score_column(docs).alias("score"))
 
     def accepted(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The documents that score `threshold` or more, with all their columns."""
-        return docs.where(self._score_column() >= threshold)
+        return docs.where(self._score_column(docs) >= threshold)
+
+    def _score_column(self, docs: DataFrame) -> Column:
+        limit_arrow_batches(docs.sparkSession)
 
-    def _score_column(self) -> Column:
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})])
@@ -70,13 +71,13 @@ class QualityModel:
 
 
 def _sampled_features(docs: DataFrame, limit: int) -> np.ndarray:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def describe(chunks: Batches) -> Batches:
+        for chunk in chunks:
             features = bytes_of(text_features(chunk["text"]).ravel(), np.full(len(chunk), FEATURES))
             yield pa.record_batch({"draw": chunk["draw"], "features": features})
 
     drawn = docs.select(document_text(), (F.xxhash64(document_id(), document_text()) / 2.0**64 + 0.5).alias("draw"))
-    described = drawn.where(F.col("draw") * docs.count() <= limit).mapInArrow(describe, "draw double, features binary")
+    described = map_texts(drawn.where(F.col("draw") * docs.count() <= limit), describe, "draw double, features binary")
     packed = described.orderBy("draw").limit(limit).toArrow()["features"].to_pylist()
     features = np.frombuffer(b"".join(packed), np.float32).reshape(-1, FEATURES)
     return features[features.any(axis=1)]

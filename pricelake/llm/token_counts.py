@@ -4,7 +4,7 @@ The corpus is encoded once and reduced to one row per distinct length. A corpus
 sqrt(2 T) + 1 such lengths, so the suffix sums and everything read from them work on a small table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 import numpy as np
@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_text
+from pricelake.llm.corpus import Batches, document_text, map_texts
 from pricelake.llm.tokenizer import broadcast_encoder
-from pricelake.llm.words import text_chunks
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -29,12 +28,12 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
 
-    def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def count_lengths(chunks: Batches) -> Batches:
+        for chunk in chunks:
             lengths, documents = np.unique_counts(encoder.value.encode(chunk["text"]).counts)
             yield pa.record_batch({"n_tokens": lengths, "documents": documents})
 
-    partial = docs.select(document_text()).mapInArrow(count_lengths, "n_tokens long, documents long")
+    partial = map_texts(docs.select(document_text()), count_lengths, "n_tokens long, documents long")
     return _with_suffix_sums(partial.groupBy("n_tokens").agg(F.sum("documents").alias("documents")))
 
 

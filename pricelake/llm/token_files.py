@@ -14,7 +14,7 @@ readers go by it alone, so what a lost task left behind is never read.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -23,11 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import SMALL_BATCHES, document_id, document_text, new_folder, shuffle_partitions
+from pricelake.llm.corpus import Batches, document_id, document_text, map_texts, new_folder, shuffle_partitions
 from pricelake.llm.simple8b import decode, encode
 from pricelake.llm.tokenizer import TextEncoder, broadcast_encoder
-from pricelake.llm.words import bytes_of, offsets_of, spans, text_chunks
-from pricelake.session import scoped_settings
+from pricelake.llm.words import bytes_of, offsets_of, spans
 from pricelake.sources.storage import Location
 
 _MAGIC = b"S8BTOK01"
@@ -47,8 +46,7 @@ def write_token_files(
     location = new_folder(docs.sparkSession, folder)
     output, encoder = location.for_tasks(), broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches)
+    def write(chunks: Batches) -> Batches:
         for number, first in enumerate(chunks):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}.s8b"
             with output.create(name) as stream:
@@ -57,10 +55,9 @@ def write_token_files(
 
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     ordered = docs.select(document_id(), document_text()).repartitionByRange(*order).sortWithinPartitions(*order)
-    files = ordered.mapInArrow(write, "file string, documents long, n_tokens long")
+    files = map_texts(ordered, write, "file string, documents long, n_tokens long")
     manifest = files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
-    with scoped_settings(docs.sparkSession, SMALL_BATCHES):
-        manifest.write.parquet((location / "_manifest").path)
+    manifest.write.parquet((location / "_manifest").path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, str(folder))
     stored = location.for_tasks()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with stored.open(entry["file"]) as source:
                 file = TokenFile(source)

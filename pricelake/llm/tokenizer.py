@@ -5,9 +5,8 @@ import os
 import string
 from array import array
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pricelake.llm.corpus import broadcast_object
-from pricelake.llm.words import Words, offsets_of, ranges, spans, split_words
+from pricelake.llm.word_memo import Encoded, WordMemo
+from pricelake.llm.words import Words, offsets_of, spans, split_words
 
 # The normalizers and the first pre-tokenizer of lower-case, word-level BPE.
 _WORD_NORMALIZERS = [
@@ -36,19 +36,10 @@ _WORD_SPLITTER = {
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '.,;:!?)"#$%&*'
 
-_MEMO_BYTES = 96 * 2**20
-_MEMO_BYTES_PER_ENTRY = 120
 _CALL_BYTES = 2**16
 _WORDS_PER_LINE = 200
 
 
-class Encoded(NamedTuple):
-    """The ids of some texts in a row, as little-endian 32-bit integers, and how many each text has."""
-
-    ids: np.ndarray
-    counts: np.ndarray
-
-
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for whole Arrow arrays."""
 
@@ -87,37 +78,22 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same ids several times faster, for word-level BPE, where a word's ids depend on that word alone.
 
-    Each distinct word goes through the tokenizer once and is then kept in a memo of bounded size.
+    A distinct word goes through the tokenizer only if it is not in the memo.
     """
 
-    def __init__(self, definition: str, end_id: int | None = None):
-        super().__init__(definition, end_id)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
     def _encode_texts(self, texts: pa.StringArray) -> Encoded:
         words = split_words(texts)
         parts = split_words(_without_case_and_marks(words.spellings))
-        return _spelled_out(words, _spelled_out(parts, self._recall(parts.spellings)))
-
-    def _recall(self, words: pa.BinaryArray) -> Encoded:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        keys = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._memo.get, keys), object, len(keys))
-        is_new = np.equal(found, None)
+        return _spelled_out(words, _spelled_out(parts, self._memo.recall(parts.spellings, self._encode_words)))
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo()
+
+    def _encode_words(self, words: pa.BinaryArray) -> Encoded:
         is_plain = pc.match_substring_regex(words.view(pa.string()), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        for chosen, encode in ((is_new & is_plain, self._encode_plain), (is_new & ~is_plain, self._call_tokenizer)):
-            new_words = keys[chosen].tolist()
-            found[chosen] = self._remember(new_words, encode(new_words))
-        return Encoded(np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4)
-
-    def _remember(self, words: list[bytes], encoded: Encoded) -> np.ndarray:
-        packed = encoded.ids.tobytes()
-        values = [packed[start:end] for start, end in pairwise((4 * offsets_of(encoded.counts)).tolist())]
-        self._memo.update(zip(words, values))
-        self._memo_bytes += sum(map(len, words)) + len(packed) + _MEMO_BYTES_PER_ENTRY * len(words)
-        return np.array(values, object)
+        plain, others = (words.filter(mask).to_numpy(zero_copy_only=False).tolist() for mask in (is_plain, ~is_plain))
+        return Encoded.interleaved(is_plain, self._encode_plain(plain), self._call_tokenizer(others))
 
     def _encode_plain(self, words: list[bytes]) -> Encoded:
         """Encode words of letters many to a line, which costs half as much, and cut the ids at the word ends."""
@@ -146,8 +122,7 @@ def _without_case_and_marks(spellings: pa.BinaryArray) -> pa.StringArray:
 
 def _spelled_out(words: Words, spellings: Encoded) -> Encoded:
     """The ids of whole texts from those of their distinct words."""
-    lengths = spellings.counts[words.codes]
-    ids = spellings.ids[ranges(offsets_of(spellings.counts)[words.codes], lengths)]
+    ids, lengths = spellings.take(words.codes)
     return Encoded(ids, np.diff(offsets_of(lengths)[offsets_of(words.per_text)]))
 
 

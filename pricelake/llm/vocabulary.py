@@ -4,7 +4,6 @@ A symbol is the end of a text, one of the most frequent words, or a class of the
 two bytes. A last class takes the words whose ending is rare.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import document_text, settled
-from pricelake.llm.words import Words, offsets_of, ranges, split_words, text_chunks
+from pricelake.llm.corpus import Batches, document_text, map_texts, settled
+from pricelake.llm.words import Words, offsets_of, ranges, split_words
 
 SMOOTHING = 0.1
 # No word is empty, so the empty string can stand for the end of a text. It is always symbol 0.
@@ -34,12 +33,12 @@ def split_tokens(texts: pa.StringArray) -> Words:
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Every distinct `token` of the documents, as bytes, with its `count`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def count(chunks: Batches) -> Batches:
+        for chunk in chunks:
             tokens = split_tokens(chunk["text"])
             yield pa.record_batch({"token": tokens.spellings, "count": np.bincount(tokens.codes)})
 
-    partial = docs.select(document_text()).mapInArrow(count, "token binary, count long")
+    partial = map_texts(docs.select(document_text()), count, "token binary, count long")
     return settled(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.functions.frames import join_group_values
-from pricelake.llm.corpus import settled, shuffle_partitions
+from pricelake.llm.corpus import Batches, settled, shuffle_partitions
 from pricelake.llm.zip_directory import STORED, data_offset, member_blocks, zip_members
 from pricelake.sources.storage import Location
 from pricelake.sources.task_files import TaskFolder
@@ -52,7 +52,7 @@ def archive_index(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, str(folder))
     stored = location.for_tasks()
 
-    def list_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_records(batches: Batches) -> Batches:
         names = (name for batch in batches for name in batch["name"].to_pylist())
         entries = (entry for name in names for entry in _index_entries(stored, name))
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
@@ -70,7 +70,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """
     stored = Location(index.sparkSession, str(folder)).for_tasks()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         entries = (entry for batch in batches for entry in batch.to_pylist())
         for package, its_entries in groupby(entries, itemgetter("package")):
             with stored.open(package) as source:

@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.corpus import key_table, new_folder
-from pricelake.llm.words import text_chunks
+from pricelake.llm.corpus import Batches, key_table, map_texts, new_folder
 
 _ARCHIVE = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,8 +40,8 @@ def write_packages(
     output = new_folder(pages.sparkSession, folder).for_tasks()
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures = (capture for chunk in text_chunks(batches) for capture in chunk.to_pylist())
+    def write(chunks: Batches) -> Batches:
+        captures = (capture for chunk in chunks for capture in chunk.to_pylist())
         for number, first in enumerate(captures):
             name = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.wacz"
             with output.create(name) as stream:
@@ -51,7 +50,7 @@ def write_packages(
 
     # In a fixed order, a task that runs again fills each package with the same records.
     captures = _captures(pages, min_revisit_bytes).sortWithinPartitions("page_id", "record_id")
-    captures.mapInArrow(write, "package string").write.format("noop").mode("append").save()
+    map_texts(captures, write, "package string").write.format("noop").mode("append").save()
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 # An odd 64-bit multiplier with well-spread bits, for combining hashes: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**20
 
 
 class Words(NamedTuple):
@@ -56,7 +56,7 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about two megabytes of `text`. A text is never cut."""
+    """The same rows in batches with about a megabyte of `text`. A text is never cut."""
     for batch in batches:
         for first, end in spans(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
             yield batch.slice(first, end - first)

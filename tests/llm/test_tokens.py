@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelake.llm import simple8b, tokenizer, words
+from pricelake.llm import simple8b, word_memo, words
 from pricelake.llm.queries import corpus_table, stored_token_ids
 from pricelake.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from pricelake.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -33,7 +33,7 @@ FRAGMENTS = [
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_gives_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 200_000)
+    monkeypatch.setattr(word_memo, "_SLOT_BITS", 9)
     chance, encoder = random.Random(3), load_encoder(tokenizer_file(name), end_id=2)
     batches = [[text or "" for _, text in ODD_ROWS], [""], ["<|ENDOFTEXT|> Word, word, WORD!!"]]
     batches += [["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(1000)] for _ in range(10)]
