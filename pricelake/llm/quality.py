@@ -1,19 +1,25 @@
 """A quality classifier learned from trusted documents and unlabelled web text. It sees nothing but the text."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.corpus import Batches, document_id, document_text, limit_arrow_batches, map_texts
 from pricelake.llm.positive_unlabelled import estimate_prior, fit_non_negative, margins_of, sigmoid
+from pricelake.llm.shingles import shingle_sets
 from pricelake.llm.text_features import FEATURES, STATISTICS, text_features
-from pricelake.llm.words import bytes_of, text_chunks
+from pricelake.llm.words import bytes_of, lists_of, text_chunks
 
 # Keeps a statistic that hardly varies in the sample from being blown up.
 _LEAST_SPREAD = 0.05
+# Copies in a sample are recognised by their smallest few hashes of five-word shingles.
+_SKETCH_SIZE, _SHINGLE_WORDS = 8, 5
 
 
 @dataclass(frozen=True)
@@ -29,8 +35,9 @@ class QualityModel:
     def fit(cls, trusted: DataFrame, unlabelled: DataFrame, max_examples: int = 10_000) -> "QualityModel":
         """Learn from at most `max_examples` documents of each table, drawn by hash; only their features are collected.
 
-        `unlabelled` should be like the corpus to be scored, good documents included. If either table has no text
-        to learn from, nothing is known to be bad and every text with words scores 1.
+        `unlabelled` should be like the corpus to be scored, good documents included. A group of copies counts once;
+        otherwise a good text that is copied often but never trusted would look like a kind of junk. If either table
+        has no text to learn from, nothing is known to be bad and every text with words scores 1.
         """
         return cls.from_features(_sampled_features(trusted, max_examples), _sampled_features(unlabelled, max_examples))
 
@@ -74,10 +81,21 @@ def _sampled_features(docs: DataFrame, limit: int) -> np.ndarray:
     def describe(chunks: Batches) -> Batches:
         for chunk in chunks:
             features = bytes_of(text_features(chunk["text"]).ravel(), np.full(len(chunk), FEATURES))
-            yield pa.record_batch({"draw": chunk["draw"], "features": features})
-
-    drawn = docs.select(document_text(), (F.xxhash64(document_id(), document_text()) / 2.0**64 + 0.5).alias("draw"))
-    described = map_texts(drawn.where(F.col("draw") * docs.count() <= limit), describe, "draw double, features binary")
-    packed = described.orderBy("draw").limit(limit).toArrow()["features"].to_pylist()
-    features = np.frombuffer(b"".join(packed), np.float32).reshape(-1, FEATURES)
-    return features[features.any(axis=1)]
+            sets = shingle_sets(chunk["text"], _SHINGLE_WORDS)
+            sketches = pc.list_slice(lists_of(sets.shingles, sets.sizes), 0, _SKETCH_SIZE)
+            yield pa.record_batch({"draw": chunk["draw"], "features": features, "sketch": sketches})
+
+    draw = (F.xxhash64(document_id(), document_text()) / 2.0**64 + 0.5).alias("draw")
+    drawn = docs.select(document_text(), draw).where(F.col("draw") * docs.count() <= limit)
+    described = map_texts(drawn, describe, "draw double, features binary, sketch array<long>")
+    sample = described.orderBy("draw").limit(limit).toArrow()
+    packed = compress(sample["features"].to_pylist(), _is_original(sample["sketch"].to_pylist()))
+    return np.frombuffer(b"".join(packed), np.float32).reshape(-1, FEATURES)
+
+
+def _is_original(sketches: Iterable[list[int]]) -> Iterator[bool]:
+    """Whether most of each sketch is new. That is not so for a copy of an earlier text, nor for one without words."""
+    seen: set[int] = set()
+    for sketch in sketches:
+        yield 2 * len(seen.intersection(sketch)) < len(sketch)
+        seen.update(sketch)

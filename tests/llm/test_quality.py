@@ -69,6 +69,15 @@ def test_odd_rows_get_a_score_and_junk_is_rejected(spark):
     assert_rows(accepted, [(*row, None, *CLASHING) for row in good])
 
 
+def test_a_good_text_is_not_rejected_for_having_many_unlabelled_copies(spark):
+    good = [(number, prose(number, 50 + number % 200)) for number in range(2000)]
+    junk = [(5000 + number, prose(-number, 80).upper().replace(" ", "!! ")) for number in range(300)]
+    copies = [(9000 + number, f"{prose('copied', 150)} {prose(number, number % 3)}") for number in range(1200)]
+    docs = documents(spark, good + junk + copies)
+    accepted = QualityModel.fit(documents(spark, good[::2]), docs).accepted(docs, 0.7)
+    assert_rows(accepted.select("doc_id", "text"), good + copies)
+
+
 def test_without_examples_every_text_with_words_is_accepted(spark):
     nothing = documents(spark, [])
     model = QualityModel.fit(nothing, nothing)
