@@ -25,7 +25,10 @@ SEQUENCE_TOKENS = 2048
 QUALITY_THRESHOLD = 0.7
 MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 
-EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
+
+def sql_statement(name: str) -> str:
+    """The DuckDB statement, over views named like the tables, that restates the query `name` of this module."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

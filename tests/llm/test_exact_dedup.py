@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm.exact_dedup import drop_exact_copies, exact_copies, md5_bytes
-from pricelake.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.llm.support import CLASHING, ODD_ROWS, documents
-from tests.support import assert_rows, assert_same_table, duck
+from tests.support import assert_rows, assert_same_table
 
 ROWS = [
     *ODD_ROWS,
@@ -53,9 +52,3 @@ def test_an_empty_table_stays_empty(spark):
 def test_an_unknown_preference_is_refused(spark):
     with pytest.raises(ValueError, match="keep"):
         drop_exact_copies(documents(spark, []), "first")
-
-
-def test_the_query_matches_its_statement(spark, small_data):
-    connection = duck(small_data)
-    connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
-    assert_same_table(exact_duplicates(spark, small_data), connection.sql(EXACT_DUPLICATES_SQL).to_arrow_table())

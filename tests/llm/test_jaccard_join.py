@@ -10,9 +10,8 @@ import pytest
 from pricelake.llm import words
 from pricelake.llm.jaccard_join import JaccardJoin
 from pricelake.llm.prefix_index import PrefixIndex, cheapest_matches
-from pricelake.llm.queries import corpus_table, near_duplicate_components
 from tests.llm.support import CLASHING, ODD_ROWS, documents, nulls_last, prose, words_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 def shingles_of(text, width):
@@ -112,10 +111,3 @@ def test_a_table_without_words_has_no_links(spark, rows):
     join = JaccardJoin(documents(spark, rows))
     assert_rows(join.components(), [(doc_id, 0, doc_id) for doc_id, _ in rows])
     assert join.survivors().count() == len(rows)
-
-
-def test_the_query_finds_the_components_of_the_corpus(spark, small_data):
-    rows = rows_of(corpus_table(spark, small_data).select("doc_id", "text"))
-    sets, _, groups = brute_force(rows, 0.75, 5)
-    expected = [(row[0], len(own), least_id(rows, group)) for row, own, group in zip(rows, sets, groups)]
-    assert_rows(near_duplicate_components(spark, small_data), expected)

@@ -11,13 +11,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from pricelake.llm.queries import archived_pages, corpus_table
 from pricelake.llm.warc_reader import archive_index, captured_pages, read_records
 from pricelake.llm.warc_writer import write_packages
 from pricelake.llm.zip_directory import member_blocks, zip_members
 from pricelake.schemas import INTEGER, TEXT, record
 from tests.llm.support import nulls_last, prose
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame
 
 PAGE = record(page_id=INTEGER, url=TEXT, html=TEXT)
 PAGES = [
@@ -124,7 +123,3 @@ def test_a_package_that_cannot_be_read_by_range_is_named(spark, tmp_path, conten
     (tmp_path / "broken.wacz").write_bytes(content)
     with pytest.raises(PythonException, match=f"broken.wacz.*{message}"):
         archive_index(spark, tmp_path).count()
-
-
-def test_the_query_returns_every_page(spark, small_data):
-    assert_rows(archived_pages(spark, small_data), expected_captures(rows_of(corpus_table(spark, small_data, "pages"))))
