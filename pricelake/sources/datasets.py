@@ -14,8 +14,11 @@ from pricelake.session import scoped_settings
 from pricelake.sources.storage import Location
 
 _MAX_PARTITIONS = 1_000_000
+
 # Each task commits its own files, so none are left to rename at the end. That is safe where nobody reads yet.
-COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+# On a mounted disk, Hadoop's checksum files would double the number of files.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class Dataset:
         """
         seal, fresh = self.location / f"_sealed/{label}.json", f"_staging/{uuid.uuid4().hex}"
         if not seal.exists():
-            options = {**self.options, **COMMIT_IN_TASKS}
+            options = {**self.options, **_COMMIT_IN_TASKS, **NO_CHECKSUM_FILES}
             staged = dataclasses.replace(self, location=self.location / fresh, options=options)
             seal.write_record({**staged.replace(rows), "staging": fresh})
         receipt = seal.read_record()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schemas import DATE, PROCESSED_BAR, TEXT, record
-from pricelake.sources.datasets import COMMIT_IN_TASKS, Dataset, empty_table
+from pricelake.sources.datasets import NO_CHECKSUM_FILES, Dataset, empty_table
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
 
@@ -20,9 +20,6 @@ _FINISHED = "_finished.json"
 # would fail the write or come back changed, so it is filed under null and kept in `irregular_symbol`.
 _FOLDER_SYMBOL = r"^(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,80}\z"
 
-# Parquet pages carry their own checksums. On a mounted disk, Hadoop's would double the number of files.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 
 def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     """Replace one run date as a whole, mark it as finished and return its number of rows.
@@ -38,7 +35,7 @@ def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     run = lake.processed_bars / f"run_date={run_date}"
     is_rerun = (run / _FINISHED).exists()
     draft = lake.processed_bars / f"_rerun-{run_date}" if is_rerun else run
-    written = Dataset(draft, ["symbol"], options={**_NO_CHECKSUM_FILES, **COMMIT_IN_TASKS}).replace(rows)
+    written = Dataset(draft, ["symbol"], options=NO_CHECKSUM_FILES).replace(rows)
     if is_rerun:
         run.move_to(lake.superseded_runs / f"{time.time_ns()}/run_date={run_date}")
         draft.move_to(run)
