@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.llm.words import text_chunks
@@ -43,6 +43,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def sum_before(name: str, window: WindowSpec) -> Column:
+    """The sum of a column over the earlier rows of an ordered window; 0 for the first row."""
+    return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's owner chose for a shuffle of this corpus."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,15 +9,18 @@ less than its longest document.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
-from pricelake.llm.corpus import WORD, document_id, document_text, shuffle_partitions, whole_row
+from pricelake.llm.corpus import WORD, document_id, document_text, shuffle_partitions, sum_before, whole_row
+from pricelake.llm.draws import redraw_repeats
 from pricelake.workspace import checkpointed
 
 # The offset is a multiple of 2**-12, so that adding it to a whole number of copies never rounds.
 _OFFSET_STEPS = 2**12
+# A row that repeats more often than this is spread over the cells of its size.
+_REPEATS_PER_CELL = 1000
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,8 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     weighed = sources.withColumns({"weight": _weight(mixture), "capacity": F.col("source_size") * mixture.max_copies})
     filling = Window.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) * float(mixture.total_share) - _sum_before("capacity", filling)
-    weight_left = F.sum("weight").over(everything) - _sum_before("weight", filling)
+    words_left = F.sum("source_size").over(everything) * float(mixture.total_share) - sum_before("capacity", filling)
+    weight_left = F.sum("weight").over(everything) - sum_before("weight", filling)
     levels = weighed.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
     target = F.least(F.col("capacity"), F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
     return levels.select(*sources.columns, target.alias("target"))
@@ -84,14 +87,16 @@ def _weight(mixture: Mixture) -> Column:
 def _sized(docs: DataFrame) -> DataFrame:
     """Each row with its size and its `draw`, the random number that orders documents of equal size."""
     size = F.regexp_count(document_text(), F.lit(WORD)).cast("long").alias("size")
-    draw = F.xxhash64(document_id(), document_text()).alias("draw")
-    return docs.select(whole_row(), document_id(), F.col("source").cast("string").alias("source"), size, draw)
+    source = F.col("source").cast("string")
+    draw = F.xxhash64(document_id(), document_text(), F.isnull(source), source).alias("draw")
+    return docs.select(whole_row(), document_id(), source.alias("source"), size, draw)
 
 
 def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Sum along each source's line in cells: documents of one size, split further by the top bits of their draw."""
     salt = F.shiftright("draw", 64 - shuffle_partitions(sized.sparkSession).bit_length())
-    placed = sized.withColumn("cell", F.struct("source", "size", salt.alias("salt")))
+    spread = redraw_repeats(sized, _REPEATS_PER_CELL)
+    placed = spread.withColumn("cell", F.struct("source", "size", salt.alias("salt")))
     counted = checkpointed(placed.groupBy("cell").count())
     lined_up = placed.join(_cell_starts(counted, mixture).hint("merge"), "cell", "left")
     rank = F.col("before") + F.row_number().over(Window.partitionBy("cell").orderBy("draw", "doc_id"))
@@ -106,9 +111,9 @@ def _cell_starts(counted: DataFrame, mixture: Mixture) -> DataFrame:
     cells = counted.select("cell", "cell.*", "count")
     sizes = cells.groupBy("source", "size").agg(F.sum("count").alias("of_size"))
     sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("of_size")).alias("source_size"))
-    sizes = sizes.withColumn("smaller", _sum_before("of_size", Window.partitionBy("source").orderBy("size")))
+    sizes = sizes.withColumn("smaller", sum_before("of_size", Window.partitionBy("source").orderBy("size")))
     sizes = join_group_values(sizes, source_targets(sources, mixture), ["source"])
-    cells = cells.withColumn("earlier", _sum_before("count", Window.partitionBy("source", "size").orderBy("salt")))
+    cells = cells.withColumn("earlier", sum_before("count", Window.partitionBy("source", "size").orderBy("salt")))
     return join_group_values(cells, sizes, ["source", "size"]).select(
         "cell",
         "source_size",
@@ -116,7 +121,3 @@ def _cell_starts(counted: DataFrame, mixture: Mixture) -> DataFrame:
         F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"),
         (F.col("smaller") + F.col("earlier")).alias("before"),
     )
-
-
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.llm.mixing import Mixture, mix_sources, sampling_plan
 from pricelake.llm.queries import MIXTURE, source_mix
@@ -69,6 +70,14 @@ def test_the_mix_follows_the_plan_however_the_rows_are_dealt(spark):
     assert_rows(mixed.drop("text"), [(*row[:2], *CLASHING) for row in rows_of(plan) for _ in range(row[-1])])
 
 
+def test_a_row_that_repeats_very_often_is_sampled_in_many_tasks(spark):
+    docs = documents(spark, [(None, "one row again and again", source) for source in ("a", None)] * 2000)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        plan = sampling_plan(docs, Mixture([3, 2], total_share=1.25))
+        assert_rows(plan.groupBy("source").agg(F.count("*"), F.sum("copies")), [("a", 2000, 3000), (None, 2000, 2000)])
+        assert max(count for *_, count in rows_of(plan.groupBy("source", F.spark_partition_id()).count())) < 1000
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert sampling_plan(documents(spark, []), MIXTURE).isEmpty()
     assert mix_sources(documents(spark, []), MIXTURE).isEmpty()
