@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.llm.corpus import Batches, document_id, document_text, map_texts, settled, whole_row
+from pricelake.llm.draws import redraw_repeats
 from pricelake.llm.tokenizer import broadcast_encoder
 from pricelake.llm.words import bytes_of, ranges
 
@@ -94,12 +95,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 200_00
     """Give every row of `document_pieces` its `sequence_id` and its `offset` there; other columns are passed on.
 
     A sequence is filled without gaps from offset 0 and holds at most `capacity` tokens. Pieces of equal length
-    are taken in the order of a hash of their row, so reruns agree.
+    are taken in the order of a hash of their row, so reruns agree. Repeated pieces, such as the copies that a mix
+    makes, are dealt and ordered independently, so they share a shard or a sequence only by chance.
     """
     rows = settled(pieces.drop("sequence_id", "offset").select(whole_row()))
     shards = max(1, math.ceil(rows.count() / pieces_per_shard))
-    dealt = rows.select("row", "row.length", F.xxhash64(F.col("row").cast("string")).alias("draw"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    drawn = rows.select("row", "row.length", F.xxhash64(F.col("row").cast("string")).alias("draw"))
+    dealt = redraw_repeats(drawn).withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     longest_first = dealt.repartitionById(shards, "shard").sortWithinPartitions(F.desc("length"), "draw")
 
     def pack(batches: Batches) -> Batches:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.llm.packing import BestFit, document_pieces, pack_pieces, packed_sequences
 from pricelake.llm.queries import corpus_table, packed_pieces
@@ -55,6 +56,19 @@ def test_sequences_hold_every_piece_without_gaps(spark, tokenizer_path, pieces_p
     assert_same_table(pack(7), placed)
 
 
+def test_a_row_that_repeats_very_often_is_spread_over_the_shards(spark):
+    pieces = spark.range(4000).selectExpr("7L AS doc_id", "3L AS length")
+    placed = pack_pieces(pieces, 12, pieces_per_shard=500)
+    per_task = [count for _, count in rows_of(placed.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 600
+
+
+def test_copies_of_a_document_seldom_share_a_sequence(spark):
+    placed = pack_pieces(spark.range(2000).selectExpr("id div 2 AS doc_id", "32L AS length"), 128)
+    assert placed.select("doc_id", "sequence_id").distinct().count() > 1980
+
+
 def test_an_empty_table_needs_no_sequence(spark, tokenizer_path):
     assert pack_pieces(document_pieces(documents(spark, []), tokenizer_path, 0, 128), 128).isEmpty()
 
