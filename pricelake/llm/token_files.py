@@ -53,8 +53,10 @@ def write_token_files(
                 counts = _fill_file(stream, chain([first], chunks), encoder.value, ids_per_file)
             yield pa.record_batch({"file": [name], "documents": [len(counts)], "n_tokens": [counts.sum()]})
 
+    # Equal rows may follow each other in any order, so the partition that they come from can split a run of them.
+    texts = docs.select(document_id(), document_text(), F.spark_partition_id().alias("origin"))
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
-    ordered = docs.select(document_id(), document_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     files = map_texts(ordered, write, "file string, documents long, n_tokens long")
     manifest = files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
     manifest.write.parquet((location / "_manifest").path)

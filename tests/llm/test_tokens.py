@@ -136,3 +136,12 @@ def test_an_empty_table_has_no_lengths_and_no_files(spark, tokenizer_path, tmp_p
 def test_the_query_lists_what_the_files_hold(spark, tiny_data):
     expected = stored_rows(rows_of(corpus_table(spark, tiny_data).select("doc_id", "text")), 2)
     assert_rows(stored_token_ids(spark, tiny_data), [(*row[:3], zlib.crc32(row[3])) for row in expected])
+
+
+def test_a_row_that_repeats_very_often_is_written_by_several_tasks(spark, tokenizer_path, tmp_path):
+    text = "one row again and again"
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_files(documents(spark, [(7, text)] * 800, partitions=4), tmp_path, tokenizer_path, end_id=2)
+    assert len(list(tmp_path.glob("*.s8b"))) == 4
+    ids = np.array([*token_ids(text), 2], "<u4")
+    assert_rows(read_token_files(spark, tmp_path), [(7, n * len(ids), len(ids), ids.tobytes()) for n in range(800)])
