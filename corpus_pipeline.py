@@ -5,16 +5,24 @@ that the stage before it kept. All but the last return rows of `docs` unchanged,
 empty table passes through as an empty table.
 """
 
+import argparse
+import logging
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.llm.exact_dedup import drop_exact_copies
 from pricelake.llm.jaccard_join import JaccardJoin
 from pricelake.llm.mixing import mix_sources
 from pricelake.llm.queries import MIXTURE, QUALITY_THRESHOLD, corpus_table, packing_layout, quality_model
-from pricelake.sources.datasets import stored
+from pricelake.session import build_session
+from pricelake.sources.datasets import Dataset
 from pricelake.sources.storage import Location
 from pricelake.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from `docs` and the table `labels` rejects, null and blank texts included."""
@@ -52,7 +60,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result as Parquet in the shared scratch folder."""
-    docs, folder = corpus_table(spark, sf_dir), Location(spark, scratch_folder(spark, "corpus-pipeline"))
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus-pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, with the results under `output`. A second call resumes after the last stage that finished.
+
+    A stage has finished once its receipt `<stage>.json` names its `folder` and counts its `rows`. Every attempt
+    writes a new folder, so nothing is overwritten. Raises `ValueError` if `output` was begun on another input folder.
+    """
+    docs, root, source = corpus_table(spark, sf_dir), Location(spark, str(output)), Location(spark, str(sf_dir)).uri
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), folder / name)
+        receipt = root / f"{name}.json"
+        if not receipt.exists():
+            folder = f"{name}-{uuid.uuid4().hex}"
+            written = Dataset(root / folder).replace(stage(spark, docs, sf_dir))
+            receipt.write_record({"input": source, "folder": folder, **written})
+        finished = receipt.read_record()
+        if finished["input"] != source:
+            raise ValueError(f"{output} holds a run on {finished['input']}, not on {source}")
+        log.info("%s: %d rows in %s", name, finished["rows"], finished["folder"])
+        docs = spark.read.parquet((root / finished["folder"]).literal)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus. Repeat to resume.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result and the receipt of each stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_into(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
