@@ -1,8 +1,10 @@
 """The corpus pipeline from end to end, on texts and spam that are made up for the tests."""
 
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from pricelake.llm.queries import corpus_table
@@ -49,5 +51,21 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert counts == {"quality_filter": 11, "exact_dedup": 12, "near_dedup": 14, "packing": pieces}
 
 
+def test_a_second_call_resumes_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_filters(data_dir, **conditions):
+        stages = [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, data_dir, tmp_path / "output")
+
+    data_dir, failing = write_corpus(spark, tmp_path / "tables", GOOD, []), "assert_true(doc_id < 0, 'broken') IS NULL"
+    with pytest.raises(Exception, match="broken"):
+        run_filters(data_dir, first="doc_id < 110", second=failing)
+    resumed = run_filters(data_dir, first=failing, second="doc_id >= 105")
+    assert sorted(row[:3] for row in rows_of(resumed)) == GOOD[5:10]
+    assert json.loads((tmp_path / "output/first.json").read_text())["rows"] == 10
+    with pytest.raises(ValueError, match="holds a run on"):
+        run_filters(write_corpus(spark, tmp_path / "others", JUNK, []), first="true")
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
