@@ -1,9 +1,9 @@
 """Exact screens of every symbol against every other, without a row per pair.
 
-Symbols are hashed into groups, and each pair of groups meets in one task. There they are cut into
+Symbols are hashed into groups, and each pair of groups meets in a task of its own. There they are cut into
 blocks, and each pair of blocks is a tile: two dense matrices, whose products give the sums for all its
 pairs at once. A screen keeps a running result across its tiles, so only a handful of rows per symbol
-leave a meeting. Hashing makes the meetings equal in size, whatever the data.
+leave a task. Hashing makes the meetings equal in size, whatever the data.
 """
 
 from __future__ import annotations
@@ -130,7 +130,7 @@ def map_meetings(
             return pa.table(screen(Meeting(batch["symbol"], whole, list(tiles))), arrow_schema)
 
     long_enough = packed.where(F.size("date") >= min_days).select("symbol", "date", name)
-    return _meetings(long_enough, block_symbols).groupBy("low", "high").applyInArrow(run, schema)
+    return _meetings(long_enough, block_symbols).groupBy("low", "high", "meeting").applyInArrow(run, schema)
 
 
 def _meetings(packed: DataFrame, block_symbols: int) -> DataFrame:
@@ -143,5 +143,6 @@ def _meetings(packed: DataFrame, block_symbols: int) -> DataFrame:
     copies = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumns(
         {"low": F.least(own, other), "high": F.greatest(own, other), "is_left": own <= other}
     )
-    # A meeting is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
-    return copies.drop("other").repartition(min(tasks, groups * groups), "low", "high")
+    # A meeting is far more work than its bytes suggest, so neither hashing nor adaptive execution may merge two.
+    numbered = copies.drop("other").withColumn("meeting", F.expr("int(high * (high + 1) div 2 + low)"))
+    return numbered.repartitionById(groups * (groups + 1) // 2, "meeting")

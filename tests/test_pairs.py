@@ -7,14 +7,17 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from pricelake.operators import correlation, mean_reversion, pair_tiles
 from pricelake.operators.components import component_roots
 from pricelake.operators.correlation import correlated_peers, correlation_clusters
+from pricelake.operators.histories import histories
 from pricelake.operators.mean_reversion import mean_reverting_pairs
 from pricelake.operators.similar_charts import similar_charts
 from pricelake.plans.inputs import daily_bars
 from pricelake.schemas import INTEGER, record
+from pricelake.workspace import checkpointed
 from tests.support import assert_rows, bars_of, frame, rows_of, symbol_histories
 
 
@@ -100,6 +103,15 @@ def test_a_meeting_of_many_tiles_emits_a_few_rows_per_symbol(market, monkeypatch
     assert run(market, block_symbols=3).toArrow().num_rows
 
 
+def test_every_meeting_has_a_task_of_its_own(market):
+    def name_task(meeting):
+        return {"task": [TaskContext.get().partitionId()]}
+
+    packed = checkpointed(histories(market, "close"))
+    tasks = pair_tiles.map_meetings(packed, "close", 2, name_task, record(task=INTEGER), 3).toArrow()["task"]
+    assert len(tasks.unique()) == len(tasks) > 8
+
+
 def check_similar_charts(bars, **options):
     shapes, latest = {}, set()
     for symbol, history in symbol_histories(bars).items():
