@@ -113,13 +113,20 @@ def read_raw_ticks(lake: Lake) -> DataFrame:
 
 
 def _read_lines(lake: Lake, folders: Sequence[Location], layout: StructType, own_layout: StructType) -> DataFrame:
-    """The records of the library's own files as they were written, and the lines of all others by their headers."""
+    """The records of the library's own files as they were written, and the lines of all others by their headers.
+
+    Most zones hold only one of the two kinds, and then the other costs neither a listing nor a pass for headers.
+    """
+    lines = empty_table(lake.spark, record(record(path=TEXT, folder_date=DATE), layout, line=TEXT, reason=TEXT))
     folders = [folder for folder in folders if folder.exists()]
     if not folders:
-        return empty_table(lake.spark, record(record(path=TEXT, folder_date=DATE), layout, line=TEXT, reason=TEXT))
+        return lines
     text = read_folders(lake.spark, folders, record(value=TEXT), "text", recursiveFileLookup=True, **LINE_OPTIONS)
-    foreign = text.where(~F.col("_metadata.file_name").like(_OWN_FILES.replace("*", "%").replace("?", "_")))
-    lines = bind_lines(headed_lines(foreign, _relative_path(lake), layout), layout)
+    is_own = F.col("_metadata.file_name").like(_OWN_FILES.replace("*", "%").replace("?", "_"))
+    if not (foreign := text.where(~is_own)).isEmpty():
+        lines = bind_lines(headed_lines(foreign, _relative_path(lake), layout), layout)
+    if text.where(is_own).isEmpty():
+        return lines
     return lines.unionByName(_own_records(lake, folders, own_layout), allowMissingColumns=True)
 
 
