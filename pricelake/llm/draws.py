@@ -1,7 +1,8 @@
 """Random numbers for rows that repeat, in DataFrame functions only.
 
 A row's `draw` is a hash of its content, so that reruns agree. Equal rows then share a draw: they would follow each
-other wherever rows are ordered by it, and gather in one task wherever rows are dealt by it.
+other wherever rows are ordered by it, and gather in one task wherever rows are dealt by it. The draws that they get
+here instead do not depend on the order or partitioning of the rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,25 +13,31 @@ from pricelake.llm.corpus import key_table, settled, sum_before
 _ROWS_PER_BLOCK = 2**20
 
 
-def redraw_repeats(rows: DataFrame, tolerated: int = 1) -> DataFrame:
-    """Where more than `tolerated` rows have the same `draw`, number them and hash each one's number into its draw.
+def redraw_repeats(stored: DataFrame) -> DataFrame:
+    """Number the rows of each `draw` of a checkpointed table, and hash its number into the draw of all but the first.
 
-    The draws that come out do not depend on the order or partitioning of the rows. Other rows are left as they are.
+    The rows are counted in blocks, so no task sees all those of one draw.
     """
-    frequent = settled(rows.groupBy("draw").count().where(F.col("count") > tolerated).select("draw"))
+    if _frequent_draws(stored, 1).isEmpty():
+        return stored
+    serials = stored.withColumn("serial", F.monotonically_increasing_id())
+    blocks = serials.withColumn("block", F.expr(f"serial div {_ROWS_PER_BLOCK}"))
+    before = sum_before("count", Window.partitionBy("draw").orderBy("block"))
+    starts = blocks.groupBy("draw", "block").count().select("draw", "block", before.alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("draw", "block").orderBy("serial"))
+    numbered = blocks.join(starts.hint("merge"), ["draw", "block"], "left").withColumn("number", number)
+    return numbered.withColumn("draw", F.expr("if(number = 1, draw, xxhash64(draw, number))")).select(*stored.columns)
+
+
+def redraw_frequent(rows: DataFrame, tolerated: int) -> DataFrame:
+    """Like `redraw_repeats` for the draws of more than `tolerated` rows. Only those rows are stored and numbered."""
+    frequent = settled(_frequent_draws(rows, tolerated))
     if frequent.isEmpty():
         return rows
-    shared = key_table(frequent)
-    repeats = _numbered(rows.join(shared, "draw", "left_semi"))
-    redrawn = repeats.withColumn("draw", F.xxhash64("draw", "number")).select(*rows.columns)
-    return redrawn.unionByName(rows.join(shared, "draw", "left_anti"))
+    draws = key_table(frequent)
+    redrawn = redraw_repeats(settled(rows.join(draws, "draw", "left_semi")))
+    return redrawn.unionByName(rows.join(draws, "draw", "left_anti")).select(*rows.columns)
 
 
-def _numbered(repeats: DataFrame) -> DataFrame:
-    """Each row with its `number` among those of its draw. A draw is counted in blocks, so no task sees all of it."""
-    stored = settled(repeats.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = stored.withColumn("block", F.expr(f"serial div {_ROWS_PER_BLOCK}"))
-    before = sum_before("count", Window.partitionBy("draw").orderBy("block"))
-    starts = blocks.groupBy("draw", "block").count().select("draw", "block", before.alias("before"))
-    within_block = F.row_number().over(Window.partitionBy("draw", "block").orderBy("serial"))
-    return blocks.join(starts.hint("merge"), ["draw", "block"]).withColumn("number", F.col("before") + within_block)
+def _frequent_draws(rows: DataFrame, tolerated: int) -> DataFrame:
+    return rows.groupBy("draw").count().where(F.col("count") > tolerated).select("draw")

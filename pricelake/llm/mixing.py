@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.frames import join_group_values
 from pricelake.llm.corpus import WORD, document_id, document_text, shuffle_partitions, sum_before, whole_row
-from pricelake.llm.draws import redraw_repeats
+from pricelake.llm.draws import redraw_frequent
 from pricelake.workspace import checkpointed
 
 # The offset is a multiple of 2**-12, so that adding it to a whole number of copies never rounds.
@@ -95,7 +95,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Sum along each source's line in cells: documents of one size, split further by the top bits of their draw."""
     salt = F.shiftright("draw", 64 - shuffle_partitions(sized.sparkSession).bit_length())
-    spread = redraw_repeats(sized, _REPEATS_PER_CELL)
+    spread = redraw_frequent(sized, _REPEATS_PER_CELL)
     placed = spread.withColumn("cell", F.struct("source", "size", salt.alias("salt")))
     counted = checkpointed(placed.groupBy("cell").count())
     lined_up = placed.join(_cell_starts(counted, mixture).hint("merge"), "cell", "left")

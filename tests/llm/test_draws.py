@@ -1,16 +1,17 @@
 """Draws of repeated rows."""
 
 from pricelake.llm import draws
-from pricelake.llm.draws import redraw_repeats
+from pricelake.llm.draws import redraw_frequent, redraw_repeats
+from pricelake.workspace import checkpointed
 from tests.support import rows_of
 
 
 def drawn(spark, partitions):
     """Rows with 900 times the draw 0, and twice each of fifty others."""
-    return spark.range(0, 1000, 1, partitions).selectExpr("id", "if(id < 900, 0, id div 2) AS draw")
+    return checkpointed(spark.range(0, 1000, 1, partitions).selectExpr("id", "if(id < 900, 0, id div 2) AS draw"))
 
 
-def test_every_repeat_gets_a_draw_of_its_own_however_the_rows_are_dealt(spark, either_join, monkeypatch):
+def test_every_repeat_gets_a_draw_of_its_own_however_the_rows_are_dealt(spark, monkeypatch):
     ids, found = zip(*rows_of(redraw_repeats(drawn(spark, 1))))
     assert sorted(ids) == list(range(1000))
     assert len(set(found)) == 1000
@@ -18,7 +19,7 @@ def test_every_repeat_gets_a_draw_of_its_own_however_the_rows_are_dealt(spark, e
     assert sorted(draw for _, draw in rows_of(redraw_repeats(drawn(spark, 5)))) == sorted(found)
 
 
-def test_tolerated_repeats_keep_their_draw(spark):
-    found = dict(rows_of(redraw_repeats(drawn(spark, 3), tolerated=2)))
+def test_tolerated_repeats_keep_their_draw(spark, either_join):
+    found = dict(rows_of(redraw_frequent(drawn(spark, 3), tolerated=2)))
     assert all(found[number] == number // 2 for number in range(900, 1000))
     assert len(set(found.values())) == 950
