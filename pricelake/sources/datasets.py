@@ -19,6 +19,8 @@ _MAX_PARTITIONS = 1_000_000
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 # On a mounted disk, Hadoop's checksum files would double the number of files.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+# Opening files costs more than filling them when there are many folders, so use every core.
+ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,7 @@ class Dataset:
             rows = rows.hint("rebalance", *self.partition_by)
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         writer = observed.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
-        # Opening files costs more than filling them when there are many folders, so use every core.
-        all_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"} if self.partition_by else {}
-        with scoped_settings(rows.sparkSession, all_cores):
+        with scoped_settings(rows.sparkSession, ALL_CORES if self.partition_by else {}):
             writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.location.path)
         return observation.get
 

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schemas import DATE, PROCESSED_BAR, TEXT, record
-from pricelake.sources.datasets import NO_CHECKSUM_FILES, Dataset, empty_table
+from pricelake.session import scoped_settings
+from pricelake.sources.datasets import ALL_CORES, Dataset, empty_table, read_folders
 from pricelake.sources.lake import Lake
 from pricelake.sources.storage import Location
+from pricelake.sources.symbol_files import SYMBOL_FILE, read_symbol_files, write_symbol_files
 
 _FINISHED = "_finished.json"
+_INDEX = "_index/files"
+
+_STORED_BAR = record(record(run_date=DATE), PROCESSED_BAR, irregular_symbol=TEXT)
 
 # A symbol names its folder if it is short, printable ASCII and not Spark's name for null. Any other
 # would fail the write or come back changed, so it is filed under null and kept in `irregular_symbol`.
@@ -25,7 +30,8 @@ def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     """Replace one run date as a whole, mark it as finished and return its number of rows.
 
     A rerun is written beside the finished run and swapped in on success. The old run moves to
-    `processed/superseded`, where readers find it until the new one is marked.
+    `processed/superseded`, where readers find it until the new one is marked. What a failed write
+    left moves there too, unmarked.
     """
     symbol = F.col("symbol")
     names_folder = symbol.rlike(_FOLDER_SYMBOL)
@@ -35,9 +41,14 @@ def write_processed(bars: DataFrame, lake: Lake, run_date: date) -> int:
     run = lake.processed_bars / f"run_date={run_date}"
     is_rerun = (run / _FINISHED).exists()
     draft = lake.processed_bars / f"_rerun-{run_date}" if is_rerun else run
-    written = Dataset(draft, ["symbol"], options=NO_CHECKSUM_FILES).replace(rows)
+    if draft.exists():
+        _supersede(draft, lake, f"unfinished-{run_date}")
+    index = write_symbol_files(rows, draft).withColumn("run_date", F.lit(str(run_date)).cast("date"))
+    with scoped_settings(bars.sparkSession, ALL_CORES):
+        indexed = Dataset(draft / _INDEX).replace(index, bars=F.sum("row_count"))
+    written = {"rows": indexed["bars"] or 0, "files": indexed["rows"]}
     if is_rerun:
-        run.move_to(lake.superseded_runs / f"{time.time_ns()}/run_date={run_date}")
+        _supersede(run, lake, f"run_date={run_date}")
         draft.move_to(run)
     (run / _FINISHED).write_record(written)
     return written["rows"]
@@ -50,16 +61,32 @@ def finished_runs(lake: Lake) -> list[date]:
 
 def read_processed(lake: Lake, run_dates: Collection[date] | None = None) -> DataFrame:
     """The rows of all finished runs, or of those among `run_dates`, with their `run_date`."""
-    folders = defaultdict(list)
+    runs = defaultdict(list)
     for run_date, parent in _run_parents(lake).items():
         if run_dates is None or run_date in run_dates:
-            folders[parent].append(f"run_date={run_date}")
-    schema = record(record(run_date=DATE), PROCESSED_BAR, irregular_symbol=TEXT)
-    parts = [Dataset(Location(lake.spark, parent)).read(schema, runs) for parent, runs in folders.items()]
-    rows = reduce(DataFrame.union, parts or [empty_table(lake.spark, schema)])
+            runs[parent].append(f"run_date={run_date}")
+    parts = [_read_runs(Location(lake.spark, parent), folders) for parent, folders in runs.items()]
+    rows = reduce(DataFrame.union, parts or [empty_table(lake.spark, _STORED_BAR)])
     return rows.withColumn("symbol", F.coalesce("symbol", "irregular_symbol")).drop("irregular_symbol")
 
 
+def _read_runs(parent: Location, runs: list[str]) -> DataFrame:
+    """Some finished runs of one folder. Only those that were written without an index have to be listed."""
+    markers = {run: (parent / run / _FINISHED).read_record() for run in runs}
+    indexed = {run: marker for run, marker in markers.items() if "files" in marker}
+    listed = Dataset(parent).read(_STORED_BAR, [run for run in runs if run not in indexed])
+    if not indexed:
+        return listed
+    index = read_folders(parent.spark, [parent / run / _INDEX for run in indexed], record(SYMBOL_FILE, run_date=DATE))
+    index = index.withColumn("name", F.concat(F.lit("run_date="), "run_date", F.lit("/"), "name"))
+    files, rows = (sum(marker[name] for marker in indexed.values()) for name in ("files", "rows"))
+    return listed.union(read_symbol_files(index, parent, _STORED_BAR, files, rows))
+
+
+def _supersede(folder: Location, lake: Lake, name: str) -> None:
+    folder.move_to(lake.superseded_runs / f"{time.time_ns()}/{name}")
+
+
 def _run_parents(lake: Lake) -> dict[date, str]:
     """For each run date, the folder in which its newest finished version lies."""
     pattern = f"run_date=*/{_FINISHED}"

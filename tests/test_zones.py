@@ -18,7 +18,7 @@ from pricelake.sources.merged_table import RETENTION_SETTING, MergedTable
 from pricelake.sources.processed_zone import finished_runs, read_processed, write_processed
 from pricelake.sources.storage import Location
 from pricelake.sources.task_files import TaskFolder
-from tests.support import assert_rows, at, day, frame
+from tests.support import assert_rows, assert_same_table, at, day, frame
 
 DAY_16 = "raw/historical/year=2025/month=12/day=16"
 ODD_SYMBOLS = ["007", "a", "A", " A ", "A\u00a0", "^X=F", "a/b", "50%", "%41", "x+y", 'q"q,', "#", "..", "[*]", "null"]
@@ -136,6 +136,38 @@ def test_every_symbol_survives_being_a_folder_name(spark, lake):
     assert_rows(read_processed(lake).select("run_date", "date", "symbol"), [(day(5), day(0), s) for s in symbols])
 
 
+def test_a_run_is_read_without_listing_its_symbol_folders(spark, lake):
+    symbols = [*ODD_SYMBOLS, None, *map(chr, range(32, 127))]
+    write_processed(processed(spark, symbols), lake, day(5))
+    rows = read_processed(lake)
+    assert not [file for file in rows.inputFiles() if "/symbol=" in file]
+    assert_rows(rows.select("symbol"), [(symbol,) for symbol in symbols])
+    assert_same_table(spark.read.parquet(lake.processed_bars.path).select(*rows.columns), rows)
+
+
+def test_a_symbol_of_many_batches_is_written_whole(spark, lake):
+    symbols = ["A", *["B"] * 100, "C", None, None]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert write_processed(processed(spark, symbols), lake, day(5)) == len(symbols)
+        assert_rows(read_processed(lake).select("symbol"), [(symbol,) for symbol in symbols])
+
+
+def test_runs_without_an_index_or_without_rows_are_read_with_the_others(spark, lake):
+    run = lake.processed_bars / f"run_date={day(1)}"
+    (run / "_finished.json").write_record(Dataset(run, ["symbol"]).replace(processed(spark, "A")))
+    write_processed(processed(spark, "B"), lake, day(2))
+    assert write_processed(processed(spark, ""), lake, day(3)) == 0
+    assert_rows(read_processed(lake).select("run_date", "symbol"), [(day(1), "A"), (day(2), "B")])
+
+
+def test_a_half_written_run_leaves_no_folder_in_its_replacement(spark, lake, break_storage):
+    break_storage("_finished")
+    with pytest.raises(OSError, match="storage failed"):
+        write_processed(processed(spark, "AB"), lake, day(1))
+    write_processed(processed(spark, "A"), lake, day(1))
+    assert_rows(spark.read.parquet(lake.processed_bars.path).select("symbol"), [("A",)])
+
+
 def test_a_rerun_replaces_its_whole_run_date_and_no_other(spark, lake):
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for run_date, symbols in [(day(1), "AB"), (day(2), "AB"), (day(2), "A")]:
