@@ -17,7 +17,7 @@ from pricelake.operators.tallies import watchlist_coverage
 from pricelake.schemas import OHLCV, STAMPED_BAR
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
-from pricelake.sources.processed_zone import finished_runs, read_processed, write_processed
+from pricelake.sources.processed_zone import finished_runs, read_leading_symbols, write_processed
 from pricelake.sources.raw_zone import append_bars, raw_bar_days, read_raw_day
 from pricelake.sources.storage import Location
 from pricelake.sources.topics import Topic
@@ -90,7 +90,8 @@ def process_day(lake: Lake, day: date | None = None, close: Close = "first") ->
 
 def preview_run(lake: Lake, run_date: date, count: int = 5) -> tuple[DataFrame, DataFrame]:
     """For a check by eye: the first input rows of one processed run, and their rows of the daily summary."""
-    first = checkpointed(preview(read_processed(lake, [run_date]), [*BAR_KEY, *STAMPED_BAR.names[2:]], count))
+    leading = read_leading_symbols(lake, run_date, count)
+    first = checkpointed(preview(leading, [*BAR_KEY, *STAMPED_BAR.names[2:]], count))
     return first.select(*STAMPED_BAR.names), daily_summary(first)
 
 

@@ -2,7 +2,7 @@
 
 import time
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import reduce
 
@@ -21,6 +21,8 @@ _INDEX = "_index/files"
 
 _STORED_BAR = record(record(run_date=DATE), PROCESSED_BAR, irregular_symbol=TEXT)
 
+_FileChoice = Callable[[DataFrame], DataFrame]
+
 # A symbol names its folder if it is short, printable ASCII and not Spark's name for null. Any other
 # would fail the write or come back changed, so it is filed under null and kept in `irregular_symbol`.
 _FOLDER_SYMBOL = r"^(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,80}\z"
@@ -61,16 +63,30 @@ def finished_runs(lake: Lake) -> list[date]:
 
 def read_processed(lake: Lake, run_dates: Collection[date] | None = None) -> DataFrame:
     """The rows of all finished runs, or of those among `run_dates`, with their `run_date`."""
+    return _read(lake, run_dates, lambda index: index)
+
+
+def read_leading_symbols(lake: Lake, run_date: date, count: int) -> DataFrame:
+    """Rows of one run that include all those of its first `count` symbols, without opening the others' files."""
+
+    def leading(index: DataFrame) -> DataFrame:
+        last = index.select("symbol").dropna().distinct().orderBy("symbol").limit(count).agg(F.max("symbol")).scalar()
+        return index.where(F.col("symbol").isNull() | (F.col("symbol") <= last))
+
+    return _read(lake, [run_date], leading)
+
+
+def _read(lake: Lake, run_dates: Collection[date] | None, choose_files: _FileChoice) -> DataFrame:
     runs = defaultdict(list)
     for run_date, parent in _run_parents(lake).items():
         if run_dates is None or run_date in run_dates:
             runs[parent].append(f"run_date={run_date}")
-    parts = [_read_runs(Location(lake.spark, parent), folders) for parent, folders in runs.items()]
+    parts = [_read_runs(Location(lake.spark, parent), folders, choose_files) for parent, folders in runs.items()]
     rows = reduce(DataFrame.union, parts or [empty_table(lake.spark, _STORED_BAR)])
     return rows.withColumn("symbol", F.coalesce("symbol", "irregular_symbol")).drop("irregular_symbol")
 
 
-def _read_runs(parent: Location, runs: list[str]) -> DataFrame:
+def _read_runs(parent: Location, runs: list[str], choose_files: _FileChoice) -> DataFrame:
     """Some finished runs of one folder. Only those that were written without an index have to be listed."""
     markers = {run: (parent / run / _FINISHED).read_record() for run in runs}
     indexed = {run: marker for run, marker in markers.items() if "files" in marker}
@@ -78,7 +94,7 @@ def _read_runs(parent: Location, runs: list[str]) -> DataFrame:
     if not indexed:
         return listed
     index = read_folders(parent.spark, [parent / run / _INDEX for run in indexed], record(SYMBOL_FILE, run_date=DATE))
-    index = index.withColumn("name", F.concat(F.lit("run_date="), "run_date", F.lit("/"), "name"))
+    index = choose_files(index).withColumn("name", F.concat(F.lit("run_date="), "run_date", F.lit("/"), "name"))
     files, rows = (sum(marker[name] for marker in indexed.values()) for name in ("files", "rows"))
     return listed.union(read_symbol_files(index, parent, _STORED_BAR, files, rows))
 

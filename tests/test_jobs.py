@@ -113,6 +113,16 @@ def test_catching_up_redoes_only_the_half_written_day(spark, tiny_data, break_st
     assert read_processed(lake).count() == sound_lines(read_raw_bars(lake)).count()
 
 
+def test_a_preview_opens_only_the_files_of_the_first_symbols(spark, lake):
+    bars = frame(spark, STAMPED_BAR, ({"symbol": symbol, "date": day(0)} for symbol in [*"GFEDCBBA", "A\n", None]))
+    write_processed(daily_metrics(bars), lake, day(1))
+    for file in Path(lake.processed_bars.path).glob("*/symbol=[FG]/*.parquet"):
+        # Damage that is made up for the test.
+        file.write_text("unreadable")
+    for rows in daily.preview_run(lake, day(1)):
+        assert rows_of(rows.select("symbol")) == [(None,), ("A",), ("A\n",), ("B",), ("B",)]
+
+
 def test_jobs_run_on_a_root_that_only_hadoop_can_reach(spark, tiny_data, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./bucket", tmp_path.as_uri())
     with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
