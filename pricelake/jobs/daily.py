@@ -15,6 +15,7 @@ from pricelake.operators.messages import encode_messages
 from pricelake.operators.raw_files import skipped_lines, sound_lines, without_sound_text
 from pricelake.operators.tallies import watchlist_coverage
 from pricelake.schemas import OHLCV, STAMPED_BAR
+from pricelake.session import scoped_settings
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.lake import Lake
 from pricelake.sources.processed_zone import finished_runs, read_leading_symbols, write_processed
@@ -26,6 +27,9 @@ from pricelake.workspace import cached, checkpointed
 
 log = logging.getLogger(__name__)
 
+# Raw files hold a few KB. By Spark's default, every pass over a day would start a task for each 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class Coverage:
@@ -76,7 +80,7 @@ def process_day(lake: Lake, day: date | None = None, close: Close = "first") ->
     `rejected/raw_bar_lines`.
     """
     day = day or datetime.now(UTC).date()
-    with cached(without_sound_text(read_raw_day(lake, day))) as lines:
+    with scoped_settings(lake.spark, _SMALL_FILES), cached(without_sound_text(read_raw_day(lake, day))) as lines:
         line_count, skipped = lines.agg(F.count("*"), F.count("reason")).first()
         rejects = lake.rejected(f"raw_bar_lines/run_date={day}")
         if skipped or (line_count and rejects.exists()):

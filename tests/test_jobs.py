@@ -100,6 +100,23 @@ def test_a_missing_or_empty_day_leaves_existing_output_alone(spark, lake):
     assert files_under(lake.processed_bars) == output
 
 
+def test_many_small_files_of_a_day_share_a_task(spark, lake, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    folder = Path(lake.raw_bars.path, "year=2025/month=01/day=01")
+    folder.mkdir(parents=True)
+    for number in range(20 * cores):
+        (folder / f"{number}.csv").write_text("symbol,open\nA,1")
+
+    def noted(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return sound_lines(lines)
+
+    monkeypatch.setattr(daily, "sound_lines", noted)
+    with scoped_settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "8m"}):
+        assert daily.process_day(lake, day(0)).records == read_processed(lake).count() == 20 * cores
+    assert tasks[0] <= 3 * cores
+
+
 def test_catching_up_redoes_only_the_half_written_day(spark, tiny_data, break_storage):
     lake, unlucky = restored_lake(spark, tiny_data, "raw_bar_files"), date(2025, 12, 17)
     break_storage(f"run_date={unlucky}/_finished")
