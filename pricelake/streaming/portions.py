@@ -22,6 +22,8 @@ from pricelake.streaming.batches import BatchHandler, is_reported, report_batch,
 
 PORTION_ROWS_SETTING = "spark.pricelake.portionRows"
 _PORTION_ROWS_PER_CORE = 2_000_000
+# These bound what one task sorts, however large the backlog and its portions are.
+_MAX_ROWS_PER_FILE = 250_000
 _FILES_PER_SORT_TASK = 4
 
 # Per symbol: the last `seq` seen, and the rows that the last micro-batch brought.
@@ -37,7 +39,8 @@ class Portions:
         if limit < 1:
             raise ValueError("A portion must be allowed at least one row")
         self._progress, self._limit = progress, limit
-        self._files_per_portion = min(limit, progress.spark.sparkContext.defaultParallelism)
+        cores = progress.spark.sparkContext.defaultParallelism
+        self._files_per_portion = max(min(limit, cores), math.ceil(limit / _MAX_ROWS_PER_FILE))
         self._last_plan: Location | None = None
 
     def run(self, batch: DataFrame, row_count: int, label: str, handle: BatchHandler) -> dict[str, int] | None:
