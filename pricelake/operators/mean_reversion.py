@@ -4,8 +4,6 @@ A pair's test statistic follows from a few sums, which a tile has for all its pa
 estimates only pick out each symbol's contenders in a whole meeting, which are then fitted day by day.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +26,7 @@ _PAIR = record(symbol=TEXT, partner=TEXT, common_days=INTEGER, hedge_ratio=NUMBE
 _NO_SPREAD = 1e-9
 _ESTIMATE_ERROR = 1e-6
 _MAX_WAITING_PAIRS = 1_000_000
+_PAIRS_PER_FIT = 256
 
 
 def mean_reverting_pairs(bars: DataFrame, min_days: int = 200, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
@@ -71,15 +70,20 @@ class _Contest:
             return
         owners, partners, estimates = map(np.concatenate, zip(*self._waiting))
         self._waiting = []
-        left = np.flatnonzero(self._contends(owners, estimates))
-        left = left[np.lexsort((partners[left], owners[left]))]
-        symbols, starts = np.unique(owners[left], return_index=True)
-        for own, others in zip(symbols.tolist(), np.split(partners[left], starts[1:])):
-            *details, statistics = _fit(*centred_pairs(self._whole, own, self._whole, others))
-            if not np.isnan(statistics).all():
-                winner = np.nanargmin(statistics)
-                fit = statistics[winner], others[winner], *(detail[winner] for detail in details)
-                self.best[own] = min(self.best.get(own, fit), fit)
+        left, lengths = np.flatnonzero(self._contends(owners, estimates)), self._whole.present.sum(axis=1)
+        for length in np.unique(lengths[owners[left]]):
+            alike = left[lengths[owners[left]] == length]
+            for pairs in np.split(alike, range(_PAIRS_PER_FIT, len(alike), _PAIRS_PER_FIT)):
+                self._keep_best(owners[pairs], partners[pairs])
+
+    def _keep_best(self, owners: np.ndarray, partners: np.ndarray) -> None:
+        *details, statistics = _fit(*centred_pairs(self._whole, owners, self._whole, partners))
+        order = np.lexsort((partners, statistics, owners))
+        winners = order[np.unique(owners[order], return_index=True)[1]]
+        for winner in winners[~np.isnan(statistics[winners])]:
+            own = int(owners[winner])
+            fit = statistics[winner], partners[winner], *(detail[winner] for detail in details)
+            self.best[own] = min(self.best.get(own, fit), fit)
 
     def _contends(self, owners: np.ndarray, estimates: np.ndarray) -> np.ndarray:
         lowest = self._lowest[owners]
@@ -105,8 +109,8 @@ def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
     """For every pair, over its steps from one common day to the next: the sums of the left's squared
     steps, the right's squared steps and their products; then its first and its last common day.
 
-    Steps between adjacent days are matrix products. A longer step starts where one side pauses and ends
-    where one resumes, so those few symbols and days are visited one day at a time.
+    Steps between adjacent days are matrix products. A longer step starts where one side pauses, so it is
+    added with that pause, and with the left's if both pause at once.
     """
 
     def adjacent(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -117,30 +121,75 @@ def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
     left_sums, right_sums = left_step**2 @ right_stepped.T, left_stepped @ (right_step**2).T
     joint_sums = left_step @ right_step.T
 
-    on_left, on_right = (np.pad(block.present, ((0, 0), (1, 1))).T for block in (left, right))
-
-    def common_but_not_on(day: int, neighbour: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        here_left, here_right = on_left[day + 1], on_right[day + 1]
-        yield np.ix_(here_left & ~on_left[neighbour + 1], here_right)
-        yield np.ix_(here_left & on_left[neighbour + 1], here_right & ~on_right[neighbour + 1])
-
-    first, last = np.zeros(joint_sums.shape, np.int32), np.full(joint_sums.shape, -1, np.int32)
-    for day in range(left.values.shape[1]):
-        for rows, columns in common_but_not_on(day, day - 1):
-            since = last[rows, columns]
-            if (is_first := since < 0).any():
-                first[rows, columns] += day * is_first
-                since = np.where(is_first, day, since)
-            left_jump = left.values[rows, day] - left.values[rows, since]
-            right_jump = right.values[columns, day] - right.values[columns, since]
-            left_sums[rows, columns] += left_jump**2
-            right_sums[rows, columns] += right_jump**2
-            joint_sums[rows, columns] += left_jump * right_jump
-        for pairs in common_but_not_on(day, day + 1):
-            last[pairs] = day
+    _add_long_steps(left, right, right.present, left_sums, right_sums, joint_sums)
+    mirrored = np.zeros((3, *joint_sums.T.shape))
+    _add_long_steps(right, left, left_stepped > 0, *mirrored)
+    for sums, more in zip((right_sums, left_sums, joint_sums), mirrored):
+        sums += more.T
+
+    first = _first_common_days(left.present, right.present)
+    last = left.present.shape[1] - 1 - _first_common_days(left.present[:, ::-1], right.present[:, ::-1])
     return left_sums, right_sums, joint_sums, first, last
 
 
+def _add_long_steps(
+    own: Block, other: Block, starts: np.ndarray, own_sums: np.ndarray, other_sums: np.ndarray, joint_sums: np.ndarray
+) -> None:
+    """Add the steps that begin where a symbol of `own` pauses, for the symbols and days of `other` in `starts`.
+
+    One pass takes the first pause of every symbol, the next the second. A step ends where the symbol resumes, unless
+    the other is absent then; only those few pairs have to search for their next common day.
+    """
+    own_next, other_next, day_count = _next_days(own.present), _next_days(other.present), own.present.shape[1]
+    values, present, starts = (np.ascontiguousarray(matrix.T) for matrix in (other.values, other.present, starts))
+    owners, pauses = np.nonzero(own.present[:, :-1] & ~own.present[:, 1:] & (own_next[:, 1:-1] < day_count))
+    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    for rank in range(ranks.max(initial=-1) + 1):
+        rows, start = owners[ranks == rank], pauses[ranks == rank]
+        end, begun = own_next[rows, start + 1], starts[start]
+        direct = begun & present[end]
+        own_jump = (own.values[rows, end] - own.values[rows, start])[:, None] * direct
+        other_jump = (values[end] - values[start]) * direct
+
+        places, columns = np.divmod(np.flatnonzero(begun & ~direct), direct.shape[1])
+        since, later = start[places], _next_common_days(own_next, rows[places], other_next, columns, end[places])
+        later = np.where(later < day_count, later, since)
+        own_jump[places, columns] = own.values[rows[places], later] - own.values[rows[places], since]
+        other_jump[places, columns] = values[later, columns] - values[since, columns]
+
+        own_sums[rows] += own_jump**2
+        other_sums[rows] += other_jump**2
+        joint_sums[rows] += own_jump * other_jump
+
+
+def _next_days(present: np.ndarray) -> np.ndarray:
+    """Each symbol's first day at or after each day. All count as present on one more day after the calendar."""
+    day_count = present.shape[1]
+    days = np.where(np.pad(present, ((0, 0), (0, 1))), np.arange(day_count + 1, dtype=np.int32), day_count)
+    return np.minimum.accumulate(days[:, ::-1], axis=1)[:, ::-1]
+
+
+def _next_common_days(
+    own_next: np.ndarray, rows: np.ndarray, other_next: np.ndarray, columns: np.ndarray, days: np.ndarray
+) -> np.ndarray:
+    """The first day at or after `days` that each pair of `rows` and `columns` shares, from their `_next_days`."""
+    days, searching = days.copy(), np.arange(len(days))
+    while len(searching):
+        own_day = own_next[rows[searching], days[searching]]
+        days[searching] = other_next[columns[searching], own_day]
+        searching = searching[days[searching] != own_day]
+    return days
+
+
+def _first_common_days(on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:
+    """The first day that each pair shares, or the calendar's last if there is none."""
+    left_next, right_next = _next_days(on_left), _next_days(on_right)
+    days = right_next.T[left_next[:, 0]]
+    rows, columns = np.nonzero(days != left_next[:, :1])
+    days[rows, columns] = _next_common_days(left_next, rows, right_next, columns, days[rows, columns])
+    return np.minimum(days, on_left.shape[1] - 1)
+
+
 _Side = tuple[Moments, np.ndarray, list[np.ndarray]]
 
 

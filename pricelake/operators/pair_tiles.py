@@ -9,12 +9,12 @@ leave a task. Hashing makes the meetings equal in size, whatever the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,30 +42,43 @@ class Block:
     present: np.ndarray
 
     @classmethod
-    def of(cls, batch: HistoryBatch, name: str) -> Block:
-        """Lay out the column `name` of some histories."""
-        matrix = batch.matrix(name, np.unique(batch["date"]), np.nan)
-        present = ~np.isnan(matrix)
-        medians = np.sort(matrix, axis=1)[np.arange(len(batch)), batch.lengths // 2]
-        return cls(np.arange(len(batch)), np.where(present, matrix - medians[:, None], 0.0), present)
-
-    def parts(self, chosen: np.ndarray, size: int) -> list[Block]:
-        """The `chosen` histories as blocks of at most `size`."""
-        rows = np.flatnonzero(chosen)
+    def of(cls, packed: pa.Table, name: str, numbers: np.ndarray) -> Block:
+        """Lay out the column `name` of some histories in the rows `numbers`, a few at a time to spare memory."""
+        batches = [HistoryBatch(batch) for batch in packed.to_batches(BLOCK_SYMBOLS)]
+        calendar = np.unique(np.concatenate([np.unique(batch["date"]) for batch in batches]))
+        values = np.empty((len(numbers), len(calendar)))
+        present = np.empty(values.shape, bool)
+        for batch, rows in zip(batches, np.split(numbers, np.cumsum([len(batch) for batch in batches]))):
+            matrix = batch.matrix(name, calendar, np.nan)
+            medians = np.sort(matrix, axis=1)[np.arange(len(batch)), batch.lengths // 2]
+            present[rows] = ~np.isnan(matrix)
+            values[rows] = np.where(present[rows], matrix - medians[:, None], 0.0)
+        return cls(np.arange(len(numbers)), values, present)
+
+    def parts(self, rows: np.ndarray, size: int) -> Iterator[Block]:
+        """Some `rows` as blocks of at most `size`, each copied only when its turn comes."""
         cuts = (rows[first : first + size] for first in range(0, len(rows), size))
-        return [Block(self.numbers[cut], self.values[cut], self.present[cut]) for cut in cuts]
+        return (Block(self.numbers[cut], self.values[cut], self.present[cut]) for cut in cuts)
+
+    def tiles(self, lefts: np.ndarray, rights: np.ndarray | None, size: int) -> Iterator[tuple[Block, Block]]:
+        """The pairs of blocks in which the rows `lefts` meet the rows `rights`, or without those each other."""
+        for done, left in enumerate(self.parts(lefts, size), 1):
+            if rights is None:
+                yield left, left
+            for right in self.parts(lefts[done * size :] if rights is None else rights, size):
+                yield left, right
 
 
 @dataclass(frozen=True)
 class Meeting:
     """Two groups of symbols, or one with itself. `symbols` are in order, and `whole` holds all their histories.
 
-    `tiles` has each pair of blocks once. A block meets itself as one and the same object.
+    `tiles` yields each pair of blocks once. A block meets itself as one and the same object.
     """
 
     symbols: pa.Array
     whole: Block
-    tiles: list[tuple[Block, Block]]
+    tiles: Iterator[tuple[Block, Block]]
 
 
 @dataclass(frozen=True)
@@ -91,13 +104,15 @@ def common_moments(left: Block, right: Block) -> tuple[np.ndarray, Moments, Mome
     return days, of_left, of_right, left.values @ right.values.T - days * of_left.mean * of_right.mean
 
 
-def centred_pairs(block: Block, row: int, others: Block, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One symbol against some others, the slow and accurate way.
+def centred_pairs(block: Block, rows: int | np.ndarray, others: Block, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One symbol against some others, or symbols of equally many days against one each, the slow and accurate way.
 
-    Returns, by other symbol and day: both sides less their means over the common days, and those
+    Returns, by pair and day: both sides less their means over the common days, and those
     days. A side that is constant on them is exactly zero.
     """
-    own_days = np.ix_(columns, np.flatnonzero(block.present[row]))
+    rows = np.atleast_1d(rows)
+    days = np.nonzero(block.present[rows])[1].reshape(len(rows), -1)
+    own_days = columns[:, None], days
     common = others.present[own_days]
     first = common.argmax(axis=1)[:, None]
 
@@ -105,7 +120,7 @@ def centred_pairs(block: Block, row: int, others: Block, columns: np.ndarray) ->
         relative = (values - np.take_along_axis(values, first, axis=1)) * common
         return (relative - relative.sum(axis=1, keepdims=True) / common.sum(axis=1, keepdims=True)) * common
 
-    own = np.broadcast_to(block.values[row, block.present[row]], common.shape)
+    own = np.broadcast_to(block.values[rows[:, None], days], common.shape)
     return centred(own), centred(others.values[own_days]), common
 
 
@@ -122,12 +137,13 @@ def map_meetings(
     arrow_schema = to_arrow_schema(schema)
 
     def run(key: tuple, members: pa.Table) -> pa.Table:
-        (batch,) = members.sort_by("symbol").combine_chunks().to_batches()
-        whole, is_left = Block.of(HistoryBatch(batch), name), batch["is_left"].to_numpy(zero_copy_only=False)
-        left, right = whole.parts(is_left, block_symbols), whole.parts(~is_left, block_symbols)
-        tiles = combinations_with_replacement(left, 2) if key[0] == key[1] else product(left, right)
+        order = pc.sort_indices(members["symbol"]).to_numpy()
+        whole, is_left = Block.of(members, name, np.argsort(order)), members["is_left"].to_numpy()[order]
+        rights = None if key[0] == key[1] else np.flatnonzero(~is_left)
+        tiles = whole.tiles(np.flatnonzero(is_left), rights, block_symbols)
+        symbols = members["symbol"].combine_chunks().take(order)
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            return pa.table(screen(Meeting(batch["symbol"], whole, list(tiles))), arrow_schema)
+            return pa.table(screen(Meeting(symbols, whole, tiles)), arrow_schema)
 
     long_enough = packed.where(F.size("date") >= min_days).select("symbol", "date", name)
     return _meetings(long_enough, block_symbols).groupBy("low", "high", "meeting").applyInArrow(run, schema)

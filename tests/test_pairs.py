@@ -1,11 +1,13 @@
 """Screens over all pairs of symbols against versions that take one pair at a time."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -88,6 +90,33 @@ def test_mean_reverting_pairs(market):
         assert_rows(mean_reverting_pairs(market, block_symbols=block_symbols), expected, tolerance=1e-8)
 
 
+def random_block(seed, count, days):
+    """Random walks that miss anything from none to all of their days."""
+    chance = np.random.default_rng(seed)
+    present = chance.random((count, days)) < np.linspace(0, 1, count)[:, None]
+    return pair_tiles.Block(np.arange(count), chance.normal(size=present.shape).cumsum(axis=1) * present, present)
+
+
+def test_steps_between_common_days_across_staggered_pauses():
+    left, right = random_block(1, 30, 40), random_block(2, 25, 40)
+    found = np.stack(mean_reversion._step_sums(left, right), axis=-1)
+    for row, column in np.ndindex(30, 25):
+        if len(days := np.flatnonzero(left.present[row] & right.present[column])):
+            own, other = np.diff(left.values[row, days]), np.diff(right.values[column, days])
+            assert found[row, column] == pytest.approx([own @ own, other @ other, own @ other, days[0], days[-1]])
+
+
+def test_the_contenders_of_many_symbols_are_fitted_together(monkeypatch):
+    fit, fits, block = mean_reversion._fit, [], random_block(3, 400, 30)
+    monkeypatch.setattr(mean_reversion, "_fit", lambda *pairs: fits.append(pairs) or fit(*pairs))
+    contest = mean_reversion._Contest(block)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_reversion._enter_tile(contest, block, block, 15)
+        contest.settle()
+    assert len(contest.best) == np.count_nonzero(block.present.sum(axis=1) >= 15)
+    assert len(fits) <= 16
+
+
 @pytest.mark.parametrize(("run", "most"), [(correlated_peers, 5), (correlation_clusters, 1), (mean_reverting_pairs, 1)])
 def test_a_meeting_of_many_tiles_emits_a_few_rows_per_symbol(market, monkeypatch, run, most):
     def map_watched(packed, name, min_days, screen, *rest):
@@ -112,6 +141,28 @@ def test_every_meeting_has_a_task_of_its_own(market):
     assert len(tasks.unique()) == len(tasks) > 8
 
 
+def test_a_meeting_holds_its_histories_only_once():
+    count, days = 12_000, 200
+    offsets = np.arange(count + 1) * days
+    dates, values = np.tile(np.arange(days), count).astype("datetime64[D]"), np.arange(count * days) ** 0.5
+    packed = pa.table(
+        {
+            "symbol": np.arange(count).astype(str),
+            "date": pa.ListArray.from_arrays(offsets, dates),
+            "level": pa.ListArray.from_arrays(offsets, values),
+        }
+    )
+    tracemalloc.start()
+    try:
+        whole = pair_tiles.Block.of(packed, "level", np.arange(count))
+        tiles = sum(1 for _ in whole.tiles(whole.numbers, None, 500))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tiles == 24 * 25 // 2
+    assert peak < 1.5 * whole.values.nbytes
+
+
 def check_similar_charts(bars, **options):
     shapes, latest = {}, set()
     for symbol, history in symbol_histories(bars).items():
