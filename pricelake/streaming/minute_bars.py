@@ -82,7 +82,8 @@ class MinuteBars(LiveView):
 
     def _append(self, bars: DataFrame, label: str) -> int:
         rows = bars.select("symbol", "bar_start", *bar_columns(), utc_date("bar_start").alias("date"))
-        return Dataset(self.location, ["date"]).append_once(rows, label)
+        # A portion spans only a day or two, so gathering its bars by date would leave them all to a task or two.
+        return Dataset(self.location, ["date"], rebalance=False).append_once(rows, label)
 
     def _with_lateness(self, ticks: DataFrame, waiting: DataFrame, most_per_symbol: int) -> DataFrame:
         # A symbol's newest bar is always still open. Its time goes in front of the ticks, as a row without `seq`.
