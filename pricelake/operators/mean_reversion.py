@@ -27,6 +27,8 @@ _NO_SPREAD = 1e-9
 _ESTIMATE_ERROR = 1e-6
 _MAX_WAITING_PAIRS = 1_000_000
 _PAIRS_PER_FIT = 256
+# A tile is worked through in strips of this many rows, whose intermediate results stay in the processor's cache.
+_STRIP_ROWS = 32
 
 
 def mean_reverting_pairs(bars: DataFrame, min_days: int = 200, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
@@ -90,19 +92,32 @@ class _Contest:
         return ~(estimates > lowest + _ESTIMATE_ERROR * (1 + np.abs(lowest)))
 
 
+def _strips(row_count: int) -> list[slice]:
+    return [slice(first, first + _STRIP_ROWS) for first in range(0, row_count, _STRIP_ROWS)]
+
+
 def _enter_tile(contest: _Contest, left: Block, right: Block, min_days: int) -> None:
+    left_steps, right_steps, joint_steps, *end_days = _step_sums(left, right)
     days, of_left, of_right, covariation = common_moments(left, right)
-    left_steps, right_steps, joint_steps, first, last = _step_sums(left, right)
     eligible = (days >= min_days) & (of_left.squares > 0) & (of_right.squares > 0)
     if left is right:
         np.fill_diagonal(eligible, False)
-    left_ends = [np.take_along_axis(left.values, day, axis=1) - of_left.mean for day in (first, last)]
-    right_ends = [np.take_along_axis(right.values.T, day, axis=0) - of_right.mean for day in (first, last)]
-    sides = (of_left, left_steps, left_ends), (of_right, right_steps, right_ends)
 
-    contest.enter(left, right, eligible, _estimates(*sides, days, covariation, joint_steps))
+    def side(strip: slice, block: Block, symbols: np.ndarray, moments: Moments, steps: np.ndarray) -> _Side:
+        part = Moments(moments.mean[strip], moments.squares[strip], moments.variation[strip])
+        ends = [block.values.take(symbols * block.values.shape[1] + day[strip]) - part.mean for day in end_days]
+        return part, steps[strip], ends
+
+    rows, columns = np.indices(days.shape, sparse=True)
+    left_on_right, right_on_left = np.empty((2, *days.shape))
+    for strip in _strips(len(days)):
+        sides = side(strip, left, rows[strip], of_left, left_steps), side(strip, right, columns, of_right, right_steps)
+        shared = days[strip], covariation[strip], joint_steps[strip]
+        left_on_right[strip], right_on_left[strip] = _estimates(*sides, *shared), _estimates(*sides[::-1], *shared)
+
+    contest.enter(left, right, eligible, left_on_right)
     if left is not right:
-        contest.enter(right, left, eligible.T, _estimates(*sides[::-1], days, covariation, joint_steps).T)
+        contest.enter(right, left, eligible.T, right_on_left.T)
 
 
 def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
@@ -122,10 +137,7 @@ def _step_sums(left: Block, right: Block) -> tuple[np.ndarray, ...]:
     joint_sums = left_step @ right_step.T
 
     _add_long_steps(left, right, right.present, left_sums, right_sums, joint_sums)
-    mirrored = np.zeros((3, *joint_sums.T.shape))
-    _add_long_steps(right, left, left_stepped > 0, *mirrored)
-    for sums, more in zip((right_sums, left_sums, joint_sums), mirrored):
-        sums += more.T
+    _add_long_steps(right, left, left_stepped > 0, right_sums.T, left_sums.T, joint_sums.T)
 
     first = _first_common_days(left.present, right.present)
     last = left.present.shape[1] - 1 - _first_common_days(left.present[:, ::-1], right.present[:, ::-1])
@@ -137,29 +149,35 @@ def _add_long_steps(
 ) -> None:
     """Add the steps that begin where a symbol of `own` pauses, for the symbols and days of `other` in `starts`.
 
-    One pass takes the first pause of every symbol, the next the second. A step ends where the symbol resumes, unless
-    the other is absent then; only those few pairs have to search for their next common day.
+    A step ends where the symbol resumes. The symbols of a strip pause over few distinct spans of days, so these steps
+    are small matrix products. Only the pairs whose other is absent then have to search for their next common day.
     """
     own_next, other_next, day_count = _next_days(own.present), _next_days(other.present), own.present.shape[1]
     values, present, starts = (np.ascontiguousarray(matrix.T) for matrix in (other.values, other.present, starts))
     owners, pauses = np.nonzero(own.present[:, :-1] & ~own.present[:, 1:] & (own_next[:, 1:-1] < day_count))
-    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    for rank in range(ranks.max(initial=-1) + 1):
-        rows, start = owners[ranks == rank], pauses[ranks == rank]
-        end, begun = own_next[rows, start + 1], starts[start]
-        direct = begun & present[end]
-        own_jump = (own.values[rows, end] - own.values[rows, start])[:, None] * direct
-        other_jump = (values[end] - values[start]) * direct
-
-        places, columns = np.divmod(np.flatnonzero(begun & ~direct), direct.shape[1])
-        since, later = start[places], _next_common_days(own_next, rows[places], other_next, columns, end[places])
-        later = np.where(later < day_count, later, since)
-        own_jump[places, columns] = own.values[rows[places], later] - own.values[rows[places], since]
-        other_jump[places, columns] = values[later, columns] - values[since, columns]
-
-        own_sums[rows] += own_jump**2
-        other_sums[rows] += other_jump**2
-        joint_sums[rows] += own_jump * other_jump
+    resumes = own_next[owners, pauses + 1]
+
+    for strip in _strips(len(own_sums)):
+        within = slice(*np.searchsorted(owners, [strip.start, strip.stop]))
+        spans, span_numbers = np.unique(pauses[within] * day_count + resumes[within], return_inverse=True)
+        start, end = np.divmod(spans, day_count)
+        paused, spanned = np.zeros((len(own_sums[strip]), len(spans))), (starts[start] & present[end]).astype(float)
+        paused[owners[within] - strip.start, span_numbers] = 1
+        own_jump = (own.values[strip, end] - own.values[strip, start]) * paused
+        other_jump = (values[end] - values[start]) * spanned
+        own_sums[strip] += own_jump**2 @ spanned
+        other_sums[strip] += paused @ other_jump**2
+        joint_sums[strip] += own_jump @ other_jump
+
+    places, columns = np.divmod(np.flatnonzero(starts[pauses] & ~present[resumes]), present.shape[1])
+    rows, since = owners[places], pauses[places]
+    later = _next_common_days(own_next, rows, other_next, columns, resumes[places])
+    later = np.where(later < day_count, later, since)
+    own_jump = own.values[rows, later] - own.values[rows, since]
+    other_jump = values[later, columns] - values[since, columns]
+    np.add.at(own_sums, (rows, columns), own_jump**2)
+    np.add.at(other_sums, (rows, columns), other_jump**2)
+    np.add.at(joint_sums, (rows, columns), own_jump * other_jump)
 
 
 def _next_days(present: np.ndarray) -> np.ndarray:

@@ -106,6 +106,34 @@ def test_steps_between_common_days_across_staggered_pauses():
             assert found[row, column] == pytest.approx([own @ own, other @ other, own @ other, days[0], days[-1]])
 
 
+def test_a_tile_of_many_strips_finds_the_partners_that_fitting_every_pair_finds():
+    whole = random_block(4, 250, 60)
+    ((left, right),) = whole.tiles(whole.numbers[::2], whole.numbers[1::2], 125)
+    contest, expected = mean_reversion._Contest(whole), {}
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_reversion._enter_tile(contest, left, right, 15)
+        contest.settle()
+        for own in np.flatnonzero(whole.present.any(axis=1)):
+            others = (left if own % 2 else right).numbers
+            days, *_, statistics = mean_reversion._fit(*pair_tiles.centred_pairs(whole, own, whole, others))
+            if (days >= 15).any():
+                expected[own] = others[np.where(days >= 15, statistics, np.inf).argmin()]
+    assert {own: fit[1] for own, fit in contest.best.items()} == expected
+
+
+def test_a_tile_holds_few_numbers_per_pair():
+    levels = np.random.default_rng(5).normal(size=(512, 30)).cumsum(axis=1)
+    block = pair_tiles.Block(np.arange(512), levels, np.ones(levels.shape, bool))
+    tracemalloc.start()
+    try:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean_reversion._enter_tile(mean_reversion._Contest(block), block, block, 15)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak / (512 * 512 * levels.itemsize) < 18
+
+
 def test_the_contenders_of_many_symbols_are_fitted_together(monkeypatch):
     fit, fits, block = mean_reversion._fit, [], random_block(3, 400, 30)
     monkeypatch.setattr(mean_reversion, "_fit", lambda *pairs: fits.append(pairs) or fit(*pairs))
