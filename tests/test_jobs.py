@@ -75,6 +75,12 @@ def test_a_failed_stage_stops_the_run_and_retries_add_no_rows(lake, history, bre
     assert_rows(read_processed(lake).select("run_date", "close"), expected)
 
 
+def test_daily_runs_are_read_back_without_listing_their_symbol_folders(spark, tiny_data):
+    result = named_queries()["run_daily"](spark, tiny_data)
+    assert not [file for file in result.inputFiles() if "/symbol=" in file]
+    assert_same_table(result, duck(tiny_data).sql(sql_statements()["run_daily"]).to_arrow_table())
+
+
 def test_a_backfill_keeps_the_latest_fetch_and_can_be_repeated(lake, history):
     results = [daily.backfill(*history, lake, RUN_TIME, day(0)) for _ in range(2)]
     assert results[0] == results[1]
