@@ -25,6 +25,8 @@ from pricelake.operators.histories import HistoryBatch
 BLOCK_SYMBOLS = 512
 # Larger groups mean fewer copies of each history in the shuffle.
 _MAX_BLOCKS_PER_GROUP = 16
+# A task buffers the copies that it makes for the shuffle, so the more groups there are, the fewer histories it takes.
+_COPIED_BLOCKS_PER_TASK = 64
 
 # A difference of sums that is smaller than this share of the sums has lost too many digits to trust.
 CANCELLATION = 1e-5
@@ -152,11 +154,13 @@ def map_meetings(
 def _meetings(packed: DataFrame, block_symbols: int) -> DataFrame:
     """A copy of each history for every pair of groups, `low` and `high`, that it takes part in."""
     spark = packed.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
     blocks = math.ceil(packed.count() / block_symbols)
     groups = max(1, min(blocks, math.isqrt(2 * tasks)), math.ceil(blocks / _MAX_BLOCKS_PER_GROUP))
     own, other = F.pmod(F.xxhash64("symbol"), F.lit(groups)), F.col("other")
-    copies = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumns(
+    dealt = packed.repartition(max(cores, math.ceil(blocks * groups / _COPIED_BLOCKS_PER_TASK)), "symbol")
+    copies = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumns(
         {"low": F.least(own, other), "high": F.greatest(own, other), "is_left": own <= other}
     )
     # A meeting is far more work than its bytes suggest, so neither hashing nor adaptive execution may merge two.

@@ -169,6 +169,14 @@ def test_every_meeting_has_a_task_of_its_own(market):
     assert len(tasks.unique()) == len(tasks) > 8
 
 
+def test_a_task_makes_few_copies_of_histories_however_many_meetings_there_are(spark, monkeypatch):
+    packed = spark.range(0, 1500, numPartitions=1).selectExpr("string(id) AS symbol")
+    monkeypatch.setattr(type(packed), "repartitionById", lambda copies, *_: copies)
+    copies = pair_tiles._meetings(packed, 4).selectExpr("symbol", "meeting", "spark_partition_id() AS task").toArrow()
+    assert len(set(rows_of(copies.drop_columns("task")))) == copies.num_rows == 1500 * 24
+    assert max(Counter(copies["task"].to_pylist()).values()) <= 1000
+
+
 def test_a_meeting_holds_its_histories_only_once():
     count, days = 12_000, 200
     offsets = np.arange(count + 1) * days
