@@ -80,7 +80,7 @@ def process_day(lake: Lake, day: date | None = None, close: Close = "first") ->
     `rejected/raw_bar_lines`.
     """
     day = day or datetime.now(UTC).date()
-    with scoped_settings(lake.spark, _SMALL_FILES), cached(without_sound_text(read_raw_day(lake, day))) as lines:
+    with scoped_settings(lake.spark, _SMALL_FILES), cached(_day_lines(lake, day)) as lines:
         line_count, skipped = lines.agg(F.count("*"), F.count("reason")).first()
         rejects = lake.rejected(f"raw_bar_lines/run_date={day}")
         if skipped or (line_count and rejects.exists()):
@@ -126,7 +126,8 @@ def backfill(
 
     latest = history.latest_history(history.filter_date_range(watched, start, end), *OHLCV)
     with cached(history.stamp_batch(latest, run_time)) as bars:
-        append_bars(bars, lake, label)
+        # All bars go to one folder, so each task writes those that it holds.
+        append_bars(bars, lake, label, rebalance=False)
         coverage = _report_coverage(bars, watchlist, lake.report("coverage") / label)
     return Backfill(coverage, undated["rows"], process_day(lake, history.in_utc(run_time).date()))
 
@@ -144,6 +145,12 @@ def catch_up(lake: Lake, days_at_once: int = 4) -> list[ProcessedDay]:
         return [run.result() for run in runs]
 
 
+def _day_lines(lake: Lake, day: date) -> DataFrame:
+    """A day's typed lines. Only skipped ones keep their text and their path, which is costly to spell for each line."""
+    lines = without_sound_text(read_raw_day(lake, day)).drop("folder_date")
+    return lines.withColumn("path", F.when(F.col("reason").isNotNull(), F.col("path")))
+
+
 def _report_coverage(bars: DataFrame, watchlist: DataFrame, report: Location) -> Coverage:
     totals = Dataset(report).replace(
         watchlist_coverage(bars, watchlist), records=F.sum("records"), covered=F.count_if("has_data")

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -65,9 +66,12 @@ def bar_zone(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> Dataset:
     return _zone(lake.raw_bars, _DAY_FOLDERS.names, rows_per_file)
 
 
-def append_bars(bars: DataFrame, lake: Lake, label: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Land stamped bars under their own `batch_date`, once per label."""
-    return bar_zone(lake, rows_per_file).append_once(day_partitions(bars.select(*STAMPED_BAR.names)), label)
+def append_bars(
+    bars: DataFrame, lake: Lake, label: str, rows_per_file: int = ROWS_PER_FILE, rebalance: bool = True
+) -> int:
+    """Land stamped bars under their own `batch_date`, once per label. `rebalance` is that of `Dataset`."""
+    zone = replace(bar_zone(lake, rows_per_file), rebalance=rebalance)
+    return zone.append_once(day_partitions(bars.select(*STAMPED_BAR.names)), label)
 
 
 def append_ticks(ticks: DataFrame, lake: Lake, label: str, time_column: str, rows_per_file: int = ROWS_PER_FILE) -> int:

@@ -89,6 +89,24 @@ def test_a_backfill_keeps_the_latest_fetch_and_can_be_repeated(lake, history):
     assert_rows(read_processed(lake).select("date", "close"), [(day(0), None)])
 
 
+def test_a_backfill_is_landed_by_several_tasks(spark, lake, tiny_data):
+    vendor, watchlist = (read_table(spark, tiny_data, name) for name in ("vendor_history", "watchlist"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        result = daily.backfill(vendor, watchlist, lake, RUN_TIME, day(0), day(60))
+    assert len(lake.raw_bars.glob("*/*/*/*.csv")) >= 4
+    assert result.coverage.records == read_landed_bars(lake).count() == read_processed(lake).count()
+
+
+def test_a_damaged_line_of_a_backfill_is_set_aside_with_its_path(spark, lake, history):
+    daily.backfill(*history, lake, RUN_TIME, day(0))
+    (file,) = Path(lake.raw_bars.path).rglob("*.csv")
+    # The cut-off line is made up for the test.
+    file.write_text(f"{file.read_text()}cut")
+    assert daily.process_day(lake, RUN_DATE) == daily.ProcessedDay(RUN_DATE, records=1, skipped_lines=1)
+    rejected = spark.read.parquet(lake.rejected("raw_bar_lines").path)
+    assert_rows(rejected.select("path", "line"), [(str(file.relative_to(lake.root)), "cut")])
+
+
 def test_a_missing_or_empty_day_leaves_existing_output_alone(spark, lake):
     assert daily.process_day(lake).records == 0
     assert not lake.processed_bars.exists()
