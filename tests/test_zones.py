@@ -142,7 +142,10 @@ def test_a_run_is_read_without_listing_its_symbol_folders(spark, lake):
     rows = read_processed(lake)
     assert not [file for file in rows.inputFiles() if "/symbol=" in file]
     assert_rows(rows.select("symbol"), [(symbol,) for symbol in symbols])
-    assert_same_table(spark.read.parquet(lake.processed_bars.path).select(*rows.columns), rows)
+    plain = spark.read.parquet(lake.processed_bars.path)
+    filed = [(None, symbol) if symbol == "A\u00a0" else (symbol, None) for symbol in symbols]
+    assert_rows(plain.select("symbol", "irregular_symbol"), filed)
+    assert_same_table(plain.withColumn("symbol", F.coalesce("symbol", "irregular_symbol")).select(*rows.columns), rows)
 
 
 def test_a_symbol_of_many_batches_is_written_whole(spark, lake):
