@@ -1,9 +1,11 @@
 """Spark sessions and their settings."""
 
+import math
+import re
 import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,11 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SMALL_TASK_BYTES = 16 * 2**20
+_ROWS_PER_SHUFFLE_PART = 250_000
+
 _scopes_lock = threading.Lock()
 _replaced_values: defaultdict[tuple[int, str], list[str | None]] = defaultdict(list)
 
@@ -63,6 +70,22 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 _restore(spark, name)
 
 
+def small_tasks(spark: SparkSession, row_count: int = 0) -> AbstractContextManager[None]:
+    """Settings for a block that sorts narrow rows, so that more of them make more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes, and ticks and bars take about ten times those in a sort. Shuffles get
+    enough partitions for `row_count` rows, if that is known. A session that asks for smaller tasks keeps them.
+    """
+    sizes = {name: min(_byte_count(spark.conf.get(name)), _SMALL_TASK_BYTES) for name in _TASK_SIZES}
+    parts = int(spark.conf.get(_SHUFFLE_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return scoped_settings(spark, {**sizes, _SHUFFLE_PARTS: max(parts, math.ceil(row_count / _ROWS_PER_SHUFFLE_PART))})
+
+
+def _byte_count(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _restore(spark: SparkSession, name: str) -> None:
     replaced = _replaced_values[id(spark), name]
     if (value := replaced.pop()) is None:

@@ -14,10 +14,10 @@ from pricelake.functions.times import utc_date
 from pricelake.operators.daily import BAR_KEY
 from pricelake.operators.returns import by_date
 from pricelake.schemas import DATE, INTEGER, NUMBER, TEXT, TIME, record
+from pricelake.session import small_tasks
 from pricelake.sources.datasets import Dataset, partition_values
 from pricelake.streaming.live_view import LiveView
 from pricelake.streaming.portions import start_ordered
-from pricelake.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,12 @@ class PriceAlerts(LiveView):
         closes = self._stored_closes(bars)
 
         def raise_alerts(batch: DataFrame, label: str, _most_per_symbol: int) -> dict[str, int]:
-            with cached(batch) as ticks:
-                days = partition_values(ticks, "date")
-                if not days:
-                    return {"alerts": 0}
-                raised = self._alerts.read(self._KEY, [f"date={day}" for day in days])
-                moves = self._first_moves(ticks, _previous_closes(closes, days))
-                return {"alerts": self._alerts.append_once(moves.join(raised, self._KEY.names, "left_anti"), label)}
+            days = partition_values(batch, "date")
+            if not days:
+                return {"alerts": 0}
+            raised = self._alerts.read(self._KEY, [f"date={day}" for day in days])
+            moves = self._first_moves(batch, _previous_closes(closes, days))
+            return {"alerts": self._alerts.append_once(moves.join(raised, self._KEY.names, "left_anti"), label)}
 
         ticks = prices.where(is_positive("price")).withColumn("date", utc_date("timestamp")).drop("volume")
         return start_ordered(ticks, raise_alerts, self.progress, interval)
@@ -60,7 +59,8 @@ class PriceAlerts(LiveView):
         spans = bars.select("symbol", "date", "close", F.coalesce(last_day, F.lit(date.max)).alias("last_day"))
         by_month = spans.withColumn("month", F.trunc("last_day", "month"))
         table = Dataset(self.progress / "closes", ["month"])
-        table.replace(by_month)
+        with small_tasks(bars.sparkSession):
+            table.replace(by_month)
         return table.read(by_month.schema)
 
     def _first_moves(self, ticks: DataFrame, closes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.schemas import INTEGER, TEXT, record
+from pricelake.session import small_tasks
 from pricelake.sources.datasets import Dataset, read_folders
 from pricelake.sources.merged_table import MergedTable
 from pricelake.sources.storage import Location
@@ -86,12 +87,16 @@ def start_ordered(
     """
     spark, seen = stream.sparkSession, MergedTable(progress / "arrivals", _ARRIVALS)
     default_limit = _PORTION_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    portions = Portions(progress, int(spark.conf.get(PORTION_ROWS_SETTING, str(default_limit))))
+    limit = int(spark.conf.get(PORTION_ROWS_SETTING, str(default_limit)))
+    portions = Portions(progress, limit)
 
     def handle_batch(batch: DataFrame, label: str) -> dict[str, int] | None:
         census = seen.commit(label, _arrivals(seen.current(), batch), total=F.sum("arrived"), most=F.max("arrived"))
         row_count, most_per_symbol = census["total"] or 0, census["most"] or 0
-        return portions.run(batch, row_count, label, lambda rows, name: handle(rows, name, most_per_symbol))
+        portion_rows = min(row_count, limit)
+        # A micro-batch has a session of its own, while tables of state are read through the caller's.
+        with small_tasks(batch.sparkSession, portion_rows), small_tasks(spark, portion_rows):
+            return portions.run(batch, row_count, label, lambda rows, name: handle(rows, name, most_per_symbol))
 
     return start_batches(stream, handle_batch, progress, interval)
 
