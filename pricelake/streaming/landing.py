@@ -117,6 +117,6 @@ def _land(
 
     def consume(batch: DataFrame, label: str) -> dict[str, int] | None:
         count, end_seq = batch.agg(F.count("*"), F.max("seq")).first()
-        return portions.run(batch, count, label, partial(flush, end_seq))
+        return portions.run(batch, count, label, partial(flush, end_seq), has_seq=end_seq is not None)
 
     return start_batches(messages, consume, progress, interval)

@@ -42,15 +42,22 @@ class Portions:
         self._progress, self._limit = progress, limit
         cores = progress.spark.sparkContext.defaultParallelism
         self._files_per_portion = max(min(limit, cores), math.ceil(limit / _MAX_ROWS_PER_FILE))
+        self._rows_per_file = limit // self._files_per_portion
         self._last_plan: Location | None = None
 
-    def run(self, batch: DataFrame, row_count: int, label: str, handle: BatchHandler) -> dict[str, int] | None:
-        """Call `handle` on each unfinished portion of `batch`. A batch within the limit is its own portion."""
+    def run(
+        self, batch: DataFrame, row_count: int, label: str, handle: BatchHandler, has_seq: bool = True
+    ) -> dict[str, int] | None:
+        """Call `handle` on each unfinished portion of `batch`. A batch within the limit is its own portion.
+
+        If no row has a `seq`, there is no order to keep, and `has_seq=False` spares the shuffle and the sort.
+        """
         # The cut is recorded, so that a replay keeps its labels even if the limit has changed.
         plan, fresh = self._progress / f"portions/{label}.json", f"portions/{uuid.uuid4().hex}"
         if not plan.exists():
             if row_count > self._limit:
-                self._write_slices(batch, row_count, self._progress / fresh)
+                write = self._write_slices if has_seq else self._write_unsorted_slices
+                write(batch, row_count, self._progress / fresh)
             plan.write_record({"slices": fresh if row_count > self._limit else None, "files": self._files_per_portion})
             if self._last_plan:
                 self._last_plan.remove()
@@ -70,11 +77,15 @@ class Portions:
         return None
 
     def _write_slices(self, batch: DataFrame, row_count: int, folder: Location) -> None:
-        rows_per_file = self._limit // self._files_per_portion
-        tasks = math.ceil(row_count / (rows_per_file * _FILES_PER_SORT_TASK))
+        tasks = math.ceil(row_count / (self._rows_per_file * _FILES_PER_SORT_TASK))
         # The hash spreads rows without a `seq`.
         ordered = batch.repartitionByRange(tasks, "seq", F.xxhash64(*batch.columns)).sortWithinPartitions("seq")
-        Dataset(folder, options={"maxRecordsPerFile": rows_per_file}).replace(ordered)
+        Dataset(folder, options={"maxRecordsPerFile": self._rows_per_file}).replace(ordered)
+
+    def _write_unsorted_slices(self, batch: DataFrame, row_count: int, folder: Location) -> None:
+        # Each task ends with a part-filled file, so many small tasks would make many small portions.
+        tasks = math.ceil(row_count / (self._rows_per_file * _FILES_PER_SORT_TASK))
+        Dataset(folder, options={"maxRecordsPerFile": self._rows_per_file}).replace(batch.coalesce(tasks))
 
 
 def start_ordered(

@@ -5,12 +5,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pricelake.operators.messages import decode_messages
 from pricelake.plans.inputs import daily_bars
+from pricelake.schemas import TICK
 from pricelake.session import scoped_settings
-from pricelake.sources.tables import replay_table
+from pricelake.sources.raw_zone import read_landed_ticks
+from pricelake.sources.tables import read_table, replay_table
+from pricelake.sources.topics import FileTopic
 from pricelake.streaming.alerts import PriceAlerts
+from pricelake.streaming.batches import batch_reports
+from pricelake.streaming.feeds import publish_prices
+from pricelake.streaming.landing import land_ticks
 from pricelake.streaming.portions import start_ordered
-from tests.support import assert_rows, at, day, write_tables
+from tests.support import assert_rows, at, day, frame, write_tables
 
 SYMBOLS = [f"S{number}" for number in range(300)]
 NOW = at("2025-01-30 10:00")
@@ -65,3 +72,25 @@ def test_a_stream_keeps_smaller_task_sizes_and_gives_the_session_its_own_back(sp
         start_ordered(replay_table(spark, data, "price_ticks"), handle, lake.progress("sizes"), None).awaitTermination()
         assert sizes(spark) == ["1GB", "2m"]
     assert during == [[str(16 * 2**20), str(2 * 2**20)]] * 2
+
+
+def test_a_large_portion_of_prices_is_published_by_small_tasks(spark, lake, tmp_path, scaled_down):
+    watched = [(symbol, 100.0) for symbol in SYMBOLS]
+    data = write_tables(tmp_path / "tables", price_ticks=ticks(6000, 104.0), watchlist=watched)
+    prices, watchlist = replay_table(spark, data, "price_ticks"), read_table(spark, data, "watchlist")
+    topic = FileTopic(lake.topic("ticks"))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        publish_prices(prices, watchlist, topic, lake.progress("prices"), None).awaitTermination()
+    assert max(rows_per_file(topic.location)) <= 1000
+    changes = decode_messages(topic.read(), TICK).groupBy("change").count()
+    assert_rows(changes, [(4.0, 300), (0.0, 5700)])
+
+
+def test_a_backlog_without_offsets_is_landed_in_portions_without_a_sort(spark, lake, monkeypatch):
+    topic, progress = FileTopic(lake.topic("ticks")), lake.progress("land_ticks")
+    messages = frame(spark, "tick_messages", ({"value": b'{"volume": %d}' % number} for number in range(20)))
+    topic.publish(messages, "backlog")
+    monkeypatch.setattr(type(messages), "sortWithinPartitions", None)
+    land_ticks(topic.stream(), lake, progress, None, batch_limit=16).awaitTermination()
+    assert max(report["consumed"] for report in batch_reports(progress)) <= 16
+    assert_rows(read_landed_ticks(lake).select("volume"), [(number,) for number in range(20)])
