@@ -107,7 +107,8 @@ def run_daily(
     An error in one stage ends the run. Calling it again with the same arguments finishes the work.
     """
     publish_bars(vendor, watchlist, topic, lake.report("coverage"), day, run_time)
-    land_bars(topic.stream(), lake, lake.progress("land_bars")).awaitTermination()
+    # A run's bars share one folder. Gathered by folder, they would be written by one task and parsed again by one.
+    land_bars(topic.stream(), lake, lake.progress("land_bars"), rebalance=False).awaitTermination()
     return process_day(lake, history.in_utc(run_time).date())
 
 

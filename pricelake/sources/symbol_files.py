@@ -33,6 +33,10 @@ _BATCHES_PER_ROW_GROUP = 16
 _FILES_PER_TASK = 5_000
 _ROWS_PER_TASK = 1_000_000
 
+# Dictionaries and compression only make a file of so few rows larger, and slower to write and read.
+_FEW_ROWS = 4
+_PLAIN = {"use_dictionary": False, "compression": "none"}
+
 
 def write_symbol_files(rows: DataFrame, location: Location) -> DataFrame:
     """The index of the files that hold `rows` under a new `location`. Computing it writes them.
@@ -45,7 +49,8 @@ def write_symbol_files(rows: DataFrame, location: Location) -> DataFrame:
     def write_file(symbol: str | None, slices: Iterator[pa.RecordBatch]) -> dict:
         name = f"{_folder_name(symbol)}/part-{TaskContext.get().partitionId():05d}.parquet"
         row_group, row_count = list(islice(slices, _BATCHES_PER_ROW_GROUP)), 0
-        with folder.create(name) as file, pq.ParquetWriter(file, row_group[0].schema, store_schema=False) as writer:
+        options = {"store_schema": False, **(_PLAIN if sum(map(len, row_group)) <= _FEW_ROWS else {})}
+        with folder.create(name) as file, pq.ParquetWriter(file, row_group[0].schema, **options) as writer:
             while row_group:
                 writer.write_table(pa.Table.from_batches(row_group))
                 row_count += sum(map(len, row_group))

@@ -4,6 +4,7 @@ Tasks use Arrow's file systems, which cover shared mounts, HDFS, S3, GCS and Azu
 executor's environment. As for Spark itself, a `file:` folder must be mounted on every machine.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,7 +31,9 @@ class TaskFolder:
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, so that a task which runs again simply replaces it."""
-        (system, root), draft = self._store, f".{uuid.uuid4().hex}"
+        # The draft lies beside its file, or all tasks would queue for the lock of one folder.
+        (system, root), draft = self._store, posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        system.create_dir(f"{root}/{name}".rpartition("/")[0])
         with system.open_output_stream(f"{root}/{draft}", compression=None, buffer_size=2**16) as stream:
             yield stream
         self.move(draft, name)
@@ -38,7 +41,8 @@ class TaskFolder:
     def move(self, source: str, target: str) -> None:
         """Move a file, unless an earlier attempt of the task has done so."""
         system, root = self._store
-        system.create_dir(f"{root}/{target}".rpartition("/")[0])
+        if posixpath.dirname(source) != posixpath.dirname(target):
+            system.create_dir(f"{root}/{target}".rpartition("/")[0])
         try:
             system.move(f"{root}/{source}", f"{root}/{target}")
         except OSError:

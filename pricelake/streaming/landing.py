@@ -49,15 +49,16 @@ def land_bars(
     interval: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     batch_limit: int = BATCH_MESSAGES,
+    rebalance: bool = True,
 ) -> StreamingQuery:
     """Land a topic's stream of bar messages as CSV by ingestion day, at most `batch_limit` at a time.
 
     Messages that cannot be landed go to `rejected/bar_messages` with a reason. Without an `interval`
-    the consumer stops once it has caught up.
+    the consumer stops once it has caught up. `rebalance` is that of `Dataset`.
     """
 
     def append(bars: DataFrame, label: str) -> int:
-        return append_bars(bars, lake, label, rows_per_file)
+        return append_bars(bars, lake, label, rows_per_file, rebalance)
 
     return _land(messages, decode_bars, append, lake.rejected("bar_messages"), progress, interval, batch_limit)
 

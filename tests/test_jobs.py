@@ -81,6 +81,15 @@ def test_daily_runs_are_read_back_without_listing_their_symbol_folders(spark, ti
     assert_same_table(result, duck(tiny_data).sql(sql_statements()["run_daily"]).to_arrow_table())
 
 
+def test_a_daily_run_is_landed_by_several_tasks(spark, lake):
+    symbols = [f"S{number}" for number in range(200)]
+    rows = ({"row_id": n, "symbol": s, "date": "2025-01-01", "fetched_at": RUN_TIME} for n, s in enumerate(symbols))
+    vendor, watchlist = frame(spark, "vendor_history", rows), frame(spark, "watchlist", zip(symbols))
+    daily.run_daily(vendor, watchlist, FileTopic(lake.topic("bars")), lake, day(0), RUN_TIME)
+    assert len(lake.raw_bars.glob("*/*/*/*.csv")) >= min(4, spark.sparkContext.defaultParallelism)
+    assert_rows(read_processed(lake).select("symbol"), zip(symbols))
+
+
 def test_a_backfill_keeps_the_latest_fetch_and_can_be_repeated(lake, history):
     results = [daily.backfill(*history, lake, RUN_TIME, day(0)) for _ in range(2)]
     assert results[0] == results[1]

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -155,6 +156,13 @@ def test_a_symbol_of_many_batches_is_written_whole(spark, lake):
         assert_rows(read_processed(lake).select("symbol"), [(symbol,) for symbol in symbols])
 
 
+def test_only_a_symbol_of_more_than_a_few_rows_is_compressed(spark, lake):
+    write_processed(processed(spark, ["A", *["B"] * 100]), lake, day(5))
+    files = sorted(Path(lake.processed_bars.path).glob("*/symbol=*/*.parquet"))
+    columns = (pq.read_metadata(file).row_group(0).column(0) for file in files)
+    assert [(c.compression, c.has_dictionary_page) for c in columns] == [("UNCOMPRESSED", False), ("SNAPPY", True)]
+
+
 def test_runs_without_an_index_or_without_rows_are_read_with_the_others(spark, lake):
     run = lake.processed_bars / f"run_date={day(1)}"
     (run / "_finished.json").write_record(Dataset(run, ["symbol"]).replace(processed(spark, "A")))
@@ -238,6 +246,14 @@ def test_a_task_that_runs_again_finds_its_move_done(tmp_path):
         folder.move("a/draft", "b/elsewhere")
 
 
+def test_a_file_is_drafted_out_of_sight_in_its_own_folder(tmp_path):
+    with TaskFolder(f"file:{tmp_path}").create("a/final") as file:
+        file.write(b"rows")
+        assert [path.name for path in tmp_path.iterdir()] == ["a"]
+        assert [path.name[0] for path in (tmp_path / "a").iterdir()] == ["."]
+    assert [(path.name, path.read_bytes()) for path in (tmp_path / "a").iterdir()] == [("final", b"rows")]
+
+
 def test_a_writer_retires_its_own_old_versions_and_no_others(spark, lake):
     location = lake.curated("counters")
     MergedTable(location, COUNTER, F.col("key")).upsert("earlier run", frame(spark, COUNTER, [("b", 0)]), ["key"])
